@@ -12,26 +12,18 @@ from locuslake.operators.components import connected_components
 from locuslake.operators.sketches import estimated_distinct, min_hash_sketch
 from locuslake.operators.variants import position_first, variant_rows
 from locuslake.schema import POSITION, STUDY, VARIANT
+from locuslake.workspace import materialize
 
 DISTINCT_BUCKETS = 1 << 14
 
 
 def catalog_variants(rows: DataFrame) -> DataFrame:
-    """Every variant with its most used identifier and how widely it is tested and associated.
-
-    Copies collapse first. One shuffle by variant then serves both summaries and their join.
-    """
-    variant = position_first(*VARIANT)
-    uses = (
-        variant_rows(rows)
-        .groupBy(*variant, *STUDY, "snp")
-        .agg(F.max(finite("mlogp")).alias("mlogp"))
-        .repartition(*variant)
-    )
+    """Every variant with its most used identifier and how widely it is tested and associated."""
+    seen = variant_rows(rows)
     reach = (
-        uses.groupBy(*variant, *STUDY)
-        .agg(F.max("mlogp").alias("mlogp"))
-        .groupBy(*variant)
+        seen.groupBy(*VARIANT, *STUDY)
+        .agg(F.max(finite("mlogp")).alias("mlogp"))
+        .groupBy(position_first(*VARIANT))
         .agg(
             F.count("*").alias("n_studies"),
             F.count_distinct("dataset").alias("n_datasets"),
@@ -40,12 +32,15 @@ def catalog_variants(rows: DataFrame) -> DataFrame:
         )
     )
     names = (
-        uses.groupBy(*variant, "snp")
-        .agg(F.count("snp").alias("votes"))
-        .groupBy(*variant)
+        seen.where(F.col("snp").isNotNull())
+        .groupBy(*VARIANT, "snp")
+        .agg(F.count_distinct(*STUDY).alias("votes"))
+        .groupBy(position_first(*VARIANT))
         .agg(F.min(F.struct(-F.col("votes"), "snp"))["snp"].alias("snp"))
     )
-    return names.join(reach, variant).select(*VARIANT, "snp", *reach.columns[len(variant) :])
+    return reach.join(names, position_first(*VARIANT), "left").select(
+        *VARIANT, "snp", "n_studies", "n_datasets", "n_hit_studies", "max_mlogp"
+    )
 
 
 def index_identifiers(rows: DataFrame) -> DataFrame:
@@ -68,7 +63,7 @@ def alias_clusters(deliveries: Sequence[DataFrame]) -> DataFrame:
     A list links each of its identifiers to its least one, not to all the others.
     """
     lists = reduce(DataFrame.union, (rows.select("rsids") for rows in deliveries)).distinct()
-    members = (
+    members = materialize(
         lists.select(rs_identifiers(F.col("rsids")).alias("identifiers"))
         .select("identifiers", F.array_min("identifiers").alias("least"))
         .select(F.explode("identifiers").alias("rsid"), "least")

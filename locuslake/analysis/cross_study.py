@@ -101,7 +101,8 @@ def pool_by_gene(rows: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _at_positions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    return rows.join(broadcast_if_small(wanted.select(*POSITION).distinct()), list(POSITION), "semi")
+    positions = broadcast_if_small(wanted.select(*POSITION).distinct())
+    return rows.join(positions, list(POSITION), "semi")
 
 
 def instruments(rows: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def _with_matches(rows: DataFrame, lookup: DataFrame, key: str, value: str) -> D
 
 
 def _matched_proteins(protein_rows: DataFrame, lookups: Lookups) -> DataFrame:
-    return _with_matches(protein_rows, lookups.allele_annotation, "variant_name", "effect_allele_freq")
+    annotation = lookups.allele_annotation
+    return _with_matches(protein_rows, annotation, "variant_name", "effect_allele_freq")
 
 
 def _matched_assays(assay_rows: DataFrame, lookups: Lookups) -> DataFrame:
@@ -82,7 +83,8 @@ def _coverage(dataset: str, matched: DataFrame, key: str) -> DataFrame:
 def coverage(protein_rows: DataFrame, assay_rows: DataFrame, lookups: Lookups) -> DataFrame:
     """Per delivered file, how many of its rows find no, one or several lookup rows."""
     proteins = _coverage(PROTEIN, _matched_proteins(protein_rows, lookups), "variant_name")
-    return proteins.unionByName(_coverage(ASSAY, _matched_assays(assay_rows, lookups), "variant_id"))
+    assays = _coverage(ASSAY, _matched_assays(assay_rows, lookups), "variant_id")
+    return proteins.unionByName(assays)
 
 
 def _conflicts(name: str, lookup: DataFrame, rows: DataFrame, key: str, *values: str) -> DataFrame:

@@ -32,7 +32,7 @@ def _names_only_in(names: Column, others: Column) -> Column:
 
 
 def header_layouts(downloads: DataFrame) -> DataFrame:
-    """Each header seen in files that unpack completely, and how it departs from the required one."""
+    """Each header of the files that unpack completely, and how it departs from the required one."""
     formats = list(FORMATS.values())
     names, required = F.col("names"), per_kind(formats, lambda each: each.headers)
     headers = (

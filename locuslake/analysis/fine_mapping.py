@@ -39,28 +39,23 @@ def _log_sums(frame: DataFrame, group: Sequence[str], logs: Mapping[str, Column]
     Terms are first summed among those of similar size, relative to that size. The few sums of a
     group are then brought to its greatest scale.
     """
-    scale = {name: F.col(f"{name}_scale") for name in logs}
-    top = {name: F.col(f"{name}_top") for name in logs}
+    scales = {
+        f"{name}_scale": F.rint(x / _LOG_SCALE_STEP) * _LOG_SCALE_STEP for name, x in logs.items()
+    }
+    sums = (F.sum(F.exp(x - F.col(f"{name}_scale"))).alias(name) for name, x in logs.items())
+    tops = {f"{name}_top": F.max(f"{name}_scale").over(Window.partitionBy(*group)) for name in logs}
+
+    def log_sum(name: str) -> Column:
+        scale, top = F.col(f"{name}_scale"), F.col(f"{name}_top")
+        return (F.max(top) + F.log(F.sum(F.exp(scale - top) * F.col(name)))).alias(name)
+
     return (
-        frame.withColumns(
-            {f"{name}_scale": F.rint(x / _LOG_SCALE_STEP) * _LOG_SCALE_STEP for name, x in logs.items()}
-        )
-        .groupBy(*group, *scale.values())
-        .agg(
-            F.count("*").alias("n"),
-            *(F.sum(F.exp(x - scale[name])).alias(name) for name, x in logs.items()),
-        )
-        .withColumns(
-            {f"{name}_top": F.max(scale[name]).over(Window.partitionBy(*group)) for name in logs}
-        )
+        frame.withColumns(scales)
+        .groupBy(*group, *scales)
+        .agg(F.count("*").alias("n"), *sums)
+        .withColumns(tops)
         .groupBy(*group)
-        .agg(
-            F.sum("n").alias("n"),
-            *(
-                (F.max(top[name]) + F.log(F.sum(F.exp(scale[name] - top[name]) * F.col(name)))).alias(name)
-                for name in logs
-            ),
-        )
+        .agg(F.sum("n").alias("n"), *map(log_sum, logs))
     )
 
 
@@ -92,7 +87,8 @@ def credible_variants(
     return (
         running_sum(shares, STUDY, F.col("probability"), "covered")
         .where(F.col("covered") - F.col("probability") < coverage)
-        .select(*STUDY, F.col("rank").cast("int").alias("set_rank"), "gene", *VARIANT, "probability")
+        .withColumn("set_rank", F.col("rank").cast("int"))
+        .select(*STUDY, "set_rank", "gene", *VARIANT, "probability")
     )
 
 

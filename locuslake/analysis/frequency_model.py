@@ -38,7 +38,8 @@ def fit_scales(training: DataFrame, studies: DataFrame) -> DataFrame:
     maf = F.col("maf")
     step = F.rint((F.log("se") + F.log(4 * maf * (1 - maf)) / 2) * _STEPS_PER_LOG_UNIT)
     everything = F.lit(True).alias("lake")
-    histogram = freeze(training.where(maf > 0).groupBy(everything, *STUDY, step.alias("step")).count())
+    informative = training.where(maf > 0)
+    histogram = freeze(informative.groupBy(everything, *STUDY, step.alias("step")).count())
     return (
         studies.select(everything, *STUDY)
         .join(_median_scales(histogram, STUDY, "of_study"), list(STUDY), "left")

@@ -38,7 +38,8 @@ def hit_locality(
     rows: DataFrame, entries: DataFrame, genes: DataFrame, cis_distance: int = 1_000_000
 ) -> DataFrame:
     """Label each protein hit as near the protein's own gene (`cis`), `trans` or `unknown`."""
-    own_genes = measured_genes(entries).join(genes.withColumnRenamed("chr", "gene_chr"), "gene", "left")
+    regions = genes.withColumnRenamed("chr", "gene_chr")
+    own_genes = measured_genes(entries).join(regions, "gene", "left")
     distance = F.when(F.col("chr") == F.col("gene_chr"), gene_distance())
     locality = (
         F.when(F.col("gene_chr").isNull(), "unknown")

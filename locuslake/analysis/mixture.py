@@ -17,6 +17,7 @@ from locuslake.workspace import broadcast_if_small
 
 MIN_SIGNAL_SD = 2.0
 
+_FITS = "dataset string, study string, signal_share double, signal_sd double"
 _BINS_PER_LOG_UNIT = 128
 _MAX_Z = 1e150
 _LOG_SD_STEP = 0.03
@@ -44,7 +45,8 @@ def _fit_study(histogram: pa.Table) -> pa.Table:
     """Search all plausible standard deviations, since the likelihood can have several peaks."""
     squares, weights = histogram["square"].to_numpy(), histogram["weight"].to_numpy()
     widest = max(MIN_SIGNAL_SD, math.sqrt(squares.max()))
-    sds = np.geomspace(MIN_SIGNAL_SD, widest, int(math.log(widest / MIN_SIGNAL_SD) / _LOG_SD_STEP) + 2)
+    n_steps = int(math.log(widest / MIN_SIGNAL_SD) / _LOG_SD_STEP)
+    sds = np.geomspace(MIN_SIGNAL_SD, widest, n_steps + 2)
     best = _profile(squares, weights, sds)[1].argmax()
     around = sds[max(best - 1, 0) : best + 2]
     sds = np.linspace(around[0], around[-1], _REFINED_POINTS).clip(MIN_SIGNAL_SD)
@@ -68,12 +70,13 @@ def fit_mixtures(rows: DataFrame) -> DataFrame:
     rather than one per iteration, and a task's work doesn't grow with the study.
     """
     z = F.col("z")
-    tests = rows.where(has_effect()).select(*STUDY, F.least(F.abs(z_score()), F.lit(_MAX_Z)).alias("z"))
+    bounded_z = F.least(F.abs(z_score()), F.lit(_MAX_Z))
+    tests = rows.where(has_effect()).select(*STUDY, bounded_z.alias("z"))
     fits = (
         tests.groupBy(*STUDY, F.floor(F.log1p(z) * _BINS_PER_LOG_UNIT).alias("bin"))
         .agg(F.avg(z * z).alias("square"), F.count("*").cast("double").alias("weight"))
         .groupBy(*STUDY)
-        .applyInArrow(_fit_study, "dataset string, study string, signal_share double, signal_sd double")
+        .applyInArrow(_fit_study, _FITS)
     )
     log_density = _log_density(z, F.col("signal_share"), F.col("signal_sd"))
     return (

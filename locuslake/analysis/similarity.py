@@ -47,7 +47,8 @@ def null_correlations(rows: DataFrame, min_shared: int = 3) -> DataFrame:
     )
     n, a, b, aa, bb, ab = map(F.col, _MOMENTS)
     spread_a, spread_b = n * aa - a * a, n * bb - b * b
-    both_vary = (spread_a > _CONSTANT_TOLERANCE * n * aa) & (spread_b > _CONSTANT_TOLERANCE * n * bb)
+    noise = _CONSTANT_TOLERANCE * n
+    both_vary = (spread_a > noise * aa) & (spread_b > noise * bb)
     correlation = F.when(both_vary, (n * ab - a * b) / F.sqrt(spread_a * spread_b))
     return sorted_pair(
         sums.where(n >= min_shared),
@@ -133,4 +134,5 @@ def principal_patterns(
             "loading": (vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)).ravel(),
         }
     )
-    return studies.toDF(*STUDY, "i").join(rows.sparkSession.createDataFrame(loadings), "i").drop("i")
+    names = studies.toDF(*STUDY, "i")
+    return names.join(rows.sparkSession.createDataFrame(loadings), "i").drop("i")

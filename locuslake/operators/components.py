@@ -26,7 +26,8 @@ def _stars(edges: pa.Table) -> pa.RecordBatch:
     left, right = np.split(pc.index_in(ends, names).to_numpy(), 2)
     root = np.arange(len(names))
     while (root[left] != root[right]).any():
-        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        lesser, greater = np.sort([root[left], root[right]], axis=0)
+        np.minimum.at(root, greater, lesser)
         while (root != root[root]).any():
             root = root[root]
     linked = np.flatnonzero(root != np.arange(len(names)))
@@ -79,7 +80,8 @@ def connected_components(links: DataFrame, max_local_edges: int = MAX_LOCAL_EDGE
     The least names themselves get no row.
     """
     edges = (
-        links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent"))
+        links.select(F.greatest(*links.columns), F.least(*links.columns))
+        .toDF("node", "parent")
         .where(F.col("node") != F.col("parent"))
         .distinct()
     )

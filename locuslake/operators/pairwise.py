@@ -108,6 +108,9 @@ def pair_sums(
     seats, n_panels, width = _seat_studies(studies, panel_width)
     n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes_per_tile = math.ceil(8 * n_tasks / (n_panels * (n_panels + 1) / 2))
+    # One number that orders the tiles and tells most rows apart keeps the sort cheap.
+    tile = F.col("panel_a").cast("bigint") * n_panels + F.col("panel_b")
+    tile_and_row = F.shiftleft(tile, 32) + F.hash(*row_key)
     tiled = (
         cells.join(seats, list(STUDY))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_panels - 1))))
@@ -120,7 +123,7 @@ def pair_sums(
             value.cast("double").alias("value"),
         )
         .repartition(*_TILE, F.pmod(F.xxhash64(*row_key), F.lit(stripes_per_tile)))
-        .sortWithinPartitions(*_TILE, *row_key)
+        .sortWithinPartitions(tile_and_row, *row_key)
     )
     schema = ", ".join(["id_a bigint, id_b bigint", *(f"{name} double" for name in names)])
     sums = (

@@ -11,7 +11,7 @@ once into a staging table and judged as a whole before any of their rows is writ
 study writes nothing and stops no other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -37,6 +37,8 @@ from locuslake.workspace import broadcast_if_small, freeze, staged
 
 WRITTEN, FAILED = "written", "failed"
 
+_COUNTS = ("rows_written", "rows_null_chr")
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -62,20 +64,21 @@ def load_studies(
     The report has `dataset`, `entry`, `study`, `status`, `rows_written`, `rows_null_chr` (rows
     left out for lack of a chromosome) and, for failed studies, the `error`.
     """
-    stored = freeze(lake.inventory().select(*PARTITION, "layout"))
+    datasets = sorted(row.dataset for row in entries.select("dataset").distinct().collect())
+    stored = broadcast_if_small(lake.inventory(datasets).select(*PARTITION, "layout"))
     plan = freeze(_plan(entries, stored, options))
     pending = plan.where(F.col("status").isNull())
-    per_dataset = dict(pending.groupBy("dataset").count().collect())
-    report = _report(plan.where(F.col("status").isNotNull()))
-    if not per_dataset:
-        return report
-    n_pending = sum(per_dataset.values())
-    readers = min(n_pending, options.studies_per_wave, options.max_downloads)
-    for wave in waves(pending, n_pending, options.studies_per_wave):
-        with staged(_source_lines(wave, list(per_dataset), origin, readers)) as lines:
-            outcome = _store(lake, wave, lines, list(per_dataset), lookups, stored)
-        report = report.unionByName(outcome)
-    return report
+    skipped = plan.where(F.col("status").isNotNull())
+    outcomes = [skipped.withColumns(dict.fromkeys([*_COUNTS, "error"], F.lit(None)))]
+    if n_pending := pending.count():
+        readers = min(n_pending, options.studies_per_wave, options.max_downloads)
+        for wave in waves(pending, n_pending, options.studies_per_wave):
+            with staged(_source_lines(wave, datasets, origin, readers)) as lines:
+                files = broadcast_if_small(_judge(wave, lines))
+                rows = {each: _new_rows(each, lines, files, lookups, stored) for each in datasets}
+                outcomes.append(freeze(files.join(_count(rows), "file_id", "left")))
+                _write(lake, rows)
+    return reduce(DataFrame.unionByName, map(_report, outcomes))
 
 
 def _plan(entries: DataFrame, stored: DataFrame, options: LoadOptions) -> DataFrame:
@@ -107,62 +110,48 @@ def _source_lines(
     )
 
 
-def _store(
-    lake: Lake,
-    wave: DataFrame,
-    lines: DataFrame,
-    datasets: Sequence[str],
-    lookups: Lookups,
-    stored: DataFrame,
-) -> DataFrame:
-    """Write the sound studies of a wave and report on all of them."""
+def _judge(wave: DataFrame, lines: DataFrame) -> DataFrame:
+    """Give each entry of the wave its `status` and `error`."""
     error = F.when(F.col("n_rows") == 0, "the source has no rows").when(
         F.col("verdict") != delimited.OK, F.concat_ws(": ", "verdict", "reason")
     )
     errors = delimited.judge_files(lines).select("file_id", error.alias("error"))
-    files = broadcast_if_small(wave.join(errors, "file_id"))
-    sound = files.where(F.col("error").isNull())
+    status = F.when(F.col("error").isNull(), WRITTEN).otherwise(FAILED)
+    return wave.join(errors, "file_id").withColumn("status", status)
 
-    def associations(dataset: str) -> DataFrame:
-        delivered = delimited.typed_rows(lines, FORMATS[dataset]).drop("member_name", "line_no")
-        return harmonize(dataset, delivered.join(sound, "file_id", "semi"), lookups, ["file_id"])
 
-    names = sound.select("file_id", *STUDY, "file_name")
-    rows = {dataset: associations(dataset).join(names, "file_id") for dataset in datasets}
-    if ASSAY in rows:
-        kept = broadcast_if_small(stored.where(F.col("layout") == SPLIT))
-        rows[ASSAY] = rows[ASSAY].join(kept, list(PARTITION), "anti")
+def _new_rows(
+    dataset: str, lines: DataFrame, files: DataFrame, lookups: Lookups, stored: DataFrame
+) -> DataFrame:
+    """One publisher's harmonized rows from sound files, except for partitions that are kept."""
+    sound = files.where(F.col("status") == WRITTEN).select("file_id", *STUDY, "file_name")
+    delivered = delimited.typed_rows(lines, FORMATS[dataset])
+    # The names are joined last, so that only a number travels through the lookup's shuffle.
+    rows = harmonize(dataset, delivered, lookups, ["file_id"]).join(sound, "file_id")
+    if dataset == ASSAY:
+        return rows.join(stored.where(F.col("layout") == SPLIT), list(PARTITION), "anti")
+    return rows
 
+
+def _count(rows: Mapping[str, DataFrame]) -> DataFrame:
     left_out = F.col("chr").isNull() & (F.col("dataset") != TRAIT)
-    counts = (
+    return (
         reduce(DataFrame.unionByName, rows.values())
         .groupBy("file_id")
-        .agg(F.count_if(~left_out).alias("rows_written"), F.count_if(left_out).alias("rows_null_chr"))
+        .agg(F.count_if(~left_out), F.count_if(left_out))
+        .toDF("file_id", *_COUNTS)
     )
-    status = F.when(F.col("error").isNull(), WRITTEN).otherwise(FAILED)
-    outcome = files.withColumn("status", status).join(counts, "file_id", "left")
-    report = freeze(_report(outcome))
 
+
+def _write(lake: Lake, rows: Mapping[str, DataFrame]) -> None:
     if TRAIT in rows:
-        lake.flat.replace_partitions(rows.pop(TRAIT))
-    if rows:
-        split_rows = reduce(DataFrame.unionByName, rows.values())
+        lake.flat.replace_partitions(rows[TRAIT])
+    if by_chromosome := [part for dataset, part in rows.items() if dataset != TRAIT]:
+        split_rows = reduce(DataFrame.unionByName, by_chromosome)
         lake.split.replace_partitions(split_rows.where(F.col("chr").isNotNull()))
-    return report
 
 
 def _report(outcome: DataFrame) -> DataFrame:
-    def known(name: str):
-        return F.col(name) if name in outcome.columns else F.lit(None)
-
-    return outcome.select(
-        "dataset",
-        "entry",
-        "study",
-        "status",
-        *(
-            F.coalesce(known(name), F.lit(0)).cast("bigint").alias(name)
-            for name in ("rows_written", "rows_null_chr")
-        ),
-        known("error").cast("string").alias("error"),
-    )
+    counts = (F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for name in _COUNTS)
+    error = F.col("error").cast("string")
+    return outcome.select("dataset", "entry", "study", "status", *counts, error)

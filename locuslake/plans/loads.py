@@ -61,10 +61,12 @@ class Release:
             raise ValueError("loading protein studies needs the allele annotation")
         if self.assay_catalog and not self.build_mapping:
             raise ValueError("loading assay studies needs the build mapping")
-        return Lookups(
-            read_allele_annotation(spark, self.allele_annotation) if self.protein_manifest else None,
-            read_build_mapping(spark, self.build_mapping) if self.assay_catalog else None,
-        )
+        annotation = mapping = None
+        if self.protein_manifest:
+            annotation = read_allele_annotation(spark, self.allele_annotation)
+        if self.assay_catalog:
+            mapping = read_build_mapping(spark, self.build_mapping)
+        return Lookups(annotation, mapping)
 
 
 def load_release(lake: Lake, release: Release, options: LoadOptions = LoadOptions()) -> DataFrame:
@@ -98,7 +100,8 @@ def backfill_study(lake: Lake, release: Release, entry_id: str) -> Backfill:
     The usual skip rules apply. A failure is raised, not just reported.
     """
     spark = lake.spark
-    entry = manifests.assay_entry(manifests.read_assay_catalog(spark, release.assay_catalog), entry_id)
+    catalog = manifests.read_assay_catalog(spark, release.assay_catalog)
+    entry = manifests.assay_entry(catalog, entry_id)
     of_study = F.col("study").isin([row.study for row in entry.where("is_first").collect()])
     stored = lake.inventory([ASSAY], [SPLIT]).where(of_study).select("chr").distinct()
     before = broadcast_if_small(stored.withColumn("was_stored", F.lit(True)))

@@ -10,8 +10,6 @@ from locuslake.schema import X_CHROMOSOME
 from locuslake.sources.lake import LAKE_COLUMNS
 from locuslake.workspace import save_table
 
-_BASES = r"\A[ACGT]+\z"
-
 
 class Screening(NamedTuple):
     """Both output tables, read back."""
@@ -20,12 +18,17 @@ class Screening(NamedTuple):
     quarantined: DataFrame
 
 
+def _is_bases(allele: Column) -> Column:
+    # Nearly all alleles are one letter, and needn't go through the pattern.
+    return allele.isin(*"ACGT") | allele.rlike(r"\A[ACGT]+\z")
+
+
 def _rules() -> dict[str, Column]:
     effect, other = F.col("effect_allele"), F.col("other_allele")
     return {
         "chr": F.col("chr").between(1, X_CHROMOSOME),
         "pos": F.col("pos") >= 1,
-        "allele": effect.rlike(_BASES) & other.rlike(_BASES) & (effect != other),
+        "allele": _is_bases(effect) & _is_bases(other) & (effect != other),
         "eaf": F.col("eaf").isNull() | is_proportion("eaf"),
         "beta": is_finite("beta"),
         "se": has_standard_error(),
@@ -36,7 +39,8 @@ def _rules() -> dict[str, Column]:
 
 def broken_rules() -> Column:
     """The names of the rules that a row breaks, joined by commas. Null breaks a rule."""
-    return F.concat_ws(",", *(F.when(holds, None).otherwise(name) for name, holds in _rules().items()))
+    names = (F.when(holds, None).otherwise(name) for name, holds in _rules().items())
+    return F.concat_ws(",", *names)
 
 
 def screen_rows(rows: DataFrame, output: str) -> Screening:

@@ -54,11 +54,12 @@ def release_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 def merge_release(lake: Lake, delivered: DataFrame) -> DataFrame:
     """Replace the stored rows of each delivered variant, and keep all other stored rows.
 
-    Only partitions with delivered rows are rewritten. Returns the change log: each delivered
-    variant with its `outcome`, `updated` or `inserted`.
+    Only partitions with delivered rows are read and rewritten. Returns the change log: each
+    delivered variant with its `outcome`, `updated` or `inserted`.
     """
-    touched = broadcast_if_small(delivered.select("study", "chr").distinct())
-    stored = lake.rows(SPLIT, [TRAIT]).join(touched, ["study", "chr"], "semi")
+    touched = delivered.select("study", "chr").distinct()
+    files = lake.inventory([TRAIT], [SPLIT]).join(touched, touched.columns, "semi")
+    stored = lake.read_files(files)
     outcome = F.when(F.col("is_stored"), UPDATED).otherwise(INSERTED)
     changes = materialize(
         _sides(delivered, stored, MERGE_KEY)

@@ -100,12 +100,12 @@ def _compare(lake: Lake, partitions: DataFrame, files: DataFrame) -> DataFrame:
 
 def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     studies, partitions = _inspect(lake, _of_layout(files, FLAT))
-    kept = _of_layout(files, SPLIT).where(F.col("dataset") != TRAIT).select(*PARTITION).distinct()
+    kept = _of_layout(files, SPLIT).where(F.col("dataset") != TRAIT)
+    marks = kept.select(*PARTITION, F.lit(True).alias("is_kept")).distinct()
     has_chr = F.col("chr").isNotNull()
+    is_written = has_chr & F.col("is_kept").isNull()
     targets = broadcast_if_small(
-        partitions.join(kept.withColumn("is_kept", F.lit(True)), list(PARTITION), "left").withColumn(
-            "is_written", has_chr & F.col("is_kept").isNull()
-        )
+        partitions.join(marks, list(PARTITION), "left").withColumn("is_written", is_written)
     )
     written = targets.where("is_written").select(*PARTITION)
 

@@ -1,4 +1,4 @@
-"""Queries on the download log. SQL can't unpack a payload, so most are tested by round trip."""
+"""Queries on the download log. SQL can't unpack a payload, so most have no specification."""
 
 from pyspark.sql import DataFrame, SparkSession
 

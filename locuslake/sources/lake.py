@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from locuslake import storage
 from locuslake.functions.naming import OTHER, below, key_parts
 from locuslake.schema import FLAT, PARTITION, SPLIT, STANDARD_TYPES, STUDY, ddl
+from locuslake.session import overridden
 from locuslake.sources.partitioned import PartitionedTable
 from locuslake.workspace import broadcast_if_small
 
@@ -30,11 +31,13 @@ FLAT_TYPES = {"dataset": "string", "study": "string", **STANDARD_TYPES}
 SPLIT_TYPES = {**FLAT_TYPES, "file_name": "string"}
 SPLIT_BY = ("dataset", "chr", "study")
 LAKE_COLUMNS = (*STUDY, "layout", *STANDARD_TYPES, "file_name")
+# What Spark writes in a folder name for null or empty text.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 # Keyed objects store `chr` in 32 or 64 bits; Parquet widens on reading but doesn't narrow.
 _FILE_SCHEMA = ddl({**STANDARD_TYPES, "chr": "bigint", "file_name": "string"})
 _TABLE_FILE = r"\A(flat|split)/dataset=([^/]+)/(?:chr=([^/]+)/)?study=([^/]+)/[^/]+\z"
-_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _ANY_NUMBER = "[1-9]{" + ",".join("[0-9]" * digits for digits in range(9)) + "}"
 
 
@@ -44,7 +47,7 @@ def _table_file_parts(root: str, path: Column) -> dict[str, Column]:
     def part(group: int) -> Column:
         escaped = F.regexp_extract(below(root, path), _TABLE_FILE, group)
         plain = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.when(escaped == _EMPTY_VALUE, "").otherwise(plain)
+        return F.when(escaped == NO_VALUE, "").otherwise(plain)
 
     return {"layout": part(1), "dataset": part(2), "study": part(4), "chr": part(3).try_cast("int")}
 
@@ -155,13 +158,13 @@ class Lake:
 
     def _read(self, patterns: list[str], files: DataFrame, skip_damage: bool = False) -> DataFrame:
         """Read files of either form. A join names them, so no path is parsed row by row."""
-        content = (
-            self.spark.read.schema(_FILE_SCHEMA)
-            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-            .options(ignoreCorruptFiles=skip_damage)
-            .parquet(*patterns)
-            .select("*", F.col("_metadata.file_path").alias("uri"))
+        reader = self.spark.read.schema(_FILE_SCHEMA).options(
+            recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreCorruptFiles=skip_damage
         )
+        # By default Spark spends a whole task on looking up each path.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with overridden(self.spark, {_LISTING_TASKS: cores}):
+            content = reader.parquet(*patterns).withColumn("uri", F.col("_metadata.file_path"))
         folder_chr = F.when(~F.col("is_keyed"), F.col("chr")).alias("folder_chr")
         names = files.select("uri", "path", *STUDY, "layout", folder_chr)
         return (

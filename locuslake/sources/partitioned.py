@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import storage
@@ -43,7 +43,7 @@ class PartitionedTable:
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. An existing path is an error."""
-        self._save(self._writer(rows))
+        self._write(rows, "errorifexists")
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, and leave all others as they are.
@@ -51,18 +51,16 @@ class PartitionedTable:
         Spark stages the files out of sight and moves each finished partition in as a whole, so
         a partition that can be listed is complete.
         """
-        self._save(self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic"))
+        self._write(rows, "overwrite")
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+    def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives an ordinary partition one file and splits an outsized one.
-        return (
+        writer = (
             rows.select(*self.types)
             .hint("rebalance", *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.partitionBy(*self.partition_by)
-            .options(**WRITE_OPTIONS)
+            .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)
         )
-
-    def _save(self, writer: DataFrameWriter) -> None:
-        with overridden(self.spark, _KEEP_WRITERS_BUSY):
-            writer.parquet(self.path)
+        with overridden(rows.sparkSession, _KEEP_WRITERS_BUSY):
+            writer.parquet(self.path, mode)

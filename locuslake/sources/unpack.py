@@ -92,7 +92,8 @@ def _text_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[dict, int
                 block = _LINE_BREAKS.sub(b"\n", block)
             if block := block.strip(b"\n"):
                 lines = block.count(b"\n") + 1
-                yield {"header": header, "lines_before": lines_before, "text": block.decode()}, lines
+                row = {"header": header, "lines_before": lines_before, "text": block.decode()}
+                yield row, lines
                 lines_before += lines
 
 
@@ -147,4 +148,6 @@ def unpack_sources(
     """
     sources = files.select("file_id", "file_kind", "src").repartition(readers)
     blocks = _unpack(sources, origin.open, block_bytes)
-    return blocks.hint("rebalance", "file_id", "member_name", "lines_before")
+    spread = blocks.hint("rebalance", "file_id", "member_name", "lines_before")
+    # Once the lines are stored, a reader of one kind can then skip the others' pages.
+    return spread.sortWithinPartitions("file_kind")

@@ -16,6 +16,7 @@ from locuslake.functions.numbers import is_significant
 from locuslake.operators.harmonize import trait_associations
 from locuslake.operators.variants import site_rows
 from locuslake.schema import CHROMOSOMES, STUDY
+from locuslake.session import overridden
 from locuslake.sources.downloads import was_served
 from locuslake.sources.partitioned import PartitionedTable
 from locuslake.streaming.runner import Schedule
@@ -31,16 +32,20 @@ class Monitor:
 
     summary: DataFrame
     key: Sequence[str]
+    state_partitions: int = 4
 
     def start(self, output: str, schedule: Schedule) -> StreamingQuery:
         def store(changed: DataFrame, batch_id: int) -> None:
             self._table(output).replace_partitions(changed.withColumn("batch", F.lit(batch_id)))
 
-        return schedule.start(self.summary.writeStream.outputMode("update").foreachBatch(store))
+        # Every batch commits every state partition, so a small state should have few of them.
+        few_partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with overridden(self.summary.sparkSession, few_partitions):
+            return schedule.start(self.summary.writeStream.outputMode("update").foreachBatch(store))
 
     def current(self, output: str) -> DataFrame:
-        newest = F.max_by(F.struct(*self.summary.columns), "batch")
-        return self._table(output).read().groupBy(*self.key).agg(newest.alias("row")).select("row.*")
+        newest = F.max_by(F.struct(*self.summary.columns), "batch").alias("newest")
+        return self._table(output).read().groupBy(*self.key).agg(newest).select("newest.*")
 
     def _table(self, output: str) -> PartitionedTable:
         types = dict(self.summary.dtypes) | {"batch": "bigint"}

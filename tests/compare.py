@@ -41,7 +41,8 @@ def _sort_key(row: Sequence) -> tuple:
 def _same(actual: object, expected: object, absolute: float) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
         both_nan = math.isnan(actual) and math.isnan(expected)
-        return both_nan or math.isclose(actual, expected, rel_tol=RELATIVE_TOLERANCE, abs_tol=absolute)
+        is_close = math.isclose(actual, expected, rel_tol=RELATIVE_TOLERANCE, abs_tol=absolute)
+        return both_nan or is_close
     return actual == expected
 
 
