@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.naming import OTHER, base_name, key_parts, object_key
-from locuslake.operators.progress import SKIP_FLAT, decide_loads, has_flat, stored_chromosomes
+from locuslake.operators.progress import SKIP_FLAT, decide_loads
 from locuslake.schema import CHROMOSOMES, FLAT, PARTITION, SPLIT, STUDY
 from locuslake.sources.manifests import named_studies
 
@@ -28,21 +28,9 @@ def objects_after_first(objects: DataFrame, folder: str) -> DataFrame:
     return inside.join(inside.agg(F.min("object_key").alias("object_key")), "object_key", "anti")
 
 
-def completeness(objects: DataFrame, prefix: str) -> DataFrame:
-    """Per stored study, how many of the 23 chromosomes are there and which are not."""
-    missing = F.array_except(F.lit(list(CHROMOSOMES)), stored_chromosomes())
-    return (
-        classify_objects(objects, prefix)
-        .where(F.col("layout") != OTHER)
-        .groupBy(*STUDY)
-        .agg(
-            has_flat().alias("has_flat"),
-            F.size(stored_chromosomes()).cast("bigint").alias("n_stored"),
-            F.array_join(missing.cast("array<string>"), ",").alias("missing_chrs"),
-            (F.size(missing) == 0).alias("is_complete"),
-            F.sum("size_bytes").alias("total_bytes"),
-        )
-    )
+def data_objects(objects: DataFrame, prefix: str) -> DataFrame:
+    """The classified objects that are flat files or partitions."""
+    return classify_objects(objects, prefix).where(F.col("layout") != OTHER)
 
 
 def with_flat_keys(entries: DataFrame, prefix: str) -> DataFrame:
@@ -105,7 +93,7 @@ def content_audit(objects: DataFrame, rows: DataFrame, prefix: str) -> DataFrame
         .groupBy(key.alias("object_key"))
         .agg(F.sum("count").alias("n_rows"))
     )
-    listed = classify_objects(objects, prefix).where(F.col("layout") != OTHER)
+    listed = data_objects(objects, prefix)
     finding = (
         F.when(F.col("n_rows").isNull(), "no_rows")
         .when(F.col("layout").isNull(), "not_listed")

@@ -5,13 +5,21 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.identifiers import starts_with_rs
 from locuslake.functions.normal import two_sided_mlogp
-from locuslake.functions.numbers import finite, has_effect, is_finite, is_proportion, z_score
+from locuslake.functions.numbers import (
+    finite,
+    has_effect,
+    has_standard_error,
+    is_finite,
+    is_proportion,
+    z_score,
+)
 from locuslake.operators.median import exact_median
 from locuslake.operators.variants import oriented_rows, position_first
-from locuslake.schema import PARTITION, REPORTED_VARIANT, STUDY, VARIANT
+from locuslake.schema import PARTITION, POSITION, REPORTED_VARIANT, STUDY, VARIANT
 
 # The median of the chi-squared distribution with one degree of freedom.
 NULL_MEDIAN_CHI_SQUARED = 0.4549364231
+COMMON_FREQUENCIES = (0.05, 0.95)
 
 
 def partition_contents(rows: DataFrame) -> DataFrame:
@@ -111,7 +119,7 @@ def frequency_concordance(rows: DataFrame, min_studies: int = 3) -> DataFrame:
 def inflation_factors(rows: DataFrame) -> DataFrame:
     """Each study's genomic inflation factor, overall and per allele-frequency band."""
     band = (
-        F.when(F.col("eaf").between(0.05, 0.95), "common")
+        F.when(F.col("eaf").between(*COMMON_FREQUENCIES), "common")
         .when(is_proportion("eaf"), "rare")
         .otherwise("unknown")
     )
@@ -124,3 +132,42 @@ def inflation_factors(rows: DataFrame) -> DataFrame:
         F.col("n_values").alias("n_tests"),
         (F.col("median") / NULL_MEDIAN_CHI_SQUARED).alias("inflation"),
     )
+
+
+def implied_sample_sizes(rows: DataFrame) -> DataFrame:
+    """Each study's effective sample size, as the median of 1 / (2 * eaf * (1 - eaf) * se^2).
+
+    The standard columns don't carry a sample size, and many downstream methods ask for one. The
+    formula holds for effects in standard deviations. Rare variants are left out as too noisy.
+    """
+    eaf, se = F.col("eaf"), F.col("se")
+    common = rows.where(has_standard_error() & eaf.between(*COMMON_FREQUENCIES))
+    sizes = exact_median(common, STUDY, F.pow(se, -2) / (2 * eaf * (1 - eaf)))
+    return sizes.withColumnsRenamed({"n_values": "n_tests", "median": "sample_size"})
+
+
+def strand_profile(rows: DataFrame) -> DataFrame:
+    """Per study, the single-base variants whose DNA strand is in doubt.
+
+    A palindromic variant (A/T or C/G) reads the same on both strands, so aligning can't vouch for
+    its sign. A variant is `opposite` if more studies give the complementary alleles at its
+    position; it then silently fails to match them in every cross-study analysis.
+    """
+    alleles = F.concat("low_allele", "high_allele")
+    mirrored = F.reverse(F.translate(alleles, "ACGT", "TGCA"))
+    # A pair and its complement share a site; `side` is 1 for one, -1 for the other, 0 if equal.
+    side = F.when(alleles < mirrored, 1).when(alleles > mirrored, -1).otherwise(0)
+    balance = F.sum("side").over(Window.partitionBy(*position_first(*POSITION, "pair")))
+    return (
+        oriented_rows(rows)
+        .where(F.col("low_allele").isin(*"ACGT") & F.col("high_allele").isin(*"ACGT"))
+        .select(*STUDY, *POSITION, F.least(alleles, mirrored).alias("pair"), side.alias("side"))
+        .distinct()
+        .withColumn("is_opposite", F.col("side") * balance < 0)
+        .groupBy(*STUDY)
+        .agg(
+            F.count("*").alias("n_variants"),
+            F.count_if(F.col("side") == 0).alias("n_palindromic"),
+            F.count_if("is_opposite").alias("n_opposite"),
+        )
+    )

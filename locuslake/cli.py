@@ -13,9 +13,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from locuslake.operators.progress import STUDIES_PER_WAVE
+from locuslake.operators.progress import STUDIES_PER_WAVE, completeness
 from locuslake.plans import fetch, loads, migrate, release, repartition
-from locuslake.plans.ingest import LoadOptions
+from locuslake.plans.ingest import LoadOptions, check_sources
 from locuslake.queries import (
     comparisons,
     deliveries,
@@ -31,7 +31,7 @@ from locuslake.sources.downloads import DOWNLOAD_SCHEMA
 from locuslake.sources.lake import Lake
 from locuslake.sources.lookups import read_build_mapping
 from locuslake.sources.manifests import read_trait_manifest
-from locuslake.sources.origin import Origin
+from locuslake.sources.origin import MAX_DOWNLOADS, Origin
 from locuslake.streaming import monitors, runner
 from locuslake.streaming.loads import LatestTraitFiles, append_assay_rows, appended_rows
 from locuslake.workspace import save_table
@@ -76,6 +76,12 @@ def _fetch(spark: SparkSession, args: Arguments) -> DataFrame:
     return fetch.mirror_sources(given.entries(spark), args.mirror, given.origin, args.max_downloads)
 
 
+def _check(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fetch and validate the manifests' sources without storing anything."""
+    given = _release(args)
+    return check_sources(given.entries(spark), given.origin, args.max_downloads)
+
+
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the studies that the lake still lacks."""
     return loads.load_release(Lake(spark, args.lake), _release(args), _load_options(args))
@@ -118,8 +124,9 @@ def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
 
 
 def _list(spark: SparkSession, args: Arguments) -> DataFrame:
-    """List the lake's data files."""
-    return Lake(spark, args.lake).inventory(args.datasets).drop("uri")
+    """List the lake's studies with the chromosomes they lack, or its data files."""
+    files = Lake(spark, args.lake).inventory(args.datasets)
+    return files.drop("uri") if args.files else completeness(files)
 
 
 def _read(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -183,7 +190,7 @@ def _release_arguments(parser: argparse.ArgumentParser) -> None:
     add("--build-mapping", help="Parquet table of identifiers and positions, for assay studies")
     add("--source", help="mirror folder or base URL that holds the sources")
     add("--http-headers", type=Path, help="JSON file of headers to send with every request")
-    add("--max-downloads", type=int, default=fetch.MAX_DOWNLOADS)
+    add("--max-downloads", type=int, default=MAX_DOWNLOADS)
 
 
 def _load_arguments(parser: argparse.ArgumentParser) -> None:
@@ -214,10 +221,13 @@ def build_parser() -> argparse.ArgumentParser:
             add_group(subparser)
         return subparser.add_argument
 
+    command("check", _check, _release_arguments)
     command("load", _load, _lake_arguments, _release_arguments, _load_arguments)
     command("build", _build, _lake_arguments, _release_arguments, _load_arguments)
     command("split", _split, _lake_arguments, _dataset_arguments)
-    command("list", _list, _lake_arguments, _dataset_arguments)
+
+    add = command("list", _list, _lake_arguments, _dataset_arguments)
+    add("--files", action="store_true", help="give a row per file")
 
     add = command("fetch", _fetch, _release_arguments)
     add("mirror", help="folder to copy the sources to")

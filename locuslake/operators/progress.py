@@ -17,17 +17,30 @@ LOAD, SKIP_FLAT, SKIP_COMPLETE = "load", "skip_flat", "skip_complete"
 STUDIES_PER_WAVE = 1000
 
 
-def has_flat() -> Column:
+def _has_flat() -> Column:
     """Aggregate over a study's stored files."""
     return F.bool_or(F.col("layout") == FLAT)
 
 
-def stored_chromosomes(expected: tuple[int, ...] = CHROMOSOMES) -> Column:
+def _stored_chromosomes(expected: tuple[int, ...]) -> Column:
     """Aggregate over a study's stored files. An unexpected chromosome never fills a gap."""
     counts = (F.col("layout") == SPLIT) & F.col("chr").isin(*expected)
     return F.collect_set(F.when(counts, F.col("chr")))
 
 
+def completeness(stored: DataFrame, expected: tuple[int, ...] = CHROMOSOMES) -> DataFrame:
+    """Per stored study, how many expected chromosomes are there, which are not, and its size."""
+    found = _stored_chromosomes(expected)
+    missing = F.array_except(F.lit(list(expected)), found)
+    return stored.groupBy(*STUDY).agg(
+        _has_flat().alias("has_flat"),
+        F.size(found).cast("bigint").alias("n_stored"),
+        F.array_join(missing.cast("array<string>"), ",").alias("missing_chrs"),
+        (F.size(missing) == 0).alias("is_complete"),
+        F.sum("size_bytes").alias("total_bytes"),
+    )
+
+
 def decide_loads(
     studies: DataFrame,
     stored: DataFrame,
@@ -40,7 +53,7 @@ def decide_loads(
     is loaded again, so that it picks up the current release, unless `skip_split_traits` is set.
     """
     progress = stored.groupBy(*STUDY).agg(
-        has_flat().alias("has_flat"), F.size(stored_chromosomes(expected)).alias("n_stored")
+        _has_flat().alias("has_flat"), F.size(_stored_chromosomes(expected)).alias("n_stored")
     )
     can_complete = (F.col("dataset") != TRAIT) | skip_split_traits
     decision = (

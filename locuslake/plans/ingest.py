@@ -27,11 +27,12 @@ from locuslake.operators.progress import (
     decide_loads,
     waves,
 )
-from locuslake.schema import ASSAY, CHROMOSOMES, PARTITION, PROTEIN, SPLIT, STUDY, TRAIT
+from locuslake.schema import ASSAY, CHROMOSOMES, DATASETS, PARTITION, PROTEIN, SPLIT, STUDY, TRAIT
 from locuslake.sources import delimited
 from locuslake.sources.formats import FORMATS, PROTEIN_FILE
 from locuslake.sources.lake import Lake
-from locuslake.sources.origin import Origin
+from locuslake.sources.manifests import named_studies
+from locuslake.sources.origin import MAX_DOWNLOADS, Origin
 from locuslake.sources.unpack import unpack_sources
 from locuslake.workspace import broadcast_if_small, freeze, staged
 
@@ -49,7 +50,7 @@ class LoadOptions:
     expected_chromosomes: tuple[int, ...] = CHROMOSOMES
     skip_split_traits: bool = False
     studies_per_wave: int = STUDIES_PER_WAVE
-    max_downloads: int = STUDIES_PER_WAVE
+    max_downloads: int = MAX_DOWNLOADS
 
 
 def load_studies(
@@ -81,6 +82,19 @@ def load_studies(
     return reduce(DataFrame.unionByName, map(_report, outcomes))
 
 
+def check_sources(
+    entries: DataFrame, origin: Origin = Origin(), max_downloads: int = MAX_DOWNLOADS
+) -> DataFrame:
+    """A dry run: fetch and parse the source of every named study, and store nothing.
+
+    Gives per study its `n_rows`, or the `error` that a load would fail it with.
+    """
+    studies = freeze(named_studies(entries).withColumn("file_id", F.monotonically_increasing_id()))
+    readers = max(1, min(studies.count(), max_downloads))
+    files = _judge(studies, _source_lines(studies, DATASETS, origin, readers))
+    return freeze(files.select(*STUDY, "src", "n_rows", "error"))
+
+
 def _plan(entries: DataFrame, stored: DataFrame, options: LoadOptions) -> DataFrame:
     """The entries, each with a `file_id` and the reason to skip it, if any, as its `status`."""
     decided = decide_loads(entries, stored, options.expected_chromosomes, options.skip_split_traits)
@@ -111,11 +125,11 @@ def _source_lines(
 
 
 def _judge(wave: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give each entry of the wave its `status` and `error`."""
+    """Give each entry of the wave its `status`, and its source's `n_rows` or `error`."""
     error = F.when(F.col("n_rows") == 0, "the source has no rows").when(
         F.col("verdict") != delimited.OK, F.concat_ws(": ", "verdict", "reason")
     )
-    errors = delimited.judge_files(lines).select("file_id", error.alias("error"))
+    errors = delimited.judge_files(lines).select("file_id", "n_rows", error.alias("error"))
     status = F.when(F.col("error").isNull(), WRITTEN).otherwise(FAILED)
     return wave.join(errors, "file_id").withColumn("status", status)
 

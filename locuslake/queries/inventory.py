@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from locuslake.analysis import listing
 from locuslake.functions.naming import download_name
+from locuslake.operators.progress import completeness
 from locuslake.queries.shared_sql import ENTRIES, OBJECTS
 from locuslake.queries.tables import LAKE_PREFIX, all_entries, lake_rows, table
 from locuslake.schema import PARTITION, TRAIT
@@ -58,7 +59,7 @@ FROM objects
 
 def study_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every stored study, whether all 23 chromosomes are there and which are not."""
-    return listing.completeness(_objects(spark, data_dir), LAKE_PREFIX)
+    return completeness(listing.data_objects(_objects(spark, data_dir), LAKE_PREFIX))
 
 
 STUDY_COMPLETENESS_SQL = f"""

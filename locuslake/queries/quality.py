@@ -90,6 +90,44 @@ GROUP BY ALL
 """
 
 
+def effective_sample_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each study's sample size, as implied by the standard errors of its common variants."""
+    return quality.implied_sample_sizes(lake_rows(spark, data_dir))
+
+
+EFFECTIVE_SAMPLE_SIZE_SQL = """
+SELECT dataset, study, count(*) AS n_tests,
+       median(1 / (2 * eaf * (1 - eaf) * se * se)) AS sample_size
+FROM lake_rows WHERE isfinite(se) AND se > 0 AND isfinite(eaf) AND eaf BETWEEN 0.05 AND 0.95
+GROUP BY ALL
+"""
+
+
+def strand_ambiguity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, the variants that are palindromic or on the strand that fewer studies use."""
+    return quality.strand_profile(lake_rows(spark, data_dir))
+
+
+STRAND_AMBIGUITY_SQL = f"""
+WITH {ORIENTED},
+complements(alleles, mirrored) AS (
+    VALUES ('A/C', 'G/T'), ('G/T', 'A/C'), ('A/G', 'C/T'), ('C/T', 'A/G'),
+           ('A/T', 'A/T'), ('C/G', 'C/G')
+),
+given AS (
+    SELECT DISTINCT dataset, study, chr, pos, low_allele || '/' || high_allele AS alleles
+    FROM oriented
+),
+votes AS (SELECT chr, pos, alleles, count(*) AS n FROM given GROUP BY ALL)
+SELECT dataset, study, count(*) AS n_variants,
+       count(*) FILTER (alleles = mirrored) AS n_palindromic,
+       count(*) FILTER (n_against > n) AS n_opposite
+FROM given JOIN complements USING (alleles) JOIN votes USING (chr, pos, alleles)
+LEFT JOIN votes AS others(chr, pos, mirrored, n_against) USING (chr, pos, mirrored)
+GROUP BY ALL
+"""
+
+
 def quarantine_invalid_rows(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,9 @@ from urllib.parse import quote
 
 from pyarrow import fs
 
+# How many sources a job reads at once unless told otherwise, to spare the publishers.
+MAX_DOWNLOADS = 256
+
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 
 

@@ -37,7 +37,7 @@ class _Draw(random.Random):
             "chr": self.of([1, 1, 2, 12, 23], [24]),
             "pos": self.of(POSITIONS),
             "effect_allele": self.of(["A", "C"], ["a", "*", "ACGT", "Å"]),
-            "other_allele": self.of(["A", "C", "G"], ["AN"]),
+            "other_allele": self.of(["A", "C", "G", "T"], ["AN"]),
             "eaf": self.of([0.0, 0.005, 0.05, 0.25, 0.5, 0.95, 1.0], [-1.0, *NOT_FINITE]),
             "beta": self.of([0.0, -0.011, 0.013, 0.029, -0.31, 0.37, 0.83], NOT_FINITE),
             "se": self.of([0.01, 0.017, 0.043], [0.0, -0.1, *NOT_FINITE]),
