@@ -48,7 +48,7 @@ def index_identifiers(rows: DataFrame) -> DataFrame:
 
     `n_sites` above 1 exposes an identifier that names several sites.
     """
-    sites = (
+    sites = materialize(
         rows.where(F.col("chr").isNotNull() & F.col("pos").isNotNull())
         .select(F.explode(rs_identifiers(F.col("snp"))).alias("rsid"), *POSITION, *STUDY)
         .groupBy("rsid", *POSITION)

@@ -18,7 +18,7 @@ from locuslake.schema import (
     TRAIT,
     VARIANT,
 )
-from locuslake.workspace import broadcast_if_small
+from locuslake.workspace import broadcast_if_small, freeze, hint_if_small
 
 HETEROGENEITY_FLOOR = 1e-4
 
@@ -126,10 +126,10 @@ def instruments(rows: DataFrame) -> DataFrame:
 
 def causal_estimates(rows: DataFrame) -> DataFrame:
     """Inverse-variance weighted Mendelian randomization of every protein on every trait."""
-    chosen = broadcast_if_small(instruments(rows))
+    chosen = freeze(instruments(rows))
     outcomes = aligned_effects(_at_positions(rows.where(F.col("dataset") == TRAIT), chosen))
     points = outcomes.select(F.col("study").alias("trait_study"), *VARIANT, "b", "se").join(
-        chosen, list(VARIANT)
+        hint_if_small(chosen), list(VARIANT)
     )
     return _inverse_variance_fit(points, [*STUDY, "trait_study"], F.col("x")).withColumnsRenamed(
         {"n": "n_instruments", "slope": "estimate", "slope_se": "estimate_se"}

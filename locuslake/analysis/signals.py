@@ -29,7 +29,7 @@ from locuslake.schema import (
     STUDY,
     TRAIT,
 )
-from locuslake.workspace import broadcast_if_small
+from locuslake.workspace import broadcast_if_small, materialize
 
 _CUTOFF_BUCKETS_PER_HIT = 8
 
@@ -101,8 +101,7 @@ def shared_loci(rows: DataFrame, max_gap: int = 500_000) -> DataFrame:
     The hits in a bin of that width are always chained, so only the bins' ends have to be put in
     order: a few hundred rows per chromosome, however many hits there are.
     """
-    significant = site_rows(rows.where(is_significant()))
-    binned = significant.withColumn("bin", floor_to(F.col("pos"), max_gap))
+    binned = materialize(hits(rows)).withColumn("bin", floor_to(F.col("pos"), max_gap))
     along = Window.partitionBy("chr").orderBy("bin")
     continues = F.col("first_pos") - F.lag("last_pos").over(along) <= max_gap
     bins = broadcast_if_small(

@@ -57,7 +57,7 @@ def _release(args: Arguments) -> loads.Release:
         assay_catalog=args.assay_catalog,
         assay_folder=args.assay_folder,
         build_mapping=args.build_mapping,
-        origin=Origin(args.source, headers),
+        origin=Origin(args.source, args.archives, headers),
     )
 
 
@@ -188,7 +188,8 @@ def _release_arguments(parser: argparse.ArgumentParser) -> None:
     add("--assay-catalog", help="Parquet export of the assay catalog")
     add("--assay-folder", help="id of the catalog folder to load")
     add("--build-mapping", help="Parquet table of identifiers and positions, for assay studies")
-    add("--source", help="mirror folder or base URL that holds the sources")
+    add("--archives", help="folder or base URL that holds each assay archive under its id")
+    add("--source", help="mirror to read all sources from, instead of their publishers")
     add("--http-headers", type=Path, help="JSON file of headers to send with every request")
     add("--max-downloads", type=int, default=MAX_DOWNLOADS)
 

@@ -4,6 +4,8 @@ A keyed lake holds `{prefix}/{dataset}/{study}.parquet` for a flat study and
 `{prefix}/{dataset}/chr{n}/{study}.parquet` for each partition of a split one.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,11 @@ def trait_study(url: Column) -> Column:
 
 
 def assay_study(archive_name: Column) -> Column:
-    return F.lower(_stem(archive_name, ".tar"))
+    stem = _stem(archive_name, ".tar")
+    # The first `lower` in a JVM takes seconds to build Unicode tables that ASCII doesn't need.
+    is_ascii = F.length(archive_name).eqNullSafe(F.octet_length(archive_name))
+    ascii_lower = F.translate(stem, string.ascii_uppercase, string.ascii_lowercase)
+    return F.when(is_ascii, ascii_lower).otherwise(F.lower(stem))
 
 
 def object_key(prefix: str, dataset: Column, study: Column, chromosome: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.workspace import materialize
+from locuslake.workspace import materialize, rebalance
 
 MAX_LOCAL_EDGES = 1_000_000
 
@@ -46,7 +46,7 @@ def _merge_locally(edges: DataFrame, max_edges: int) -> DataFrame:
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    return edges.hint("rebalance", "parent").mapInArrow(merge, edges.schema).distinct()
+    return rebalance(edges, "parent").mapInArrow(merge, edges.schema).distinct()
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from locuslake.workspace import broadcast_if_small
+from locuslake.workspace import freeze, hint_if_small
 
 MAX_SORTED_VALUES = 1_000_000
 _BUCKETS_PER_LOG_UNIT = 128
@@ -60,8 +60,8 @@ def exact_median(
     )
     settled = False
     while not settled:
-        ranges = broadcast_if_small(ranges)
+        ranges = freeze(ranges)
         too_wide = (F.col("size") > max_sorted) & (F.col("low") < F.col("high"))
         settled = ranges.where(too_wide).isEmpty()
-        ranges = _narrow(values, ranges, group, max_sorted)
+        ranges = _narrow(values, hint_if_small(ranges), group, max_sorted)
     return ranges.groupBy(*group, "n_values").agg(F.avg("low").alias("median"))

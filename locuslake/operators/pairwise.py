@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.schema import STUDY
-from locuslake.workspace import broadcast_if_small, freeze
+from locuslake.workspace import freeze, hint_if_small
 
 PANEL_WIDTH = 512
 PAIR = ("dataset_a", "study_a", "dataset_b", "study_b")
@@ -83,12 +83,13 @@ def _seat_studies(studies: DataFrame, panel_width: int) -> tuple[DataFrame, int,
     """Give each study a `panel` and a `slot` in it. Also the number of panels and their width."""
     studies = freeze(studies)
     n_panels = max(1, math.ceil(studies.count() / panel_width))
-    seats = broadcast_if_small(
+    seats = freeze(
         studies.withColumn("panel", F.pmod(F.hash(*STUDY), F.lit(n_panels))).withColumn(
             "slot", F.row_number().over(Window.partitionBy("panel").orderBy(*STUDY)) - 1
         )
     )
-    return seats, n_panels, (seats.agg(F.max("slot")).first()[0] or 0) + 1
+    last_slot = seats.agg(F.max("slot")).first()[0] or 0
+    return hint_if_small(seats), n_panels, last_slot + 1
 
 
 def pair_sums(

@@ -5,7 +5,6 @@ object listing. The lake is the only record of progress, so a job can always jus
 """
 
 import math
-from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,12 +67,14 @@ def decide_loads(
     )
 
 
-def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> Iterator[DataFrame]:
+def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> list[DataFrame]:
     """Deal a table into at least one wave of whole studies.
 
     A job finishes a wave before it starts the next. That bounds its scratch space, and what an
     interruption can cost.
     """
-    n_waves = max(1, math.ceil(n_studies / studies_per_wave))
-    for wave in range(n_waves):
-        yield frame.where(F.pmod(F.xxhash64(*STUDY), F.lit(n_waves)) == wave)
+    n_waves = math.ceil(n_studies / studies_per_wave)
+    if n_waves <= 1:
+        return [frame]
+    wave = F.pmod(F.xxhash64(*STUDY), F.lit(n_waves))
+    return [frame.where(wave == number) for number in range(n_waves)]

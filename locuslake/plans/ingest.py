@@ -34,7 +34,7 @@ from locuslake.sources.lake import Lake
 from locuslake.sources.manifests import named_studies
 from locuslake.sources.origin import MAX_DOWNLOADS, Origin
 from locuslake.sources.unpack import unpack_sources
-from locuslake.workspace import broadcast_if_small, freeze, staged
+from locuslake.workspace import broadcast_if_small, freeze, hint_if_small, staged
 
 WRITTEN, FAILED = "written", "failed"
 
@@ -75,9 +75,10 @@ def load_studies(
         readers = min(n_pending, options.studies_per_wave, options.max_downloads)
         for wave in waves(pending, n_pending, options.studies_per_wave):
             with staged(_source_lines(wave, datasets, origin, readers)) as lines:
-                files = broadcast_if_small(_judge(wave, lines))
-                rows = {each: _new_rows(each, lines, files, lookups, stored) for each in datasets}
-                outcomes.append(freeze(files.join(_count(rows), "file_id", "left")))
+                files = freeze(_judge(wave, lines))
+                sound = hint_if_small(files.where(F.col("status") == WRITTEN))
+                rows = {each: _new_rows(each, lines, sound, lookups, stored) for each in datasets}
+                outcomes.append(files.join(freeze(_count(rows)), "file_id", "left"))
                 _write(lake, rows)
     return reduce(DataFrame.unionByName, map(_report, outcomes))
 
@@ -135,13 +136,13 @@ def _judge(wave: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _new_rows(
-    dataset: str, lines: DataFrame, files: DataFrame, lookups: Lookups, stored: DataFrame
+    dataset: str, lines: DataFrame, sound: DataFrame, lookups: Lookups, stored: DataFrame
 ) -> DataFrame:
     """One publisher's harmonized rows from sound files, except for partitions that are kept."""
-    sound = files.where(F.col("status") == WRITTEN).select("file_id", *STUDY, "file_name")
+    names = sound.select("file_id", *STUDY, "file_name")
     delivered = delimited.typed_rows(lines, FORMATS[dataset])
     # The names are joined last, so that only a number travels through the lookup's shuffle.
-    rows = harmonize(dataset, delivered, lookups, ["file_id"]).join(sound, "file_id")
+    rows = harmonize(dataset, delivered, lookups, ["file_id"]).join(names, "file_id")
     if dataset == ASSAY:
         return rows.join(stored.where(F.col("layout") == SPLIT), list(PARTITION), "anti")
     return rows

@@ -14,7 +14,7 @@ from locuslake.operators.progress import STUDIES_PER_WAVE, waves
 from locuslake.operators.reconcile import fingerprints, join_null_safe, unpaired_counts
 from locuslake.schema import DATASETS, FLAT, PARTITION, SPLIT, STUDY, TRAIT
 from locuslake.sources.lake import Lake
-from locuslake.workspace import broadcast_if_small, freeze
+from locuslake.workspace import freeze, hint_if_small
 
 
 def split_flat_studies(
@@ -104,10 +104,10 @@ def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     marks = kept.select(*PARTITION, F.lit(True).alias("is_kept")).distinct()
     has_chr = F.col("chr").isNotNull()
     is_written = has_chr & F.col("is_kept").isNull()
-    targets = broadcast_if_small(
+    targets = freeze(
         partitions.join(marks, list(PARTITION), "left").withColumn("is_written", is_written)
     )
-    written = targets.where("is_written").select(*PARTITION)
+    written = hint_if_small(targets.where("is_written").select(*PARTITION))
 
     rows = lake.read_files(_of_layout(files, FLAT).join(written, list(STUDY), "semi"))
     provenance = F.when(F.col("dataset") == TRAIT, F.col("study")).otherwise(F.col("file_name"))
@@ -131,10 +131,11 @@ def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
 
 def _reconcile(lake: Lake, files: DataFrame) -> DataFrame:
     studies, partitions = _inspect(lake, _of_layout(files, FLAT))
-    compared = broadcast_if_small(_compare(lake, partitions, files))
+    compared = freeze(_compare(lake, partitions, files))
 
     # Only partitions that exist and differ have to be compared row by row.
-    differing = compared.where(F.col("found").isNotNull() & ~F.col("is_stored")).select(*PARTITION)
+    differs = F.col("found").isNotNull() & ~F.col("is_stored")
+    differing = hint_if_small(compared.where(differs).select(*PARTITION))
     flat_rows = lake.read_files(_of_layout(files, FLAT).join(differing, list(STUDY), "semi"))
     unpaired = unpaired_counts(
         join_null_safe(flat_rows, differing, PARTITION, "semi"),

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from locuslake.sources.formats import Field, FileFormat
 from locuslake.sources.unpack import HTTP_ERROR, NO_MEMBER, UNREADABLE
+from locuslake.workspace import rebalance
 
 OK = "ok"
 BAD_HEADER, LONG_LINE, BAD_NUMBER = "bad_header", "long_line", "bad_number"
@@ -45,6 +46,15 @@ def header_names(formats: Sequence[FileFormat]) -> Column:
     return F.split("header", per_kind(formats, lambda each: each.separator))
 
 
+def _spread(blocks: DataFrame) -> DataFrame:
+    """Only one task can inflate a file, but the far costlier parsing needn't stay with it.
+
+    Sorting by kind lets a later reader of one kind skip the stored lines of the others.
+    """
+    spread = rebalance(blocks, "file_id", "member_name", "lines_before")
+    return spread.sortWithinPartitions("file_kind")
+
+
 def _bind_headers(blocks: DataFrame, formats: Sequence[FileFormat], slots: list[str]) -> DataFrame:
     """Add what all lines of a block share: where each field stands and how many may follow."""
     names = F.col("names")
@@ -99,7 +109,7 @@ def parse_lines(
         return F.col(slot).isNull() & (text[slot] != MISSING_NUMBER)
 
     lines = (
-        _bind_headers(blocks, formats, list(types))
+        _bind_headers(_spread(blocks), formats, list(types))
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
         .withColumn("fields", F.split("line", F.col("separator")))
         .withColumns(

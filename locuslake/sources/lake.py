@@ -99,7 +99,7 @@ class Lake:
         listing = (
             self.spark.read.format("binaryFile")
             .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-            .load(storage.matching_patterns(self.spark, patterns))
+            .load(storage.expand(self.spark, patterns))
         )
         keyed = key_parts(self.root, F.col("path"))
         tabled = _table_file_parts(self.root, F.col("path"))
@@ -111,12 +111,10 @@ class Lake:
             F.col("_metadata.file_path").alias("uri"),
             F.col("length").alias("size_bytes"),
         )
-        only_keyed = F.min("is_keyed").over(Window.partitionBy(*PARTITION, "layout"))
-        return (
-            files.withColumn("in_force", F.col("is_keyed") == only_keyed)
-            .where(F.col("in_force") & F.col("layout").isin(*layouts))
-            .drop("in_force")
-        )
+        form = F.when(F.col("layout").isin(*layouts), F.col("is_keyed"))
+        prevailing_form = F.min(form).over(Window.partitionBy(*PARTITION, "layout"))
+        in_force = F.col("is_keyed") == prevailing_form
+        return files.withColumn("in_force", in_force).where("in_force").drop("in_force")
 
     def rows(
         self, layout: str, datasets: Sequence[str] | None = None, chromosome: int | None = None
@@ -126,7 +124,7 @@ class Lake:
         rows = restore_empty_names(table.read(_table_folders(layout, datasets, chromosome)))
         rows = rows.withColumn("layout", F.lit(layout)).select(*LAKE_COLUMNS)
         patterns = self._keyed_patterns(layout, datasets, chromosome)
-        if found := storage.matching_patterns(self.spark, patterns):
+        if found := storage.expand(self.spark, patterns):
             objects = self.inventory(datasets, [layout], chromosome).where("is_keyed")
             rows = rows.unionByName(self._read(found, broadcast_if_small(objects)).drop("path"))
         return rows if chromosome is None else rows.where(F.col("chr") == chromosome)
@@ -144,9 +142,10 @@ class Lake:
 
         With `skip_damage` a broken file just ends early, so the caller must count its rows.
         """
-        files = broadcast_if_small(files)
-        paths = [storage.literal_pattern(row.path) for row in files.select("path").collect()]
-        return self._read(paths, files, skip_damage)
+        # Spark needs the paths in hand to plan any scan; this is a row per file, not its data.
+        listed = files.toArrow()
+        paths = [storage.literal_pattern(path) for path in listed["path"].to_pylist()]
+        return self._read(paths, self.spark.createDataFrame(listed, files.schema), skip_damage)
 
     def _keyed_patterns(
         self, layout: str, datasets: Sequence[str] | None, chromosome: int | None

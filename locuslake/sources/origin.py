@@ -1,7 +1,9 @@
 """Opening a manifest's sources from inside a task, as streams."""
 
+import hashlib
 import os
 import re
+import string
 import time
 import urllib.error
 import urllib.request
@@ -15,12 +17,14 @@ from pyarrow import fs
 # How many sources a job reads at once unless told otherwise, to spare the publishers.
 MAX_DOWNLOADS = 256
 
+_MAX_NAME_LENGTH = 255
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
 def mirror_name(src: str) -> str:
-    """The file name under which a mirror folder holds a source."""
-    return quote(src, safe="")
+    """The file name under which a mirror holds a source: its text, or its hash if too long."""
+    name = quote(src, safe="")
+    return name if len(name) <= _MAX_NAME_LENGTH else hashlib.sha256(src.encode()).hexdigest()
 
 
 def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
@@ -34,12 +38,14 @@ def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
 class Origin:
     """Where sources are read from.
 
-    Without a `mirror`, each source is its own URL or path. With one, which is a folder or an
-    HTTP base URL, a source is `{mirror}/{mirror_name(src)}`; catalog ids need this. `headers`
-    go with every HTTP request, for publishers that want a token, but don't follow redirects.
+    A source is its own URL or path, and a bare catalog id names a file below `archives`. A
+    `mirror` stands in for both, holding each source under its `mirror_name`. Either may be a
+    folder or an HTTP base URL. `headers` go with every HTTP request, for a publisher that wants a
+    token, but don't follow redirects.
     """
 
     mirror: str | None = None
+    archives: str | None = None
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 60.0
     attempts: int = 3
@@ -48,9 +54,11 @@ class Origin:
     def open(self, src: str | None) -> BinaryIO:
         if not src:
             raise FileNotFoundError("the entry names no source")
-        location = f"{self.mirror.rstrip('/')}/{mirror_name(src)}" if self.mirror else src
+        is_located = "://" in src or src.startswith(("/", "file:"))
+        base = self.mirror or (None if is_located else self.archives)
+        location = f"{base.rstrip('/')}/{mirror_name(src)}" if base else src
         if location.startswith(("http://", "https://")):
-            return self._request(location)
+            return self._request(quote(location, safe=string.punctuation))
         file_system, path = arrow_path(location)
         return file_system.open_input_stream(path, compression=None)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from locuslake import storage
 from locuslake.schema import ddl
 from locuslake.session import overridden
+from locuslake.workspace import rebalance
 
 WRITE_OPTIONS = {
     "compression": "zstd",
@@ -34,7 +35,7 @@ class PartitionedTable:
     def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The rows below the given folder patterns; other folders aren't even listed."""
         root = storage.literal_pattern(self.path)
-        found = storage.matching_patterns(self.spark, [f"{root}/{each}" for each in folders])
+        found = storage.expand(self.spark, [f"{root}/{each}" for each in folders])
         if not found:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.types.items())
             return self.spark.range(0).select(*columns).limit(0)
@@ -56,8 +57,7 @@ class PartitionedTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gives an ordinary partition one file and splits an outsized one.
         writer = (
-            rows.select(*self.types)
-            .hint("rebalance", *self.partition_by)
+            rebalance(rows.select(*self.types), *self.partition_by)
             .sortWithinPartitions(*self.partition_by, *self.sort_by)
             .write.partitionBy(*self.partition_by)
             .options(partitionOverwriteMode="dynamic", **WRITE_OPTIONS)

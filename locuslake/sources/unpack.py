@@ -26,6 +26,8 @@ from locuslake.sources.formats import FORMATS
 from locuslake.sources.origin import Origin
 
 BLOCK_BYTES = 1 << 20
+# A file that goes on this long without a line break isn't text, and mustn't exhaust the task.
+MAX_LINE_BYTES = 1 << 28
 
 HTTP_ERROR, UNREADABLE, NO_MEMBER = "http_error", "unreadable", "no_member"
 READ_ERRORS = (
@@ -35,6 +37,7 @@ READ_ERRORS = (
     zlib.error,
     tarfile.TarError,
     http.client.HTTPException,
+    pa.ArrowException,
 )
 
 _ARCHIVE_KINDS = {kind for kind, file_format in FORMATS.items() if file_format.archive}
@@ -79,15 +82,22 @@ def _gzip_members(stream: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
                 yield member.name, archive.extractfile(member)
 
 
+def _rest_of_line(text: BinaryIO) -> bytes:
+    line = text.readline(MAX_LINE_BYTES)
+    if len(line) == MAX_LINE_BYTES:
+        raise ValueError(f"no line break within {MAX_LINE_BYTES} bytes")
+    return line
+
+
 def _text_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[dict, int]]:
     """The rows of one gzip text, each with its number of lines. Empty lines are left out."""
     with gzip.GzipFile(fileobj=stream, mode="rb") as text:
-        header = text.readline().decode().removesuffix("\n").removesuffix("\r")
+        header = _rest_of_line(text).decode().removesuffix("\n").removesuffix("\r")
         if text.mtime is None:
             raise EOFError("the file is empty")
         yield {"header": header}, 0
         lines_before = 0
-        while block := text.read(block_bytes) + text.readline():
+        while block := text.read(block_bytes) + _rest_of_line(text):
             if b"\r" in block or b"\n\n" in block:
                 block = _LINE_BREAKS.sub(b"\n", block)
             if block := block.strip(b"\n"):
@@ -134,20 +144,11 @@ def _unpack(files: DataFrame, open_file: Callable[[Any], BinaryIO], block_bytes:
 
 
 def unpack_payloads(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Unpack rows of `file_id`, `file_kind` and `payload` where they are, without a shuffle."""
+    """Unpack rows of `file_id`, `file_kind` and `payload`."""
     return _unpack(files.select("file_id", "file_kind", "payload"), io.BytesIO, block_bytes)
 
 
-def unpack_sources(
-    files: DataFrame, origin: Origin, readers: int, block_bytes: int = BLOCK_BYTES
-) -> DataFrame:
-    """Fetch and unpack rows of `file_id`, `file_kind` and `src`, at most `readers` at a time.
-
-    A gzip stream can only be inflated by one task. Its blocks are then spread over the cluster,
-    so that the far costlier parsing of one outsized study doesn't stay with that task.
-    """
+def unpack_sources(files: DataFrame, origin: Origin, readers: int) -> DataFrame:
+    """Fetch and unpack rows of `file_id`, `file_kind` and `src`, at most `readers` at a time."""
     sources = files.select("file_id", "file_kind", "src").repartition(readers)
-    blocks = _unpack(sources, origin.open, block_bytes)
-    spread = blocks.hint("rebalance", "file_id", "member_name", "lines_before")
-    # Once the lines are stored, a reader of one kind can then skip the others' pages.
-    return spread.sortWithinPartitions("file_kind")
+    return _unpack(sources, origin.open, BLOCK_BYTES)

@@ -23,17 +23,16 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def matching_patterns(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
-    """Those of the glob patterns that match at least one file or folder."""
+def expand(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
+    """The files and folders that the glob patterns match, each as a literal pattern."""
     found = []
     for pattern in patterns:
         file_system, location = hadoop_path(spark, pattern)
-        if file_system.globStatus(location):
-            found.append(pattern)
-    return found
+        found += [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return [literal_pattern(path) for path in found]
 
 
 def finished_tables(spark: SparkSession, parent: str) -> list[str]:
-    """The folders in `parent` whose write Spark has marked as complete."""
-    file_system, markers = hadoop_path(spark, f"{literal_pattern(parent)}/*/_SUCCESS")
-    return [each.getPath().getParent().toString() for each in file_system.globStatus(markers) or []]
+    """The folders in `parent` whose write Spark has marked as complete, as literal patterns."""
+    markers = expand(spark, [f"{literal_pattern(parent)}/*/_SUCCESS"])
+    return [marker.removesuffix("/_SUCCESS") for marker in markers]

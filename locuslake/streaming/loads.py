@@ -14,7 +14,7 @@ from locuslake.sources.downloads import download_lines, newest_sound_downloads,
 from locuslake.sources.formats import TRAIT_FILE
 from locuslake.sources.partitioned import WRITE_OPTIONS, PartitionedTable
 from locuslake.streaming.runner import Schedule
-from locuslake.workspace import broadcast_if_small, staged
+from locuslake.workspace import freeze, hint_if_small, staged
 
 STUDY_BUCKETS = 4096
 
@@ -82,8 +82,7 @@ class LatestTraitFiles:
         So the new buckets are first written in full to `prepared`, where a rerun finds them.
         """
         if left_by_crash := storage.finished_tables(self.spark, prepared):
-            buckets = self.spark.read.parquet(storage.literal_pattern(left_by_crash[0]))
-            self._table.replace_partitions(buckets)
+            self._table.replace_partitions(self.spark.read.parquet(left_by_crash[0]))
             return
         with (
             staged(download_lines(downloads, [TRAIT_FILE])) as lines,
@@ -92,21 +91,25 @@ class LatestTraitFiles:
             self._table.replace_partitions(buckets)
 
     def _new_buckets(self, downloads: DataFrame, lines: DataFrame) -> DataFrame:
-        stored = self._table.read()
+        """The whole new content of every bucket in which the batch has a newer file."""
+        bucket = F.pmod(F.hash("file_name"), F.lit(self.buckets))
+        offered = newest_sound_downloads(downloads, judge_files(lines)).drop("file_kind")
+        offered = freeze(offered.withColumn("bucket", bucket))
+        buckets = offered.select("bucket").distinct().collect()
+        stored = self._table.read([f"bucket={row.bucket}" for row in buckets])
+
         held = stored.where(F.col("chr").isNull()).select("file_name", version().alias("held"))
-        newer = broadcast_if_small(
-            newest_sound_downloads(downloads, judge_files(lines))
-            .join(held, "file_name", "left")
+        markers = freeze(
+            offered.join(held, "file_name", "left")
             .where(F.col("held").isNull() | (version() > F.col("held")))
-            .withColumn("bucket", F.pmod(F.hash("file_name"), F.lit(self.buckets)))
-            .drop("file_kind", "held")
+            .drop("held")
         )
+        newer = hint_if_small(markers)
         delivered = typed_rows(lines, TRAIT_FILE).withColumnRenamed("file_id", "download_id")
         rows = trait_associations(delivered, ["download_id"]).where(F.col("chr").isNotNull())
-        touched = [row.bucket for row in newer.select("bucket").distinct().collect()]
-        others = stored.where(F.col("bucket").isin(touched)).join(newer, "file_name", "anti")
+        neighbours = stored.join(newer, "bucket", "semi").join(newer, "file_name", "anti")
         return (
             rows.join(newer, "download_id")
-            .unionByName(newer, allowMissingColumns=True)
-            .unionByName(others)
+            .unionByName(markers, allowMissingColumns=True)
+            .unionByName(neighbours)
         )

@@ -62,11 +62,22 @@ def freeze(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def hint_if_small(frozen: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a frozen join side; broadcast it up to `max_rows`, else leave it to a shuffle."""
+    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+
+
 def broadcast_if_small(frame: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Freeze and count a join side; broadcast it up to `max_rows`, else leave it to a shuffle.
+    """Compute a join side once, and broadcast it only if its row count allows.
 
     Spark can't foresee that a summary of a huge table is small, and by the time adaptive
     execution finds out it has already shuffled the other side.
     """
-    frozen = freeze(frame)
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+    return hint_if_small(freeze(frame), max_rows)
+
+
+def rebalance(frame: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by the columns. Adaptive execution, where it is on, also splits outsized groups."""
+    if frame.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
+        return frame.hint("rebalance", *columns)
+    return frame.repartition(*columns)

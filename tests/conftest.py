@@ -10,12 +10,13 @@ from tests.odd_tables import write_odd_tables
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
+    """A local session that, like a cluster, gives a failed task a second attempt."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
     }
-    session = get_session("local[*]", settings)
+    session = get_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

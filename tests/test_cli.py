@@ -1,9 +1,11 @@
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
 from locuslake.cli import main
 from locuslake.sources.formats import TRAIT_FILE
-from tests.files import gzip_text, trait_line
+from tests.files import association, gzip_text, trait_line, write_object
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -32,6 +34,30 @@ def test_a_failed_study_sets_the_exit_status(tmp_path, capsys):
     assert "FileNotFoundError" in capsys.readouterr().out
 
 
+def test_a_keyed_lake_is_listed_and_migrated(tmp_path, capsys):
+    write_object(tmp_path / "old", "assay/a.parquet", [association(1, 1), association(22, 2)])
+    assert main(["migrate", str(tmp_path / "old"), str(tmp_path / "new")]) == 0
+    assert main(["list", str(tmp_path / "new")]) == 0
+    assert "|2,3,4,5,6,7,8,9,10,11,12,13,14,15,16,17,18,19,20,21,23|" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(
+    ("table", "command"),
+    [
+        ("assay_rows", "follow-assays --build-mapping {}/build_mapping.parquet"),
+        ("downloads", "follow-traits"),
+        ("lake_objects", "monitor --of objects"),
+    ],
+)
+def test_a_stream_works_off_what_has_landed(odd_dir, tmp_path, table, command):
+    landing, output, progress, saved = (tmp_path / name for name in ("in", "out", "at", "saved"))
+    landing.mkdir()
+    shutil.copy(f"{odd_dir}/{table}.parquet", landing)
+    places = map(str, [landing, output, "--checkpoint", progress, "--save", saved])
+    assert main([*command.format(odd_dir).split(), *places]) == 0
+    assert pq.read_table(saved).num_rows > 0
+
+
 def test_a_query_runs_by_name(odd_dir, capsys):
     assert main(["query", "limit_manifest", odd_dir]) == 0
     assert "t1.gz" in capsys.readouterr().out

@@ -103,7 +103,7 @@ _LINE = st.tuples(*(st.none() | each for each in _FIELDS + [_TEXT] * 3 + [_DOUBL
 def test_any_lines_come_back_whatever_the_block_size(spark, lines, block_bytes, line_end):
     log = log_of(spark, [("trait", gzip_text(TRAIT_FILE, lines, line_end=line_end))])
     blocks = unpack_payloads(log.withColumnRenamed("download_id", "file_id"), block_bytes)
-    rows = typed_rows(parse_lines(blocks, [TRAIT_FILE]), TRAIT_FILE).collect()
+    rows = typed_rows(parse_lines(blocks, [TRAIT_FILE]), TRAIT_FILE).orderBy("line_no").collect()
     assert [row[2:] for row in rows] == [(n, *line) for n, line in enumerate(lines, 1)]
 
 

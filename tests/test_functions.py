@@ -47,7 +47,7 @@ def test_trait_study_names(check):
 
 
 def test_assay_study_names(check):
-    cases = {"A_1.tar": "a_1", "A.tar.tar": "a.parquet", "A.TAR": None, None: None}
+    cases = {"A_1.tar": "a_1", "A.tar.tar": "a.parquet", "ÄB.tar": "äb", "A.TAR": None, None: None}
     check(naming.assay_study, cases)
 
 

@@ -1,18 +1,22 @@
 """The load jobs, on small files. The broken ones are made up for the tests."""
 
+import io
 import math
+import os
 from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
-from locuslake.plans.ingest import LoadOptions
+from locuslake.plans.ingest import LoadOptions, check_sources, load_studies
 from locuslake.plans.loads import Release, backfill_study, load_and_split, load_release
 from locuslake.schema import STANDARD_COLUMNS
 from locuslake.sources.formats import ANNOTATION_FILE, ASSAY_FILE, PROTEIN_FILE, TRAIT_FILE
 from locuslake.sources.lake import Lake
 from locuslake.sources.lookups import SourceError
+from locuslake.sources.manifests import trait_entries
 from locuslake.sources.origin import Origin, mirror_name
 from tests.compare import assert_rows, rows_of
 from tests.files import (
@@ -198,6 +202,36 @@ def test_a_trial_load_is_split_and_then_need_not_be_loaded_again(spark, release,
     assert_rows(report.select("status"), [("skipped_flat",), ("skipped_complete",)])
 
 
+def test_a_task_that_dies_in_mid_file_is_repeated_without_loss_or_doubling(spark, tmp_path):
+    n_lines = 100_000
+    content = gzip_text(TRAIT_FILE, [trait_line(1, pos) for pos in range(n_lines)])
+
+    class DiesOnce(io.BytesIO):
+        def read(self, size):
+            if self.tell() > len(content) / 2 and TaskContext.get().attemptNumber() == 0:
+                (tmp_path / "died").touch()
+                os._exit(1)
+            return super().read(size)
+
+    class UnluckyOrigin(Origin):
+        def open(self, src):
+            return DiesOnce(content)
+
+    lake = Lake(spark, str(tmp_path / "lake"))
+    entries = trait_entries(spark.sql("SELECT 1 line_no, 'large.gz' path_https"))
+    assert load_studies(lake, entries, UnluckyOrigin()).first().rows_written == n_lines
+    assert (tmp_path / "died").exists()
+    stored = lake.rows("flat").selectExpr("count(*)", "count(DISTINCT pos)")
+    assert_rows(stored, [(n_lines, n_lines)])
+
+
+def test_a_dry_run_finds_the_failures_that_a_load_would(spark, loaded, release):
+    checked = check_sources(release.entries(spark), release.origin)
+    tried = loaded[2].where("status IN ('written', 'failed')").select("dataset", "study", "error")
+    found = checked.join(tried, ["dataset", "study"], "semi").select(*tried.columns)
+    assert_rows(found, rows_of(tried))
+
+
 def test_a_backfill_ignores_unfinished_files_and_leaves_finished_ones(spark, release, tmp_path):
     lake = earlier_lake(spark, tmp_path)
     unfinished = [

@@ -45,7 +45,7 @@ def serve(monkeypatch):
 def test_passing_failures_are_retried(serve):
     requests = serve(None, 503, 200)
     assert Origin(backoff_seconds=0).open(URL).read() == b"body"
-    assert len(requests) == 3
+    assert [request.selector for request in requests] == ["/a%20b.gz"] * 3
 
 
 @pytest.mark.parametrize("statuses", [(404,), (206,), (503, 503, 503)])
@@ -58,13 +58,20 @@ def test_any_status_but_200_is_an_error(serve, statuses):
 
 def test_catalog_ids_are_fetched_from_a_base_url_with_a_token_that_stays_private(serve):
     requests = serve(200)
-    origin = Origin("https://catalog.example/files/", {"Authorization": "Bearer made-up"})
+    token = {"Authorization": "Bearer made-up"}
+    origin = Origin(archives="https://catalog.example/files/", headers=token)
     origin.open("entry/1")
     assert requests[0].full_url == "https://catalog.example/files/entry%2F1"
-    assert requests[0].unredirected_hdrs == {"Authorization": "Bearer made-up"}
+    assert requests[0].unredirected_hdrs == token
     assert "made-up" not in repr(origin)
 
 
+def test_long_signed_urls_get_distinct_names_that_a_file_system_takes():
+    names = {mirror_name(f"{URL}?signature={'0' * 400}{end}") for end in "12"}
+    assert len(names) == 2
+    assert max(map(len, names)) <= 255
+
+
 def entries_of(spark, *sources):
     rows = [("trait", str(number), src) for number, src in enumerate(sources)]
     return spark.createDataFrame(rows, "dataset string, entry string, src string")
