@@ -7,6 +7,7 @@ A command prints the head of its result, or stores all of it as a new Parquet ta
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
@@ -266,6 +267,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("locuslake").setLevel(logging.INFO)
     result = args.run(get_session(), args)
     if args.save:
         result = save_table(result, args.save)

@@ -4,7 +4,9 @@
 object listing. The lake is the only record of progress, so a job can always just be run again.
 """
 
+import logging
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,8 @@ LOAD, SKIP_FLAT, SKIP_COMPLETE = "load", "skip_flat", "skip_complete"
 
 STUDIES_PER_WAVE = 1000
 
+_log = logging.getLogger(__name__)
+
 
 def _has_flat() -> Column:
     """Aggregate over a study's stored files."""
@@ -67,14 +71,14 @@ def decide_loads(
     )
 
 
-def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> list[DataFrame]:
+def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> Iterator[DataFrame]:
     """Deal a table into at least one wave of whole studies.
 
     A job finishes a wave before it starts the next. That bounds its scratch space, and what an
     interruption can cost.
     """
-    n_waves = math.ceil(n_studies / studies_per_wave)
-    if n_waves <= 1:
-        return [frame]
+    n_waves = max(1, math.ceil(n_studies / studies_per_wave))
     wave = F.pmod(F.xxhash64(*STUDY), F.lit(n_waves))
-    return [frame.where(wave == number) for number in range(n_waves)]
+    for number in range(n_waves):
+        _log.info("starting wave %d of %d over %d studies", number + 1, n_waves, n_studies)
+        yield frame.where(wave == number) if n_waves > 1 else frame

@@ -43,8 +43,10 @@ _COUNTS = ("rows_written", "rows_null_chr")
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """A study is complete with all of `expected_chromosomes`. `skip_split_traits` also applies
-    that to trait studies. `max_downloads` caps the fetches in flight, to spare the publisher.
+    """What counts as finished, and how much a load takes on at once.
+
+    A study is complete with all of `expected_chromosomes`; `skip_split_traits` applies that to
+    trait studies too. `max_downloads` caps the fetches in flight.
     """
 
     expected_chromosomes: tuple[int, ...] = CHROMOSOMES
@@ -76,8 +78,7 @@ def load_studies(
         for wave in waves(pending, n_pending, options.studies_per_wave):
             with staged(_source_lines(wave, datasets, origin, readers)) as lines:
                 files = freeze(_judge(wave, lines))
-                sound = hint_if_small(files.where(F.col("status") == WRITTEN))
-                rows = {each: _new_rows(each, lines, sound, lookups, stored) for each in datasets}
+                rows = _new_rows(lines, files, datasets, lookups, stored)
                 outcomes.append(files.join(freeze(_count(rows)), "file_id", "left"))
                 _write(lake, rows)
     return reduce(DataFrame.unionByName, map(_report, outcomes))
@@ -136,19 +137,24 @@ def _judge(wave: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def _new_rows(
-    dataset: str, lines: DataFrame, sound: DataFrame, lookups: Lookups, stored: DataFrame
-) -> DataFrame:
-    """One publisher's harmonized rows from sound files, except for partitions that are kept."""
-    names = sound.select("file_id", *STUDY, "file_name")
-    delivered = delimited.typed_rows(lines, FORMATS[dataset])
-    # The names are joined last, so that only a number travels through the lookup's shuffle.
-    rows = harmonize(dataset, delivered, lookups, ["file_id"]).join(names, "file_id")
-    if dataset == ASSAY:
-        return rows.join(stored.where(F.col("layout") == SPLIT), list(PARTITION), "anti")
+    lines: DataFrame, files: DataFrame, datasets: Sequence[str], lookups: Lookups, stored: DataFrame
+) -> dict[str, DataFrame]:
+    """Per dataset, the harmonized rows of the sound files, except for partitions that are kept."""
+    sound = files.where(F.col("status") == WRITTEN)
+    names = hint_if_small(sound.select("file_id", *STUDY, "file_name"))
+    rows = {}
+    for dataset in datasets:
+        delivered = delimited.typed_rows(lines, FORMATS[dataset])
+        # The names are joined last, so that only a number travels through the lookup's shuffle.
+        rows[dataset] = harmonize(dataset, delivered, lookups, ["file_id"]).join(names, "file_id")
+    if ASSAY in rows:
+        kept = stored.where(F.col("layout") == SPLIT)
+        rows[ASSAY] = rows[ASSAY].join(kept, list(PARTITION), "anti")
     return rows
 
 
 def _count(rows: Mapping[str, DataFrame]) -> DataFrame:
+    """The report's counts per file. This pass reads and joins only the key columns."""
     left_out = F.col("chr").isNull() & (F.col("dataset") != TRAIT)
     return (
         reduce(DataFrame.unionByName, rows.values())

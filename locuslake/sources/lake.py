@@ -25,7 +25,7 @@ from locuslake.functions.naming import OTHER, below, key_parts
 from locuslake.schema import FLAT, PARTITION, SPLIT, STANDARD_TYPES, STUDY, ddl
 from locuslake.session import overridden
 from locuslake.sources.partitioned import PartitionedTable
-from locuslake.workspace import broadcast_if_small
+from locuslake.workspace import MAX_BROADCAST_ROWS, broadcast_if_small
 
 FLAT_TYPES = {"dataset": "string", "study": "string", **STANDARD_TYPES}
 SPLIT_TYPES = {**FLAT_TYPES, "file_name": "string"}
@@ -38,6 +38,7 @@ NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _FILE_SCHEMA = ddl({**STANDARD_TYPES, "chr": "bigint", "file_name": "string"})
 _TABLE_FILE = r"\A(flat|split)/dataset=([^/]+)/(?:chr=([^/]+)/)?study=([^/]+)/[^/]+\z"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# A glob for one to nine digits without a leading zero.
 _ANY_NUMBER = "[1-9]{" + ",".join("[0-9]" * digits for digits in range(9)) + "}"
 
 
@@ -111,6 +112,7 @@ class Lake:
             F.col("_metadata.file_path").alias("uri"),
             F.col("length").alias("size_bytes"),
         )
+        # False sorts first, so a table's files prevail. Foreign files get null and drop out.
         form = F.when(F.col("layout").isin(*layouts), F.col("is_keyed"))
         prevailing_form = F.min(form).over(Window.partitionBy(*PARTITION, "layout"))
         in_force = F.col("is_keyed") == prevailing_form
@@ -145,7 +147,10 @@ class Lake:
         # Spark needs the paths in hand to plan any scan; this is a row per file, not its data.
         listed = files.toArrow()
         paths = [storage.literal_pattern(path) for path in listed["path"].to_pylist()]
-        return self._read(paths, self.spark.createDataFrame(listed, files.schema), skip_damage)
+        names = self.spark.createDataFrame(listed, files.schema)
+        if len(listed) <= MAX_BROADCAST_ROWS:
+            names = F.broadcast(names)
+        return self._read(paths, names, skip_damage)
 
     def _keyed_patterns(
         self, layout: str, datasets: Sequence[str] | None, chromosome: int | None

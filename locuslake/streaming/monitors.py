@@ -26,17 +26,25 @@ from locuslake.streaming.runner import Schedule
 class Monitor:
     """A streaming aggregation and the `key` of its rows.
 
-    Each batch stores only the rows that it changed, in a partition of its own. A batch that is
-    run again replaces that partition, and a reader takes the newest row of each key.
+    A batch stores only the rows that it changed, in a slot of its own, and a reader takes the
+    newest row of each key. Now and then a batch stores all rows instead. Slots are reused once two
+    such snapshots have passed, so the table doesn't grow with the number of batches.
     """
 
     summary: DataFrame
     key: Sequence[str]
     state_partitions: int = 4
+    snapshot_every: int = 50
 
     def start(self, output: str, schedule: Schedule) -> StreamingQuery:
+        table = self._table(output)
+
         def store(changed: DataFrame, batch_id: int) -> None:
-            self._table(output).replace_partitions(changed.withColumn("batch", F.lit(batch_id)))
+            rows = changed.withColumn("batch", F.lit(batch_id).cast("bigint"))
+            if batch_id > 0 and batch_id % self.snapshot_every == 0:
+                rows = self._newest(rows.unionByName(table.read().drop("slot")))
+            slot = batch_id % (2 * self.snapshot_every)
+            table.replace_partitions(rows.withColumn("slot", F.lit(slot)))
 
         # Every batch commits every state partition, so a small state should have few of them.
         few_partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
@@ -44,12 +52,15 @@ class Monitor:
             return schedule.start(self.summary.writeStream.outputMode("update").foreachBatch(store))
 
     def current(self, output: str) -> DataFrame:
-        newest = F.max_by(F.struct(*self.summary.columns), "batch").alias("newest")
-        return self._table(output).read().groupBy(*self.key).agg(newest).select("newest.*")
+        return self._newest(self._table(output).read()).drop("batch")
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*self.summary.columns, "batch"), "batch").alias("newest")
+        return rows.groupBy(*self.key).agg(newest).select("newest.*")
 
     def _table(self, output: str) -> PartitionedTable:
-        types = dict(self.summary.dtypes) | {"batch": "bigint"}
-        return PartitionedTable(self.summary.sparkSession, output, types, ["batch"])
+        types = dict(self.summary.dtypes) | {"batch": "bigint", "slot": "int"}
+        return PartitionedTable(self.summary.sparkSession, output, types, ["slot"])
 
 
 def best_hits(trait_rows: DataFrame) -> Monitor:

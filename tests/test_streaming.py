@@ -1,6 +1,7 @@
 """Each stream gets its table in parts, and is made to repeat a batch as it would after a crash."""
 
 from collections.abc import Callable
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -17,8 +18,6 @@ from locuslake.streaming.loads import LatestTraitFiles, append_assay_rows, appen
 from tests.brute_force import latest_trait_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
 
-PARTS = 3
-
 
 class Feed:
     def __init__(self, spark, data_dir: str, folder: Path, name: str, schema: str):
@@ -29,9 +28,9 @@ class Feed:
         self.schedule = runner.Schedule(str(self.checkpoint))
         self.stream = runner.watch_folder(spark, str(self.landing), schema, max_files=1)
 
-    def deliver(self, *parts: int) -> None:
+    def deliver(self, *parts: int, of: int = 3) -> None:
         for part in parts:
-            rows = self.rows.take(list(range(part, len(self.rows), PARTS)))
+            rows = self.rows.take(list(range(part, len(self.rows), of)))
             pq.write_table(rows, self.landing / f"{part}.parquet")
 
     def run_with_replay(self, start: Callable[[runner.Schedule], StreamingQuery]) -> None:
@@ -97,6 +96,16 @@ def test_a_monitor_ends_at_its_batch_result(spark, odd_dir, tmp_path, name, sche
     assert_rows(monitor.current(feed.output), expected)
 
 
+def test_a_monitor_reuses_its_slots_without_forgetting_a_row(spark, sample_dir, tmp_path):
+    feed = Feed(spark, sample_dir, tmp_path, "downloads", DOWNLOAD_SCHEMA)
+    monitor = replace(monitors.download_health(feed.stream), snapshot_every=2)
+    feed.deliver(*range(8), of=8)
+    monitor.start(feed.output, feed.schedule).awaitTermination()
+    expected = rows_of(monitors.download_health(table(spark, sample_dir, "downloads")).summary)
+    assert_rows(monitor.current(feed.output), expected)
+    assert len(list(Path(feed.output).glob("slot=*"))) == 4
+
+
 def test_an_object_announced_twice_counts_once(spark, odd_dir):
     objects = table(spark, odd_dir, "lake_objects")
     progress = monitors.study_progress(objects.union(objects), "lake").summary
