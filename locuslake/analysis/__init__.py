@@ -1,5 +1,5 @@
 """Read-only reports and statistics. Each takes DataFrames and returns one.
 
 `rows` is always a table of stored associations with `dataset`, `study`, `layout` and the standard
-columns, such as `Lake.all_rows()`.
+columns, such as `Lake.associations()`.
 """

@@ -132,10 +132,7 @@ def _list(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _read(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read the stored associations, or one chromosome of them."""
-    lake = Lake(spark, args.lake)
-    if args.chromosome is None:
-        return lake.all_rows(args.datasets)
-    return lake.chromosome(args.chromosome, args.datasets)
+    return Lake(spark, args.lake).associations(args.datasets, args.chromosome)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -132,12 +132,15 @@ class Lake:
         return rows if chromosome is None else rows.where(F.col("chr") == chromosome)
 
     def all_rows(self, datasets: Sequence[str] | None = None) -> DataFrame:
-        """The rows of both layouts, which is what the analyses take."""
+        """Every stored row. A study that is kept in both layouts comes twice."""
         return self.rows(FLAT, datasets).unionByName(self.rows(SPLIT, datasets))
 
-    def chromosome(self, number: int, datasets: Sequence[str] | None = None) -> DataFrame:
-        """One chromosome of every study, from its partition or, failing that, its flat file."""
-        return prefer_split(self.rows(FLAT, datasets, number), self.rows(SPLIT, datasets, number))
+    def associations(
+        self, datasets: Sequence[str] | None = None, chromosome: int | None = None
+    ) -> DataFrame:
+        """Each chromosome of each study once: from its partition, else from its flat file."""
+        flat, split = (self.rows(layout, datasets, chromosome) for layout in (FLAT, SPLIT))
+        return prefer_split(flat, split)
 
     def read_files(self, files: DataFrame, skip_damage: bool = False) -> DataFrame:
         """The rows of some inventory entries, such as one wave's, each with its `path`.

@@ -56,6 +56,7 @@ def test_each_kind_of_damage_gets_its_verdict(spark):
         ("assay", gzip.compress(ARCHIVE), "unreadable", None),
         ("assay", tar_of({"1.gz": MEMBER, "2.gz": b""}), "unreadable", None),
         ("assay", tar_of({"README": b"x", "d.gz": None}), "no_member", None),
+        ("assay", tar_of({}), "no_member", None),
         ("assay", tar_of({"1.gz": MEMBER, "2.gz": REORDERED_MEMBER}), "bad_header", None),
         ("trait", gzip.compress(b""), "bad_header", None),
         ("annotation", gzip.compress(b"name\teffectAlleleFreq\nv\tx\n"), "bad_header", None),

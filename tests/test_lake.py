@@ -55,11 +55,20 @@ def test_a_chromosome_is_read_once_per_study_without_opening_the_others(spark, t
     write_object(tmp_path, "assay/chr2/keyed.parquet", []).write_bytes(b"unreadable")
     next(tmp_path.glob("split/*/chr=2/*/*.parquet")).write_bytes(b"unreadable")
     assert_rows(
-        lake.chromosome(23).select("study", "layout", "pos"),
+        lake.associations(chromosome=23).select("study", "layout", "pos"),
         [("both", "split", 1), ("flat", "flat", 2), ("keyed", "split", 3)],
     )
 
 
+def test_a_half_moved_study_is_read_once(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    write_object(tmp_path, "trait/s.parquet", [association(number, 1) for number in (1, 2, None)])
+    store(lake, ("s", *association(1, 1)))
+    expected = [(1, "split"), (2, "flat"), (None, "flat")]
+    assert_rows(lake.associations().select("chr", "layout"), expected)
+    assert_rows(lake.all_rows().select("chr", "layout"), [*expected, (1, "flat")])
+
+
 def test_an_outsized_partition_is_written_by_several_tasks(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     constants = dict(zip(SPLIT_TYPES, map(F.lit, ("trait", "", *association(1, 1), "f"))))
