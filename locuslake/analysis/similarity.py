@@ -112,6 +112,7 @@ def principal_patterns(
     cells, row_key = aligned_effects(rows), position_first(*VARIANT)
     sums = pair_sums(cells, _studies(rows), row_key, z_score("b"), _products, ["n", "product"])
     gram = freeze(sums.where(F.col("n") > 0))
+    # Number the studies that have any cell from 0, as the rows of the Gram matrix.
     studies = freeze(
         gram.select("dataset_a", "study_a")
         .distinct()

@@ -51,6 +51,7 @@ def _whole_rows(batches: Iterable[pa.RecordBatch], row_key: Sequence[str]) -> It
 
 
 def _slabs(cells: pa.Table, row_key: Sequence[str], width: int) -> Iterator[np.ndarray]:
+    """The cells of one tile as two dense matrices, one for each of its panels."""
     row = np.cumsum(_changes(cells, row_key))
     panel, slot, value = (cells[name].to_numpy() for name in ("panel", "slot", "value"))
     for wanted in _tile_of(cells):
@@ -71,6 +72,7 @@ def _tile_totals(
     kernel: Kernel,
     names: Sequence[str],
 ) -> Iterator[pa.RecordBatch]:
+    """A task's totals per pair of study ids, one batch for each tile that it has cells of."""
     for (panel_a, panel_b), pieces in itertools.groupby(_whole_rows(batches, row_key), _tile_of):
         totals = sum(np.array(kernel(*_slabs(piece, row_key, width)), float) for piece in pieces)
         slot_a, slot_b = np.indices((width, width)).reshape(2, -1)
@@ -83,11 +85,9 @@ def _seat_studies(studies: DataFrame, panel_width: int) -> tuple[DataFrame, int,
     """Give each study a `panel` and a `slot` in it. Also the number of panels and their width."""
     studies = freeze(studies)
     n_panels = max(1, math.ceil(studies.count() / panel_width))
-    seats = freeze(
-        studies.withColumn("panel", F.pmod(F.hash(*STUDY), F.lit(n_panels))).withColumn(
-            "slot", F.row_number().over(Window.partitionBy("panel").orderBy(*STUDY)) - 1
-        )
-    )
+    panel = F.pmod(F.hash(*STUDY), F.lit(n_panels))
+    slot = F.row_number().over(Window.partitionBy(panel).orderBy(*STUDY)) - 1
+    seats = freeze(studies.withColumns({"panel": panel, "slot": slot}))
     last_slot = seats.agg(F.max("slot")).first()[0] or 0
     return hint_if_small(seats), n_panels, last_slot + 1
 
@@ -107,6 +107,7 @@ def pair_sums(
     is arbitrary; see `sorted_pair`.
     """
     seats, n_panels, width = _seat_studies(studies, panel_width)
+    # With few tiles, each is cut into stripes of rows so that every task has work.
     n_tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     stripes_per_tile = math.ceil(8 * n_tasks / (n_panels * (n_panels + 1) / 2))
     # One number that orders the tiles and tells most rows apart keeps the sort cheap.

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.schema import PARTITION, STANDARD_COLUMNS
@@ -15,11 +15,11 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def fingerprints(rows: DataFrame) -> DataFrame:
-    """Per partition, `n_rows` and a `fingerprint` that doesn't depend on row order.
+def fingerprints(rows: DataFrame, *further: Column) -> DataFrame:
+    """Per partition: `n_rows`, a `fingerprint` that ignores row order, and `further` aggregates.
 
-    It holds the row count and the sums of two 64-bit row hashes. Sums combine inside the scan,
-    so equal copies are recognised without shuffling a row.
+    A fingerprint is the row count and the sums of two 64-bit row hashes. Sums combine inside the
+    scan, so equal copies are recognised without shuffling a row.
     """
     # Spark's hashes skip nulls, so which columns are null is hashed as well.
     null_mask = sum(
@@ -30,7 +30,7 @@ def fingerprints(rows: DataFrame) -> DataFrame:
         for seed in (1, 2)
     )
     return rows.groupBy(*PARTITION).agg(
-        F.count("*").alias("n_rows"), F.struct(F.count("*"), *sums).alias("fingerprint")
+        F.count("*").alias("n_rows"), F.struct(F.count("*"), *sums).alias("fingerprint"), *further
     )
 
 

@@ -64,11 +64,11 @@ def _of_layout(files: DataFrame, layout: str) -> DataFrame:
 def _inspect(lake: Lake, flat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The flat studies with their paths and any `error`, and the sound ones' fingerprints.
 
-    A study is sound if decoding its files yields as many rows as their footers declare.
+    A study is sound if decoding all its columns yields as many rows as its files' footers declare.
     Counting rows without asking for a column reads only the footers.
     """
     rows = lake.read_files(flat_files, skip_damage=True)
-    partitions = freeze(fingerprints(rows))
+    partitions = freeze(fingerprints(rows, F.count("file_name").alias("n_named")))
     decoded = partitions.groupBy(*STUDY).agg(F.sum("n_rows").alias("decoded"))
     error = F.when(~F.col("all_declared"), "a flat file is empty or isn't Parquet").when(
         ~F.col("declared").eqNullSafe(F.col("decoded")),
@@ -137,9 +137,10 @@ def _reconcile(lake: Lake, files: DataFrame) -> DataFrame:
     differs = F.col("found").isNotNull() & ~F.col("is_stored")
     differing = hint_if_small(compared.where(differs).select(*PARTITION))
     flat_rows = lake.read_files(_of_layout(files, FLAT).join(differing, list(STUDY), "semi"))
+    split_files = join_null_safe(_of_layout(files, SPLIT), differing, PARTITION, "semi")
     unpaired = unpaired_counts(
         join_null_safe(flat_rows, differing, PARTITION, "semi"),
-        lake.read_files(join_null_safe(_of_layout(files, SPLIT), differing, PARTITION, "semi")),
+        lake.read_files(split_files, skip_damage=True),
     )
     missing = F.when(F.col("found").isNull(), F.col("n_rows")).otherwise(F.col("only_left"))
     counts = (

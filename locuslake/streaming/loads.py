@@ -49,9 +49,9 @@ def appended_rows(spark: SparkSession, output: str) -> DataFrame:
 class LatestTraitFiles:
     """A table that holds the newest sound download of each trait file, and no other.
 
-    Files are hashed into a fixed number of `buckets`, and a batch rewrites only the buckets in
-    which it has something newer. Beside its rows each file has a marker row without `chr`, so that
-    its version is remembered even if it has no rows.
+    Files are hashed into `buckets`, whose number must not change once the table exists. A batch
+    rewrites only the buckets in which it has something newer. Beside its rows each file has a
+    marker row without `chr`, so that its version is remembered even if it has no rows.
     """
 
     spark: SparkSession

@@ -3,6 +3,7 @@
 import math
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from locuslake.plans.repartition import reconcile_flat_studies, retirable_files, split_flat_studies
@@ -18,6 +19,7 @@ def write_damaged_studies(root: Path) -> None:
     (root / "assay").mkdir(exist_ok=True)
     (root / "assay/junk.parquet").write_bytes(b"not a table")
     write_object(root, "assay/typed.parquet", [association(1, 1, "text")], beta="string")
+    write_object(root, "assay/numbered.parquet", [(*association(1, 1), 7)], file_name="int")
     pages = write_object(root, "assay/pages.parquet", ROWS)
     pages.write_bytes(b"PAR1" + b"\xff" * 40 + pages.read_bytes()[44:])
 
@@ -54,7 +56,7 @@ def test_the_report_tells_what_was_moved_and_what_is_redundant(moved):
 
 def test_a_damaged_study_is_reported_and_stops_no_other(moved):
     failed = moved[1].where("error IS NOT NULL").select("study", "rows_written", "retirable")
-    assert_rows(failed, [(study, 0, False) for study in ("junk", "typed", "pages")])
+    assert_rows(failed, [(study, 0, False) for study in ("junk", "typed", "numbered", "pages")])
 
 
 def test_traits_replace_their_targets_and_other_datasets_keep_them(moved):
@@ -76,7 +78,7 @@ def test_traits_replace_their_targets_and_other_datasets_keep_them(moved):
 def test_a_second_run_in_waves_changes_no_rows_and_no_object_is_ever_touched(moved):
     lake, _, before, root = moved
     rows = rows_of(lake.rows("split"))
-    assert split_flat_studies(lake, studies_per_wave=4).count() == 7
+    assert split_flat_studies(lake, studies_per_wave=4).count() == 8
     assert_rows(lake.rows("split"), rows)
     assert before.items() <= snapshot(root).items()
 
@@ -116,5 +118,17 @@ def test_reconciling_counts_unpaired_rows_and_writes_nothing(spark, tmp_path):
     assert snapshot(tmp_path) == before
 
 
+def test_a_half_readable_partition_holds_only_what_can_be_read(spark, tmp_path):
+    flat = write_object(tmp_path, "trait/s.parquet", ROWS[:2])
+    partition = write_object(tmp_path, "trait/chr1/s.parquet", [])
+    pq.write_table(pq.read_table(flat), partition, row_group_size=1)
+    second_row = pq.read_metadata(partition).row_group(1).column(0).data_page_offset
+    with partition.open("r+b") as file:
+        file.seek(second_row)
+        file.write(b"\xff" * 20)
+    report = reconcile_flat_studies(Lake(spark, str(tmp_path)))
+    assert_rows(report.select("missing_rows", "retirable"), [(1, False)])
+
+
 def test_an_empty_lake_gives_an_empty_report(spark, tmp_path):
     assert split_flat_studies(Lake(spark, str(tmp_path / "absent"))).isEmpty()
