@@ -15,6 +15,9 @@ SETTINGS = {
     # Hash a lookup's partitions once they are known to be small, rather than sort the large side.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs repeat many small stages, whose generated code should be compiled once and load quickly.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

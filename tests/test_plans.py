@@ -2,6 +2,7 @@
 
 import re
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -66,3 +67,20 @@ def test_staged_tables_live_in_the_shared_folder_and_are_cleared_up(spark):
     assert folder.is_relative_to(arrow_path(shared_folder(spark))[1])
     assert folder.parent.exists()
     assert not folder.exists()
+
+
+def session_without_shared_folder(master: str) -> Mock:
+    context = Mock(master=master, getCheckpointDir=lambda: None)
+    return Mock(conf={}, sparkContext=context)
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(session_without_shared_folder("yarn"))
+
+
+def test_a_local_session_gets_a_folder_of_its_own():
+    session = session_without_shared_folder("local[2]")
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert Path(folder).is_dir()
