@@ -15,7 +15,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.functions.chromosomes import is_bad_chromosome
@@ -74,7 +74,8 @@ def load_studies(
     skipped = plan.where(F.col("status").isNotNull())
     outcomes = [skipped.withColumns(dict.fromkeys([*_COUNTS, "error"], F.lit(None)))]
     if n_pending := pending.count():
-        readers = min(n_pending, options.studies_per_wave, options.max_downloads)
+        wave_size = min(n_pending, options.studies_per_wave)
+        readers = _readers(lake.spark, wave_size, options.max_downloads)
         for wave in waves(pending, n_pending, options.studies_per_wave):
             with staged(_source_lines(wave, datasets, origin, readers)) as lines:
                 files = freeze(_judge(wave, lines))
@@ -92,7 +93,7 @@ def check_sources(
     Gives per study its `n_rows`, or the `error` that a load would fail it with.
     """
     studies = freeze(named_studies(entries).withColumn("file_id", F.monotonically_increasing_id()))
-    readers = max(1, min(studies.count(), max_downloads))
+    readers = _readers(entries.sparkSession, studies.count(), max_downloads)
     files = _judge(studies, _source_lines(studies, DATASETS, origin, readers))
     return freeze(files.select(*STUDY, "src", "n_rows", "error"))
 
@@ -109,6 +110,11 @@ def _plan(entries: DataFrame, stored: DataFrame, options: LoadOptions) -> DataFr
     return decided.withColumns({"status": status, "file_id": F.monotonically_increasing_id()})
 
 
+def _readers(spark: SparkSession, n_sources: int, max_downloads: int) -> int:
+    """A task per source, and spare ones for the stripes of a few large archives."""
+    return min(max(n_sources, spark.sparkContext.defaultParallelism), max_downloads)
+
+
 def _source_lines(
     pending: DataFrame, datasets: Sequence[str], origin: Origin, readers: int
 ) -> DataFrame:

@@ -47,7 +47,7 @@ def header_names(formats: Sequence[FileFormat]) -> Column:
 
 
 def _spread(blocks: DataFrame) -> DataFrame:
-    """Only one task can inflate a file, but the far costlier parsing needn't stay with it.
+    """Only one task can inflate a gzip, but the far costlier parsing needn't stay with it.
 
     Sorting by kind lets a later reader of one kind skip the stored lines of the others.
     """
@@ -136,6 +136,7 @@ def parse_lines(
         *types,
         F.when(F.col("line").isNull(), F.col("header")).alias("header"),
         "line_total",
+        "stripes",
         "problem",
         "detail",
     )
@@ -168,15 +169,20 @@ def _finding(condition: Column, problem: Column | str, detail: Column | str) ->
 def judge_files(lines: DataFrame) -> DataFrame:
     """One row per file: its `verdict`, a `reason` in words unless it is ok, and `n_rows` if it is.
 
-    The lines that arrived must add up to the total on the closing row. That exposes a source
+    The lines that arrived must add up to the totals on the closing rows. That exposes a source
     that answered differently when a lost task fetched it again.
     """
     file_key = ("file_id", "file_kind")
-    tallies = lines.groupBy(*file_key, "problem", "detail", "header", "line_total").agg(
-        F.count("line_no").alias("n_rows"), F.min("line_no").alias("line_no")
+    tallies = lines.groupBy(*file_key, "problem", "detail", "header", "stripes").agg(
+        F.count("line_no").alias("n_rows"),
+        F.min("line_no").alias("line_no"),
+        F.sum("line_total").alias("line_total"),
+        F.count("line_total").alias("n_closed"),
     )
     detail = F.concat_ws(" on data line ", "detail", F.col("line_no").cast("string"))
-    n_rows = F.sum("n_rows")
+    n_rows, n_closed = F.sum("n_rows"), F.sum("n_closed")
+    all_closed = n_closed.eqNullSafe(F.min("stripes")) & n_closed.eqNullSafe(F.max("stripes"))
+    is_whole = all_closed & (n_rows == F.sum("line_total"))
     files = tallies.groupBy(*file_key).agg(
         n_rows.alias("n_rows"),
         F.coalesce(
@@ -184,7 +190,7 @@ def judge_files(lines: DataFrame) -> DataFrame:
                 F.min(_finding(F.col("problem").isNotNull(), F.col("problem"), detail)),
                 _finding(F.min("header") != F.max("header"), BAD_HEADER, "the headers differ"),
             ),
-            _finding(~n_rows.eqNullSafe(F.max("line_total")), UNREADABLE, "lines went missing"),
+            _finding(~is_whole, UNREADABLE, "lines went missing"),
         ).alias("finding"),
     )
     return files.select(

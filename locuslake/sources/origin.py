@@ -1,6 +1,7 @@
 """Opening a manifest's sources from inside a task, as streams."""
 
 import hashlib
+import io
 import os
 import re
 import string
@@ -8,16 +9,21 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 
 # How many sources a job reads at once unless told otherwise, to spare the publishers.
 MAX_DOWNLOADS = 256
 
+_HTTP = ("http://", "https://")
 _MAX_NAME_LENGTH = 255
+# On an object store every unbuffered read is a request of its own.
+_READ_AHEAD_BYTES = 4 << 20
 _RETRIED_STATUSES = (408, 429, 500, 502, 503, 504)
 
 
@@ -52,15 +58,26 @@ class Origin:
     backoff_seconds: float = 1.0
 
     def open(self, src: str | None) -> BinaryIO:
+        location = self._locate(src)
+        if location.startswith(_HTTP):
+            return self._request(quote(location, safe=string.punctuation))
+        file_system, path = arrow_path(location)
+        return io.BufferedReader(file_system.open_input_file(path), _READ_AHEAD_BYTES)
+
+    def seekable_size(self, src: str | None) -> int:
+        """The size of a source that can be read from any offset; 0 for any other, or on failure."""
+        with suppress(OSError, pa.ArrowException):
+            if not (location := self._locate(src)).startswith(_HTTP):
+                file_system, path = arrow_path(location)
+                return file_system.get_file_info(path).size or 0
+        return 0
+
+    def _locate(self, src: str | None) -> str:
         if not src:
             raise FileNotFoundError("the entry names no source")
         is_located = "://" in src or src.startswith(("/", "file:"))
         base = self.mirror or (None if is_located else self.archives)
-        location = f"{base.rstrip('/')}/{mirror_name(src)}" if base else src
-        if location.startswith(("http://", "https://")):
-            return self._request(quote(location, safe=string.punctuation))
-        file_system, path = arrow_path(location)
-        return file_system.open_input_stream(path, compression=None)
+        return f"{base.rstrip('/')}/{mirror_name(src)}" if base else src
 
     def _request(self, url: str) -> BinaryIO:
         for attempt in range(self.attempts - 1):

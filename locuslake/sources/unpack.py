@@ -5,12 +5,14 @@ or silently keep its first half. So decompression runs in Python, streaming, and
 becomes a row. Splitting, typing and validating the lines is left to Spark.
 
 Each file gives, in this order: for each of its texts a row with the `header` alone, then that
-text's blocks; and one closing row with either the file's `line_total` or its `problem`.
+text's blocks; and one closing row with either the file's `line_total` or its `problem`. The
+members of a large archive are dealt to several readers, its `stripes`, which each close their own.
 """
 
 import gzip
 import http.client
 import io
+import itertools
 import re
 import tarfile
 import urllib.error
@@ -20,12 +22,14 @@ from typing import Any, BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from locuslake.sources.formats import FORMATS
 from locuslake.sources.origin import Origin
 
 BLOCK_BYTES = 1 << 20
+STRIPE_BYTES = 128 << 20
 # A file that goes on this long without a line break isn't text, and mustn't exhaust the task.
 MAX_LINE_BYTES = 1 << 28
 
@@ -40,6 +44,8 @@ READ_ERRORS = (
     pa.ArrowException,
 )
 
+Opener = Callable[[Any], BinaryIO]
+
 _ARCHIVE_KINDS = {kind for kind, file_format in FORMATS.items() if file_format.archive}
 _LINE_BREAKS = re.compile(rb"(?:\r?\n)+|\r\Z")
 _BLOCKS = pa.schema(
@@ -51,6 +57,7 @@ _BLOCKS = pa.schema(
         "lines_before": pa.int64(),
         "text": pa.string(),
         "line_total": pa.int64(),
+        "stripes": pa.int32(),
         "problem": pa.string(),
         "detail": pa.string(),
     }
@@ -74,12 +81,14 @@ def describe(error: Exception) -> str:
     return f"{type(error).__name__}: {error}"
 
 
-def _gzip_members(stream: BinaryIO) -> Iterator[tuple[str, BinaryIO]]:
+def _gzip_members(stream: BinaryIO, stripe: int, stripes: int) -> Iterator[tuple[str, BinaryIO]]:
+    """A stripe's share of the members. A sole reader streams; the others seek past the rest."""
     options = {"tarinfo": _CheckedMember, "encoding": "utf-8", "errors": "replace"}
-    with tarfile.open(fileobj=stream, mode="r|", bufsize=1 << 16, **options) as archive:
-        for member in archive:
-            if member.isfile() and member.name.endswith(".gz"):
-                yield member.name, archive.extractfile(member)
+    mode = "r|" if stripes == 1 else "r:"
+    with tarfile.open(fileobj=stream, mode=mode, bufsize=1 << 16, **options) as archive:
+        members = (each for each in archive if each.isfile() and each.name.endswith(".gz"))
+        for member in itertools.islice(members, stripe, None, stripes):
+            yield member.name, archive.extractfile(member)
 
 
 def _rest_of_line(text: BinaryIO) -> bytes:
@@ -107,13 +116,13 @@ def _text_blocks(stream: BinaryIO, block_bytes: int) -> Iterator[tuple[dict, int
                 lines_before += lines
 
 
-def _file_rows(
-    open_file: Callable[[Any], BinaryIO], handle: Any, file_kind: str, block_bytes: int
-) -> Iterator[dict]:
+def _file_rows(file: dict, open_file: Opener, block_bytes: int) -> Iterator[dict]:
     line_total, has_text = 0, False
     try:
-        with open_file(handle) as stream:
-            texts = _gzip_members(stream) if file_kind in _ARCHIVE_KINDS else [(None, stream)]
+        with open_file(file["source"]) as stream:
+            texts = [(None, stream)]
+            if file["file_kind"] in _ARCHIVE_KINDS:
+                texts = _gzip_members(stream, file["stripe"], file["stripes"])
             for member_name, text in texts:
                 has_text = True
                 for row, lines in _text_blocks(text, block_bytes):
@@ -123,32 +132,49 @@ def _file_rows(
         problem = HTTP_ERROR if isinstance(error, urllib.error.URLError) else UNREADABLE
         yield {"problem": problem, "detail": describe(error)}
     else:
-        no_member = {"problem": NO_MEMBER, "detail": "the archive holds no .gz file"}
-        yield {"line_total": line_total} if has_text else no_member
+        if file["stripe"] == 0 and not has_text:
+            yield {"problem": NO_MEMBER, "detail": "the archive holds no .gz file"}
+        else:
+            yield {"line_total": line_total, "stripes": file["stripes"]}
 
 
-def _unpack(files: DataFrame, open_file: Callable[[Any], BinaryIO], block_bytes: int) -> DataFrame:
+def _unpack(files: DataFrame, source: str, open_file: Opener, block_bytes: int) -> DataFrame:
     def unpack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            for file_id, file_kind, handle in zip(*(column.to_pylist() for column in batch)):
-                for row in _file_rows(open_file, handle, file_kind, block_bytes):
-                    rows.append(row | {"file_id": file_id, "file_kind": file_kind})
+            for file in batch.to_pylist():
+                for row in _file_rows(file, open_file, block_bytes):
+                    rows.append(row | {"file_id": file["file_id"], "file_kind": file["file_kind"]})
                     size += len(row.get("text", "")) + len(row.get("header", ""))
                     if size >= block_bytes:
                         yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
                         rows, size = [], 0
             yield pa.RecordBatch.from_pylist(rows, _BLOCKS)
 
-    return files.mapInArrow(unpack_batches, from_arrow_schema(_BLOCKS))
+    work = files.select("file_id", "file_kind", F.col(source).alias("source"), "stripe", "stripes")
+    return work.mapInArrow(unpack_batches, from_arrow_schema(_BLOCKS))
 
 
 def unpack_payloads(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Unpack rows of `file_id`, `file_kind` and `payload`."""
-    return _unpack(files.select("file_id", "file_kind", "payload"), io.BytesIO, block_bytes)
+    whole = files.withColumns({"stripe": F.lit(0), "stripes": F.lit(1)})
+    return _unpack(whole, "payload", io.BytesIO, block_bytes)
 
 
-def unpack_sources(files: DataFrame, origin: Origin, readers: int) -> DataFrame:
+def unpack_sources(
+    files: DataFrame, origin: Origin, readers: int, stripe_bytes: int = STRIPE_BYTES
+) -> DataFrame:
     """Fetch and unpack rows of `file_id`, `file_kind` and `src`, at most `readers` at a time."""
-    sources = files.select("file_id", "file_kind", "src").repartition(readers)
-    return _unpack(sources, origin.open, BLOCK_BYTES)
+
+    @F.arrow_udf("int")
+    def count_stripes(archives: pa.Array) -> pa.Array:
+        sizes = map(origin.seekable_size, archives.to_pylist())
+        return pa.array([min(1 + size // stripe_bytes, readers) for size in sizes], pa.int32())
+
+    archive = F.when(F.col("file_kind").isin(*_ARCHIVE_KINDS), F.col("src"))
+    striped = (
+        files.withColumn("stripes", count_stripes.asNondeterministic()(archive))
+        .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
+        .repartition(readers)
+    )
+    return _unpack(striped, "src", origin.open, BLOCK_BYTES)

@@ -17,7 +17,8 @@ from locuslake.schema import DATASETS
 from locuslake.sources.delimited import judge_files, parse_lines, typed_rows
 from locuslake.sources.downloads import DOWNLOAD_SCHEMA, judge_downloads, read_downloads
 from locuslake.sources.formats import ANNOTATION_FILE, ASSAY_FILE, FORMATS, PROTEIN_FILE, TRAIT_FILE
-from locuslake.sources.unpack import unpack_payloads
+from locuslake.sources.origin import Origin
+from locuslake.sources.unpack import unpack_payloads, unpack_sources
 from tests import brute_force
 from tests.compare import assert_matches_sql, assert_rows
 from tests.files import assay_line, gzip_text, protein_line, tar_of, trait_line, write_parquet
@@ -89,6 +90,35 @@ def test_a_file_whose_blocks_did_not_all_arrive_is_rejected(spark):
         assert judge_files(lines).first().verdict == "unreadable"
 
 
+def test_large_archives_are_shared_by_several_readers(spark, tmp_path):
+    members = {f"{n}.gz": gzip_text(ASSAY_FILE, [assay_line(n, n)] * n) for n in range(1, 7)}
+    archives = [
+        (tar_of({"README": b"x", **members}), "ok", 21),
+        (tar_of({"only.gz": MEMBER}), "ok", 1),
+        (tar_of(members | {"4.gz": MEMBER[:-4]}), "unreadable", None),
+        (tar_of(members)[:3072], "unreadable", None),
+        (tar_of(members | {"4.gz": REORDERED_MEMBER}), "bad_header", None),
+        (tar_of({"README": b"x"}), "no_member", None),
+    ]
+    for number, (content, *_) in enumerate(archives):
+        (tmp_path / str(number)).write_bytes(content)
+    files = spark.range(len(archives)).selectExpr("id file_id", "'assay' file_kind", "'' || id src")
+    blocks = unpack_sources(files, Origin(archives=str(tmp_path)), readers=4, stripe_bytes=100)
+    lines = parse_lines(blocks, [ASSAY_FILE])
+
+    assert lines.where("file_id = 0 AND line_total > 0").count() == 4
+    assert_rows(
+        judge_files(lines).select("file_id", "verdict", "n_rows"),
+        [(number, *outcome) for number, (_, *outcome) in enumerate(archives)],
+    )
+    assert_rows(
+        typed_rows(lines, ASSAY_FILE).where("file_id = 0").drop("file_id"),
+        [(f"{n}.gz", line + 1, *assay_line(n, n)) for n in range(1, 7) for line in range(n)],
+    )
+    without_third_stripe = "file_id = 0 AND NOT (member_name <=> '3.gz' OR line_total <=> 3)"
+    assert judge_files(lines.where(without_third_stripe)).first().verdict == "unreadable"
+
+
 _TEXT = st.text(st.characters(exclude_characters="\t\r\n", codec="utf-8"), min_size=1, max_size=9)
 _DOUBLE = st.floats(allow_nan=False, allow_infinity=False)
 _FIELDS = [st.integers(-(2**31), 2**31 - 1), st.integers(-(2**63), 2**63 - 1)]
