@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from locuslake.operators.reconcile import join_null_safe
-from locuslake.sources.origin import MAX_DOWNLOADS, Origin, arrow_path, mirror_name
+from locuslake.sources.origin import MAX_DOWNLOADS, Origin, mirror_name
+from locuslake.storage import arrow_path
 from locuslake.sources.unpack import BLOCK_BYTES, READ_ERRORS, describe
 from locuslake.storage import qualified
 from locuslake.workspace import freeze

@@ -2,8 +2,6 @@
 
 import hashlib
 import io
-import os
-import re
 import string
 import time
 import urllib.error
@@ -15,7 +13,8 @@ from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
+
+from locuslake.storage import arrow_path
 
 # How many sources a job reads at once unless told otherwise, to spare the publishers.
 MAX_DOWNLOADS = 256
@@ -33,13 +32,6 @@ def mirror_name(src: str) -> str:
     return name if len(name) <= _MAX_NAME_LENGTH else hashlib.sha256(src.encode()).hexdigest()
 
 
-def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a location spelled the way Spark spells it."""
-    if location.startswith("file:") or "://" not in location:
-        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", location))
-    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
-
-
 @dataclass(frozen=True)
 class Origin:
     """Where sources are read from.

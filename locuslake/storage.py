@@ -1,8 +1,11 @@
-"""Questions about paths, answered by the same file systems that Spark reads and writes with."""
+"""Paths and file systems: Hadoop's where a job is planned, and Arrow's inside its tasks."""
 
+import os
 import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -12,12 +15,24 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path for a location spelled the way Spark spells it."""
+    if location.startswith("file:") or "://" not in location:
+        return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:/+", "/", location))
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", location), safe="/:@"))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and without a trailing slash, as listings report it."""
     file_system, location = hadoop_path(spark, path)
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def literal_pattern(path: str) -> str:
     """The glob pattern that matches exactly `path`. Spark reads every input path as a glob."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -4,15 +4,21 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import storage
+from locuslake.session import overridden
 
 # Tables of studies, files or positions have rows of at most a few hundred bytes.
 MAX_BROADCAST_ROWS = 500_000
 
+_SMALL_TASK_BYTES = 16 << 20
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -34,14 +40,43 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
 
 
 def save_table(frame: DataFrame, path: str) -> DataFrame:
-    """Write `frame` as a new Parquet table and read it back. An existing path is an error."""
-    frame.write.parquet(path)
+    """Write `frame` as a new Parquet table and read it back. An existing path is an error.
+
+    The shuffle files behind the table are released at once, since nothing will read them again.
+    """
+    with overridden(frame.sparkSession, _RELEASE_SHUFFLES):
+        frame.write.parquet(path, compression="zstd")
     return frame.sparkSession.read.schema(frame.schema).parquet(storage.literal_pattern(path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a large result once. Its readers get column pruning and its true size."""
-    return save_table(frame, new_folder(frame.sparkSession, "table"))
+    """Compute a large result once. Its readers get column pruning and its true size.
+
+    The table lasts until the application ends. One that is needed for less goes in a `Scratch`.
+    """
+    folder = new_folder(frame.sparkSession, "table")
+    table = save_table(frame, folder)
+    file_system, location = storage.hadoop_path(frame.sparkSession, folder)
+    file_system.deleteOnExit(location)
+    return table
+
+
+class Scratch:
+    """A new folder for the tables that one `with` block needs, removed when the block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = new_folder(spark, "scratch")
+
+    def table(self, frame: DataFrame) -> DataFrame:
+        return save_table(frame, new_folder(self._spark, "table", self._folder))
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        file_system, location = storage.hadoop_path(self._spark, self._folder)
+        file_system.delete(location, True)
 
 
 @contextmanager
@@ -81,3 +116,13 @@ def rebalance(frame: DataFrame, *columns: str) -> DataFrame:
     if frame.sparkSession.conf.get("spark.sql.adaptive.enabled").lower() == "true":
         return frame.hint("rebalance", *columns)
     return frame.repartition(*columns)
+
+
+def spread_if_small(frame: DataFrame) -> DataFrame:
+    """Deal the rows of a few small files to all cores, ahead of work that is costly per row."""
+    spark = frame.sparkSession
+    cores, files = spark.sparkContext.defaultParallelism, frame.inputFiles()
+    if not 0 < len(files) <= cores // 2:
+        return frame
+    size = sum(storage.file_size(spark, unquote(file)) for file in files)
+    return frame.repartition(cores) if size <= cores * _SMALL_TASK_BYTES else frame
