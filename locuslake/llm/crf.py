@@ -16,7 +16,7 @@ from locuslake.llm.arrays import places_within
 
 _N_STEPS = 80
 _LEARNING_RATE = 0.5
-_L2_PENALTY = 1.0
+_L2_PENALTY = 0.5
 _MIN_FEATURE_COUNT = 3
 
 

@@ -67,12 +67,12 @@ def train_extractor(
 
     From each table, at most `max_pages` pages of at most `MAX_TRAINING_PAGE_BYTES` are collected.
     """
-    html, pages = valid_text("html").alias("html"), list(layout_examples(range(n_layout_examples)))
+    pages = list(layout_examples(range(n_layout_examples)))
     if labelled is not None:
-        with_text = labelled.select(html, valid_text("main_text"))
+        with_text = labelled.select(valid_text("html").alias("html"), valid_text("main_text"))
         pages += [LabelledPage(*row) for row in _sample(with_text, max_pages)]
     if unlabelled is not None:
-        marked = unlabelled.select(html).where(F.col("html").contains("<article"))
+        marked = unlabelled.select(valid_text("html").alias("html")).where("html LIKE '%<article%'")
         pages += filter(None, (_label_by_landmarks(*row) for row in _sample(marked, max_pages)))
     return train_chain_model(list(chain.from_iterable(map(_chains, pages))), len(EDGE_KINDS))
 

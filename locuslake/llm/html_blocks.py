@@ -201,7 +201,11 @@ def _richest(blocks: list[Block], lineages: list[list[_Element]]) -> _Element |
             plain = len(block.text) - block.link_chars
             is_container = lineage[0].tag in ("article", "body", "main", "section", "td")
             holder = lineage[0] if is_container or len(lineage) == 1 else lineage[1]
-            weights[holder] += plain / 8 if "under:furniture" in block.ancestry.features else plain
+            weight = plain / 8 if "under:furniture" in block.ancestry.features else plain
+            weights[holder] += weight
+            # An article in several sections then outweighs each of them.
+            weights[holder.holder] += 0.7 * weight
+    weights.pop(None, None)
     return max(weights, key=weights.get, default=None)
 
 
@@ -217,24 +221,28 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
             place, side = f"inside{lineage.index(richest)}", "after"
         else:
             place = side
+        if tag == "h1" and "under:content" in inherited:
+            # An article's own header is furniture by its tag, but its title is not.
+            inherited, cue = ("headline",), "content"
         if title_holder is None and tag == "h1" and cue != "furniture":
-            title_holder = lineage[1]
+            title_holder = lineage[1].holder if lineage[1].tag == "header" else lineage[1]
         title = "ahead" if title_holder is None else "own" if title_holder in lineage else "past"
         kind = "heading" if tag in _HEADINGS and tag != "h1" else tag
         own = [
             "bias",
-            f"tag:{kind}",
+            f"tag:{kind}:{cue}",
             f"cue:{cue}:{has_content_cue}",
-            f"place:{place}",
+            f"place:{place}:{cue}",
             f"place:{place}:{kind}",
-            f"title:{title}",
+            f"title:{title}:{cue}",
+            f"title:{title}:{kind}",
             f"length:{min(len(text).bit_length(), 10)}",
             f"links:{min(-(-4 * block.link_chars // len(text)), 4)}",
             f"sentence:{text[-1] in '.!?。'}",
         ]
-        if tag == "h1" and "under:content" in inherited:
-            own.append("headline")
+        if 2 * block.link_chars > len(text):
+            own.append("mostly_links")
         if len(text) <= _MAX_NOTICE_CHARS and any(map(text.lower().__contains__, _STOCK_PHRASES)):
-            own.append("stock_phrase")
+            own.append(f"stock_phrase:{cue}")
         features.append([*own, *inherited])
     return features, [DISTANT, *map(_edge_kind, lineages, lineages[1:])][: len(blocks)]

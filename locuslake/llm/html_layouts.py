@@ -6,7 +6,7 @@ and table layouts, with furniture both around and inside the article. Their word
 """
 
 import random
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 # For each part of a page: its landmark tag, and the class names that it often has.
@@ -62,6 +62,8 @@ class _Layout:
         style = self._style
         if style == "mixed":
             style = self._random.choice(("landmarks", "names", "anonymous"))
+        if style == "table" and part in ("main", "article"):
+            return inner
         if style == "landmarks" and tag not in ("div", "section"):
             return f"<{tag}>{inner}</{tag}>"
         name = self._random.choice(names) if style in ("landmarks", "names") else "x1"
@@ -72,14 +74,17 @@ class _Layout:
         n = self._random.randint(2, 6)
         links = [f'<a href="/">{self._words(1, most_words)}</a>' for _ in range(n)]
         listed = "".join(f"<li>{link}</li>" for link in links)
-        return self._maybe(f"<ul>{listed}</ul>", 0.7) or " | ".join(links)
+        return self._maybe(f"<ul>{listed}</ul>") or " | ".join(links)
+
+    def _heading(self, text: str) -> str:
+        return "<h{0}>{1}</h{0}>".format(self._random.randint(2, 4), text)
 
     def _blurb(self, text: str) -> str:
         return self._maybe(f"<p>{text}</p>") or text
 
     def _advert(self) -> str:
         link = self._maybe(f' <a href="/">{self._words(1, 4)}</a>')
-        return self._part("advert", self._blurb(self._prose(3, 30) + link))
+        return self._part("advert", self._blurb(self._prose(3, 70) + link))
 
     def _form(self) -> str:
         fields = f"<label>{self._words(1, 4)}</label><input><button>{self._words(1, 2)}</button>"
@@ -88,10 +93,10 @@ class _Layout:
     def _sidebar(self) -> str:
         about = self._maybe(f"<p>{self._prose(8, 60)}</p>")
         links = self._maybe(self._links(9), 0.8)
-        return self._part("sidebar", self._maybe(f"<h3>{self._words(1, 3)}</h3>") + about + links)
+        return self._part("sidebar", self._maybe(self._heading(self._words(1, 3))) + about + links)
 
     def _comments(self) -> str:
-        comments = self._maybe(f"<h3>{self._words(1, 3)}</h3>")
+        comments = self._maybe(self._heading(self._words(1, 3)))
         for _ in range(self._random.randint(1, 5)):
             author = self._maybe(f'<div><a href="/">{self._words(1, 2)}</a> 12:30</div>')
             text = f"<p>{self._prose(4, 90)}</p>"
@@ -102,15 +107,16 @@ class _Layout:
     def _paragraph(self, tag: str) -> str:
         first, space, rest = self._kept(self._prose(2, 150)).partition(" ")
         inline = self._random.choice(("a", "b", "em", "span") if rest else ("b",))
-        return f"<{tag}><{inline}>{first}</{inline}>{space}{rest}</{tag}>"
+        text = f"<{inline}>{first}</{inline}>{space}{rest}"
+        return f"{text}<br><br>" if tag == "br" else f"<{tag}>{text}</{tag}>"
 
     def _body_block(self, tag: str) -> str:
-        kind = self._random.choices(range(7), (24, 3, 2, 1, 1, 1, 3))[0]
+        kind = self._random.choices(range(7), (24, 3, 2, 1, 1, 1, 5))[0]
         few = range(self._random.randint(2, 4))
         if kind == 0:
             return self._paragraph(tag)
         if kind == 1:
-            return f"<h2>{self._kept(self._words(1, 8))}</h2>{self._paragraph(tag)}"
+            return self._heading(self._kept(self._words(1, 8))) + self._paragraph(tag)
         if kind == 2:
             return f"<ul>{''.join(f'<li>{self._kept(self._prose(2, 25))}' for _ in few)}</ul>"
         if kind == 3:
@@ -118,35 +124,47 @@ class _Layout:
         if kind == 4:
             return f"<pre>{self._kept(self._words(3, 30))}</pre>"
         if kind == 5:
-            return f"<table><tr>{''.join(f'<td>{self._kept(self._words(1, 6))}' for _ in few)}</table>"
-        return self._random.choice((self._advert, self._advert, self._sidebar, self._form))()
+            cells = "".join(f"<td>{self._kept(self._words(1, 6))}" for _ in few)
+            return f"<table><tr>{cells}</table>"
+        return self._inset(self._random.choice((self._advert, self._sidebar, self._form)))
+
+    def _inset(self, furniture: Callable[[], str]) -> str:
+        """Furniture inside an article is always marked. Nothing else could tell it from text."""
+        style, self._style = self._style, self._random.choice(("landmarks", "names"))
+        html, self._style = furniture(), style
+        return html
 
     def _article(self) -> str:
         html = ""
         if self._random.random() < 0.85:
             html = f"<h1>{self._kept(self._prose(2, 12))}</h1>"
-            html = self._maybe(f"<header>{html}</header>", 0.3 * (self._style == "landmarks")) or html
-        tag = self._random.choice(("p", "p", "p", "p", "div"))
+            if self._style == "landmarks":
+                html = self._maybe(f"<header>{html}</header>", 0.3) or html
+        tag = self._random.choice(("p", "p", "p", "p", "div", "br"))
         for _ in range(self._random.choice((1, 1, 1, 2, 3))):
             body = self._paragraph(tag)
             body += "".join(self._body_block(tag) for _ in range(self._random.randint(0, 7)))
             wrapper = self._random.choice(("section", "div"))
             html += self._maybe(f"<{wrapper}>{body}</{wrapper}>", 0.3) or body
         html += self._maybe(self._part("share", self._links()), 0.3)
-        return self._part("article", html + self._maybe(self._comments(), 0.15))
+        return self._part("article", html + self._maybe(self._inset(self._comments), 0.2))
 
     def page(self) -> LabelledPage:
         notice = self._part("notice", self._blurb(self._maybe("Cookies: ") + self._prose(6, 40)))
         name = self._random.choice(("<h1>{}</h1>", '<a href="/">{}</a>', "<p>{}</p>"))
-        top = self._maybe(notice, 0.3) + self._maybe(self._part("header", name.format(self._words(1, 9))))
-        top += self._maybe(self._part("menu", self._links()), 0.9) + self._maybe(self._advert(), 0.4)
-        centre = self._article() + self._maybe(self._comments(), 0.4) + self._maybe(self._form(), 0.2)
-        columns = [self._maybe(self._part("main", centre)) or centre, self._maybe(self._sidebar())]
+        top = self._maybe(notice, 0.3)
+        top += self._maybe(self._part("header", name.format(self._words(1, 9))))
+        top += self._maybe(self._part("menu", self._links()), 0.9)
+        top += self._maybe(self._advert(), 0.4)
+        centre = self._article() + self._maybe(self._comments(), 0.4)
+        centre += self._maybe(self._form(), 0.2)
+        side = self._maybe(self._sidebar()) or self._maybe(self._links())
+        columns = [self._maybe(self._part("main", centre)) or centre, side]
         self._random.shuffle(columns)
         middle = "".join(columns)
-        if self._style == "table":
-            middle = f"<table><tr><td>{'</td><td>'.join(columns)}</td></tr></table>"
         legal = self._blurb(self._maybe("&copy; ", 0.7) + self._prose(3, 30))
+        if self._style == "table":
+            middle = f"<table><tr><td>{'<td>'.join(columns)}<tr><td>{legal}</table>"
         bottom = self._maybe(self._part("footer", self._maybe(self._links()) + legal), 0.9)
         body = top + middle + bottom + self._maybe(notice, 0.1)
         body = self._maybe(f'<div id="wrapper">{body}</div>', 0.3) or body
