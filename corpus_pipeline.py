@@ -19,7 +19,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group of copies. Wordless texts and null ids stay."""
+    """Keep the row with the least id of each group of copies. Wordless texts and null ids stay."""
     return minhash.drop_near_duplicates(spread_if_small(docs))
 
 

@@ -37,7 +37,12 @@ ROLE_NAMES = {
 
 _ROLES = (None, "system", "user", "assistant")
 _OPENING, _SYSTEM, _USER, _ASSISTANT = _STATES = range(4)
-_FOLLOWERS = {_OPENING: (_SYSTEM, _USER), _SYSTEM: (_USER,), _USER: (_ASSISTANT,), _ASSISTANT: (_USER,)}
+_FOLLOWERS = {
+    _OPENING: (_SYSTEM, _USER),
+    _SYSTEM: (_USER,),
+    _USER: (_ASSISTANT,),
+    _ASSISTANT: (_USER,),
+}
 # Besides a role, the automaton reads a message of unknown role, and the end of the conversation.
 _UNKNOWN, _END = 0, 4
 
@@ -141,9 +146,9 @@ def _between_parts(nodes: DataFrame, n_nodes: int, fan_in: int) -> DataFrame:
         .withColumnRenamed("parent", "node")
         .withColumn("matrix", multiply("children"))
     )
-    states = F.col("states")
+    states, above = F.col("states"), _between_parts(parents, -(-n_nodes // fan_in), fan_in)
     return (
-        parents.join(_between_parts(parents, -(-n_nodes // fan_in), fan_in), [*_CONVERSATION, "node"])
+        parents.join(above, [*_CONVERSATION, "node"])
         .withColumn("states", walk("children", "first", "last"))
         .select("*", F.posexplode("children"))
         .select(
@@ -217,9 +222,9 @@ def format_chats(
 
     Returns a row for every `part_messages` messages of a conversation, so one row for all but the
     very longest: `conv_id`, `part` from 0, the rendered `text`, `n_messages`, `n_turns` begun,
-    `n_merged`, `n_relabelled`, `n_inserted`, the `cost` of those repairs, and the `steps`, each with
-    its original `turn`, final `role`, `repair` and `text`. The texts of a conversation's parts, one
-    after the other, are its transcript.
+    `n_merged`, `n_relabelled`, `n_inserted`, the `cost` of those repairs, and the `steps`, each
+    with its original `turn`, final `role`, `repair` and `text`. The texts of a conversation's
+    parts, one after the other, are its transcript.
 
     Messages follow `turn`, with nulls last. Ties go by role (unknown, system, user, assistant) and
     then by text; repeated rows are repeated messages. Of equally cheap repairs, the one whose roles

@@ -35,7 +35,9 @@ _BASE = 1_000_003
 _FIRST_SEARCH_LENGTH = 20
 
 _ITEMS = "item_id long, tokens binary, n_tokens long, seeds array<long>"
-_EXCERPTS = "doc_key long, text_key int, doc_id long, places binary, tokens binary, seeds array<long>"
+_EXCERPTS = (
+    "doc_key long, text_key int, doc_id long, places binary, tokens binary, seeds array<long>"
+)
 _TILE = pa.struct([(name, pa.int64()) for name in ("item_start", "doc_start", "length")])
 _TILINGS = (
     "doc_key long, text_key int, item_id long, coverage double, "
@@ -101,7 +103,8 @@ def greedy_tiles(item: Sequence[int], document: Sequence[int | None], min_match:
             for place in waiting.get(value, ()):
                 if item[start : start + length] == document[place : place + length]:
                     tiles.append(Tile(start, place, length))
-                    item[start : start + length] = document[place : place + length] = [None] * length
+                    item[start : start + length] = [None] * length
+                    document[place : place + length] = [None] * length
                     break
         length -= 1
     return tiles
@@ -201,7 +204,8 @@ def _tile_excerpt(pair: dict, min_match: int) -> list[Tile]:
     gaps = np.flatnonzero(np.diff(places) > 1) + 1
     document = np.insert(np.frombuffer(pair["tokens"], np.uint64).astype(object), gaps, None)
     places = np.insert(places, gaps, -1).tolist()
-    tiles = greedy_tiles(np.frombuffer(pair["item_tokens"], np.uint64).tolist(), document, min_match)
+    item = np.frombuffer(pair["item_tokens"], np.uint64).tolist()
+    tiles = greedy_tiles(item, document, min_match)
     return [tile._replace(doc_start=places[tile.doc_start]) for tile in tiles]
 
 
@@ -248,9 +252,8 @@ def _verdicts(
             .join(items.drop("seeds").withColumnRenamed("tokens", "item_tokens"), "item")
             .join(stretches, KEY)
         )
-        best = F.min_by(
-            F.struct("item_id", "coverage", "tiles"), F.struct(-F.col("coverage"), "item_id", "tiles")
-        )
+        order = F.struct(-F.col("coverage"), "item_id", "tiles")
+        best = F.min_by(F.struct("item_id", "coverage", "tiles"), order)
         leaks = scratch.table(
             pairs.mapInArrow(partial(_tile, min_match=min_match), _TILINGS)
             .where(F.col("coverage") >= min_coverage)

@@ -77,7 +77,7 @@ def _shingle_hashes(texts: pa.StringArray, size: int) -> Iterator[np.ndarray]:
 
 
 def _sign(batches: Iterable[pa.RecordBatch], settings: MinHash) -> Iterator[pa.RecordBatch]:
-    """Take minima under multiply-add-shift hashing, a universal family, and keep 16 bits of each."""
+    """Take minima under the universal multiply-add-shift family, and keep 16 bits of each."""
     draws = [xxhash.xxh3_64_intdigest(b"", seed) for seed in range(2 * settings.n_hashes)]
     factors, addends = np.array(draws, np.uint64).reshape(2, -1, 1)
     for rows in arrays.text_blocks(batches):
@@ -169,7 +169,8 @@ def _pivot_tiles(members: DataFrame, settings: MinHash, scratch: Scratch) -> Dat
     """Tiles that set each bucket's pivot, the member with most bucket mates, against the rest."""
     mates = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
     pivot = F.max_by("doc_id", F.struct("mates", F.bitwise_not("doc_id")))
-    pivots = scratch.table(members.join(mates, "doc_id").groupBy("bucket").agg(pivot.alias("pivot")))
+    by_bucket = members.join(mates, "doc_id").groupBy("bucket")
+    pivots = scratch.table(by_bucket.agg(pivot.alias("pivot")))
     followers = scratch.table(
         join_summary(members, pivots, "bucket")
         .where(F.col("doc_id") != F.col("pivot"))
@@ -215,9 +216,11 @@ def _loners(candidates: DataFrame, settings: MinHash) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.count("*").alias("n_own"))
     )
-    sizes = candidates.groupBy("doc_id").agg(F.max("n_shingles").alias("n"), F.count("*").alias("m"))
+    sizes = candidates.groupBy("doc_id").agg(
+        F.max("n_shingles").alias("n"), F.count("*").alias("n_texts")
+    )
     is_lone = 100 * (F.col("n") - F.col("n_own")) < settings.percent * F.col("n")
-    return own.join(sizes.where("m = 1"), "doc_id").where(is_lone).select("doc_id")
+    return own.join(sizes.where("n_texts = 1"), "doc_id").where(is_lone).select("doc_id")
 
 
 def _open_buckets(members: DataFrame, settings: MinHash) -> DataFrame:

@@ -98,7 +98,7 @@ def pack_pieces(
     """Add `sequence_id` and `offset` to rows with a `length`, using as few sequences as it can.
 
     Sequences count from 0 and have no gaps. Pieces of one length are told apart by a hash of their
-    columns, so a rerun gives the same result, and repeated rows each get a place. Columns of the two
+    columns, so a rerun gives the same result, and repeated rows each get a place. Columns of the
     added names are replaced. A length that is null or outside 1 to `capacity` is a `ValueError`.
     """
     pieces = pieces.drop("sequence_id", "offset")

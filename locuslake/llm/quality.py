@@ -95,8 +95,8 @@ def _words_in_repeats(words: Column) -> Column:
         return F.sort_array(F.filter(ordered, has_twin)["place"])
 
     def covered(starts: Column) -> Column:
-        new = F.transform(starts, lambda s, i: F.least(s - F.get(starts, i - 1), F.lit(REPEAT_WORDS)))
-        return F.aggregate(new, F.lit(0), lambda total, count: total + count)
+        steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
+        return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(REPEAT_WORDS)))
 
     # Distinct hashes prove that nothing repeats, which spares most texts the sort.
     hashes = F.transform(places, lambda place: F.xxhash64(*window(place)))

@@ -84,8 +84,8 @@ def _cut(data: np.ndarray, offsets: np.ndarray, window: int, width: int) -> _Seg
     first = arrays.run_starts(starts - (starts - origins) % _MAX_SEGMENT_WINDOWS)
     n_anchors = np.diff(first, append=len(starts))
     base = offsets[rows[first]]
-    last = first + n_anchors - 1
-    return _Segments(rows[first], starts[first] - base, ends[last] - base, anchors[first], n_anchors)
+    bounds = starts[first] - base, ends[first + n_anchors - 1] - base
+    return _Segments(rows[first], *bounds, anchors[first], n_anchors)
 
 
 def _ranges(rows: pa.RecordBatch, row: np.ndarray, start: np.ndarray, end: np.ndarray) -> dict:
@@ -116,7 +116,7 @@ def _is_settled(rows: pa.RecordBatch, offsets: np.ndarray, places: np.ndarray) -
 def _list_segments(
     batches: Iterable[pa.RecordBatch], window: int, width: int
 ) -> Iterator[pa.RecordBatch]:
-    """The unsettled segments of texts that begin at `start` in their document and occur `n` times."""
+    """The unsettled segments of texts that lie at `start` in a document and occur `n` times."""
     # A window as long as its anchor is its own segment, so the output can be far larger.
     for rows in arrays.text_blocks(batches, arrays.BLOCK_BYTES * (window - width + 1) // window):
         data, offsets = arrays.from_binary(rows["text"], np.uint8)
@@ -238,8 +238,8 @@ def _kept_spans(n_bytes: Column, window: int) -> Column:
         first = F.when(start == 0, 0).otherwise(start + window - 1)
         return _span(first, F.when(end == n_bytes - window + 1, n_bytes).otherwise(end))
 
-    without_unique_window = F.array(_span(F.lit(0), F.when(n_bytes < window, n_bytes).otherwise(0)))
-    return _non_empty(F.coalesce(F.zip_with("starts", "ends", covered_alone), without_unique_window))
+    all_or_none = F.array(_span(F.lit(0), F.when(n_bytes < window, n_bytes).otherwise(0)))
+    return _non_empty(F.coalesce(F.zip_with("starts", "ends", covered_alone), all_or_none))
 
 
 def _excerpts(text: Column, spans: Column) -> Column:

@@ -2,8 +2,8 @@
 
 A text is cut into chunks at fixed places, even inside words. Each chunk is summarized on its own as
 a *state map*: for every state in which it may be entered, the state in which it is left and the
-tokens emitted meanwhile. Composing maps is associative, so the chunks of a long text are spread over
-the cluster, and a prefix scan by doubling (Hillis and Steele) joins their maps.
+tokens emitted meanwhile. Composing maps is associative, so the chunks of a long text are spread
+over the cluster, and a prefix scan by doubling (Hillis and Steele) joins their maps.
 """
 
 from collections.abc import Iterable, Iterator
@@ -99,7 +99,9 @@ def _tokens_from_start(moves: Column) -> Column:
     return F.try_element_at(moves, F.lit(START))["n_tokens"].alias("n_tokens")
 
 
-def _count_long(texts: DataFrame, definition: str, chunk_chars: int, context_chars: int) -> DataFrame:
+def _count_long(
+    texts: DataFrame, definition: str, chunk_chars: int, context_chars: int
+) -> DataFrame:
     cut = partial(_cut, definition=definition, chunk_chars=chunk_chars, context_chars=context_chars)
     with Scratch(texts.sparkSession) as scratch:
         maps = scratch.table(
@@ -130,9 +132,9 @@ def count_tokens(
 ) -> DataFrame:
     """For each input row: `doc_id`, `n_bytes` in UTF-8, and `n_tokens` as the tokenizer counts.
 
-    No begin or end token is added, and the spelling of a special token counts as that token. The two
-    sizes don't affect the result. A null or empty text has no tokens, and a long one counts in full.
-    Null and repeated ids pass through, and repeated rows stay.
+    No begin or end token is added, and the spelling of a special token counts as that token. The
+    two sizes don't affect the result. A null or empty text has no tokens, and a long one counts in
+    full. Null and repeated ids pass through, and repeated rows stay.
     """
     definition = read_tokenizer(tokenizer)
     check_compilable(definition)
