@@ -9,8 +9,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from locuslake.queries.tables import TABLES
-
 RELATIVE_TOLERANCE = 1e-9
 # Statistics around 0, such as correlations, are only as exact as their largest term.
 ABSOLUTE_TOLERANCE = {"correlation": 1e-12, "pooled_beta": 1e-15, "estimate": 1e-15}
@@ -18,11 +16,9 @@ ABSOLUTE_TOLERANCE = {"correlation": 1e-12, "pooled_beta": 1e-15, "estimate": 1e
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in TABLES:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.sql(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         return connection.sql(statement).to_arrow_table()
 
 
