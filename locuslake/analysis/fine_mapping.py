@@ -4,7 +4,7 @@ Both analyses weigh variants by Wakefield's approximate Bayes factor. A strong s
 is far beyond the double range, so weights are kept as logarithms throughout.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,39 +23,48 @@ PRIOR_EFFECT_SD = 0.15
 PRIOR_SINGLE, PRIOR_SHARED = 1e-4, 1e-5
 PROBABILITY_FLOOR = 1e-9
 
-_MAX_LOG_WEIGHT = 1e300
 _LOG_SCALE_STEP = 512.0
+# The square of a z beyond this would leave the double range.
+_HUGE_Z = 1e150
 
 
 def _log_weight() -> Column:
+    """The logarithm of a variant's weight, or where even that overflows, a stand-in in its order.
+
+    Out there any difference in z leaves the lesser variant no probability, so order is all.
+    """
     total_sd = F.hypot("se", F.lit(PRIOR_EFFECT_SD))
-    shrunk_z = z_score("b") * PRIOR_EFFECT_SD / total_sd
-    return F.least(F.log(F.col("se") / total_sd) + shrunk_z * shrunk_z / 2, F.lit(_MAX_LOG_WEIGHT))
+    shrunk_z = F.abs(z_score("b")) * (PRIOR_EFFECT_SD / total_sd)
+    log_shrunk_z = F.log(F.abs("b")) - F.log("se") + F.log(PRIOR_EFFECT_SD / total_sd)
+    ordinary = F.log(F.col("se") / total_sd) + shrunk_z * shrunk_z / 2
+    return F.when(shrunk_z < _HUGE_Z, ordinary).otherwise(_HUGE_Z**2 * log_shrunk_z)
 
 
-def _log_sums(frame: DataFrame, group: Sequence[str], logs: Mapping[str, Column]) -> DataFrame:
-    """Per group, `n` and log(sum(exp(x))) of each named x, in one pass that combines map-side.
+def _weight_sums(frame: DataFrame, group: Sequence[str], logs: Sequence[str]) -> DataFrame:
+    """Per group: `n`, and each named log-weight's sum of weights as `exp({name}_top) * {name}`.
 
-    Terms are first summed among those of similar size, relative to that size. The few sums of a
-    group are then brought to its greatest scale.
+    `product` is the sum of the weights' products, relative to all the tops. Top and sum are never
+    added, which would lose the sum. It is one pass that combines map-side: terms are first summed
+    among those of similar size, and the few sums of a group are then brought to its greatest.
     """
-    scales = {
-        f"{name}_scale": F.rint(x / _LOG_SCALE_STEP) * _LOG_SCALE_STEP for name, x in logs.items()
-    }
-    sums = (F.sum(F.exp(x - F.col(f"{name}_scale"))).alias(name) for name, x in logs.items())
-    tops = {f"{name}_top": F.max(f"{name}_scale").over(Window.partitionBy(*group)) for name in logs}
+    scales = {f"{x}_scale": F.rint(F.col(x) / _LOG_SCALE_STEP) * _LOG_SCALE_STEP for x in logs}
+    tops = {f"{x}_top": F.max(f"{x}_scale").over(Window.partitionBy(*group)) for x in logs}
+    factors = {x: [x] for x in logs} | {"product": logs}
+
+    def in_scale(name: str) -> Column:
+        return F.sum(F.exp(sum(F.col(x) - F.col(f"{x}_scale") for x in factors[name]))).alias(name)
 
-    def log_sum(name: str) -> Column:
-        scale, top = F.col(f"{name}_scale"), F.col(f"{name}_top")
-        return (F.max(top) + F.log(F.sum(F.exp(scale - top) * F.col(name)))).alias(name)
+    def at_top(name: str) -> Column:
+        drop = sum(F.col(f"{x}_scale") - F.col(f"{x}_top") for x in factors[name])
+        return F.sum(F.exp(drop + F.log(name))).alias(name)
 
     return (
         frame.withColumns(scales)
         .groupBy(*group, *scales)
-        .agg(F.count("*").alias("n"), *sums)
+        .agg(F.count("*").alias("n"), *map(in_scale, factors))
         .withColumns(tops)
-        .groupBy(*group)
-        .agg(F.sum("n").alias("n"), *map(log_sum, logs))
+        .groupBy(*group, *tops)
+        .agg(F.sum("n").alias("n"), *map(at_top, factors))
     )
 
 
@@ -80,9 +89,9 @@ def credible_variants(
     """Per protein study, the fewest variants that hold `coverage` of the causal probability."""
     weights = _cis_weights(rows, _cis_windows(entries, genes))
     ranked = rank_within(weights, STUDY, [F.desc("log_weight"), *VARIANT])
-    totals = _log_sums(ranked, STUDY, {"log_total": F.col("log_weight")})
+    totals = _weight_sums(ranked.withColumnRenamed("log_weight", "total"), STUDY, ["total"])
     shares = ranked.join(broadcast_if_small(totals), list(STUDY)).withColumn(
-        "probability", F.exp(F.col("log_weight") - F.col("log_total"))
+        "probability", F.exp(F.col("log_weight") - F.col("total_top")) / F.col("total")
     )
     return (
         running_sum(shares, STUDY, F.col("probability"), "covered")
@@ -104,22 +113,24 @@ def shared_causal_probability(rows: DataFrame, entries: DataFrame, genes: DataFr
         how="semi",
     )
     traits = aligned_effects(near_genes).select(
-        F.col("study").alias("trait_study"), *VARIANT, _log_weight().alias("trait_log_weight")
+        F.col("study").alias("trait_study"), *VARIANT, _log_weight().alias("trait")
     )
-    own, other = F.col("log_weight"), F.col("trait_log_weight")
-    sums = _log_sums(
-        _cis_weights(rows, windows).join(traits, position_first(*VARIANT)),
+    proteins = _cis_weights(rows, windows).withColumnRenamed("log_weight", "protein")
+    sums = _weight_sums(
+        proteins.join(traits, position_first(*VARIANT)),
         [*STUDY, "trait_study", "gene"],
-        {"protein": own, "trait": other, "both": own + other},
+        ["protein", "trait"],
     )
-    protein, trait, both = F.col("protein"), F.col("trait"), F.col("both")
-    # No causal variant, one for a single study, or a different one for each; relative to `both`.
+    # Every hypothesis is weighed relative to the product of the two studies' sums.
+    same = F.col("product") / F.col("protein") / F.col("trait")
+    no_protein, no_trait = (F.exp(-F.col(f"{x}_top")) / F.col(x) for x in ("protein", "trait"))
+    # No causal variant, one for a single study, or a different one for each.
     rivals = (
-        F.exp(-both)
-        + PRIOR_SINGLE * (F.exp(protein - both) + F.exp(trait - both))
-        + PRIOR_SINGLE**2 * F.expm1(protein + trait - both)
+        no_protein * no_trait
+        + PRIOR_SINGLE * (no_protein + no_trait)
+        + PRIOR_SINGLE**2 * (1 - same)
     )
-    posterior = zero_below(PRIOR_SHARED / (PRIOR_SHARED + rivals), PROBABILITY_FLOOR)
+    posterior = zero_below(PRIOR_SHARED * same / (PRIOR_SHARED * same + rivals), PROBABILITY_FLOOR)
     return sums.select(
         *STUDY,
         "trait_study",

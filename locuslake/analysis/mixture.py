@@ -5,6 +5,7 @@ is `signal_sd`, and otherwise 1. Both are fitted by maximum likelihood.
 """
 
 import math
+import sys
 
 import numpy as np
 import pyarrow as pa
@@ -19,19 +20,20 @@ MIN_SIGNAL_SD = 2.0
 
 _FITS = "dataset string, study string, signal_share double, signal_sd double"
 _BINS_PER_LOG_UNIT = 128
-_MAX_Z = 1e150
 _LOG_SD_STEP = 0.03
 _REFINED_POINTS = 21
 _BISECTIONS = 32
 
 
-def _profile(squares: np.ndarray, weights: np.ndarray, sds: np.ndarray) -> tuple[np.ndarray, ...]:
+def _profile(zs: np.ndarray, weights: np.ndarray, sds: np.ndarray) -> tuple[np.ndarray, ...]:
     """For each standard deviation, the best share and its log-likelihood, up to a constant.
 
     The likelihood is concave in the share, so bisecting on its slope finds the optimum.
     """
-    log_null = -squares / 2
-    log_signal = -squares / (2 * sds[:, None] ** 2) - np.log(sds[:, None])
+    # A density too small even for its logarithm is taken as the least there is. It never wins.
+    with np.errstate(over="ignore"):
+        log_null = np.nan_to_num(-np.square(zs) / 2)
+        log_signal = np.nan_to_num(-np.square(zs / sds[:, None]) / 2) - np.log(sds[:, None])
     top = np.maximum(log_null, log_signal)
     null = np.exp(log_null - top)
     gain = np.exp(log_signal - top) - null
@@ -43,14 +45,14 @@ def _profile(squares: np.ndarray, weights: np.ndarray, sds: np.ndarray) -> tuple
 
 def _fit_study(histogram: pa.Table) -> pa.Table:
     """Search all plausible standard deviations, since the likelihood can have several peaks."""
-    squares, weights = histogram["square"].to_numpy(), histogram["weight"].to_numpy()
-    widest = max(MIN_SIGNAL_SD, math.sqrt(squares.max()))
+    zs, weights = np.nan_to_num(histogram["z"].to_numpy()), histogram["weight"].to_numpy()
+    widest = max(MIN_SIGNAL_SD, zs.max())
     n_steps = int(math.log(widest / MIN_SIGNAL_SD) / _LOG_SD_STEP)
     sds = np.geomspace(MIN_SIGNAL_SD, widest, n_steps + 2)
-    best = _profile(squares, weights, sds)[1].argmax()
+    best = _profile(zs, weights, sds)[1].argmax()
     around = sds[max(best - 1, 0) : best + 2]
     sds = np.linspace(around[0], around[-1], _REFINED_POINTS).clip(MIN_SIGNAL_SD)
-    shares, likelihoods = _profile(squares, weights, sds)
+    shares, likelihoods = _profile(zs, weights, sds)
     best = likelihoods.argmax()
     fitted = {"signal_share": [shares[best]], "signal_sd": [sds[best]]}
     return pa.table({name: histogram[name][:1] for name in STUDY} | fitted)
@@ -70,11 +72,16 @@ def fit_mixtures(rows: DataFrame) -> DataFrame:
     rather than one per iteration, and a task's work doesn't grow with the study.
     """
     z = F.col("z")
-    bounded_z = F.least(F.abs(z_score()), F.lit(_MAX_Z))
-    tests = rows.where(has_effect()).select(*STUDY, bounded_z.alias("z"))
+    # Only a quotient that no double can hold is altered, to the greatest one.
+    finite_z = F.least(F.abs(z_score()), F.lit(sys.float_info.max))
+    tests = rows.where(has_effect()).select(*STUDY, finite_z.alias("z"))
+    # A bin stands for the root mean square of its z, taken at its own scale so as not to overflow.
+    scale = F.exp(F.col("bin") / _BINS_PER_LOG_UNIT)
+    typical_z = F.sqrt(F.avg((z / scale) ** 2)) * scale
     fits = (
-        tests.groupBy(*STUDY, F.floor(F.log1p(z) * _BINS_PER_LOG_UNIT).alias("bin"))
-        .agg(F.avg(z * z).alias("square"), F.count("*").cast("double").alias("weight"))
+        tests.withColumn("bin", F.floor(F.log1p(z) * _BINS_PER_LOG_UNIT))
+        .groupBy(*STUDY, "bin")
+        .agg(typical_z.alias("z"), F.count("*").cast("double").alias("weight"))
         .groupBy(*STUDY)
         .applyInArrow(_fit_study, _FITS)
     )

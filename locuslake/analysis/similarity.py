@@ -2,11 +2,11 @@
 
 import numpy as np
 import pyarrow as pa
-from pyspark.mllib.linalg.distributed import CoordinateMatrix
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.numbers import NOMINAL_Z, z_score
+from locuslake.operators.eigen import MAX_DENSE_SIZE, leading_eigenpairs
 from locuslake.operators.pairwise import pair_sums, sorted_pair
 from locuslake.operators.sketches import min_hash_sketch
 from locuslake.operators.variants import aligned_effects, position_first
@@ -14,8 +14,6 @@ from locuslake.schema import STUDY, VARIANT
 from locuslake.workspace import freeze
 
 OVERLAP_BUCKETS = 1 << 13
-# Up to this many studies their Gram matrix takes at most 32 MB, and is decomposed directly.
-MAX_DENSE_STUDIES = 2000
 
 # A variance this small beside the sum of squares it came from is floating-point noise.
 _CONSTANT_TOLERANCE = 1e-12
@@ -85,24 +83,8 @@ def _products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
     return [_present(left).T @ _present(right), np.nan_to_num(left).T @ np.nan_to_num(right)]
 
 
-def _leading_eigenpairs(
-    triangle: DataFrame, size: int, count: int, max_dense: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest eigenvalues and their vectors of a Gram matrix given as (i, j, product)."""
-    if size > max_dense:
-        mirrored = triangle.where(F.col("i") != F.col("j")).select("j", "i", "product")
-        matrix = CoordinateMatrix(triangle.union(mirrored).rdd.map(tuple), size, size)
-        decomposition = matrix.toRowMatrix().computeSVD(count)
-        return decomposition.s.toArray(), decomposition.V.toArray()
-    i, j, product = (column.to_numpy() for column in triangle.toArrow().columns)
-    gram = np.zeros((size, size))
-    gram[i, j] = gram[j, i] = product
-    values, vectors = np.linalg.eigh(gram)
-    return values[::-1][:count], vectors[:, ::-1][:, :count]
-
-
 def principal_patterns(
-    rows: DataFrame, count: int = 3, max_dense: int = MAX_DENSE_STUDIES
+    rows: DataFrame, count: int = 3, max_dense: int = MAX_DENSE_SIZE
 ) -> DataFrame:
     """The leading singular values of the variant-by-study matrix of z, with the studies' loadings.
 
@@ -125,7 +107,8 @@ def principal_patterns(
         .join(studies.toDF("dataset_b", "study_b", "j"), ["dataset_b", "study_b"])
         .select("i", "j", "product")
     )
-    values, vectors = _leading_eigenpairs(triangle, studies.count(), count, max_dense)
+    entries = triangle.union(triangle.where(F.col("i") != F.col("j")).select("j", "i", "product"))
+    values, vectors = leading_eigenpairs(freeze(entries), studies.count(), count, max_dense)
     study, component = np.indices(vectors.shape).reshape(2, -1)
     loadings = pa.table(
         {

@@ -1,11 +1,12 @@
 """Greedy clumping: the strongest unclaimed hit leads, and claims the hits within a radius.
 
 The rule is sequential along a study's chromosome, and one task applies it to all of its hits if
-they are few enough. A chromosome with more is first thinned by distributed passes that settle
-the clumps which no stronger hit can interfere with. The result is exact either way.
+they are few enough. A chromosome with more is cut into blocks of positions. A pass applies the rule
+in every block and settles the leads that don't depend on what lies beyond its edges, so even a
+chain of ties advances by a block per pass. The result is exact either way.
 """
 
-from functools import reduce
+import logging
 
 import numpy as np
 import pyarrow as pa
@@ -14,27 +15,33 @@ from pyspark.sql import functions as F
 
 from locuslake.functions.numbers import floor_to
 from locuslake.schema import PARTITION
-from locuslake.workspace import broadcast_if_small, materialize
+from locuslake.workspace import Scratch, broadcast_if_small, materialize
 
 MAX_HITS_PER_TASK = 1_000_000
 
-_CLUMPS = (
-    "dataset string, study string, chr int, pos bigint, mlogp double, "
-    "n_claimed bigint, start_pos bigint, end_pos bigint"
-)
+_HIT = "dataset string, study string, chr int, pos bigint, mlogp double"
+_CLUMPS = f"{_HIT}, n_claimed bigint, start_pos bigint, end_pos bigint"
+
+_log = logging.getLogger(__name__)
+
+
+def _by_strength(hits: pa.Table, radius: int) -> list[tuple[int, slice]]:
+    """Hits that are sorted by position, strongest first, each with those in its reach."""
+    pos = hits["pos"].to_numpy()
+    order = np.argsort(-hits["mlogp"].to_numpy(), kind="stable")
+    first = np.searchsorted(pos, pos - radius)[order]
+    stop = np.searchsorted(pos, pos + radius, side="right")[order]
+    return list(zip(order.tolist(), map(slice, first.tolist(), stop.tolist())))
 
 
 def _clump_in_tasks(hits: DataFrame, radius: int) -> DataFrame:
     def clump_chromosome(group: pa.Table) -> pa.Table:
         group = group.sort_by("pos")
         pos = group["pos"].to_numpy()
-        first = np.searchsorted(pos, pos - radius)
-        stop = np.searchsorted(pos, pos + radius, side="right")
         is_open = np.ones(len(pos), dtype=bool)
         clumps = []
-        for hit in np.argsort(-group["mlogp"].to_numpy(), kind="stable").tolist():
+        for hit, reach in _by_strength(group, radius):
             if is_open[hit]:
-                reach = slice(first[hit], stop[hit])
                 claimed = pos[reach][is_open[reach]]
                 is_open[reach] = False
                 clumps.append((hit, len(claimed), claimed[0], claimed[-1]))
@@ -45,26 +52,65 @@ def _clump_in_tasks(hits: DataFrame, radius: int) -> DataFrame:
     return hits.groupBy(*PARTITION).applyInArrow(clump_chromosome, _CLUMPS)
 
 
-def _claim_unrivalled(hits: DataFrame, radius: int) -> DataFrame:
-    """Add the `lead` that is sure to claim each hit, or null.
-
-    Hits are binned by the radius. One that beats everything within two bins is a lead, and no
-    stronger lead is near enough to take any of its neighbours first.
-    """
-    width = radius + 1
-    binned = hits.withColumn("bin", floor_to(F.col("pos"), width))
-    nearby = Window.partitionBy(*PARTITION).orderBy("bin").rangeBetween(-2 * width, 2 * width)
-    reached_bins = F.array(F.col("bin") - width, "bin", F.col("bin") + width)
-    leads = (
+def _in_blocks(candidates: DataFrame, radius: int, max_hits: int) -> DataFrame:
+    """Put each hit in its `block`, and as a guest in the next one if it can reach into that."""
+    binned = candidates.withColumn("bin", floor_to(F.col("pos"), radius + 1))
+    along = Window.partitionBy(*PARTITION).orderBy("bin")
+    neighbours = F.array(F.lag("home").over(along), "home", F.lead("home").over(along))
+    bins = (
         binned.groupBy(*PARTITION, "bin")
-        .agg(F.min(F.struct(-F.col("mlogp"), "pos", "mlogp")).alias("lead"))
-        .withColumn("best_nearby", F.min("lead").over(nearby))
-        .where(F.col("lead") == F.col("best_nearby"))
-        .select(*PARTITION, F.explode(reached_bins).alias("bin"), "lead")
+        .count()
+        .withColumn("home", F.floor((F.sum("count").over(along) - F.col("count")) / max_hits))
+        .select(*PARTITION, "bin", "home", F.array_distinct(F.array_compact(neighbours)))
+        .toDF(*PARTITION, "bin", "home", "blocks")
+    )
+    return (
+        binned.join(broadcast_if_small(bins), [*PARTITION, "bin"])
+        .withColumn("block", F.explode("blocks"))
+        .select(*candidates.columns, "block", (F.col("block") != F.col("home")).alias("is_guest"))
+    )
+
+
+def _settle_leads(candidates: DataFrame, radius: int, max_hits: int) -> DataFrame:
+    """One pass: drop the hits that a sure lead reaches, and mark the new sure leads."""
+
+    def settle_block(block: pa.Table) -> pa.Table:
+        block = block.sort_by("pos")
+        is_guest, is_lead = (block[name].to_numpy().copy() for name in ("is_guest", "is_lead"))
+        is_open, in_doubt = np.ones(len(block), dtype=bool), is_guest.copy()
+        hits = _by_strength(block, radius)
+        for hit, reach in sorted(hits, key=lambda entry: not is_lead[entry[0]]):
+            if is_lead[hit] or (is_open[hit] and not in_doubt[hit]):
+                is_lead[hit], is_open[reach] = True, False
+            elif is_open[hit]:
+                in_doubt[reach] = True
+        marked = block.select([*PARTITION, "pos", "mlogp"]).append_column("is_lead", [is_lead])
+        return marked.filter((is_lead | is_open) & ~is_guest)
+
+    blocks = _in_blocks(candidates, radius, max_hits).groupBy(*PARTITION, "block")
+    return blocks.applyInArrow(settle_block, f"{_HIT}, is_lead boolean")
+
+
+def _claims(hits: DataFrame, leads: DataFrame, radius: int) -> DataFrame:
+    """The clumps of known leads: each hit belongs to the strongest lead that reaches it."""
+    width, own_bin = radius + 1, floor_to(F.col("pos"), radius + 1)
+    reached = leads.select(
+        *PARTITION,
+        F.explode(F.array(own_bin - width, own_bin, own_bin + width)).alias("bin"),
+        F.struct(-F.col("mlogp"), "pos", "mlogp").alias("lead"),
     )
-    in_reach = F.abs(F.col("pos") - F.col("lead.pos")) <= radius
-    return binned.join(broadcast_if_small(leads), [*PARTITION, "bin"], "left").select(
-        *hits.columns, F.when(in_reach, F.col("lead")).alias("lead")
+    rivals = reached.groupBy(*PARTITION, "bin").agg(F.collect_list("lead").alias("rivals"))
+    in_reach = F.filter("rivals", lambda lead: F.abs(F.col("pos") - lead["pos"]) <= radius)
+    return (
+        hits.withColumn("bin", own_bin)
+        .join(broadcast_if_small(rivals), [*PARTITION, "bin"])
+        .groupBy(*PARTITION, F.array_min(in_reach).alias("lead"))
+        .agg(
+            F.count("*").alias("n_claimed"),
+            F.min("pos").alias("start_pos"),
+            F.max("pos").alias("end_pos"),
+        )
+        .select(*PARTITION, "lead.pos", "lead.mlogp", "n_claimed", "start_pos", "end_pos")
     )
 
 
@@ -73,26 +119,16 @@ def clump(hits: DataFrame, radius: int, max_hits_per_task: int = MAX_HITS_PER_TA
 
     `hits` has one row per study and position. Ties in `mlogp` go to the least position.
     """
-    open_hits = materialize(hits.select(*PARTITION, "pos", "mlogp"))
-    clumps = []
-    while True:
-        sizes = open_hits.groupBy(*PARTITION).count()
-        crowded = sizes.where(F.col("count") > max_hits_per_task).select(*PARTITION)
-        if crowded.isEmpty():
-            return reduce(DataFrame.unionByName, clumps, _clump_in_tasks(open_hits, radius))
-        crowded = broadcast_if_small(crowded)
-        clumps.append(_clump_in_tasks(open_hits.join(crowded, list(PARTITION), "anti"), radius))
-        claims = materialize(
-            _claim_unrivalled(open_hits.join(crowded, list(PARTITION), "semi"), radius)
-        )
-        clumps.append(
-            claims.where(F.col("lead").isNotNull())
-            .groupBy(*PARTITION, "lead")
-            .agg(
-                F.count("*").alias("n_claimed"),
-                F.min("pos").alias("start_pos"),
-                F.max("pos").alias("end_pos"),
-            )
-            .select(*PARTITION, "lead.pos", "lead.mlogp", "n_claimed", "start_pos", "end_pos")
-        )
-        open_hits = claims.where(F.col("lead").isNull()).drop("lead")
+    hits = materialize(hits.select(*PARTITION, "pos", "mlogp"))
+    sizes = hits.groupBy(*PARTITION).count()
+    crowded = sizes.where(F.col("count") > max_hits_per_task).select(*PARTITION)
+    if crowded.isEmpty():
+        return _clump_in_tasks(hits, radius)
+    crowded = broadcast_if_small(crowded)
+    ordinary, hits = (hits.join(crowded, list(PARTITION), how) for how in ("anti", "semi"))
+    with Scratch(hits.sparkSession) as scratch:
+        candidates = hits.withColumn("is_lead", F.lit(False))
+        while n_open := candidates.where("NOT is_lead").count():
+            _log.info("starting a clumping pass over %d open hits", n_open)
+            candidates = scratch.table(_settle_leads(candidates, radius, max_hits_per_task))
+        return _clump_in_tasks(ordinary, radius).unionByName(_claims(hits, candidates, radius))

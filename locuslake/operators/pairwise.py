@@ -52,8 +52,10 @@ def _whole_rows(batches: Iterable[pa.RecordBatch], row_key: Sequence[str]) -> It
 
 def _slabs(cells: pa.Table, row_key: Sequence[str], width: int) -> Iterator[np.ndarray]:
     """The cells of one tile as two dense matrices, one for each of its panels."""
-    row = np.cumsum(_changes(cells, row_key))
-    panel, slot, value = (cells[name].to_numpy() for name in ("panel", "slot", "value"))
+    sizes = pc.list_value_length(cells["slots"]).to_numpy()
+    row = np.cumsum(_changes(cells, row_key)).repeat(sizes)
+    panel = cells["panel"].to_numpy().repeat(sizes)
+    slot, value = (pc.list_flatten(cells[name]).to_numpy() for name in ("slots", "values"))
     for wanted in _tile_of(cells):
         slab = np.full((row[-1] + 1, width), np.nan)
         mine = panel == wanted
@@ -92,6 +94,18 @@ def _seat_studies(studies: DataFrame, panel_width: int) -> tuple[DataFrame, int,
     return hint_if_small(seats), n_panels, last_slot + 1
 
 
+def pack_panels(seated: DataFrame, row_key: Sequence[str], n_panels: int) -> DataFrame:
+    """The cells' `slot` and `value` as arrays: one row per matrix row and panel.
+
+    That is what gets copied to every other panel. A sole panel has no copies to make smaller.
+    """
+    pack = F.collect_list if n_panels > 1 else F.array
+    arrays = pack("slot").alias("slots"), pack("value").alias("values")
+    if n_panels > 1:
+        return seated.groupBy(*row_key, "panel").agg(*arrays)
+    return seated.select(*row_key, "panel", *arrays)
+
+
 def pair_sums(
     cells: DataFrame,
     studies: DataFrame,
@@ -113,16 +127,17 @@ def pair_sums(
     # One number that orders the tiles and tells most rows apart keeps the sort cheap.
     tile = F.col("panel_a").cast("bigint") * n_panels + F.col("panel_b")
     tile_and_row = F.shiftleft(tile, 32) + F.hash(*row_key)
+    present = F.coalesce(value.cast("double"), F.lit(math.nan))
     tiled = (
-        cells.join(seats, list(STUDY))
+        pack_panels(cells.join(seats, list(STUDY)).withColumn("value", present), row_key, n_panels)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.lit(n_panels - 1))))
         .select(
             F.least("panel", "partner").alias("panel_a"),
             F.greatest("panel", "partner").alias("panel_b"),
             *row_key,
             "panel",
-            "slot",
-            value.cast("double").alias("value"),
+            "slots",
+            "values",
         )
         .repartition(*_TILE, F.pmod(F.xxhash64(*row_key), F.lit(stripes_per_tile)))
         .sortWithinPartitions(tile_and_row, *row_key)

@@ -13,7 +13,7 @@ from locuslake.operators.clumping import clump
 from locuslake.operators.components import connected_components
 from locuslake.operators.intervals import nearest_genes
 from locuslake.operators.median import exact_median
-from locuslake.operators.pairwise import pair_sums, sorted_pair
+from locuslake.operators.pairwise import pack_panels, pair_sums, sorted_pair
 from locuslake.operators.ranking import rank_within, running_min, running_sum
 from locuslake.session import overridden
 from tests.compare import assert_rows
@@ -101,6 +101,20 @@ def test_clumps_match_the_greedy_rule(spark, draw, max_hits_per_task):
     assert_rows(clump(spark.createDataFrame(rows, schema), 10, max_hits_per_task), expected)
 
 
+def test_a_chromosome_of_ties_takes_a_pass_per_block_and_not_per_lead(spark, caplog):
+    hits = spark.range(600).selectExpr("'d' dataset", "'s' study", "1 chr", "id pos", "9d mlogp")
+    with caplog.at_level("INFO", "locuslake"):
+        leads = clump(hits, radius=9, max_hits_per_task=200)
+    assert_rows(leads.select("pos", "n_claimed"), [(pos, 10) for pos in range(0, 600, 10)])
+    # Settled leads stay in their blocks, which makes the three blocks four.
+    assert caplog.text.count("clumping pass") == 4
+
+
+def test_cells_are_copied_as_one_row_per_variant_and_panel(spark):
+    cells = spark.range(120).selectExpr("id % 5 variant", "id % 2 panel", "id slot", "1d value")
+    assert pack_panels(cells, ["variant"], n_panels=2).count() == 10
+
+
 def test_nearest_genes_match_comparing_with_every_gene(spark, draw):
     step = 100_000
     starts = [draw.randrange(200) * step for _ in range(60)]

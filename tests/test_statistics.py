@@ -166,7 +166,7 @@ def test_the_mixture_recovers_known_values(spark):
     assert (fit.signal_share, fit.signal_sd) == pytest.approx((0.1, 6), rel=0.05)
 
 
-@pytest.mark.parametrize("max_dense", [similarity.MAX_DENSE_STUDIES, 1])
+@pytest.mark.parametrize("max_dense", [similarity.MAX_DENSE_SIZE, 1])
 def test_components_match_a_full_decomposition(spark, data_dir, max_dense):
     cells = run_sql(f"WITH {ALIGNED} SELECT *, b / se AS z FROM aligned", data_dir).to_pandas()
     variant, study = ["chr", "pos", "low_allele", "high_allele"], ["dataset", "study"]
@@ -179,6 +179,40 @@ def test_components_match_a_full_decomposition(spark, data_dir, max_dense):
     np.testing.assert_allclose(np.linalg.norm(matrix @ loadings, axis=0), expected, rtol=1e-6)
 
 
+def dominant_study() -> np.ndarray:
+    matrix = np.random.default_rng(1).normal(size=(12, 5))
+    matrix[3, 2] = 1e6
+    return matrix
+
+
+@pytest.mark.parametrize(
+    ("matrix", "max_dense"),
+    [
+        (dominant_study(), 1),
+        (dominant_study()[:, [0, 0, 1]], 1),
+        (np.random.default_rng(2).normal(size=(200, 150)), 2000),
+    ],
+    ids=["a dominant study", "twin studies", "more studies than a block"],
+)
+def test_there_are_always_three_components(spark, matrix, max_dense):
+    cells = [(f"{j:03}", i, float(z)) for (i, j), z in np.ndenumerate(matrix)]
+    rows = spark.createDataFrame(cells, "study string, pos bigint, beta double")
+    rows = rows.selectExpr("*", "'d' dataset", "1d se", *SAME_ALLELES)
+    found = similarity.principal_patterns(rows, 3, max_dense).toPandas()
+    loadings = found.pivot(index="study", columns="component", values="loading").to_numpy()
+    expected = pytest.approx(np.linalg.svd(matrix, compute_uv=False)[:3], rel=1e-6, abs=1e-6)
+    assert found.groupby("component").singular_value.max().to_numpy() == expected
+    assert np.linalg.norm(matrix @ loadings, axis=0) == expected
+    np.testing.assert_allclose(loadings.T @ loadings, np.eye(3), atol=1e-9)
+
+
+def test_the_mixture_reports_the_likelihood_of_huge_z_as_they_are(spark):
+    rows = spark.sql("SELECT 'd' dataset, 's' study, explode(array(0d, 1e200)) beta, 1d se")
+    fit = fit_mixtures(rows).first()
+    expected = math.log(0.5) - math.log(2 * math.pi) / 2 - (math.log(1e200) + 0.5) / 2
+    assert fit[3:] == pytest.approx((0.5, 1e200, expected), rel=1e-6)
+
+
 def test_two_studies_have_two_components(spark, odd_dir):
     rows = lake_rows(spark, odd_dir).where("study = '0042'")
     assert_rows(similarity.principal_patterns(rows).select("component"), [(1,), (1,), (2,), (2,)])
@@ -210,6 +244,22 @@ def test_weights_beyond_the_double_range_still_give_probabilities(spark):
     assert_rows(shared.select("trait_study", "shared_probability"), [("same", 1.0), ("other", 0.0)])
 
 
+@pytest.mark.parametrize("se", [1e-7, 1e-9, 1e-200])
+def test_tied_variants_share_their_probability_at_any_weight(spark, se):
+    betas = {("protein", "p"): (0.9, 1, 1), ("trait", "t"): (0, 1, 0)}
+    rows = spark.createDataFrame(
+        [(*study, n, float(b), se) for study, own in betas.items() for n, b in enumerate(own)],
+        "dataset string, study string, pos bigint, beta double, se double",
+    ).selectExpr("*", *SAME_ALLELES)
+    entries = protein_entries(spark.sql("SELECT 1 line_no, 'u' urls, 'p' filename, 'g' gene"))
+    genes = spark.sql("SELECT 'g' gene, 1 chr, 1L start_pos, 2L end_pos")
+    credible = fine_mapping.credible_variants(rows, entries, genes)
+    assert_rows(credible.select("pos", "probability"), [(1, 0.5), (2, 0.5)])
+    # Half of the pairs of causal variants are one variant, at a prior of 1e-5 against 1e-8.
+    shared = fine_mapping.shared_causal_probability(rows, entries, genes)
+    assert_rows(shared.select("shared_probability"), [(1000 / 1001,)])
+
+
 _USABLE = """
 SELECT dataset, study, chr, pos, se, if(eaf IS NULL, NULL, least(eaf, 1 - eaf)) AS maf
 FROM lake_rows
