@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.llm.corpus import join_summary, text_or_empty
+from locuslake.llm.shipping import ship_library
 from locuslake.operators.ranking import rank_within
 from locuslake.workspace import materialize
 
@@ -234,6 +235,7 @@ def format_chats(
     """
     if part_messages < 2:
         raise ValueError("part_messages must be at least 2")
+    ship_library(conversations.sparkSession)
     messages = _messages(conversations)
     sizes = messages.groupBy(_CONVERSATION).agg(F.count("*").alias("n"))
     long = materialize(sizes.where(F.col("n") > part_messages))

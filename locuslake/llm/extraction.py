@@ -13,6 +13,7 @@ from locuslake.llm.corpus import valid_text
 from locuslake.llm.crf import Chain, ChainModel, train_chain_model
 from locuslake.llm.html_blocks import EDGE_KINDS, Block, describe, leaf_blocks
 from locuslake.llm.html_layouts import LabelledPage, layout_examples
+from locuslake.llm.shipping import ship_library
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 1 << 18
@@ -98,6 +99,7 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     A null or empty page gives an empty text, and a long one is read in full. Null and repeated ids
     and urls pass through, repeated rows stay, and other columns are ignored.
     """
+    ship_library(pages.sparkSession)
     ids = F.col("page_id").cast("long"), F.col("url").cast("string")
     return (
         pages.select(*ids, valid_text("html").alias("text"))

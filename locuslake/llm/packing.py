@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from locuslake.llm import arrays
 from locuslake.llm.corpus import doc_id, join_summary, valid_text
 from locuslake.llm.packing_plan import Pattern, plan_sequences
+from locuslake.llm.shipping import ship_library
 from locuslake.llm.vocabulary import read_tokenizer, shared_encoder
 from locuslake.workspace import MAX_BROADCAST_ROWS, materialize
 
@@ -56,6 +57,7 @@ def cut_pieces(
     as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Null and
     repeated ids pass through, and repeated rows each give their pieces.
     """
+    ship_library(documents.sparkSession)
     cut = partial(_cut, definition=read_tokenizer(tokenizer), capacity=capacity, end_id=end_id)
     return documents.select(doc_id(), valid_text().alias("text")).mapInArrow(cut, _PIECES)
 

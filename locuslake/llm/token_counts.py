@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from locuslake.llm import arrays
 from locuslake.llm.corpus import KEY, doc_id, key_columns, text_or_empty, valid_text
+from locuslake.llm.shipping import ship_library
 from locuslake.llm.transducer import START, CountingTransducer, check_compilable, shared_transducer
 from locuslake.llm.vocabulary import read_tokenizer
 from locuslake.workspace import Scratch, materialize
@@ -138,6 +139,7 @@ def count_tokens(
     """
     definition = read_tokenizer(tokenizer)
     check_compilable(definition)
+    ship_library(documents.sparkSession)
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
     texts = documents.select(*key_columns(), doc_id(), n_bytes, valid_text().alias("text"))
 

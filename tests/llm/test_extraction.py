@@ -16,7 +16,7 @@ from locuslake.queries.tables import table
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import prose, with_clashing_columns
 
-A, B, C, SIDE, REMARK = (prose(seed, n).replace("\n", " ") for seed, n in enumerate((70, 9, 50, 30, 40)))
+A, B, C, SIDE, REMARK = (prose(n, n).replace("\n", " ") for n in (70, 9, 50, 30, 40))
 LINKS = '<a href="/">Home</a> <a href="/news">News</a> <a href="/about">About us</a>'
 # Hand-written layouts, made up for the test, around the same article.
 PAGES = {
@@ -30,7 +30,8 @@ PAGES = {
         <div class="sidebar"><h3>About</h3><p>{SIDE}</p></div></div>
         <form><p>{SIDE}</p><button>Go</button></form>""",
     "anonymous": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div>
-        <div><ul><li><a href=a>{B}</a><li><a href=b>More</a></ul></div><div>&copy; 2020 Site</div>""",
+        <div><ul><li><a href=a>{B}</a><li><a href=b>More</a></ul></div>
+        <div>&copy; 2020 Site</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br><br>{C}
         <tr><td colspan=2>All rights reserved</table>""",
 }
@@ -108,7 +109,8 @@ def test_labelled_pages_teach_a_site_s_own_habits(spark):
 def test_odd_pages_and_empty_table(spark, model):
     page, long = f"<article><p>{A}</article>", "<article>" + f"<p>{A}" * 5000
     rows = [(1, None, None), (2, "u", ""), (None, "u", page), (None, "u", page), (3, "u", long)]
-    pages = with_clashing_columns(spark.createDataFrame(rows, "page_id int, url string, html string"))
+    schema = "page_id int, url string, html string"
+    pages = with_clashing_columns(spark.createDataFrame(rows, schema))
     texts = ["", "", A, A, "\n".join([A] * 5000)]
     expected = [(*row[:2], text, len(text)) for row, text in zip(rows, texts)]
     assert_rows(extract_main_text(pages, model), expected)

@@ -66,7 +66,8 @@ def test_a_plan_for_a_trillion_pieces_is_small_and_tight():
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_pieces_hold_the_ids_that_the_library_gives(spark, name):
     path = str(Path(os.environ["TOKENIZER_DIR"], name))
-    rows = [(1, "It's<|endoftext|> 12  e\N{COMBINING ACUTE ACCENT}!\n"), (2, "a " * 63), *odd_rows()]
+    rows = [(1, "It's<|endoftext|> 12  e\N{COMBINING ACUTE ACCENT}!\n"), (2, "a " * 63)]
+    rows += odd_rows()
     assert_rows(cut_pieces(documents(spark, rows), path, 64), plain_pieces(rows, 64, path))
 
 
