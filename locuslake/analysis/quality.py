@@ -33,6 +33,15 @@ def partition_contents(rows: DataFrame) -> DataFrame:
     )
 
 
+def partition_signals(rows: DataFrame) -> DataFrame:
+    """Each partition's size and strongest finite association."""
+    return rows.groupBy(*STUDY, "chr").agg(
+        F.count("*").alias("n_rows"),
+        F.count_distinct("snp").alias("n_snps"),
+        F.max(finite("mlogp")).alias("max_mlogp"),
+    )
+
+
 def partition_profile(rows: DataFrame) -> DataFrame:
     """Size, position range and best `mlogp` of each partition, and its share of its dataset."""
     dataset_rows = F.sum("n_rows").over(Window.partitionBy("dataset"))

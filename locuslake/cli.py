@@ -1,21 +1,24 @@
 """The command line: one subcommand per job.
 
 A command prints the head of its result, or stores all of it as a new Parquet table with
-`--save`. It exits with status 1 if the result reports an error for any study or file.
+`--save`. A job's report is always stored whole: by default among the lake's records, or for a job
+without a lake in the shared folder. A command exits with status 1 if any study or file failed.
 """
 
 import argparse
 import inspect
 import json
 import logging
+import time
 from collections.abc import Callable, Sequence
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.operators.progress import STUDIES_PER_WAVE, completeness
-from locuslake.plans import fetch, loads, migrate, release, repartition
+from locuslake.plans import export, fetch, loads, migrate, release, repair, repartition
 from locuslake.plans.ingest import LoadOptions, check_sources
 from locuslake.queries import (
     comparisons,
@@ -35,7 +38,7 @@ from locuslake.sources.manifests import read_trait_manifest
 from locuslake.sources.origin import MAX_DOWNLOADS, Origin
 from locuslake.streaming import monitors, runner
 from locuslake.streaming.loads import LatestTraitFiles, append_assay_rows, appended_rows
-from locuslake.workspace import save_table
+from locuslake.workspace import new_folder, save_table
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], DataFrame]
@@ -48,6 +51,10 @@ QUERIES = {
 }
 
 
+def _lake(spark: SparkSession, args: Arguments) -> Lake:
+    return Lake(spark, args.lake, dict(args.folder))
+
+
 def _release(args: Arguments) -> loads.Release:
     headers = json.loads(args.http_headers.read_text()) if args.http_headers else {}
     return loads.Release(
@@ -85,13 +92,22 @@ def _check(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the studies that the lake still lacks."""
-    return loads.load_release(Lake(spark, args.lake), _release(args), _load_options(args))
+    return loads.load_release(_lake(spark, args), _release(args), _load_options(args))
 
 
 def _build(spark: SparkSession, args: Arguments) -> DataFrame:
     """Load the studies that the lake still lacks, then split the flat trait studies."""
-    lake = Lake(spark, args.lake)
-    loaded, moved = loads.load_and_split(lake, _release(args), _load_options(args))
+    lake = _lake(spark, args)
+    return _both_reports(*loads.load_and_split(lake, _release(args), _load_options(args)))
+
+
+def _adopt(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take over a lake in place: load what is unfinished, then split all flat studies."""
+    adoption = loads.adopt_lake(_lake(spark, args), _release(args), _load_options(args))
+    return _both_reports(adoption.load_report, adoption.split_report)
+
+
+def _both_reports(loaded: DataFrame, moved: DataFrame) -> DataFrame:
     return loaded.withColumn("job", F.lit("load")).unionByName(
         moved.withColumn("job", F.lit("split")), allowMissingColumns=True
     )
@@ -99,40 +115,50 @@ def _build(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fill in the missing chromosomes of one assay catalog entry."""
-    return loads.backfill_study(Lake(spark, args.lake), _release(args), args.entry).report
+    return loads.backfill_study(_lake(spark, args), _release(args), args.entry).report
 
 
 def _split(spark: SparkSession, args: Arguments) -> DataFrame:
     """Move flat studies into chromosome partitions."""
-    return repartition.split_flat_studies(Lake(spark, args.lake), args.datasets)
+    return repartition.split_flat_studies(_lake(spark, args), args.datasets)
 
 
 def _reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Compare flat studies with their partitions."""
-    report = repartition.reconcile_flat_studies(Lake(spark, args.lake), args.datasets)
+    report = repartition.reconcile_flat_studies(_lake(spark, args), args.datasets)
     return repartition.retirable_files(report) if args.list_retirable else report
 
 
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Restore damaged partitions from flat studies, and open the rest for loading again."""
+    return repair.repair_partitions(_lake(spark, args), args.datasets)
+
+
+def _export(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each study as one gzip TSV file in genome order."""
+    return export.export_studies(_lake(spark, args), args.destination, args.datasets)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> DataFrame:
     """Merge delivered trait rows into the stored partitions, variant by variant."""
     manifest, rows = read_trait_manifest(spark, args.manifest), spark.read.parquet(args.rows)
-    return release.merge_release(Lake(spark, args.lake), release.delivered_traits(manifest, rows))
+    return release.merge_release(_lake(spark, args), release.delivered_traits(manifest, rows))
 
 
 def _migrate(spark: SparkSession, args: Arguments) -> DataFrame:
     """Copy a lake into one partitioned table, and count the rows left out."""
-    return migrate.migrate_lake(Lake(spark, args.lake), Lake(spark, args.new_lake)).left_out
+    return migrate.migrate_lake(_lake(spark, args), Lake(spark, args.new_lake)).left_out
 
 
 def _list(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the lake's studies with the chromosomes they lack, or its data files."""
-    files = Lake(spark, args.lake).inventory(args.datasets)
+    files = _lake(spark, args).inventory(args.datasets)
     return files.drop("uri") if args.files else completeness(files)
 
 
 def _read(spark: SparkSession, args: Arguments) -> DataFrame:
     """Read the stored associations, or one chromosome of them."""
-    return Lake(spark, args.lake).associations(args.datasets, args.chromosome)
+    return _lake(spark, args).associations(args.datasets, args.chromosome)
 
 
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -171,6 +197,14 @@ def _monitor(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _lake_arguments(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("lake", help="the lake's root folder")
+    parser.add_argument(
+        "--folder",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("DATASET", "PATH"),
+        help="a dataset's own folder below the root; give it once for each such dataset",
+    )
 
 
 def _dataset_arguments(parser: argparse.ArgumentParser) -> None:
@@ -182,13 +216,13 @@ def _release_arguments(parser: argparse.ArgumentParser) -> None:
     add("--trait-manifest", help="TSV with the column path_https")
     add("--trait-limit", type=int, help="take only the first lines of the trait manifest")
     add("--protein-manifest", help="CSV with the columns urls and filename")
-    add("--allele-annotation", help="gzip TSV of allele frequencies, for protein studies")
+    add("--allele-annotation", help="gzip TSV or .parquet of allele frequencies, for proteins")
     add("--assay-catalog", help="Parquet export of the assay catalog")
     add("--assay-folder", help="id of the catalog folder to load")
     add("--build-mapping", help="Parquet table of identifiers and positions, for assay studies")
     add("--archives", help="folder or base URL that holds each assay archive under its id")
     add("--source", help="mirror to read all sources from, instead of their publishers")
-    add("--http-headers", type=Path, help="JSON file of headers to send with every request")
+    add("--http-headers", type=Path, help='JSON file: {"https://host": {header: value}}')
     add("--max-downloads", type=int, default=MAX_DOWNLOADS)
 
 
@@ -212,36 +246,42 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="locuslake", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, run: Command, *groups: Callable) -> Callable:
+    def command(name: str, run: Command, *groups: Callable, reports: bool = False) -> Callable:
         subparser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        subparser.set_defaults(run=run)
+        subparser.set_defaults(run=run, report_name=name if reports else None)
         subparser.add_argument("--save", help="store the whole result in this new folder")
         for add_group in groups:
             add_group(subparser)
         return subparser.add_argument
 
-    command("check", _check, _release_arguments)
-    command("load", _load, _lake_arguments, _release_arguments, _load_arguments)
-    command("build", _build, _lake_arguments, _release_arguments, _load_arguments)
-    command("split", _split, _lake_arguments, _dataset_arguments)
+    job = partial(command, reports=True)
+    job("check", _check, _release_arguments)
+    job("load", _load, _lake_arguments, _release_arguments, _load_arguments)
+    job("build", _build, _lake_arguments, _release_arguments, _load_arguments)
+    job("adopt", _adopt, _lake_arguments, _release_arguments, _load_arguments)
+    job("split", _split, _lake_arguments, _dataset_arguments)
+    job("repair", _repair, _lake_arguments, _dataset_arguments)
+
+    add = command("export", _export, _lake_arguments, _dataset_arguments)
+    add("destination", help="folder for the files and their index")
 
     add = command("list", _list, _lake_arguments, _dataset_arguments)
     add("--files", action="store_true", help="give a row per file")
 
-    add = command("fetch", _fetch, _release_arguments)
+    add = job("fetch", _fetch, _release_arguments)
     add("mirror", help="folder to copy the sources to")
 
-    add = command("backfill", _backfill, _lake_arguments, _release_arguments)
+    add = job("backfill", _backfill, _lake_arguments, _release_arguments)
     add("entry", help="id of the catalog entry")
 
-    add = command("reconcile", _reconcile, _lake_arguments, _dataset_arguments)
+    add = job("reconcile", _reconcile, _lake_arguments, _dataset_arguments)
     add("--list-retirable", action="store_true", help="give only the files safe to delete")
 
-    add = command("merge", _merge, _lake_arguments)
+    add = job("merge", _merge, _lake_arguments)
     add("manifest", help="the release's trait manifest")
     add("rows", help="Parquet table of the delivered trait rows")
 
-    add = command("migrate", _migrate, _lake_arguments)
+    add = job("migrate", _migrate, _lake_arguments)
     add("new_lake", help="root folder of the new lake")
 
     add = command("read", _read, _lake_arguments, _dataset_arguments)
@@ -262,14 +302,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _report_folder(spark: SparkSession, args: Arguments) -> str:
+    """A new folder among the records of the lake that the job wrote, if it has one."""
+    root = vars(args).get("new_lake") or vars(args).get("lake")
+    reports = root and Lake(spark, root).records_folder("reports")
+    return new_folder(spark, f"{time.strftime('%Y%m%dT%H%M%S')}-{args.report_name}", reports)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("locuslake").setLevel(logging.INFO)
-    result = args.run(get_session(), args)
-    if args.save:
-        result = save_table(result, args.save)
-    else:
-        result.show(100, truncate=100)
-    has_errors = "error" in result.columns and not result.where("error IS NOT NULL").isEmpty()
-    return int(has_errors)
+    spark = get_session()
+    result = args.run(spark, args)
+    if folder := args.save or (args.report_name and _report_folder(spark, args)):
+        result = save_table(result, folder)
+        print(f"The whole result is in {folder}")
+    can_fail = "error" in result.columns
+    if not args.save:
+        failures_first = result.orderBy(F.col("error").isNull()) if can_fail else result
+        failures_first.show(100, truncate=0 if args.report_name else 100)
+    return int(can_fail and not result.where("error IS NOT NULL").isEmpty())

@@ -12,10 +12,12 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataF
     """An inner or left equi-join in which repeated lookup keys multiply rows.
 
     The lookup grows with the variants, so no broadcast is forced. Rows with a null or
-    placeholder key are salted by their effect size; adaptive execution splits any other hot key.
+    placeholder key are salted by their effect size, their line if they have one, and their input
+    partition, so that even equal rows are spread. Adaptive execution splits any other hot key.
     """
     is_placeholder = F.col(key) == PLACEHOLDER_KEY
-    spread = F.pmod(F.hash("beta"), F.lit(PLACEHOLDER_SALTS))
+    places = [name for name in ("file_id", "line_no") if name in rows.columns]
+    spread = F.pmod(F.xxhash64("beta", *places, F.spark_partition_id()), F.lit(PLACEHOLDER_SALTS))
     row_salt = F.when(F.col(key).isNull() | is_placeholder, spread).otherwise(0)
     last_salt = F.when(is_placeholder, PLACEHOLDER_SALTS - 1).otherwise(0)
     copies = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), last_salt)))

@@ -71,8 +71,8 @@ def decide_loads(
     )
 
 
-def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> Iterator[DataFrame]:
-    """Deal a table into at least one wave of whole studies.
+def wave_conditions(n_studies: int, studies_per_wave: int) -> Iterator[Column]:
+    """Conditions that deal the rows of any table into at least one wave of whole studies.
 
     A job finishes a wave before it starts the next. That bounds its scratch space, and what an
     interruption can cost.
@@ -81,4 +81,8 @@ def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> Iterator[D
     wave = F.pmod(F.xxhash64(*STUDY), F.lit(n_waves))
     for number in range(n_waves):
         _log.info("starting wave %d of %d over %d studies", number + 1, n_waves, n_studies)
-        yield frame.where(wave == number) if n_waves > 1 else frame
+        yield wave == number if n_waves > 1 else F.lit(True)
+
+
+def waves(frame: DataFrame, n_studies: int, studies_per_wave: int) -> Iterator[DataFrame]:
+    return map(frame.where, wave_conditions(n_studies, studies_per_wave))

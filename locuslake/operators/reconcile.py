@@ -15,7 +15,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
-def fingerprints(rows: DataFrame, *further: Column) -> DataFrame:
+def fingerprints(rows: DataFrame, *further: Column, by: Sequence[str] = PARTITION) -> DataFrame:
     """Per partition: `n_rows`, a `fingerprint` that ignores row order, and `further` aggregates.
 
     A fingerprint is the row count and the sums of two 64-bit row hashes. Sums combine inside the
@@ -29,9 +29,18 @@ def fingerprints(rows: DataFrame, *further: Column) -> DataFrame:
         F.sum(F.xxhash64(F.lit(seed), null_mask, *STANDARD_COLUMNS).cast("decimal(20, 0)"))
         for seed in (1, 2)
     )
-    return rows.groupBy(*PARTITION).agg(
-        F.count("*").alias("n_rows"), F.struct(F.count("*"), *sums).alias("fingerprint"), *further
-    )
+    return rows.groupBy(*by).agg(*_fingerprint(F.count("*"), *sums), *further)
+
+
+def _fingerprint(n_rows: Column, first_sum: Column, second_sum: Column) -> list[Column]:
+    parts = n_rows.alias("n_rows"), first_sum.alias("first_sum"), second_sum.alias("second_sum")
+    return [n_rows.alias("n_rows"), F.struct(*parts).alias("fingerprint")]
+
+
+def merge_fingerprints(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The fingerprints of coarser groups, from those of their parts."""
+    sums = (F.sum(f"fingerprint.{name}") for name in ("n_rows", "first_sum", "second_sum"))
+    return parts.groupBy(*by).agg(*_fingerprint(*sums))
 
 
 def unpaired_counts(left: DataFrame, right: DataFrame) -> DataFrame:

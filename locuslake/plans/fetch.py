@@ -11,13 +11,13 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from locuslake.operators.reconcile import join_null_safe
 from locuslake.sources.origin import MAX_DOWNLOADS, Origin, mirror_name
-from locuslake.storage import arrow_path
-from locuslake.sources.unpack import BLOCK_BYTES, READ_ERRORS, describe
-from locuslake.storage import qualified
+from locuslake.sources.unpack import BLOCK_BYTES, READ_ERRORS, check_container, describe
+from locuslake.storage import arrow_path, qualified
 from locuslake.workspace import freeze
 
 FETCHED, PRESENT, FAILED = "fetched", "present", "failed"
@@ -33,22 +33,25 @@ _OUTCOMES = pa.schema(
 )
 
 
-def _copy(src: str | None, origin: Origin, file_system: fs.FileSystem, folder: str) -> dict:
-    """Stream one source to a name of its own, and give it its real name only once it is whole."""
-    target = f"{folder}/{mirror_name(src or '')}"
+def _copy(source: dict, origin: Origin, file_system: fs.FileSystem, folder: str) -> dict:
+    """Stream one source to a name of its own, and give it its real name only once it is whole.
+
+    What the mirror holds is never fetched again, so a login page or a cut file mustn't get in.
+    """
+    target = f"{folder}/{mirror_name(source['src'] or '')}"
     if (present := file_system.get_file_info(target)).is_file:
         return {"status": PRESENT, "size_bytes": present.size}
     partial = f"{folder}/.partial-{uuid.uuid4().hex}"
     digest, size = hashlib.sha256(), 0
-    with origin.open(src) as source:
+    with origin.open(source["src"]) as body:
         sink = file_system.open_output_stream(partial, compression=None)
         try:
             with sink:
-                while block := source.read(BLOCK_BYTES):
+                while block := body.read(BLOCK_BYTES):
                     digest.update(block)
                     size += sink.write(block)
-            if getattr(source, "length", None):
-                raise EOFError(f"the connection closed {source.length} bytes early")
+            with file_system.open_input_stream(partial, None, BLOCK_BYTES) as copy:
+                check_container(copy, source["dataset"])
         except READ_ERRORS:
             file_system.delete_file(partial)
             raise
@@ -61,8 +64,8 @@ def mirror_sources(
 ) -> DataFrame:
     """Fetch each distinct source that the mirror lacks, and report on every entry.
 
-    `status` is `fetched`, `present` or `failed`. A failed fetch has an `error`, leaves nothing
-    in the mirror and stops no other.
+    `status` is `fetched`, `present` or `failed`. A fetch also fails if its body isn't a whole
+    gzip file or archive. It then has an `error`, leaves nothing in the mirror and stops no other.
     """
     location = qualified(entries.sparkSession, mirror)
 
@@ -70,14 +73,14 @@ def mirror_sources(
         file_system, folder = arrow_path(location)
         file_system.create_dir(folder)
         for batch in batches:
-            for src in batch["src"].to_pylist():
+            for source in batch.to_pylist():
                 try:
-                    outcome = _copy(src, origin, file_system, folder)
+                    outcome = _copy(source, origin, file_system, folder)
                 except READ_ERRORS as error:
                     outcome = {"status": FAILED, "error": describe(error)}
-                yield pa.RecordBatch.from_pylist([outcome | {"src": src}], _OUTCOMES)
+                yield pa.RecordBatch.from_pylist([outcome | source], _OUTCOMES)
 
-    sources = freeze(entries.select("src").distinct())
+    sources = freeze(entries.groupBy("src").agg(F.min("dataset").alias("dataset")))
     readers = max(1, min(sources.count(), max_downloads))
     outcomes = freeze(sources.repartition(readers).mapInArrow(fetch, from_arrow_schema(_OUTCOMES)))
     return join_null_safe(entries.select("dataset", "entry", "src"), outcomes, ["src"], "inner")

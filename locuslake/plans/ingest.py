@@ -8,14 +8,15 @@ One job serves all three publishers, alone or together. They differ in how a stu
 
 Finished studies are skipped without touching their sources. The others are fetched and parsed
 once into a staging table and judged as a whole before any of their rows is written, so a broken
-study writes nothing and stops no other.
+study writes nothing and stops no other. The sound ones meet their lookup once, on the way to the
+copy that `plans.commits` prepares, from which they are both counted and stored.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.functions.chromosomes import is_bad_chromosome
@@ -27,18 +28,30 @@ from locuslake.operators.progress import (
     decide_loads,
     waves,
 )
-from locuslake.schema import ASSAY, CHROMOSOMES, DATASETS, PARTITION, PROTEIN, SPLIT, STUDY, TRAIT
+from locuslake.plans.commits import committing, finish_interrupted
+from locuslake.schema import (
+    ASSAY,
+    CHROMOSOMES,
+    DATASETS,
+    FLAT,
+    PARTITION,
+    PROTEIN,
+    SPLIT,
+    STUDY,
+    TRAIT,
+)
 from locuslake.sources import delimited
 from locuslake.sources.formats import FORMATS, PROTEIN_FILE
 from locuslake.sources.lake import Lake
 from locuslake.sources.manifests import named_studies
 from locuslake.sources.origin import MAX_DOWNLOADS, Origin
-from locuslake.sources.unpack import unpack_sources
-from locuslake.workspace import broadcast_if_small, freeze, hint_if_small, staged
+from locuslake.sources.unpack import source_size, unpack_sources
+from locuslake.workspace import Scratch, broadcast_if_small, freeze, hint_if_small
 
 WRITTEN, FAILED = "written", "failed"
 
 _COUNTS = ("rows_written", "rows_null_chr")
+_SOURCES_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -59,29 +72,35 @@ def load_studies(
     lake: Lake,
     entries: DataFrame,
     origin: Origin = Origin(),
-    lookups: Lookups = Lookups(),
+    read_lookups: Callable[[Sequence[str]], Lookups] = lambda datasets: Lookups(),
     options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Load the pending studies among manifest `entries`, and report on every entry.
 
-    The report has `dataset`, `entry`, `study`, `status`, `rows_written`, `rows_null_chr` (rows
-    left out for lack of a chromosome) and, for failed studies, the `error`.
+    `read_lookups` is asked once, for the datasets that have anything pending. The report has
+    `dataset`, `entry`, `study`, `status`, `rows_written`, `rows_null_chr` (rows left out for lack
+    of a chromosome) and, for failed studies, the `error`.
     """
     datasets = sorted(row.dataset for row in entries.select("dataset").distinct().collect())
+    finish_interrupted(lake, datasets)
     stored = broadcast_if_small(lake.inventory(datasets).select(*PARTITION, "layout"))
     plan = freeze(_plan(entries, stored, options))
     pending = plan.where(F.col("status").isNull())
     skipped = plan.where(F.col("status").isNotNull())
     outcomes = [skipped.withColumns(dict.fromkeys([*_COUNTS, "error"], F.lit(None)))]
-    if n_pending := pending.count():
+    if sizes := dict(pending.groupBy("dataset").count().collect()):
+        datasets, n_pending = sorted(sizes), sum(sizes.values())
+        lookups = read_lookups(datasets)
+        layouts = {dataset: FLAT if dataset == TRAIT else SPLIT for dataset in datasets}
         wave_size = min(n_pending, options.studies_per_wave)
-        readers = _readers(lake.spark, wave_size, options.max_downloads)
         for wave in waves(pending, n_pending, options.studies_per_wave):
-            with staged(_source_lines(wave, datasets, origin, readers)) as lines:
+            blocks = _source_blocks(wave, wave_size, origin, options.max_downloads)
+            with Scratch(lake.spark) as scratch:
+                lines = scratch.table(_parse(blocks, datasets))
                 files = freeze(_judge(wave, lines))
                 rows = _new_rows(lines, files, datasets, lookups, stored)
-                outcomes.append(files.join(freeze(_count(rows)), "file_id", "left"))
-                _write(lake, rows)
+                with committing(lake, rows, layouts) as prepared:
+                    outcomes.append(files.join(freeze(_count(prepared)), "file_id", "left"))
     return reduce(DataFrame.unionByName, map(_report, outcomes))
 
 
@@ -93,8 +112,8 @@ def check_sources(
     Gives per study its `n_rows`, or the `error` that a load would fail it with.
     """
     studies = freeze(named_studies(entries).withColumn("file_id", F.monotonically_increasing_id()))
-    readers = _readers(entries.sparkSession, studies.count(), max_downloads)
-    files = _judge(studies, _source_lines(studies, DATASETS, origin, readers))
+    blocks = _source_blocks(studies, studies.count(), origin, max_downloads)
+    files = _judge(studies, _parse(blocks, DATASETS))
     return freeze(files.select(*STUDY, "src", "n_rows", "error"))
 
 
@@ -110,17 +129,26 @@ def _plan(entries: DataFrame, stored: DataFrame, options: LoadOptions) -> DataFr
     return decided.withColumns({"status": status, "file_id": F.monotonically_increasing_id()})
 
 
-def _readers(spark: SparkSession, n_sources: int, max_downloads: int) -> int:
-    """A task per source, and spare ones for the stripes of a few large archives."""
-    return min(max(n_sources, spark.sparkContext.defaultParallelism), max_downloads)
-
-
-def _source_lines(
-    pending: DataFrame, datasets: Sequence[str], origin: Origin, readers: int
+def _source_blocks(
+    pending: DataFrame, n_sources: int, origin: Origin, max_downloads: int
 ) -> DataFrame:
-    blocks = unpack_sources(pending.withColumnRenamed("dataset", "file_kind"), origin, readers)
+    """The sources' text. It is shuffled only where its readers alone would leave cores idle."""
+    files = pending.withColumnRenamed("dataset", "file_kind")
+    cores = pending.sparkSession.sparkContext.defaultParallelism
+    # A task per source, and spare ones for the stripes of a few large archives.
+    readers = min(max(n_sources, cores), max_downloads)
+    if readers < cores or n_sources < _SOURCES_PER_CORE * cores:
+        return delimited.spread(unpack_sources(files, origin, readers))
+    files = freeze(files.withColumn("size", source_size(origin, F.col("src"))))
+    total = files.agg(F.sum("size")).first()[0] or 0
+    is_outsized = F.col("size") * cores > total
+    outsized = delimited.spread(unpack_sources(files.where(is_outsized), origin, cores))
+    return outsized.union(unpack_sources(files.where(~is_outsized), origin, readers))
+
+
+def _parse(blocks: DataFrame, datasets: Sequence[str]) -> DataFrame:
     formats = [FORMATS[dataset] for dataset in datasets]
-    lines = delimited.parse_lines(blocks, formats, allow_non_finite=True)
+    lines = delimited.parse_lines(blocks, formats, allow_non_finite=True, is_spread=True)
     if PROTEIN not in datasets:
         return lines
     label = delimited.field_column(PROTEIN_FILE, "chrom")
@@ -144,8 +172,8 @@ def _judge(wave: DataFrame, lines: DataFrame) -> DataFrame:
 
 def _new_rows(
     lines: DataFrame, files: DataFrame, datasets: Sequence[str], lookups: Lookups, stored: DataFrame
-) -> dict[str, DataFrame]:
-    """Per dataset, the harmonized rows of the sound files, except for partitions that are kept."""
+) -> DataFrame:
+    """The harmonized rows of the sound files, except for partitions that are kept."""
     sound = files.where(F.col("status") == WRITTEN)
     names = hint_if_small(sound.select("file_id", *STUDY, "file_name"))
     rows = {}
@@ -156,26 +184,14 @@ def _new_rows(
     if ASSAY in rows:
         kept = stored.where(F.col("layout") == SPLIT)
         rows[ASSAY] = rows[ASSAY].join(kept, list(PARTITION), "anti")
-    return rows
+    return reduce(DataFrame.unionByName, rows.values())
 
 
-def _count(rows: Mapping[str, DataFrame]) -> DataFrame:
-    """The report's counts per file. This pass reads and joins only the key columns."""
+def _count(rows: DataFrame) -> DataFrame:
+    """The report's counts per file."""
     left_out = F.col("chr").isNull() & (F.col("dataset") != TRAIT)
-    return (
-        reduce(DataFrame.unionByName, rows.values())
-        .groupBy("file_id")
-        .agg(F.count_if(~left_out), F.count_if(left_out))
-        .toDF("file_id", *_COUNTS)
-    )
-
-
-def _write(lake: Lake, rows: Mapping[str, DataFrame]) -> None:
-    if TRAIT in rows:
-        lake.flat.replace_partitions(rows[TRAIT])
-    if by_chromosome := [part for dataset, part in rows.items() if dataset != TRAIT]:
-        split_rows = reduce(DataFrame.unionByName, by_chromosome)
-        lake.split.replace_partitions(split_rows.where(F.col("chr").isNotNull()))
+    counts = rows.groupBy("file_id").agg(F.count_if(~left_out), F.count_if(left_out))
+    return counts.toDF("file_id", *_COUNTS)
 
 
 def _report(outcome: DataFrame) -> DataFrame:

@@ -1,20 +1,23 @@
 """The load jobs as an operator runs them: given the locations of manifests, lookups and lake."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake.operators.harmonize import Lookups
-from locuslake.plans.ingest import FAILED, LoadOptions, load_studies
+from locuslake.plans.ingest import FAILED, WRITTEN, LoadOptions, load_studies
 from locuslake.plans.repartition import split_flat_studies
-from locuslake.schema import ASSAY, SPLIT, TRAIT
+from locuslake.schema import ASSAY, DATASETS, PARTITION, PROTEIN, SPLIT, STUDY, TRAIT
 from locuslake.sources import manifests
 from locuslake.sources.lake import Lake
+from locuslake.sources.lake_files import FILE_IDENTITY
 from locuslake.sources.lookups import SourceError, read_allele_annotation, read_build_mapping
 from locuslake.sources.origin import Origin
-from locuslake.workspace import broadcast_if_small
+from locuslake.workspace import broadcast_if_small, freeze
 
 
 @dataclass(frozen=True)
@@ -55,23 +58,27 @@ class Release:
             found.append(manifests.assay_entries(catalog, self.assay_folder))
         return manifests.union_entries(found)
 
-    def lookups(self, spark: SparkSession) -> Lookups:
-        """The lookups that the given manifests need. A missing one is refused before any fetch."""
+    def require_lookups(self) -> None:
+        """Refuse, before any fetch, a manifest whose lookup isn't given."""
         if self.protein_manifest and not self.allele_annotation:
             raise ValueError("loading protein studies needs the allele annotation")
         if self.assay_catalog and not self.build_mapping:
             raise ValueError("loading assay studies needs the build mapping")
+
+    def lookups(self, spark: SparkSession, datasets: Sequence[str]) -> Lookups:
+        """The lookups that these datasets need. The others aren't opened."""
         annotation = mapping = None
-        if self.protein_manifest:
+        if PROTEIN in datasets:
             annotation = read_allele_annotation(spark, self.allele_annotation)
-        if self.assay_catalog:
+        if ASSAY in datasets:
             mapping = read_build_mapping(spark, self.build_mapping)
         return Lookups(annotation, mapping)
 
 
 def load_release(lake: Lake, release: Release, options: LoadOptions = LoadOptions()) -> DataFrame:
     """Load what the lake still lacks of a release, and report on every manifest entry."""
-    entries, lookups = release.entries(lake.spark), release.lookups(lake.spark)
+    release.require_lookups()
+    entries, lookups = release.entries(lake.spark), partial(release.lookups, lake.spark)
     return load_studies(lake, entries, release.origin, lookups, options)
 
 
@@ -87,6 +94,32 @@ def load_and_split(
     return load_report, split_flat_studies(lake, [TRAIT], options.studies_per_wave)
 
 
+class Adoption(NamedTuple):
+    """Both jobs' reports, and each partition's `folder` and `origin`: loaded, moved or kept."""
+
+    load_report: DataFrame
+    split_report: DataFrame
+    partitions: DataFrame
+
+
+def adopt_lake(lake: Lake, release: Release, options: LoadOptions = LoadOptions()) -> Adoption:
+    """Take over a lake in place: load what is unfinished, then split every dataset's flat files."""
+    before = freeze(lake.inventory(DATASETS, [SPLIT]).select(FILE_IDENTITY))
+    loads = load_release(lake, release, options)
+    moves = split_flat_studies(lake, DATASETS, options.studies_per_wave)
+    folders = {dataset: lake.folders.get(dataset, dataset) for dataset in DATASETS}
+    origin = F.when(F.col("is_old"), "kept").when(F.col("status") == WRITTEN, "loaded")
+    partitions = (
+        lake.inventory(DATASETS, [SPLIT])
+        .join(before.withColumn("is_old", F.lit(True)), FILE_IDENTITY, "left")
+        .join(loads.where(F.col("status") == WRITTEN), list(STUDY), "left")
+        .withColumns({"folder": F.col("dataset"), "origin": origin.otherwise("moved")})
+        .replace(folders, subset="folder")
+        .select(*PARTITION, "folder", "origin")
+    )
+    return Adoption(loads, moves, freeze(partitions.distinct()))
+
+
 class Backfill(NamedTuple):
     """The load's `report`, and the study's split `rows` with `is_new` on those just written."""
 
@@ -99,6 +132,7 @@ def backfill_study(lake: Lake, release: Release, entry_id: str) -> Backfill:
 
     The usual skip rules apply. A failure is raised, not just reported.
     """
+    release.require_lookups()
     spark = lake.spark
     catalog = manifests.read_assay_catalog(spark, release.assay_catalog)
     entry = manifests.assay_entry(catalog, entry_id)
@@ -106,7 +140,7 @@ def backfill_study(lake: Lake, release: Release, entry_id: str) -> Backfill:
     stored = lake.inventory([ASSAY], [SPLIT]).where(of_study).select("chr").distinct()
     before = broadcast_if_small(stored.withColumn("was_stored", F.lit(True)))
 
-    report = load_studies(lake, entry, release.origin, release.lookups(spark))
+    report = load_studies(lake, entry, release.origin, partial(release.lookups, spark))
     if failure := report.where(F.col("status") == FAILED).first():
         raise SourceError(f"{entry_id}: {failure.error}")
 

@@ -1,13 +1,13 @@
 """Carrying a lake of flat files and chromosome folders over into one partitioned table."""
 
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.schema import FLAT, SPLIT, STUDY, TRAIT
-from locuslake.sources.lake import SPLIT_BY, SPLIT_TYPES, Lake, prefer_split, restore_empty_names
-from locuslake.sources.partitioned import PartitionedTable
+from locuslake.sources.lake import SPLIT_TYPES, Lake, prefer_split, restore_empty_names
 from locuslake.workspace import freeze
 
 
@@ -24,16 +24,15 @@ def migrate_lake(old: Lake, new: Lake) -> Migration:
     Each partition comes from its split rows if it has any, else from its flat rows, and
     `taken_from` records which. Trait rows without provenance get their study's name.
     """
-    if old.root == new.root:
-        raise ValueError("the new lake needs a root of its own")
+    if old.root == new.root or new.folders:
+        raise ValueError("the new lake needs a root of its own, shared by all datasets")
     flat, split = old.rows(FLAT), old.rows(SPLIT)
     has_chr = F.col("chr").isNotNull()
     provenance = F.coalesce("file_name", F.when(F.col("dataset") == TRAIT, F.col("study")))
     rows = prefer_split(flat.where(has_chr), split.where(has_chr)).withColumns(
         {"file_name": provenance, "taken_from": F.col("layout")}
     )
-    types = {**SPLIT_TYPES, "taken_from": "string"}
-    table = PartitionedTable(new.spark, new.split.path, types, SPLIT_BY, new.split.sort_by)
+    table = replace(new.table(SPLIT), types={**SPLIT_TYPES, "taken_from": "string"})
     table.replace_partitions(rows)
     left_out = (
         flat.unionByName(split)

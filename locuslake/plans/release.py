@@ -1,14 +1,18 @@
 """Comparing a new trait release with the stored one, and merging it in."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.harmonize import trait_associations
+from locuslake.operators.progress import STUDIES_PER_WAVE, wave_conditions
 from locuslake.operators.reconcile import join_null_safe
-from locuslake.schema import REPORTED_VARIANT, SPLIT, STANDARD_COLUMNS, TRAIT
+from locuslake.plans.commits import commit, finish_interrupted
+from locuslake.schema import PARTITION, REPORTED_VARIANT, SPLIT, STANDARD_COLUMNS, TRAIT
 from locuslake.sources.lake import SPLIT_TYPES, Lake
 from locuslake.sources.manifests import named_studies, trait_entries
-from locuslake.workspace import broadcast_if_small, materialize
+from locuslake.workspace import broadcast_if_small, freeze, materialize, staged
 
 MERGE_KEY = ("study", *REPORTED_VARIANT)
 UPDATED, INSERTED, KEPT = "updated", "inserted", "kept"
@@ -51,24 +55,37 @@ def release_changes(delivered: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def merge_release(lake: Lake, delivered: DataFrame) -> DataFrame:
+def merge_release(
+    lake: Lake, delivered: DataFrame, studies_per_wave: int = STUDIES_PER_WAVE
+) -> DataFrame:
     """Replace the stored rows of each delivered variant, and keep all other stored rows.
 
     Only partitions with delivered rows are read and rewritten. Returns the change log: each
-    delivered variant with its `outcome`, `updated` or `inserted`.
+    delivered variant with its `outcome`, `updated` or `inserted`. A merge that was stopped at any
+    point ends with the same rows when it is run again.
     """
-    touched = delivered.select("study", "chr").distinct()
-    files = lake.inventory([TRAIT], [SPLIT]).join(touched, touched.columns, "semi")
-    stored = lake.read_files(files)
+    finish_interrupted(lake, [TRAIT])
+    named = delivered.withColumns({"dataset": F.lit(TRAIT), "file_name": F.col("study")})
+    with staged(named) as new:
+        touched = freeze(new.select(*PARTITION).distinct())
+        files = freeze(lake.inventory([TRAIT], [SPLIT]).join(touched, list(PARTITION), "semi"))
+        n_studies = touched.select("study").distinct().count()
+        logs = [
+            _merge(lake, new.where(in_wave), lake.read_files(files.where(in_wave)))
+            for in_wave in wave_conditions(n_studies, studies_per_wave)
+        ]
+    return reduce(DataFrame.union, logs)
+
+
+def _merge(lake: Lake, new: DataFrame, stored: DataFrame) -> DataFrame:
     outcome = F.when(F.col("is_stored"), UPDATED).otherwise(INSERTED)
     changes = materialize(
-        _sides(delivered, stored, MERGE_KEY)
+        _sides(new, stored, MERGE_KEY)
         .where("is_delivered")
         .select(*MERGE_KEY, outcome.alias("outcome"))
     )
     kept = join_null_safe(stored, changes, MERGE_KEY, "anti").select(*SPLIT_TYPES)
-    new = delivered.withColumns({"dataset": F.lit(TRAIT), "file_name": F.col("study")})
-    lake.split.replace_partitions(kept.unionByName(new))
+    commit(lake, kept.unionByName(new), {TRAIT: SPLIT})
     return changes
 
 

@@ -1,6 +1,6 @@
 """Moving flat studies into chromosome partitions, and proving that a flat copy is redundant.
 
-Neither job deletes anything. A flat study whose partitions are read back and found to hold
+Neither job deletes anything. A flat study whose partitions are read back in full and found to hold
 exactly its rows is reported as `retirable`, with the `flat_paths` that its owner may now remove.
 """
 
@@ -11,11 +11,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from locuslake.operators.progress import STUDIES_PER_WAVE, waves
-from locuslake.operators.reconcile import fingerprints, join_null_safe, unpaired_counts
+from locuslake.operators.reconcile import (
+    fingerprints,
+    join_null_safe,
+    merge_fingerprints,
+    unpaired_counts,
+)
+from locuslake.plans import commits
+from locuslake.plans.repair import inspect_files
 from locuslake.schema import DATASETS, FLAT, PARTITION, SPLIT, STUDY, TRAIT
 from locuslake.sources.lake import Lake
 from locuslake.workspace import freeze, hint_if_small
 
+_MOVING = "moving"
+
 
 def split_flat_studies(
     lake: Lake, datasets: Sequence[str] = DATASETS, studies_per_wave: int = STUDIES_PER_WAVE
@@ -24,9 +33,26 @@ def split_flat_studies(
 
     Trait rows get their study as `file_name` and replace the partitions that exist. Other
     datasets resume an earlier move: they keep those partitions and copy the rows unchanged.
-    Rows without a chromosome stay behind. A damaged study gets an `error` and isn't moved.
+    Rows without a chromosome stay behind. A damaged study gets an `error` and isn't moved; a
+    damaged partition that would be kept is an `error` too.
+
+    A move is final. Later runs don't open the flat file again unless it is stored anew. They report
+    it as `was_moved`, and leave it to `reconcile_flat_studies` whether it is redundant by then.
     """
-    return _in_waves(lake, datasets, studies_per_wave, lambda files: _split(lake, files, datasets))
+    # A crashed move is finished along with this one. What it was writing is never kept.
+    if begun := commits.left_on_record(lake, _MOVING, datasets):
+        suspects = lake.spark.read.parquet(*begun).withColumn("layout", F.lit(SPLIT))
+        theirs = (row.dataset for row in suspects.select("dataset").distinct().collect())
+        datasets = sorted({*datasets, *theirs})
+    commits.finish_interrupted(lake, datasets)
+    files = lake.with_moves(lake.inventory(datasets))
+    files = freeze(files.join(suspects, suspects.columns, "anti") if begun else files)
+    unmoved = files.where("NOT was_moved")
+    report = _in_waves(unmoved, studies_per_wave, lambda wave: _split(lake, wave, datasets))
+    for table in begun:
+        commits.settle(lake, table)
+    earlier = _flat_studies(files.where("was_moved")).withColumn("was_moved", F.lit(True))
+    return report.unionByName(earlier, allowMissingColumns=True).fillna(0).fillna(False)
 
 
 def reconcile_flat_studies(
@@ -35,9 +61,10 @@ def reconcile_flat_studies(
     """Compare each flat study with its partitions as they are, without writing anything.
 
     `missing_rows` are flat rows that no partition holds. `extra_rows` are further rows in the
-    partitions of the flat study's chromosomes.
+    partitions of the flat study's chromosomes. Damage on either side is an `error`.
     """
-    return _in_waves(lake, datasets, studies_per_wave, lambda files: _reconcile(lake, files))
+    files = freeze(lake.inventory(datasets))
+    return _in_waves(files, studies_per_wave, lambda wave: _reconcile(lake, wave))
 
 
 def retirable_files(report: DataFrame) -> DataFrame:
@@ -46,96 +73,85 @@ def retirable_files(report: DataFrame) -> DataFrame:
 
 
 def _in_waves(
-    lake: Lake,
-    datasets: Sequence[str] | None,
-    studies_per_wave: int,
-    job: Callable[[DataFrame], DataFrame],
+    files: DataFrame, studies_per_wave: int, job: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    files = freeze(lake.inventory(datasets))
-    n_studies = _of_layout(files, FLAT).select(*STUDY).distinct().count()
-    reports = [freeze(job(wave)) for wave in waves(files, n_studies, studies_per_wave)]
-    return reduce(DataFrame.unionByName, reports)
+    n_studies = _flat_studies(files).count()
+    return reduce(DataFrame.unionByName, map(job, waves(files, n_studies, studies_per_wave)))
 
 
 def _of_layout(files: DataFrame, layout: str) -> DataFrame:
     return files.where(F.col("layout") == layout)
 
 
-def _inspect(lake: Lake, flat_files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flat studies with their paths and any `error`, and the sound ones' fingerprints.
+def _flat_studies(files: DataFrame) -> DataFrame:
+    paths = F.sort_array(F.collect_list("path")).alias("flat_paths")
+    return _of_layout(files, FLAT).groupBy(*STUDY).agg(paths)
 
-    A study is sound if decoding all its columns yields as many rows as its files' footers declare.
-    Counting rows without asking for a column reads only the footers.
-    """
-    rows = lake.read_files(flat_files, skip_damage=True)
-    partitions = freeze(fingerprints(rows, F.count("file_name").alias("n_named")))
-    decoded = partitions.groupBy(*STUDY).agg(F.sum("n_rows").alias("decoded"))
-    error = F.when(~F.col("all_declared"), "a flat file is empty or isn't Parquet").when(
-        ~F.col("declared").eqNullSafe(F.col("decoded")),
-        "a flat file is damaged or has a column of another type",
-    )
-    studies = freeze(
-        flat_files.join(rows.groupBy("path").count(), "path", "left")
-        .groupBy(*STUDY)
-        .agg(
-            F.sort_array(F.collect_list("path")).alias("flat_paths"),
-            F.sum("count").alias("declared"),
-            F.every(F.col("count").isNotNull()).alias("all_declared"),
-        )
-        .join(decoded, list(STUDY), "left")
-        .select(*STUDY, "flat_paths", error.alias("error"))
-    )
-    return studies, partitions.join(studies.where(F.col("error").isNull()), list(STUDY), "semi")
 
+def _targets(files: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The flat studies with any `error`, and the sound ones' chromosomes held against `existing`.
 
-def _compare(lake: Lake, partitions: DataFrame, files: DataFrame) -> DataFrame:
-    """Add `is_stored`: whether the split partition holds exactly the flat rows."""
-    targets = join_null_safe(_of_layout(files, SPLIT), partitions, PARTITION, "semi")
-    stored = fingerprints(lake.read_files(targets, skip_damage=True))
-    found = stored.select(*PARTITION, F.col("fingerprint").alias("found"))
-    return join_null_safe(partitions, found, PARTITION, "left").withColumn(
-        "is_stored", F.col("fingerprint").eqNullSafe(F.col("found"))
-    )
+    Each of those has its flat rows' `fingerprint`. If its partition exists it has `is_intact`, and
+    the fingerprint of what was `found` there.
+    """
+    flat_files, contents = inspect_files(_of_layout(files, FLAT))
+    errors = flat_files.where("damage IS NOT NULL").groupBy(*STUDY)
+    errors = errors.agg(F.concat(F.lit("a flat file "), F.min("damage")).alias("error"))
+    targets = freeze(merge_fingerprints(contents, PARTITION).join(errors, list(STUDY), "full"))
+    errors = targets.where("error IS NOT NULL").select(errors.columns).distinct()
+    targets = targets.where("error IS NULL").drop("error")
 
+    split_files, contents = inspect_files(join_null_safe(existing, targets, PARTITION, "semi"))
+    intact = split_files.groupBy(*PARTITION).agg((F.count("damage") == 0).alias("is_intact"))
+    found = merge_fingerprints(contents, PARTITION)
+    for facts in (intact, found.select(*PARTITION, F.col("fingerprint").alias("found"))):
+        targets = join_null_safe(targets, facts, PARTITION, "left")
+    return _flat_studies(files).join(errors, list(STUDY), "left"), targets
 
-def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
-    studies, partitions = _inspect(lake, _of_layout(files, FLAT))
-    kept = _of_layout(files, SPLIT).where(F.col("dataset") != TRAIT)
-    marks = kept.select(*PARTITION, F.lit(True).alias("is_kept")).distinct()
-    has_chr = F.col("chr").isNotNull()
-    is_written = has_chr & F.col("is_kept").isNull()
-    targets = freeze(
-        partitions.join(marks, list(PARTITION), "left").withColumn("is_written", is_written)
-    )
-    written = hint_if_small(targets.where("is_written").select(*PARTITION))
 
-    rows = lake.read_files(_of_layout(files, FLAT).join(written, list(STUDY), "semi"))
-    provenance = F.when(F.col("dataset") == TRAIT, F.col("study")).otherwise(F.col("file_name"))
-    lake.split.replace_partitions(
-        rows.join(written, list(PARTITION), "semi").withColumn("file_name", provenance)
+def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
+    flat_files, has_chr = _of_layout(files, FLAT), F.col("chr").isNotNull()
+    kept = _of_layout(files, SPLIT).where((F.col("dataset") != TRAIT) & has_chr)
+    studies, targets = _targets(files, kept)
+    targets = freeze(targets.withColumn("is_written", has_chr & F.col("is_intact").isNull()))
+
+    planned = targets.where("is_written").select(*PARTITION)
+    with commits.on_record(lake, _MOVING, datasets, planned):
+        written = hint_if_small(planned)
+        rows = lake.read_files(flat_files.join(written, list(STUDY), "semi"))
+        provenance = F.when(F.col("dataset") == TRAIT, F.col("study")).otherwise(F.col("file_name"))
+        rows = rows.join(written, list(PARTITION), "semi").withColumn("file_name", provenance)
+        lake.write(SPLIT, rows, datasets)
+
+    read_back = fingerprints(lake.partition_rows(planned))
+    read_back = read_back.select(*PARTITION, F.col("fingerprint").alias("read_back"))
+    is_equal = F.col("fingerprint").eqNullSafe(F.coalesce("found", "read_back"))
+    error = F.when(~F.col("is_intact"), "a partition is damaged").when(
+        F.col("is_written") & ~is_equal, "a partition doesn't hold what was written to it"
     )
-
     counts = (
-        _compare(lake, targets, lake.inventory(datasets, [SPLIT]))
+        targets.join(read_back, list(PARTITION), "left")
         .groupBy(*STUDY)
         .agg(
             F.count_if("is_written").alias("partitions_written"),
-            F.count_if("is_kept").alias("partitions_kept"),
-            F.count_if(has_chr & ~F.col("is_stored")).alias("partitions_differing"),
+            F.count("is_intact").alias("partitions_kept"),
+            F.count_if(has_chr & (~is_equal | error.isNotNull())).alias("partitions_differing"),
             F.sum(F.when(F.col("is_written"), F.col("n_rows"))).alias("rows_written"),
             F.sum(F.when(~has_chr, F.col("n_rows"))).alias("rows_null_chr"),
+            F.min(error).alias("target_error"),
         )
     )
-    return _report(studies, counts, ["partitions_differing", "rows_null_chr"])
+    report = _report(studies, counts, ["partitions_differing", "rows_null_chr"])
+    lake.mark_moved(flat_files.join(report.where("error IS NULL"), list(STUDY), "semi"))
+    return report
 
 
 def _reconcile(lake: Lake, files: DataFrame) -> DataFrame:
-    studies, partitions = _inspect(lake, _of_layout(files, FLAT))
-    compared = freeze(_compare(lake, partitions, files))
+    studies, targets = _targets(files, _of_layout(files, SPLIT))
+    targets = freeze(targets)
 
     # Only partitions that exist and differ have to be compared row by row.
-    differs = F.col("found").isNotNull() & ~F.col("is_stored")
-    differing = hint_if_small(compared.where(differs).select(*PARTITION))
+    differing = hint_if_small(targets.where("found != fingerprint").select(*PARTITION))
     flat_rows = lake.read_files(_of_layout(files, FLAT).join(differing, list(STUDY), "semi"))
     split_files = join_null_safe(_of_layout(files, SPLIT), differing, PARTITION, "semi")
     unpaired = unpaired_counts(
@@ -144,21 +160,24 @@ def _reconcile(lake: Lake, files: DataFrame) -> DataFrame:
     )
     missing = F.when(F.col("found").isNull(), F.col("n_rows")).otherwise(F.col("only_left"))
     counts = (
-        join_null_safe(compared, unpaired, PARTITION, "left")
+        join_null_safe(targets, unpaired, PARTITION, "left")
         .groupBy(*STUDY)
         .agg(
             F.sum("n_rows").alias("flat_rows"),
             F.sum(missing).alias("missing_rows"),
             F.sum(F.when(F.col("chr").isNotNull(), F.col("only_right"))).alias("extra_rows"),
+            F.when(~F.every("is_intact"), "a partition is damaged").alias("target_error"),
         )
     )
     return _report(studies, counts, ["missing_rows", "extra_rows"])
 
 
 def _report(studies: DataFrame, counts: DataFrame, must_be_zero: Sequence[str]) -> DataFrame:
-    retirable = F.col("error").isNull() & (F.greatest(*must_be_zero) == 0)
-    return (
+    error = F.coalesce("error", "target_error")
+    retirable = error.isNull() & (F.greatest(*must_be_zero) == 0)
+    return freeze(
         studies.join(counts, list(STUDY), "left")
         .fillna(0)
-        .select(*counts.columns, retirable.alias("retirable"), "flat_paths", "error")
+        .select(*counts.columns, retirable.alias("retirable"), "flat_paths", error.alias("error"))
+        .drop("target_error")
     )

@@ -8,20 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from locuslake.operators.harmonize import Lookups
 from locuslake.sources import manifests
 
-TABLES = (
-    "lake_rows",
-    "lake_objects",
-    "trait_manifest",
-    "protein_manifest",
-    "assay_catalog",
-    "trait_rows",
-    "protein_rows",
-    "assay_rows",
-    "allele_annotation",
-    "build_mapping",
-    "gene_regions",
-    "downloads",
-)
 # The catalog folder that is loaded, and the folder of the object listing that holds the lake.
 ASSAY_FOLDER = "folder_a"
 LAKE_PREFIX = "lake"

@@ -46,13 +46,13 @@ def header_names(formats: Sequence[FileFormat]) -> Column:
     return F.split("header", per_kind(formats, lambda each: each.separator))
 
 
-def _spread(blocks: DataFrame) -> DataFrame:
+def spread(blocks: DataFrame) -> DataFrame:
     """Only one task can inflate a gzip, but the far costlier parsing needn't stay with it.
 
     Sorting by kind lets a later reader of one kind skip the stored lines of the others.
     """
-    spread = rebalance(blocks, "file_id", "member_name", "lines_before")
-    return spread.sortWithinPartitions("file_kind")
+    dealt = rebalance(blocks, "file_id", "member_name", "lines_before")
+    return dealt.sortWithinPartitions("file_kind")
 
 
 def _bind_headers(blocks: DataFrame, formats: Sequence[FileFormat], slots: list[str]) -> DataFrame:
@@ -88,12 +88,16 @@ def flag_lines(lines: DataFrame, condition: Column, problem: str, detail: Column
 
 
 def parse_lines(
-    blocks: DataFrame, formats: Sequence[FileFormat], allow_non_finite: bool = False
+    blocks: DataFrame,
+    formats: Sequence[FileFormat],
+    allow_non_finite: bool = False,
+    is_spread: bool = False,
 ) -> DataFrame:
     """One row per data line, plus each file's header and closing rows, whose `line_no` is null.
 
     Empty fields and those a short line lacks are null, and so is `NA` in a numeric column.
-    `allow_non_finite` also lets NaN and infinities pass as numbers.
+    `allow_non_finite` also lets NaN and infinities pass as numbers. The blocks are `spread` first,
+    unless the caller has seen to that.
     """
     types = {slot: field.type for each in formats for slot, field in _slots(each).items()}
     numeric = [slot for slot in types if types[slot] != "string"]
@@ -109,7 +113,7 @@ def parse_lines(
         return F.col(slot).isNull() & (text[slot] != MISSING_NUMBER)
 
     lines = (
-        _bind_headers(_spread(blocks), formats, list(types))
+        _bind_headers(blocks if is_spread else spread(blocks), formats, list(types))
         .select("*", F.posexplode_outer(F.split("text", "\n")).alias("offset", "line"))
         .withColumn("fields", F.split("line", F.col("separator")))
         .withColumns(

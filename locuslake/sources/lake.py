@@ -11,53 +11,39 @@ The same root may hold a keyed lake from before, with one named object per study
     {root}/{d}/chr{n}/{s}.parquet
 
 Keyed objects count as stored and are read like the rest, but are never written. Where both
-forms hold the same partition, the table's is the newer one and hides the object.
+forms hold the same partition, the table's is the newer one and hides the object. A dataset may be
+given a folder of any name in place of `{d}`; its two tables then lie inside that folder too.
+
+No job deletes a stored file. Small tables in `{root}/_records` say instead which flat files have
+been moved into partitions, and which damaged files count as absent.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from locuslake import storage
-from locuslake.functions.naming import OTHER, below, key_parts
-from locuslake.schema import FLAT, PARTITION, SPLIT, STANDARD_TYPES, STUDY, ddl
-from locuslake.session import overridden
+from locuslake.schema import FLAT, PARTITION, SPLIT, STANDARD_TYPES, STUDY
+from locuslake.sources.lake_files import (
+    FILE_IDENTITY,
+    LAKE_COLUMNS,
+    Folder,
+    list_files,
+    partition_value,
+    read_files,
+)
 from locuslake.sources.partitioned import PartitionedTable
-from locuslake.workspace import MAX_BROADCAST_ROWS, broadcast_if_small
+from locuslake.workspace import broadcast_if_small, freeze, new_folder, save_table
 
 FLAT_TYPES = {"dataset": "string", "study": "string", **STANDARD_TYPES}
 SPLIT_TYPES = {**FLAT_TYPES, "file_name": "string"}
 SPLIT_BY = ("dataset", "chr", "study")
-LAKE_COLUMNS = (*STUDY, "layout", *STANDARD_TYPES, "file_name")
-# What Spark writes in a folder name for null or empty text.
-NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-
-# Keyed objects store `chr` in 32 or 64 bits; Parquet widens on reading but doesn't narrow.
-_FILE_SCHEMA = ddl({**STANDARD_TYPES, "chr": "bigint", "file_name": "string"})
-_TABLE_FILE = r"\A(flat|split)/dataset=([^/]+)/(?:chr=([^/]+)/)?study=([^/]+)/[^/]+\z"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-# A glob for one to nine digits without a leading zero.
-_ANY_NUMBER = "[1-9]{" + ",".join("[0-9]" * digits for digits in range(9)) + "}"
-
-
-def _table_file_parts(root: str, path: Column) -> dict[str, Column]:
-    """Like `key_parts`, for the files of the two partitioned tables."""
-
-    def part(group: int) -> Column:
-        escaped = F.regexp_extract(below(root, path), _TABLE_FILE, group)
-        plain = F.try_url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
-        return F.when(escaped == NO_VALUE, "").otherwise(plain)
+RECORDS = "_records"
 
-    return {"layout": part(1), "dataset": part(2), "study": part(4), "chr": part(3).try_cast("int")}
-
-
-def _table_folders(
-    layout: str, datasets: Sequence[str] | None, chromosome: int | None
-) -> list[str]:
-    inside = f"/chr={chromosome}" if layout == SPLIT and chromosome is not None else ""
-    return [f"dataset={dataset}{inside}" for dataset in datasets or ["*"]]
+_MOVED, _VOID = "moved", "void"
 
 
 def restore_empty_names(rows: DataFrame) -> DataFrame:
@@ -71,14 +57,53 @@ def prefer_split(flat_rows: DataFrame, split_rows: DataFrame) -> DataFrame:
     return split_rows.unionByName(flat_rows.join(partitions, list(PARTITION), "anti"))
 
 
+def in_force(files: DataFrame) -> DataFrame:
+    """Listed files, without the keyed objects that a table's files hide."""
+    prevailing_form = F.min("is_keyed").over(Window.partitionBy(*PARTITION, "layout"))
+    marked = files.withColumn("in_force", F.col("is_keyed") == prevailing_form)
+    return marked.where("in_force").drop("in_force")
+
+
 class Lake:
-    """One job at a time may write a dataset; any number may read."""
+    """One job at a time may write a dataset; any number may read.
+
+    `folders` gives datasets their own folders, as paths below the root.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    read_files = staticmethod(read_files)
+
+    def __init__(self, spark: SparkSession, root: str, folders: Mapping[str, str] | None = None):
         self.spark = spark
         self.root = storage.qualified(spark, root)
-        self.flat = PartitionedTable(spark, f"{self.root}/flat", FLAT_TYPES, STUDY, ("chr", "pos"))
-        self.split = PartitionedTable(spark, f"{self.root}/split", SPLIT_TYPES, SPLIT_BY, ("pos",))
+        self.folders = {dataset: folder.strip("/") for dataset, folder in (folders or {}).items()}
+        if len(set(self.folders.values()) - {""}) < len(self.folders):
+            raise ValueError("each dataset needs a folder of its own")
+
+    def table(self, layout: str, dataset: str | None = None) -> PartitionedTable:
+        """The table that holds a dataset's rows of one layout."""
+        home = f"{self.root}/{self.folders[dataset]}" if dataset in self.folders else self.root
+        if layout == FLAT:
+            return PartitionedTable(self.spark, f"{home}/flat", FLAT_TYPES, STUDY, ("chr", "pos"))
+        return PartitionedTable(self.spark, f"{home}/split", SPLIT_TYPES, SPLIT_BY, ("pos",))
+
+    def write(self, layout: str, rows: DataFrame, datasets: Sequence[str]) -> None:
+        """Replace the studies or partitions for which `rows` has rows of these datasets."""
+        shared = [dataset for dataset in datasets if dataset not in self.folders]
+        apart = [[dataset] for dataset in datasets if dataset in self.folders]
+        for group in filter(None, [shared, *apart]):
+            own_rows = rows.where(F.col("dataset").isin(group))
+            self.table(layout, group[0]).replace_partitions(own_rows)
+
+    def listing(
+        self,
+        datasets: Sequence[str] | None = None,
+        layouts: Sequence[str] = (FLAT, SPLIT),
+        chromosome: int | None = None,
+    ) -> DataFrame:
+        """Like `inventory`, but with the empty files and the objects that a table hides."""
+        files = list_files(self.spark, self._folders(datasets, layouts), chromosome)
+        void = self.recorded(_VOID)
+        return files if void is None else files.join(void, FILE_IDENTITY, "anti")
 
     def inventory(
         self,
@@ -88,48 +113,43 @@ class Lake:
     ) -> DataFrame:
         """A row per data file in force: `dataset`, `study`, `layout`, `chr`, `path` and size.
 
-        It takes one listing and opens no file. Unfinished, empty, hidden and foreign files are
-        left out.
+        The lake is listed whenever the result is computed, and no file is opened. Unfinished,
+        empty, void and foreign files are left out.
         """
-        root = storage.literal_pattern(self.root)
-        patterns = []
-        for layout in layouts:
-            folders = _table_folders(layout, datasets, chromosome)
-            patterns += [f"{root}/{layout}/{folder}" for folder in folders]
-            patterns += self._keyed_patterns(layout, datasets, chromosome)
-        listing = (
-            self.spark.read.format("binaryFile")
-            .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-            .load(storage.expand(self.spark, patterns))
-        )
-        keyed = key_parts(self.root, F.col("path"))
-        tabled = _table_file_parts(self.root, F.col("path"))
-        is_keyed = keyed["layout"] != OTHER
-        files = listing.select(
-            *(F.when(is_keyed, keyed[name]).otherwise(tabled[name]).alias(name) for name in keyed),
-            is_keyed.alias("is_keyed"),
-            "path",
-            F.col("_metadata.file_path").alias("uri"),
-            F.col("length").alias("size_bytes"),
-        )
-        # False sorts first, so a table's files prevail. Foreign files get null and drop out.
-        form = F.when(F.col("layout").isin(*layouts), F.col("is_keyed"))
-        prevailing_form = F.min(form).over(Window.partitionBy(*PARTITION, "layout"))
-        in_force = F.col("is_keyed") == prevailing_form
-        return files.withColumn("in_force", in_force).where("in_force").drop("in_force")
+        return in_force(self.listing(datasets, layouts, chromosome).where("size_bytes > 0"))
 
     def rows(
         self, layout: str, datasets: Sequence[str] | None = None, chromosome: int | None = None
     ) -> DataFrame:
         """The stored rows of one layout. Other datasets' and chromosomes' folders stay unlisted."""
-        table = replace(self.flat, types=SPLIT_TYPES) if layout == FLAT else self.split
-        rows = restore_empty_names(table.read(_table_folders(layout, datasets, chromosome)))
-        rows = rows.withColumn("layout", F.lit(layout)).select(*LAKE_COLUMNS)
-        patterns = self._keyed_patterns(layout, datasets, chromosome)
-        if found := storage.expand(self.spark, patterns):
-            objects = self.inventory(datasets, [layout], chromosome).where("is_keyed")
-            rows = rows.unionByName(self._read(found, broadcast_if_small(objects)).drop("path"))
-        return rows if chromosome is None else rows.where(F.col("chr") == chromosome)
+        wanted = F.lit(True) if chromosome is None else F.col("chr") == chromosome
+
+        def listed_rows(condition: str) -> DataFrame:
+            files = self.inventory(datasets, [layout], chromosome).where(condition)
+            return read_files(files, chr_filter=wanted).drop("path")
+
+        if layout == SPLIT and self.recorded(_VOID) is not None:
+            return listed_rows("true")
+        folders, patterns = self._folders(datasets, [layout]), {None: []}
+        inside = f"/chr={chromosome}" if layout == SPLIT and chromosome is not None else ""
+        for dataset, _, _, path in (folder for folder in folders if not folder.is_keyed):
+            name = storage.literal_pattern(path.rpartition("/")[2])
+            owner = dataset if dataset in self.folders else None
+            patterns.setdefault(owner, []).append(name + inside)
+        parts = [self._table_rows(layout, *item).where(wanted) for item in patterns.items()]
+        if any(folder.is_keyed for folder in folders):
+            parts.append(listed_rows("is_keyed"))
+        return reduce(DataFrame.union, parts)
+
+    def partition_rows(self, partitions: DataFrame) -> DataFrame:
+        """The rows of some partitions of the split table. Only their own folders are listed."""
+        patterns = {None: []}
+        for dataset, study, number in partitions.select(*PARTITION).collect():
+            owner = dataset if dataset in self.folders else None
+            folder = self.table(SPLIT).folder_of(dataset, number, study)
+            patterns.setdefault(owner, []).append(folder)
+        tables = (self.table(SPLIT, owner).read_folders(own) for owner, own in patterns.items())
+        return restore_empty_names(reduce(DataFrame.union, tables))
 
     def all_rows(self, datasets: Sequence[str] | None = None) -> DataFrame:
         """Every stored row. A study that is kept in both layouts comes twice."""
@@ -138,44 +158,64 @@ class Lake:
     def associations(
         self, datasets: Sequence[str] | None = None, chromosome: int | None = None
     ) -> DataFrame:
-        """Each chromosome of each study once: from its partition, else from its flat file."""
-        flat, split = (self.rows(layout, datasets, chromosome) for layout in (FLAT, SPLIT))
-        return prefer_split(flat, split)
+        """Each chromosome of each study once: from its partition, else from its flat file.
 
-    def read_files(self, files: DataFrame, skip_damage: bool = False) -> DataFrame:
-        """The rows of some inventory entries, such as one wave's, each with its `path`.
-
-        With `skip_damage` a broken file just ends early, so the caller must count its rows.
+        Of a flat file that has been moved, only the rows without a chromosome still count.
         """
-        # Spark needs the paths in hand to plan any scan; this is a row per file, not its data.
-        listed = files.toArrow()
-        paths = [storage.literal_pattern(path) for path in listed["path"].to_pylist()]
-        names = self.spark.createDataFrame(listed, files.schema)
-        if len(listed) <= MAX_BROADCAST_ROWS:
-            names = F.broadcast(names)
-        return self._read(paths, names, skip_damage)
-
-    def _keyed_patterns(
-        self, layout: str, datasets: Sequence[str] | None, chromosome: int | None
-    ) -> list[str]:
-        number = _ANY_NUMBER if chromosome is None else chromosome
-        inside = "*.parquet" if layout == FLAT else f"chr{number}"
-        root = storage.literal_pattern(self.root)
-        return [f"{root}/{dataset}/{inside}" for dataset in datasets or ["*"]]
-
-    def _read(self, patterns: list[str], files: DataFrame, skip_damage: bool = False) -> DataFrame:
-        """Read files of either form. A join names them, so no path is parsed row by row."""
-        reader = self.spark.read.schema(_FILE_SCHEMA).options(
-            recursiveFileLookup=True, pathGlobFilter="*.parquet", ignoreCorruptFiles=skip_damage
-        )
-        # By default Spark spends a whole task on looking up each path.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with overridden(self.spark, {_LISTING_TASKS: cores}):
-            content = reader.parquet(*patterns).withColumn("uri", F.col("_metadata.file_path"))
-        folder_chr = F.when(~F.col("is_keyed"), F.col("chr")).alias("folder_chr")
-        names = files.select("uri", "path", *STUDY, "layout", folder_chr)
-        return (
-            content.join(names, "uri")
-            .withColumn("chr", F.coalesce("folder_chr", F.col("chr").try_cast("int")))
-            .select(*LAKE_COLUMNS, "path")
-        )
+        split = self.rows(SPLIT, datasets, chromosome)
+        if self.recorded(_MOVED) is None:
+            return prefer_split(self.rows(FLAT, datasets, chromosome), split)
+        files = freeze(self.with_moves(self.inventory(datasets, [FLAT])))
+        wanted = None if chromosome is None else F.col("chr") == chromosome
+        flat = read_files(files.where("NOT was_moved"), chr_filter=wanted)
+        if chromosome is None:
+            stayed = read_files(files.where("was_moved"), chr_filter=F.col("chr").isNull())
+            flat = flat.union(stayed)
+        return prefer_split(flat.drop("path"), split)
+
+    def with_moves(self, files: DataFrame) -> DataFrame:
+        """Add `was_moved`: whether the flat files of a file's study are all on record as moved."""
+        if (moved := self.recorded(_MOVED)) is None:
+            return files.withColumn("was_moved", F.lit(False))
+        marks = moved.distinct().withColumn("was_moved", F.lit(True))
+        is_settled = (F.col("layout") != FLAT) | F.col("was_moved").isNotNull()
+        whole_study = F.every(is_settled).over(Window.partitionBy(*STUDY))
+        return files.join(marks, FILE_IDENTITY, "left").withColumn("was_moved", whole_study)
+
+    def mark_moved(self, files: DataFrame) -> None:
+        """Record listed flat files as moved. A file that is stored anew isn't covered."""
+        self.record(_MOVED, files.select(FILE_IDENTITY))
+
+    def mark_void(self, files: DataFrame) -> None:
+        """Make listed files count as absent. A file that is stored anew isn't covered."""
+        self.record(_VOID, files.select(FILE_IDENTITY))
+
+    def records_folder(self, kind: str) -> str:
+        return f"{self.root}/{RECORDS}/{kind}"
+
+    def record(self, kind: str, rows: DataFrame) -> DataFrame:
+        """Add rows to a kind of record, all of them or none."""
+        return save_table(rows, new_folder(self.spark, "part", self.records_folder(kind)))
+
+    def recorded(self, kind: str) -> DataFrame | None:
+        parts = storage.finished_tables(self.spark, self.records_folder(kind))
+        return self.spark.read.parquet(*parts) if parts else None
+
+    def _folders(self, datasets: Sequence[str] | None, layouts: Sequence[str]) -> list[Folder]:
+        """The folders that may hold these datasets' files; without names, any dataset's."""
+        taken = {RECORDS, FLAT, SPLIT, *(folder.split("/")[0] for folder in self.folders.values())}
+        keyed = {name: name for name in storage.subfolders(self.root) if name not in taken}
+        found = []
+        for layout in layouts:
+            for dataset, name in (keyed | self.folders).items():
+                found.append(Folder(dataset, layout, True, f"{self.root}/{name}"))
+            for table in sorted({self.table(layout, each).path for each in (None, *self.folders)}):
+                for name in storage.subfolders(table):
+                    dataset = partition_value(name.removeprefix("dataset="))
+                    if name.startswith("dataset=") and self.table(layout, dataset).path == table:
+                        found.append(Folder(dataset, layout, False, f"{table}/{name}"))
+        return [folder for folder in found if not datasets or folder.dataset in datasets]
+
+    def _table_rows(self, layout: str, owner: str | None, patterns: list[str]) -> DataFrame:
+        rows = replace(self.table(layout, owner), types=SPLIT_TYPES).read(patterns)
+        return restore_empty_names(rows).withColumn("layout", F.lit(layout)).select(*LAKE_COLUMNS)

@@ -19,7 +19,12 @@ def read_allele_annotation(spark: SparkSession, path: str) -> DataFrame:
     """`variant_name` and `effect_allele_freq` from the publisher's ragged gzip TSV.
 
     The file is inflated once into a Parquet table, which every later join reads in parallel.
+    That takes one task a long time, so a `.parquet` table saved from an earlier call is taken too.
     """
+    if path.rstrip("/").endswith(".parquet"):
+        names = {field.header: field.name for field in ANNOTATION_FILE.fields}
+        table = spark.read.parquet(literal_pattern(path)).withColumnsRenamed(names)
+        return table.select(*ANNOTATION_FILE.types)
     source = spark.range(1).select(
         F.col("id").alias("file_id"),
         F.lit(ANNOTATION_FILE.kind).alias("file_kind"),

@@ -1,9 +1,10 @@
 """A Parquet table in `column=value` folders, written a partition at a time."""
 
+import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import storage
@@ -20,6 +21,16 @@ WRITE_OPTIONS = {
 }
 # A small write spends its time creating files, so it shouldn't be packed into a few tasks.
 _KEEP_WRITERS_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+# What Spark writes in a folder name for null or empty text, and the characters that it escapes.
+NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+def read_many(spark: SparkSession, reader: DataFrameReader, patterns: Sequence[str]) -> DataFrame:
+    """Read Parquet from many paths. By default Spark spends a whole task on looking up each."""
+    with overridden(spark, {_LOOKUP_TASKS: str(spark.sparkContext.defaultParallelism)}):
+        return reader.parquet(*patterns)
 
 
 @dataclass(frozen=True)
@@ -35,12 +46,23 @@ class PartitionedTable:
     def read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         """The rows below the given folder patterns; other folders aren't even listed."""
         root = storage.literal_pattern(self.path)
-        found = storage.expand(self.spark, [f"{root}/{each}" for each in folders])
-        if not found:
+        return self.read_paths(storage.expand(self.spark, [f"{root}/{each}" for each in folders]))
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of folders that are known to exist, given by their paths within the table."""
+        return self.read_paths([storage.literal_pattern(f"{self.path}/{each}") for each in folders])
+
+    def read_paths(self, patterns: Sequence[str]) -> DataFrame:
+        if not patterns:
             columns = (F.lit(None).cast(kind).alias(name) for name, kind in self.types.items())
             return self.spark.range(0).select(*columns).limit(0)
         reader = self.spark.read.schema(ddl(self.types)).option("basePath", self.path)
-        return reader.parquet(*found).select(*self.types)
+        return read_many(self.spark, reader, patterns).select(*self.types)
+
+    def folder_of(self, *values: object) -> str:
+        """The folder that Spark gives the partition with these values."""
+        escaped = (_ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", str(value)) for value in values)
+        return "/".join(f"{n}={value or NO_VALUE}" for n, value in zip(self.partition_by, escaped))
 
     def create(self, rows: DataFrame) -> None:
         """Write the table for the first time. An existing path is an error."""
@@ -49,8 +71,8 @@ class PartitionedTable:
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that `rows` has rows for, and leave all others as they are.
 
-        Spark stages the files out of sight and moves each finished partition in as a whole, so
-        a partition that can be listed is complete.
+        Spark stages the files out of sight and then moves each partition in. For what a crash
+        in between leaves, see `plans.commits`.
         """
         self._write(rows, "overwrite")
 

@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any, BinaryIO
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -30,8 +30,8 @@ from locuslake.sources.origin import Origin
 
 BLOCK_BYTES = 1 << 20
 STRIPE_BYTES = 128 << 20
-# A file that goes on this long without a line break isn't text, and mustn't exhaust the task.
-MAX_LINE_BYTES = 1 << 28
+# A block and the rest of its last line must fit in one string value, which holds under 2 GiB.
+MAX_LINE_BYTES = (1 << 31) - 2 * BLOCK_BYTES
 
 HTTP_ERROR, UNREADABLE, NO_MEMBER = "http_error", "unreadable", "no_member"
 READ_ERRORS = (
@@ -65,13 +65,18 @@ _BLOCKS = pa.schema(
 
 
 class _CheckedMember(tarfile.TarInfo):
-    """Refuses a damaged member header, which tarfile would take for the end of the archive."""
+    """Refuses a damaged member header, which tarfile would take for the end of the archive.
+
+    A whole archive ends with two blocks of zeros, of which tarfile asks only for the first.
+    """
 
     @classmethod
     def fromtarfile(cls, archive):
         try:
             return super().fromtarfile(archive)
-        except tarfile.EOFHeaderError:
+        except tarfile.EOFHeaderError as error:
+            if archive.fileobj.read(tarfile.BLOCKSIZE) != bytes(tarfile.BLOCKSIZE):
+                raise tarfile.ReadError("not a whole tar archive: its end is cut off") from error
             raise
         except tarfile.HeaderError as error:
             raise tarfile.ReadError(f"not a whole tar archive: {error}") from error
@@ -91,6 +96,17 @@ def _gzip_members(stream: BinaryIO, stripe: int, stripes: int) -> Iterator[tuple
             yield member.name, archive.extractfile(member)
 
 
+def check_container(stream: BinaryIO, file_kind: str) -> None:
+    """Raise one of `READ_ERRORS` unless this is a whole gzip file, or a whole archive of such."""
+    is_archive = file_kind in _ARCHIVE_KINDS
+    for _, packed in _gzip_members(stream, 0, 1) if is_archive else [(None, stream)]:
+        with gzip.GzipFile(fileobj=packed, mode="rb") as text:
+            while text.read(BLOCK_BYTES):
+                pass
+            if text.mtime is None:
+                raise EOFError("the file is empty")
+
+
 def _rest_of_line(text: BinaryIO) -> bytes:
     line = text.readline(MAX_LINE_BYTES)
     if len(line) == MAX_LINE_BYTES:
@@ -161,19 +177,24 @@ def unpack_payloads(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     return _unpack(whole, "payload", io.BytesIO, block_bytes)
 
 
+def source_size(origin: Origin, src: Column) -> Column:
+    """The bytes of a source that can be read from any offset, and 0 for any other."""
+
+    @F.arrow_udf("bigint")
+    def sizes(sources: pa.Array) -> pa.Array:
+        return pa.array(map(origin.seekable_size, sources.to_pylist()), pa.int64())
+
+    return sizes.asNondeterministic()(src)
+
+
 def unpack_sources(
     files: DataFrame, origin: Origin, readers: int, stripe_bytes: int = STRIPE_BYTES
 ) -> DataFrame:
     """Fetch and unpack rows of `file_id`, `file_kind` and `src`, at most `readers` at a time."""
-
-    @F.arrow_udf("int")
-    def count_stripes(archives: pa.Array) -> pa.Array:
-        sizes = map(origin.seekable_size, archives.to_pylist())
-        return pa.array([min(1 + size // stripe_bytes, readers) for size in sizes], pa.int32())
-
     archive = F.when(F.col("file_kind").isin(*_ARCHIVE_KINDS), F.col("src"))
+    stripes = F.least(1 + F.floor(source_size(origin, archive) / stripe_bytes), F.lit(readers))
     striped = (
-        files.withColumn("stripes", count_stripes.asNondeterministic()(archive))
+        files.withColumn("stripes", stripes.cast("int"))
         .withColumn("stripe", F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)))
         .repartition(readers)
     )

@@ -28,6 +28,18 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString().rstrip("/")
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """A qualified path in the spelling that Spark's readers report it in."""
+    return hadoop_path(spark, path)[1].toUri().toString()
+
+
+def subfolders(path: str) -> list[str]:
+    """The names of the folders directly in `path`, which need not exist."""
+    file_system, location = arrow_path(path)
+    entries = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
+    return sorted(entry.base_name for entry in entries if entry.type == fs.FileType.Directory)
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     file_system, location = hadoop_path(spark, path)
     return file_system.getFileStatus(location).getLen()
@@ -38,6 +50,11 @@ def literal_pattern(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def plain_path(pattern: str) -> str:
+    """The inverse of `literal_pattern`."""
+    return re.sub(r"\\(.)", r"\1", pattern)
+
+
 def expand(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
     """The files and folders that the glob patterns match, each as a literal pattern."""
     found = []
@@ -47,7 +64,7 @@ def expand(spark: SparkSession, patterns: Iterable[str]) -> list[str]:
     return [literal_pattern(path) for path in found]
 
 
-def finished_tables(spark: SparkSession, parent: str) -> list[str]:
+def finished_tables(spark: SparkSession, parent: str, prefix: str = "") -> list[str]:
     """The folders in `parent` whose write Spark has marked as complete, as literal patterns."""
-    markers = expand(spark, [f"{literal_pattern(parent)}/*/_SUCCESS"])
+    markers = expand(spark, [f"{literal_pattern(parent)}/{prefix}*/_SUCCESS"])
     return [marker.removesuffix("/_SUCCESS") for marker in markers]

@@ -1,4 +1,7 @@
-"""Streams that load associations into a table as their input arrives."""
+"""Streams that load associations into a table as their input arrives.
+
+A batch writes what arrived and nothing else.
+"""
 
 from dataclasses import dataclass
 
@@ -6,110 +9,96 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from locuslake import storage
 from locuslake.operators.harmonize import assay_associations, trait_associations
-from locuslake.schema import STANDARD_COLUMNS, STANDARD_TYPES, ddl
+from locuslake.schema import STANDARD_COLUMNS, STANDARD_TYPES
 from locuslake.sources.delimited import judge_files, typed_rows
 from locuslake.sources.downloads import download_lines, newest_sound_downloads, version
 from locuslake.sources.formats import TRAIT_FILE
-from locuslake.sources.partitioned import WRITE_OPTIONS, PartitionedTable
+from locuslake.streaming.batches import BatchTable
 from locuslake.streaming.runner import Schedule
-from locuslake.workspace import freeze, hint_if_small, staged
-
-STUDY_BUCKETS = 4096
+from locuslake.workspace import Scratch, broadcast_if_small, freeze, hint_if_small
 
+_ASSAY_TYPES = {"src": "string", **STANDARD_TYPES}
 _VERSIONED_TYPES = {
     "file_name": "string",
     "fetched_at": "timestamp",
     "download_id": "bigint",
     **STANDARD_TYPES,
-    "bucket": "int",
+    "is_marker": "boolean",
 }
 
 
+def _assay_table(spark: SparkSession, output: str) -> BatchTable:
+    return BatchTable(spark, output, _ASSAY_TYPES, ["chr"], ["pos"])
+
+
+def harmonize_assay_batch(batch: DataFrame, build_mapping: DataFrame) -> DataFrame:
+    """The mapping is cut to a small batch's variants while it is scanned, ahead of any shuffle."""
+    wanted = broadcast_if_small(batch.select("variant_id").distinct())
+    rows = assay_associations(batch, build_mapping.join(wanted, "variant_id", "semi"))
+    return rows.where(F.col("chr").isNotNull())
+
+
 def append_assay_rows(
     assay_rows: DataFrame, build_mapping: DataFrame, output: str, schedule: Schedule
 ) -> StreamingQuery:
-    """Harmonize a stream of assay rows into a Parquet table split by chromosome.
-
-    The file sink's own log makes each batch visible exactly once.
-    """
-    rows = assay_associations(assay_rows, build_mapping).where(F.col("chr").isNotNull())
-    writer = rows.writeStream.format("parquet").partitionBy("chr")
-    return schedule.start(writer.options(path=output, **WRITE_OPTIONS))
+    """Harmonize a stream of assay rows, exactly once, into a Parquet table split by chromosome."""
+    table = _assay_table(assay_rows.sparkSession, output)
+    return table.follow(
+        assay_rows, schedule, lambda batch, _: harmonize_assay_batch(batch, build_mapping)
+    )
 
 
 def appended_rows(spark: SparkSession, output: str) -> DataFrame:
     """The rows of all batches that `append_assay_rows` has committed."""
-    types = {"src": "string", **STANDARD_TYPES}
-    return spark.read.schema(ddl(types)).parquet(output).select(*types)
+    return _assay_table(spark, output).read().drop("batch")
 
 
 @dataclass(frozen=True)
 class LatestTraitFiles:
-    """A table that holds the newest sound download of each trait file, and no other.
+    """A table whose readers see the newest sound download of each trait file, and no other.
 
-    Files are hashed into `buckets`, whose number must not change once the table exists. A batch
-    rewrites only the buckets in which it has something newer. Beside its rows each file has a
-    marker row without `chr`, so that its version is remembered even if it has no rows.
+    A version's rows are written once, together with a marker that names the version even if it has
+    no rows. The newest marker of a file says which rows are in force.
     """
 
     spark: SparkSession
     path: str
-    buckets: int = STUDY_BUCKETS
 
     def follow(self, downloads: DataFrame, schedule: Schedule) -> StreamingQuery:
         """Keep the table current with a stream of downloads, whatever order they arrive in."""
+        return self._table.follow(downloads, schedule, self._newer_versions)
 
-        def apply(batch: DataFrame, batch_id: int) -> None:
-            self._apply(batch, f"{schedule.checkpoint}/buckets/{batch_id}")
-
-        return schedule.start(downloads.writeStream.foreachBatch(apply))
+    def versions(self) -> DataFrame:
+        """Each file's version in force, and its `batch`. Other batches' folders are obsolete."""
+        newest = F.max(F.struct("fetched_at", "download_id", "batch")).alias("newest")
+        markers = self._table.read().where("is_marker")
+        return markers.groupBy("file_name").agg(newest).select("file_name", "newest.*")
 
     def rows(self) -> DataFrame:
-        stored = self._table.read().where(F.col("chr").isNotNull())
+        current = broadcast_if_small(self.versions().select("batch", "download_id"))
+        stored = self._table.read().where("NOT is_marker").join(current, current.columns, "semi")
         return stored.select("download_id", *STANDARD_COLUMNS, "file_name")
 
     @property
-    def _table(self) -> PartitionedTable:
-        order = ("file_name", "chr", "pos")
-        return PartitionedTable(self.spark, self.path, _VERSIONED_TYPES, ["bucket"], order)
-
-    def _apply(self, downloads: DataFrame, prepared: str) -> None:
-        """Swap in the batch's buckets.
-
-        A crash in mid-swap can lose a bucket, and with it files that this batch doesn't deliver.
-        So the new buckets are first written in full to `prepared`, where a rerun finds them.
-        """
-        if left_by_crash := storage.finished_tables(self.spark, prepared):
-            self._table.replace_partitions(self.spark.read.parquet(left_by_crash[0]))
-            return
-        with (
-            staged(download_lines(downloads, [TRAIT_FILE])) as lines,
-            staged(self._new_buckets(downloads, lines), prepared) as buckets,
-        ):
-            self._table.replace_partitions(buckets)
-
-    def _new_buckets(self, downloads: DataFrame, lines: DataFrame) -> DataFrame:
-        """The whole new content of every bucket in which the batch has a newer file."""
-        bucket = F.pmod(F.hash("file_name"), F.lit(self.buckets))
-        offered = newest_sound_downloads(downloads, judge_files(lines)).drop("file_kind")
-        offered = freeze(offered.withColumn("bucket", bucket))
-        buckets = offered.select("bucket").distinct().collect()
-        stored = self._table.read([f"bucket={row.bucket}" for row in buckets])
+    def _table(self) -> BatchTable:
+        order = ("download_id", "chr", "pos")
+        return BatchTable(self.spark, self.path, _VERSIONED_TYPES, ["is_marker"], order)
 
-        held = stored.where(F.col("chr").isNull()).select("file_name", version().alias("held"))
+    def _newer_versions(self, downloads: DataFrame, scratch: Scratch) -> DataFrame:
+        """The rows and markers of the batch's sound files that are newer than those in force."""
+        lines = scratch.table(download_lines(downloads, [TRAIT_FILE]))
+        offered = newest_sound_downloads(downloads, judge_files(lines)).drop("file_kind")
+        held = self.versions().select("file_name", version().alias("held"))
         markers = freeze(
             offered.join(held, "file_name", "left")
             .where(F.col("held").isNull() | (version() > F.col("held")))
             .drop("held")
         )
-        newer = hint_if_small(markers)
         delivered = typed_rows(lines, TRAIT_FILE).withColumnRenamed("file_id", "download_id")
         rows = trait_associations(delivered, ["download_id"]).where(F.col("chr").isNotNull())
-        neighbours = stored.join(newer, "bucket", "semi").join(newer, "file_name", "anti")
         return (
-            rows.join(newer, "download_id")
+            rows.join(hint_if_small(markers), "download_id")
             .unionByName(markers, allowMissingColumns=True)
-            .unionByName(neighbours)
+            .withColumn("is_marker", F.col("chr").isNull())
         )

@@ -34,6 +34,23 @@ def test_a_failed_study_sets_the_exit_status(tmp_path, capsys):
     assert "FileNotFoundError" in capsys.readouterr().out
 
 
+def test_a_long_report_is_kept_whole_in_the_lake(tmp_path):
+    manifest = tmp_path / "manifest.tsv"
+    manifest.write_text("path_https\n" + "".join(f"{tmp_path}/{n}.gz\n" for n in range(120)))
+    arguments = ["--trait-manifest", str(manifest), "--max-downloads", "2"]
+    assert main(["load", str(tmp_path / "lake"), *arguments]) == 1
+    [report] = (tmp_path / "lake/_records/reports").iterdir()
+    assert len(set(pq.read_table(report)["error"].to_pylist())) == 120
+
+
+def test_a_lake_in_named_folders_is_repaired_and_exported(tmp_path):
+    write_object(tmp_path, "lake/my traits/chr1/a.parquet", [association(1, 1)])
+    lake = [str(tmp_path / "lake"), "--folder", "trait", "my traits"]
+    assert main(["repair", *lake]) == 0
+    assert main(["export", *lake, str(tmp_path / "out")]) == 0
+    assert len(list(tmp_path.glob("out/trait-a-*.tsv.gz"))) == 1
+
+
 def test_a_keyed_lake_is_listed_and_migrated(tmp_path, capsys):
     write_object(tmp_path / "old", "assay/a.parquet", [association(1, 1), association(22, 2)])
     assert main(["migrate", str(tmp_path / "old"), str(tmp_path / "new")]) == 0

@@ -53,9 +53,14 @@ def test_assay_rows_keep_any_mapped_identifier_and_derive_the_p_value(spark):
 
 
 @pytest.mark.parametrize("key", [".", None])
-def test_unnamed_variants_are_spread_over_the_join_tasks(spark, key):
+@pytest.mark.parametrize(
+    ("values", "n_partitions"),
+    [(["id / 7 beta"], 1), (["double(NULL) beta", "id line_no"], 1), (["0.5d beta"], 32)],
+    ids=["distinct effects", "equal lines of a file", "equal rows of a table"],
+)
+def test_unnamed_variants_are_spread_over_the_join_tasks(spark, key, values, n_partitions):
     name = F.when(F.col("id") >= 0, F.lit(key)).otherwise("v1").alias("name")
-    rows = spark.range(4000).select(name, (F.col("id") / 7).alias("beta"))
+    rows = spark.range(0, 4000, 1, n_partitions).select("id", name).selectExpr("name", *values)
     lookup = spark.createDataFrame([(".", 1), ("v1", 2)], "name string, value int")
     shuffled = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
     with overridden(spark, shuffled):

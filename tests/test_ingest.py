@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from locuslake.operators.harmonize import Lookups
 from locuslake.plans.ingest import LoadOptions, check_sources, load_studies
-from locuslake.plans.loads import Release, backfill_study, load_and_split, load_release
+from locuslake.plans.loads import Release, adopt_lake, backfill_study, load_and_split, load_release
 from locuslake.schema import STANDARD_COLUMNS
 from locuslake.sources.formats import ANNOTATION_FILE, ASSAY_FILE, PROTEIN_FILE, TRAIT_FILE
 from locuslake.sources.lake import Lake
@@ -225,6 +226,80 @@ def test_a_task_that_dies_in_mid_file_is_repeated_without_loss_or_doubling(spark
     assert_rows(stored, [(n_lines, n_lines)])
 
 
+def test_a_partition_with_one_of_its_two_files_is_completed(spark, release, tmp_path):
+    class LosesAFile(Lake):
+        def write(self, layout, rows, datasets):
+            if datasets:
+                super().write(layout, rows.where("pos != 3"), datasets)
+                raise InterruptedError
+
+    mapping = [(f"v{n}", f"rs{n}", n) for n in (1, 2, 3)]
+    write_parquet(tmp_path / "m", {"ID": "string", "rsid": "string", "POS38": "int"}, mapping)
+    assays = replace(only(release, "assay_catalog"), build_mapping=str(tmp_path / "m"))
+    with pytest.raises(InterruptedError):
+        load_release(LosesAFile(spark, str(tmp_path)), assays, TWO_CHROMOSOMES)
+    finished = snapshot(tmp_path / "split/dataset=assay/chr=1")
+    lake = Lake(spark, str(tmp_path))
+    load_release(lake, assays, TWO_CHROMOSOMES)
+    assert_rows(lake.rows("split").select("chr", "pos"), [(1, 1), (23, 2), (23, 3)])
+    assert snapshot(tmp_path / "split/dataset=assay/chr=1") == finished
+
+
+def test_a_wave_reads_its_lookup_once(spark, release, tmp_path):
+    n_read = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    annotation = release.lookups(spark, ["protein"]).allele_annotation
+    lookups = Lookups(annotation.mapInArrow(counting, annotation.schema))
+    entries = only(release, "protein_manifest").entries(spark)
+    load_studies(Lake(spark, str(tmp_path)), entries, release.origin, lambda datasets: lookups)
+    assert n_read.value == annotation.count()
+
+
+def test_with_nothing_pending_the_annotation_is_not_opened(spark, release, tmp_path):
+    for study in ("0042", "y", "whole", "lost"):
+        write_object(tmp_path, f"protein/{study}.parquet", [association(1, 1)])
+    proteins = replace(only(release, "protein_manifest"), allele_annotation=f"{tmp_path}/absent")
+    report = load_release(Lake(spark, str(tmp_path)), proteins)
+    assert_rows(report.select("status").distinct(), [("skipped_flat",)])
+
+
+def test_many_small_sources_load_beside_an_outsized_one(spark, tmp_path):
+    sizes = [20_000] + [1] * 4 * spark.sparkContext.defaultParallelism
+    for number, size in enumerate(sizes):
+        lines = [trait_line(1, pos) for pos in range(size)]
+        (tmp_path / f"{number}.gz").write_bytes(gzip_text(TRAIT_FILE, lines))
+    manifest = spark.range(len(sizes)).selectExpr("id line_no", "concat(id, '.gz') path_https")
+    lake = Lake(spark, str(tmp_path / "lake"))
+    report = load_studies(lake, trait_entries(manifest), Origin(str(tmp_path)))
+    assert_rows(report.selectExpr("int(study)", "rows_written"), enumerate(sizes))
+
+
+def test_a_lake_with_its_owner_s_folder_names_is_taken_over_in_place(spark, release, tmp_path):
+    folders = {"trait": "old/Traits 4", "protein": "old/_p", "assay": "Panels"}
+    write_object(tmp_path, "old/Traits 4/flat.parquet", [association(1, 1, OLD)])
+    for key in ("old/_p/chr1/whole", "old/_p/chr23/whole", "Panels/chr1/part"):
+        write_object(tmp_path, f"{key}.parquet", [association(1, 1, OLD)])
+    adoption = adopt_lake(Lake(spark, str(tmp_path), folders), release, TWO_CHROMOSOMES)
+    assert_rows(
+        adoption.partitions.where("study != 'new'").select("folder", "study", "chr", "origin"),
+        [
+            ("old/Traits 4", "flat", 1, "moved"),
+            *(("old/Traits 4", "whole", number, "loaded") for number in (1, 23)),
+            *(("old/_p", "whole", number, "kept") for number in (1, 23)),
+            ("old/_p", "0042", 1, "loaded"),
+            ("Panels", "part", 1, "kept"),
+            ("Panels", "part", 23, "loaded"),
+        ],
+    )
+    assert adoption.load_report.where("study IN ('flat', 'whole') AND status = 'failed'").isEmpty()
+    assert {path.name for path in tmp_path.iterdir()} == {"old", "Panels", "_records"}
+
+
 def test_a_dry_run_finds_the_failures_that_a_load_would(spark, loaded, release):
     checked = check_sources(release.entries(spark), release.origin)
     tried = loaded[2].where("status IN ('written', 'failed')").select("dataset", "study", "error")

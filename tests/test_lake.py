@@ -1,18 +1,26 @@
 """Reading, migrating and merging into a lake. The unreadable files are made up for the tests."""
 
+import gzip
+import math
+import os
+
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from locuslake.plans.export import export_studies, read_export
 from locuslake.plans.migrate import migrate_lake
 from locuslake.plans.quarantine import screen_rows
 from locuslake.plans.release import merge_release, with_outcomes
+from locuslake.plans.repair import repair_partitions
+from locuslake.plans.repartition import split_flat_studies
 from locuslake.queries.tables import lake_rows
 from locuslake.schema import STANDARD_TYPES, ddl
 from locuslake.session import overridden
-from locuslake.sources.lake import LAKE_COLUMNS, SPLIT_TYPES, Lake
+from locuslake.sources.lake import SPLIT_TYPES, Lake
+from locuslake.sources.lake_files import LAKE_COLUMNS
 from tests.compare import assert_rows, rows_of
-from tests.files import association, snapshot, write_object
+from tests.files import association, damage_last_row, snapshot, write_object
 
 OLD = 9.0
 
@@ -20,7 +28,7 @@ OLD = 9.0
 def store(lake: Lake, *rows: tuple) -> None:
     """Write (study, *standard columns) rows as split trait rows."""
     stored = [("trait", *row, "stored") for row in rows]
-    lake.split.replace_partitions(lake.spark.createDataFrame(stored, ddl(SPLIT_TYPES)))
+    lake.table("split").replace_partitions(lake.spark.createDataFrame(stored, ddl(SPLIT_TYPES)))
 
 
 def test_any_study_name_comes_back_as_written(spark, tmp_path):
@@ -32,6 +40,27 @@ def test_any_study_name_comes_back_as_written(spark, tmp_path):
     assert_rows(lake.read_files(lake.inventory()).select("study", "chr"), expected)
 
 
+def test_keyed_studies_of_any_name_are_listed_migrated_and_split(spark, tmp_path):
+    names = ["ok", "_x", ".y", "a:b", "", "a b+c#?", "5%20", "{*}[1]", "é;=&'", "t\tb", "n\xa0b"]
+    root = tmp_path / "a [root] 1%"
+    for name in names:
+        write_object(root, f"trait/{name}.parquet", [association(1, 1)], chr="bigint")
+        write_object(root, f"trait/chr2/{name}.parquet", [association(2, 1)])
+    lake = Lake(spark, str(root))
+    expected = [(name, *association(number, 1)) for name in names for number in (1, 2)]
+    assert_rows(lake.inventory().groupBy("study").count(), [(name, 2) for name in names])
+    migrated = migrate_lake(lake, Lake(spark, str(tmp_path / "new"))).rows
+    assert_rows(migrated.select("study", *STANDARD_TYPES), expected)
+    assert split_flat_studies(lake).where("retirable").count() == len(names)
+    assert_rows(lake.rows("split").select("study", *STANDARD_TYPES), expected)
+
+
+def test_the_chromosome_reaches_the_scan_of_keyed_flat_files(spark, tmp_path, capsys):
+    write_object(tmp_path, "trait/s.parquet", [association(1, 1), association(23, 2)])
+    Lake(spark, str(tmp_path)).rows("flat", chromosome=23).explain("formatted")
+    assert "EqualTo(chr,23)" in capsys.readouterr().out
+
+
 def test_the_inventory_holds_only_data_files_in_force(spark, tmp_path):
     lake = Lake(spark, str(tmp_path))
     foreign = ["chrNone/a.parquet", "chr01/a.parquet", "old/chr1/a.parquet", "chr1/a.parquet.tmp"]
@@ -76,7 +105,7 @@ def test_an_outsized_partition_is_written_by_several_tasks(spark, tmp_path):
     columns = constants | {"study": study, "pos": F.col("id")}
     rows = spark.range(0, 40_000, 1, 8).withColumns(columns)
     with overridden(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
-        lake.split.replace_partitions(rows)
+        lake.table("split").replace_partitions(rows)
     files = dict(rows_of(lake.inventory().groupBy("study").count()))
     assert files["small"] == 1 < files["large"]
     assert lake.rows("split").count() == 40_000
@@ -129,6 +158,89 @@ def test_merging_replaces_delivered_variants_and_rewrites_nothing_else(spark, tm
     assert snapshot(tmp_path / "split/dataset=trait/chr=2") == untouched
 
 
+def delivery(spark, *rows: tuple):
+    return spark.createDataFrame(rows, ddl({"study": "string"} | STANDARD_TYPES))
+
+
+def test_a_move_is_final_until_the_flat_file_is_stored_anew(spark, tmp_path):
+    flat = write_object(tmp_path, "trait/s.parquet", [association(1, 1, OLD), association(None, 9)])
+    lake = Lake(spark, str(tmp_path))
+    split_flat_studies(lake)
+    merge_release(lake, delivery(spark, ("s", *association(1, 1)), ("s", *association(1, 2))))
+
+    # Unreadable under the same size and time, so that opening it would show as an error.
+    content, written_at = flat.read_bytes(), (flat.stat().st_mtime_ns,) * 2
+    flat.write_bytes(bytes(len(content)))
+    os.utime(flat, ns=written_at)
+    again = split_flat_studies(lake).select("was_moved", "rows_written", "error")
+    assert_rows(again, [(True, 0, None)])
+    flat.write_bytes(content)
+    os.utime(flat, ns=written_at)
+    merged = [("split", 1, 0.5), ("split", 2, 0.5), ("flat", 9, 0.5)]
+    assert_rows(lake.associations().select("layout", "pos", "beta"), merged)
+
+    write_object(tmp_path, "trait/s.parquet", [association(1, 7)])
+    split_flat_studies(lake)
+    assert_rows(lake.associations().select("layout", "pos"), [("split", 7)])
+
+
+def test_a_merge_that_dies_in_mid_commit_recovers_on_a_rerun_in_waves(spark, tmp_path):
+    class LosesAPartition(Lake):
+        def write(self, layout, rows, datasets):
+            next(tmp_path.glob("split/*/chr=1/study=a/*.parquet")).unlink()
+            raise InterruptedError
+
+    lake = Lake(spark, str(tmp_path))
+    store(lake, *((study, *association(1, pos, OLD)) for study in "ab" for pos in (1, 2)))
+    delivered = delivery(spark, *((study, *association(1, 1)) for study in "ab"))
+    with pytest.raises(InterruptedError):
+        merge_release(LosesAPartition(spark, str(tmp_path)), delivered)
+    assert merge_release(lake, delivered, studies_per_wave=1).count() == 2
+    expected = [(study, *row) for study in "ab" for row in [(1, 0.5), (2, OLD)]]
+    assert_rows(lake.rows("split").select("study", "pos", "beta"), expected)
+
+
+def test_damaged_partitions_are_restored_or_count_as_absent(spark, tmp_path):
+    lake = Lake(spark, str(tmp_path))
+    write_object(tmp_path, "trait/_s.parquet", [association(number, 1) for number in (1, 2, 3)])
+    paths = {
+        n: write_object(tmp_path, f"trait/chr{n}/_s.parquet", [association(n, 1, OLD)] * 2)
+        for n in range(1, 6)
+    }
+    paths[2].write_bytes(b"")
+    damage_last_row(paths[3])
+    paths[4].write_bytes(paths[4].read_bytes()[:200])
+    store(lake, ("_s", *association(5, 1)))
+    (tmp_path / "split/dataset=trait/chr=5/study=_s/part-1.parquet").touch()
+    before = snapshot(tmp_path)
+
+    statuses = ["sound", "restored", "restored", "lost", "lost"]
+    assert_rows(repair_partitions(lake).select("chr", "status"), enumerate(statuses, 1))
+    expected = [(1, OLD, None), (1, OLD, None), (2, 0.5, "_s"), (3, 0.5, "_s")]
+    assert_rows(lake.associations().select("chr", "beta", "file_name"), expected)
+    assert_rows(repair_partitions(lake).select("status"), [("sound",)] * 3)
+    assert before.items() <= snapshot(tmp_path).items()
+
+
+def test_exported_files_are_ordered_and_give_every_value_back(spark, tmp_path):
+    texts = [None, "", "\t\n\r%09", " a ", "%4EA", "NA", "é"]
+    numbers = [-math.inf, 5e-324, 0.1 + 0.2, 1e23, math.inf, math.nan, None]
+    rows = [(text, 2, 5, "A", "C", *[number] * 5) for text, number in zip(texts, numbers)]
+    rows = [*rows[1:], rows[0], *(association(10, pos) for pos in range(500))]
+    write_object(tmp_path, "lake/trait/a:b.parquet", [*reversed(rows), association(None, 1)])
+    write_object(tmp_path, "lake/trait/loose.parquet", [association(None, 1)])
+    lake, folder = Lake(spark, str(tmp_path / "lake")), tmp_path / "export"
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        index = export_studies(lake, str(folder))
+    assert_rows(index.drop("dataset", "file"), [("a:b", 507, 1), ("loose", 0, 1)])
+    [exported] = (path for path in folder.iterdir() if path.is_file())
+    assert gzip.decompress(exported.read_bytes()).startswith(b"snp\tchr\tpos\t")
+    found = rows_of(read_export(spark, str(folder)).orderBy("line_no"))
+    assert repr(found) == repr([("trait", "a:b", n, *row) for n, row in enumerate(rows, 1)])
+    with pytest.raises(FileExistsError):
+        export_studies(lake, str(folder))
+
+
 def test_every_row_is_clean_or_quarantined_and_no_table_is_replaced(spark, odd_dir, tmp_path):
     rows = lake_rows(spark, odd_dir).select(*LAKE_COLUMNS)
     clean, quarantined = screen_rows(rows, str(tmp_path))

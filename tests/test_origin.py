@@ -1,17 +1,22 @@
 """Fetching. HTTP answers and the token are made up for the tests; no connection is opened."""
 
+import gzip
 import hashlib
 import io
+import tarfile
 import urllib.error
 import urllib.request
 
 import pytest
 
 from locuslake.plans.fetch import mirror_sources
-from locuslake.sources.origin import Origin, mirror_name
+from locuslake.sources.origin import Origin, ResumingBody, mirror_name
+from locuslake.sources.unpack import check_container
 from tests.compare import assert_rows
+from tests.files import tar_of
 
 URL = "https://publisher.example/a b.gz"
+CONTENT = gzip.compress(b"content", mtime=0)
 
 
 class Answer(io.BytesIO):
@@ -59,13 +64,28 @@ def test_any_status_but_200_is_an_error(serve, statuses):
 def test_catalog_ids_are_fetched_from_a_base_url_with_a_token_that_stays_private(serve):
     requests = serve(200)
     token = {"Authorization": "Bearer made-up"}
-    origin = Origin(archives="https://catalog.example/files/", headers=token)
+    headers = {"https://catalog.example": token}
+    origin = Origin(archives="https://catalog.example/files/", headers=headers)
     origin.open("entry/1")
     assert requests[0].full_url == "https://catalog.example/files/entry%2F1"
     assert requests[0].unredirected_hdrs == token
     assert "made-up" not in repr(origin)
 
 
+@pytest.mark.parametrize(
+    "site", ["https://other.example", "http://own.example", "https://own.example.other.example"]
+)
+def test_no_other_host_gets_a_publisher_s_token(serve, site):
+    requests = serve(200)
+    Origin(headers={"https://own.example": {"Authorization": "made-up"}}).open(f"{site}/a.gz")
+    assert not requests[0].header_items()
+
+
+def test_a_token_for_no_particular_host_is_refused():
+    with pytest.raises(ValueError, match="per publisher"):
+        Origin(headers={"Authorization": "made-up"})
+
+
 def test_long_signed_urls_get_distinct_names_that_a_file_system_takes():
     names = {mirror_name(f"{URL}?signature={'0' * 400}{end}") for end in "12"}
     assert len(names) == 2
@@ -78,29 +98,51 @@ def entries_of(spark, *sources):
 
 
 def test_mirroring_reports_every_entry_and_fetches_each_source_once(spark, tmp_path):
-    (tmp_path / mirror_name(URL)).write_bytes(b"content")
+    (tmp_path / mirror_name(URL)).write_bytes(CONTENT)
     entries, mirror = entries_of(spark, URL, URL, "absent", None), tmp_path / "mirror"
-    digest = hashlib.sha256(b"content").hexdigest()
+    digest = hashlib.sha256(CONTENT).hexdigest()
 
     first = mirror_sources(entries, str(mirror), Origin(str(tmp_path)))
     assert_rows(
         first.selectExpr("status", "size_bytes", "sha256", "error IS NOT NULL"),
-        [("fetched", 7, digest, False)] * 2 + [("failed", None, None, True)] * 2,
+        [("fetched", len(CONTENT), digest, False)] * 2 + [("failed", None, None, True)] * 2,
     )
-    assert [path.read_bytes() for path in mirror.iterdir()] == [b"content"]
+    assert [path.read_bytes() for path in mirror.iterdir()] == [CONTENT]
 
     second = mirror_sources(entries, str(mirror), Origin(str(tmp_path / "gone")))
     assert_rows(second.select("status"), [("present",)] * 2 + [("failed",)] * 2)
 
 
-def test_a_download_that_ends_early_leaves_nothing_in_the_mirror(spark, tmp_path):
-    class ShortAnswer(io.BytesIO):
-        length = 10
-
-    class DroppingOrigin(Origin):
+@pytest.mark.parametrize("body", [b"<html>Please log in</html>", CONTENT[:-4], b""])
+def test_a_body_that_is_no_whole_file_leaves_nothing_in_the_mirror(spark, tmp_path, body):
+    class WrongOrigin(Origin):
         def open(self, src):
-            return ShortAnswer(b"half")
+            return io.BytesIO(body)
 
-    report = mirror_sources(entries_of(spark, URL), str(tmp_path), DroppingOrigin())
-    assert "10 bytes early" in report.first().error
+    report = mirror_sources(entries_of(spark, URL), str(tmp_path), WrongOrigin())
+    assert report.first().status == "failed"
     assert not list(tmp_path.iterdir())
+
+
+class ShortAnswer(io.BytesIO):
+    length = 10
+
+
+def read_resuming(*answers: io.BytesIO) -> bytes:
+    return ResumingBody(iter(answers).__next__, attempts=len(answers)).read()
+
+
+def test_a_dropped_body_is_requested_again():
+    answers = ShortAnswer(b"who"), ShortAnswer(b"w"), io.BytesIO(b"whole")
+    assert read_resuming(*answers) == b"whole"
+    with pytest.raises(ConnectionError, match="10 bytes early"):
+        read_resuming(ShortAnswer(b"who"), ShortAnswer(b"whol"))
+    with pytest.raises(OSError, match="changed"):
+        read_resuming(ShortAnswer(b"who"), io.BytesIO(b"other"))
+
+
+def test_an_archive_needs_both_of_its_closing_blocks():
+    archive = tar_of({"a.gz": CONTENT})
+    check_container(io.BytesIO(archive[:2048]), "assay")
+    with pytest.raises(tarfile.ReadError, match="cut off"):
+        check_container(io.BytesIO(archive[:1536]), "assay")

@@ -9,7 +9,7 @@ import pytest
 from locuslake.plans.repartition import reconcile_flat_studies, retirable_files, split_flat_studies
 from locuslake.sources.lake import Lake
 from tests.compare import assert_rows, rows_of
-from tests.files import association, snapshot, write_object
+from tests.files import association, damage_last_row, snapshot, write_object
 
 OLD = 9.0
 ROWS = [association(1, 1), association(1, 1), association(2, 2, math.nan)]
@@ -42,7 +42,7 @@ def moved(spark, tmp_path_factory):
 
 def test_the_report_tells_what_was_moved_and_what_is_redundant(moved):
     assert_rows(
-        moved[1].where("error IS NULL").drop("dataset", "flat_paths", "error"),
+        moved[1].where("error IS NULL").drop("dataset", "flat_paths", "error", "was_moved"),
         [
             ("t_chr9", 2, 0, 0, 3, 0, True),
             ("[p] 5%", 1, 1, 0, 1, 0, True),
@@ -130,5 +130,30 @@ def test_a_half_readable_partition_holds_only_what_can_be_read(spark, tmp_path):
     assert_rows(report.select("missing_rows", "retirable"), [(1, False)])
 
 
+@pytest.mark.parametrize("job", [reconcile_flat_studies, split_flat_studies])
+def test_a_partition_with_damage_beyond_the_flat_rows_is_no_copy(spark, tmp_path, job):
+    for study in ("group", "file"):
+        write_object(tmp_path, f"assay/{study}.parquet", ROWS[:1])
+    damage_last_row(write_object(tmp_path, "assay/chr1/group.parquet", ROWS[:2]))
+    first = write_object(tmp_path, "split/dataset=assay/chr=1/study=file/a.parquet", ROWS[:1])
+    first.with_name("b.parquet").write_bytes(b"not a table")
+    report = job(Lake(spark, str(tmp_path)))
+    assert_rows(report.select("retirable", "error"), [(False, "a partition is damaged")] * 2)
+
+
+def test_a_partition_that_a_crashed_move_left_partial_is_not_kept(spark, tmp_path):
+    class WritesHalf(Lake):
+        def write(self, layout, rows, datasets):
+            super().write(layout, rows.where("pos = 1"), datasets)
+            raise InterruptedError
+
+    write_object(tmp_path, "assay/s.parquet", [association(1, 1), association(1, 2)])
+    with pytest.raises(InterruptedError):
+        split_flat_studies(WritesHalf(spark, str(tmp_path)))
+    lake = Lake(spark, str(tmp_path))
+    assert_rows(split_flat_studies(lake).select("rows_written", "retirable"), [(2, True)])
+    assert_rows(lake.rows("split").select("pos"), [(1,), (2,)])
+
+
 def test_an_empty_lake_gives_an_empty_report(spark, tmp_path):
     assert split_flat_studies(Lake(spark, str(tmp_path / "absent"))).isEmpty()

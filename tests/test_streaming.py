@@ -1,5 +1,6 @@
 """Each stream gets its table in parts, and is made to repeat a batch as it would after a crash."""
 
+import re
 from collections.abc import Callable
 from dataclasses import replace
 from pathlib import Path
@@ -11,12 +12,19 @@ from pyspark.sql.streaming import StreamingQuery
 
 from locuslake.queries.deliveries import HARMONIZE_ASSAY_SQL
 from locuslake.queries.tables import table
+from locuslake.session import overridden
 from locuslake.sources.downloads import DOWNLOAD_SCHEMA
 from locuslake.sources.partitioned import PartitionedTable
 from locuslake.streaming import monitors, runner
-from locuslake.streaming.loads import LatestTraitFiles, append_assay_rows, appended_rows
+from locuslake.streaming.loads import (
+    LatestTraitFiles,
+    append_assay_rows,
+    appended_rows,
+    harmonize_assay_batch,
+)
 from tests.brute_force import latest_trait_rows
 from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.files import snapshot
 
 
 class Feed:
@@ -54,29 +62,39 @@ def test_assay_rows_are_appended_exactly_once(spark, odd_dir, tmp_path):
 
 def test_only_the_newest_sound_version_of_each_file_remains(spark, odd_dir, tmp_path):
     feed = Feed(spark, odd_dir, tmp_path, "downloads", DOWNLOAD_SCHEMA)
-    latest = LatestTraitFiles(spark, feed.output, buckets=3)
+    latest = LatestTraitFiles(spark, feed.output)
     feed.run_with_replay(lambda when: latest.follow(feed.stream, when))
     assert_rows(latest.rows(), latest_trait_rows(odd_dir))
     assert not list(feed.checkpoint.rglob("*.parquet"))
 
 
-def test_a_crash_in_mid_swap_loses_no_file(spark, sample_dir, tmp_path, monkeypatch):
+def test_a_crash_in_mid_write_loses_no_file(spark, sample_dir, tmp_path, monkeypatch):
     feed = Feed(spark, sample_dir, tmp_path, "downloads", DOWNLOAD_SCHEMA)
-    latest = LatestTraitFiles(spark, feed.output, buckets=1)
+    latest = LatestTraitFiles(spark, feed.output)
     feed.deliver(0)
     latest.follow(feed.stream, feed.schedule).awaitTermination()
+    first_batch, create = snapshot(Path(feed.output)), PartitionedTable.create
 
-    def lose_the_bucket(self, rows):
-        for stored in Path(feed.output).rglob("*.parquet"):
-            stored.unlink()
+    def die_before_the_end(self, rows):
+        create(self, rows.where("is_marker OR chr < 5"))
+        Path(self.path, "_SUCCESS").unlink()
         raise InterruptedError
 
     feed.deliver(1, 2)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace_partitions", lose_the_bucket)
+        patch.setattr(PartitionedTable, "create", die_before_the_end)
         latest.follow(feed.stream, feed.schedule).awaitTermination()
     latest.follow(feed.stream, feed.schedule).awaitTermination()
     assert_rows(latest.rows(), latest_trait_rows(sample_dir))
+    assert first_batch.items() < snapshot(Path(feed.output)).items()
+
+
+def test_a_small_assay_batch_does_not_shuffle_the_whole_mapping(spark, odd_dir, capsys):
+    batch, mapping = (table(spark, odd_dir, name) for name in ("assay_rows", "build_mapping"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        harmonize_assay_batch(batch, mapping).explain()
+    last_shuffle = capsys.readouterr().out.rpartition("Exchange hashpartitioning")[2]
+    assert re.search("BroadcastHashJoin.*LeftSemi.*FileScan.*rsid", last_shuffle, re.DOTALL)
 
 
 @pytest.mark.parametrize(
