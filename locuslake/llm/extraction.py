@@ -17,7 +17,7 @@ from locuslake.llm.shipping import ship_library
 
 MAX_TRAINING_PAGES = 200
 MAX_TRAINING_PAGE_BYTES = 1 << 18
-N_LAYOUT_EXAMPLES = 500
+N_LAYOUT_EXAMPLES = 600
 
 # Training cuts the rare page with more blocks into chains of this length.
 _MAX_CHAIN = 96

@@ -23,6 +23,7 @@ _BLOCK_TAGS = frozenset(
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNRENDERED_TAGS = "script|style|title|textarea|noscript|template|iframe|svg"
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_CONTAINER_TAGS = frozenset("article body html main section td".split())
 _IMPLIED_ENDS = {
     "li": {"li"},
     "dd": {"dd", "dt"},
@@ -35,12 +36,13 @@ _IMPLIED_ENDS = {
 # Tags, and words in class, id and role, by which authors mark page furniture and content.
 _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu nav select".split())
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert author banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright cta dialog "
-    "discussion disqus feedback foot footer gdpr header legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo rail recommended related replies "
-    "reply respond responses search share sharing side sidebar signup social sponsor sponsored "
-    "subscribe teaser toolbar topbar trending widget widgets".split()
+    "ad adbox ads adsbygoogle adv advert advertisement advertising adverts alert aside author "
+    "banner bottom breadcrumb breadcrumbs comment commentlist comments complementary consent "
+    "contentinfo cookie cookies copyright cta dialog discussion disqus feedback foot footer "
+    "gdpr header legal login masthead menu modal nav navbar navigation newsletter notice pager "
+    "pagination popup promo rail recommended related replies reply respond responses search "
+    "share sharing side sidebar signup social sponsor sponsored subscribe teaser toolbar topbar "
+    "trending widget widgets".split()
 )
 _CONTENT_TAGS = frozenset(("article", "main"))
 _CONTENT_WORDS = frozenset("article body content entry main post prose story text".split())
@@ -187,35 +189,37 @@ def _lineage(element: _Element | None) -> list[_Element]:
     return found
 
 
-def _edge_kind(before: list[_Element], after: list[_Element]) -> int:
-    if not set(before[:2]).isdisjoint(after[:2]):
-        return SIBLING
-    return DISTANT if set(before[:3]).isdisjoint(after[:3]) else COUSIN
+def _edge_kind(first: Block, second: Block) -> int:
+    before, after = _lineage(first.element), _lineage(second.element)
+    if first.ancestry.cue != second.ancestry.cue or set(before[:3]).isdisjoint(after[:3]):
+        return DISTANT
+    return COUSIN if set(before[:2]).isdisjoint(after[:2]) else SIBLING
 
 
-def _richest(blocks: list[Block], lineages: list[list[_Element]]) -> _Element | None:
-    """The element that most directly holds the most plain text outside furniture."""
+def _richest(blocks: list[Block], has_content_cue: bool) -> _Element | None:
+    """The element that most directly holds the most plain text, going by the page's own cues."""
+    n_own_blocks = Counter(block.element for block in blocks)
     weights = Counter()
-    for block, lineage in zip(blocks, lineages):
-        if block.ancestry.cue != "furniture":
-            plain = len(block.text) - block.link_chars
-            is_container = lineage[0].tag in ("article", "body", "main", "section", "td")
-            holder = lineage[0] if is_container or len(lineage) == 1 else lineage[1]
-            weight = plain / 8 if "under:furniture" in block.ancestry.features else plain
-            weights[holder] += weight
+    for block in (block for block in blocks if block.ancestry.cue != "furniture"):
+        element, (inherited, cue) = block.element, block.ancestry
+        is_doubtful = "under:furniture" in inherited or (has_content_cue and cue == "none")
+        weight = (len(block.text) - block.link_chars) / (32 if is_doubtful else 1)
+        is_container = element.tag in _CONTAINER_TAGS or n_own_blocks[element] > 1
+        holder = element if is_container and element.tag != "p" else element.holder
+        weights[holder] += weight
+        if holder.holder and holder.holder.tag not in ("body", "html", "tr"):
             # An article in several sections then outweighs each of them.
             weights[holder.holder] += 0.7 * weight
-    weights.pop(None, None)
     return max(weights, key=weights.get, default=None)
 
 
 def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
     """The features of each block, and the kind of edge that leads to it."""
-    lineages = [_lineage(block.element) for block in blocks]
-    richest = _richest(blocks, lineages)
     has_content_cue = any(block.ancestry.cue == "content" for block in blocks)
+    richest = _richest(blocks, has_content_cue)
     side, title_holder, features = "before", None, []
-    for block, lineage in zip(blocks, lineages):
+    for block in blocks:
+        lineage = _lineage(block.element)
         text, tag, (inherited, cue) = block.text, block.element.tag, block.ancestry
         if richest in lineage:
             place, side = f"inside{lineage.index(richest)}", "after"
@@ -233,6 +237,7 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
             f"tag:{kind}:{cue}",
             f"cue:{cue}:{has_content_cue}",
             f"place:{place}:{cue}",
+            f"place:{place}:{title}",
             f"place:{place}:{kind}",
             f"title:{title}:{cue}",
             f"title:{title}:{kind}",
@@ -240,9 +245,11 @@ def describe(blocks: list[Block]) -> tuple[list[list[str]], list[int]]:
             f"links:{min(-(-4 * block.link_chars // len(text)), 4)}",
             f"sentence:{text[-1] in '.!?。'}",
         ]
+        if place in ("before", "after") and (block is blocks[0] or block is blocks[-1]):
+            own.append(f"page_edge:{kind}")
         if 2 * block.link_chars > len(text):
             own.append("mostly_links")
         if len(text) <= _MAX_NOTICE_CHARS and any(map(text.lower().__contains__, _STOCK_PHRASES)):
             own.append(f"stock_phrase:{cue}")
         features.append([*own, *inherited])
-    return features, [DISTANT, *map(_edge_kind, lineages, lineages[1:])][: len(blocks)]
+    return features, [DISTANT, *map(_edge_kind, blocks, blocks[1:])][: len(blocks)]

@@ -25,7 +25,7 @@ _PARTS = {
     "main": ("main", ("main", "content", "page")),
     "article": ("article", ("post", "entry-content", "story", "article-body")),
 }
-_STYLES = ("landmarks", "names", "mixed", "anonymous", "table")
+_STYLES = ("landmarks", "names", "mixed", "mixed", "anonymous", "table")
 _SYLLABLES = [consonant + vowel for consonant in "bdfklmnprstv" for vowel in "aeiou"]
 
 

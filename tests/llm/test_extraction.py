@@ -32,6 +32,10 @@ PAGES = {
     "anonymous": f"""<div>{LINKS}</div><div><h1>Title</h1><p>{A}<p>{B}<p>{C}</div>
         <div><ul><li><a href=a>{B}</a><li><a href=b>More</a></ul></div>
         <div>&copy; 2020 Site</div>""",
+    "unmarked comments": f"""<nav>{LINKS}</nav><article><h1>Title</h1><p>{A}<p>{B}<p>{C}</article>
+        <div class="k7">{f"<p>{REMARK}" * 9}</div>""",
+    "inside a form": f"""<form><div id=nav>{LINKS}</div><div id=content><h1>Title</h1><p>{A}<p>{B}
+        </p><ins class=adsbygoogle>{SIDE}</ins><p>{C}</div><div id=footer>{SIDE}</div></form>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{A}<br><br>{B}<br><br>{C}
         <tr><td colspan=2>All rights reserved</table>""",
 }
