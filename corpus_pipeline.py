@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences, with the operators of `locuslake.llm`.
 
 Each stage takes what the one before it kept, and its result is stored before the next begins. All
-but the last return the columns that they were given, extra ones included, and all accept an empty
-table. `sf_dir` is the folder with `documents.parquet` and `benchmark.parquet`.
+but the last return the columns that they were given, extra ones of any name included. Every stage
+works on whole texts however long, leaves nulls in other columns as they are, and gives no rows for
+an empty table. `sf_dir` is the folder with `documents.parquet` and `benchmark.parquet`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of copies. Wordless texts and null ids stay."""
+    """Keep the row with the least id of each group of copies.
+
+    Repeated rows become one. Null and wordless texts stay, and so do rows without an id.
+    """
     return minhash.drop_near_duplicates(spread_if_small(docs))
 
 

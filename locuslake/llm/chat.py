@@ -231,7 +231,8 @@ def format_chats(
     then by text; repeated rows are repeated messages. Of equally cheap repairs, the one whose roles
     come first in that order is chosen. A null text is empty, and a long one stays whole. A null or
     unknown role gets the role that fits best. Messages with a null `conv_id` form one conversation.
-    A turn marker inside a message is broken up by a space. Other columns are ignored.
+    A turn marker inside a message is broken up by a space. An empty table gives no rows, and other
+    columns are ignored whatever their names.
     """
     if part_messages < 2:
         raise ValueError("part_messages must be at least 2")

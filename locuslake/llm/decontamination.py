@@ -287,7 +287,8 @@ def find_contamination(
 
     A null or empty text is clean, and a long one is searched in full. An item of fewer than
     `min_match` tokens can't be told from chance and matches nothing. Items with equal tokens count
-    once. Null and repeated ids pass through, and repeated rows get the same verdict.
+    once. Null and repeated ids pass through, and repeated rows get the same verdict. An empty
+    table gives no rows and an empty benchmark leaves all clean. Other columns are ignored.
     """
     return _verdicts(documents, benchmark, min_match, min_coverage, filter_bits).drop(*KEY)
 

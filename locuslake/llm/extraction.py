@@ -97,7 +97,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     white space collapsed. A `br` ends a block. It is one pass without a shuffle.
 
     A null or empty page gives an empty text, and a long one is read in full. Null and repeated ids
-    and urls pass through, repeated rows stay, and other columns are ignored.
+    and urls pass through, and repeated rows stay. A block whose two labels tie is left out. An
+    empty table gives no rows, and other columns are ignored whatever their names.
     """
     ship_library(pages.sparkSession)
     ids = F.col("page_id").cast("long"), F.col("url").cast("string")

@@ -297,7 +297,8 @@ def score_documents(
 
     A null or empty text is the end mark alone, and a long one is scored whole. A null condition
     means held out. Null and repeated ids pass through, and repeated rows count each time. Without
-    any training document every token has probability 1.
+    any training document every token has probability 1. An empty table gives no rows, and other
+    columns are ignored whatever their names.
     """
     if order < 1:
         raise ValueError("order must be at least 1")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from locuslake.llm import arrays
 from locuslake.llm.corpus import doc_id, join_summary, text_or_empty
 from locuslake.llm.star_components import star_components
-from locuslake.workspace import Scratch, broadcast_if_small, materialize
+from locuslake.workspace import Scratch, materialize
 
 _SHINGLES_AT_ONCE = 512
 # What a document adds to a block besides its shingles, so that short ones can't crowd it.
@@ -292,7 +292,8 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 
     A null or wordless text is linked with nothing. So is a row with a null id, which is kept with
     a null `component_id`. Rows that share an id, repeated rows among them, count as one document
-    that is linked through any of its texts.
+    that is linked through any of its texts. An empty table gives no rows, and other columns are
+    ignored whatever their names.
     """
     texts = documents.select(doc_id(), text_or_empty().alias("text"))
     with Scratch(documents.sparkSession) as scratch:
@@ -328,7 +329,8 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
 def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) -> DataFrame:
     """One document of each class, with all its columns.
 
-    Of several rows with the kept id, that with the least text stays. Rows without an id all stay.
+    Of rows that repeat a kept id and text, one stays; a further text under that id stays too. So do
+    all rows without an id. An empty table stays empty.
     """
     classes = near_duplicate_classes(documents, settings)
     rows = documents.select(doc_id(), F.struct("*").alias("row"))
@@ -337,6 +339,6 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
     ordinary = join_summary(rows, exceptions, "doc_id", "left_anti")
     repeated = exceptions.where("kept")
     if not repeated.isEmpty():
-        tied = rows.join(broadcast_if_small(repeated), "doc_id", "left_semi").groupBy("doc_id")
-        ordinary = ordinary.union(tied.agg(F.min_by("row", text_or_empty("row.text"))))
+        tied = join_summary(rows, repeated, "doc_id", "left_semi").groupBy("doc_id", "row.text")
+        ordinary = ordinary.union(tied.agg(F.min_by("row", F.to_json("row"))).drop("text"))
     return ordinary.select("row.*")

@@ -54,8 +54,9 @@ def cut_pieces(
     """Tokenize each document, add `end_id`, and cut what exceeds `capacity` into full pieces.
 
     Returns `doc_id`, `piece` from 0, its `start` among the document's ids, `length`, and the `ids`
-    as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone. Null and
-    repeated ids pass through, and repeated rows each give their pieces.
+    as little-endian unsigned 32-bit numbers. A null or empty text is `end_id` alone, and a long one
+    is tokenized in full. Null and repeated ids pass through, and repeated rows each give their
+    pieces. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     ship_library(documents.sparkSession)
     cut = partial(_cut, definition=read_tokenizer(tokenizer), capacity=capacity, end_id=end_id)
@@ -102,6 +103,7 @@ def pack_pieces(
     Sequences count from 0 and have no gaps. Pieces of one length are told apart by a hash of their
     columns, so a rerun gives the same result, and repeated rows each get a place. Columns of the
     added names are replaced. A length that is null or outside 1 to `capacity` is a `ValueError`.
+    An empty table gives no rows.
     """
     pieces = pieces.drop("sequence_id", "offset")
     length, rank = F.col("length").cast("long"), F.col("rank")

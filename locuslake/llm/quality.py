@@ -206,7 +206,8 @@ def judge_quality(
     phrases. Any other is kept if its quality reaches `min_probability`, a tie included.
 
     A null or empty text has no words and fails the base. Long texts count in full. Null and
-    repeated ids pass through, and repeated rows each vote in the fit.
+    repeated ids pass through, and repeated rows each vote in the fit. An empty table gives no rows,
+    and other columns are ignored whatever their names.
     """
     if not 0 < len(rules) <= MAX_RULES:
         raise ValueError(f"give between 1 and {MAX_RULES} rules")

@@ -261,7 +261,8 @@ def find_repeats(
     `removed` (the maximal byte ranges, as `start` and exclusive `end`) and the `remaining` bytes.
 
     A null text is empty, and one shorter than `min_bytes` stays whole. Long texts are searched in
-    full. Repeated rows are copies of each other. Null and repeated ids pass through.
+    full. Repeated rows are copies of each other. Null and repeated ids pass through. An empty table
+    gives no rows, and other columns are ignored whatever their names.
     """
     unique = _unique_windows(documents, min_bytes, shard_bytes)
     n_bytes, kept = F.octet_length("text"), F.col("kept")
@@ -285,7 +286,8 @@ def remove_repeats(
     """The documents with what `find_repeats` finds cut out of `text`.
 
     A character that is cut in two goes altogether, and so does a document of which only white space
-    is left. Documents without repeats, null and empty ones too, stay exactly as they are.
+    is left. Documents without repeats, null and empty ones too, stay exactly as they are. All other
+    columns pass through.
     """
     unique = _unique_windows(documents, min_bytes, shard_bytes)
     text, kept = F.col("row.text"), F.col("kept")

@@ -135,7 +135,8 @@ def count_tokens(
 
     No begin or end token is added, and the spelling of a special token counts as that token. The
     two sizes don't affect the result. A null or empty text has no tokens, and a long one counts in
-    full. Null and repeated ids pass through, and repeated rows stay.
+    full. Null and repeated ids pass through, and repeated rows stay. An empty table gives no rows,
+    and other columns are ignored whatever their names.
     """
     definition = read_tokenizer(tokenizer)
     check_compilable(definition)

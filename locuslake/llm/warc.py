@@ -210,8 +210,8 @@ def write_warc(
     A null html is an empty payload, and a long one is written whole. A null or empty url becomes
     `about:blank`; in others, whatever a header can't hold is percent-encoded. A null id sorts first
     and is left out of the headers. Ties between ids are broken by a hash of url and payload.
-    Repeated rows each get a record, all of one type. Other columns are ignored. A folder that
-    already has a manifest is a `FileExistsError`.
+    Repeated rows each get a record, all of one type. Other columns are ignored, and an empty table
+    gives an empty manifest. A folder that already has a manifest is a `FileExistsError`.
     """
     spark = pages.sparkSession
     folder = storage.qualified(spark, folder)

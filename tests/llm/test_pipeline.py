@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir):
     ("name", "n_rows"),
     [
         ("quality_rules", 6),
-        ("minhash_near_dedup", 9),
+        ("minhash_near_dedup", 10),
         ("suffix_array_dedup", 9),
         ("benchmark_decontamination", 11),
         ("best_fit_packing", 11),
