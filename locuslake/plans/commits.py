@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 from locuslake import storage
 from locuslake.operators.reconcile import fingerprints, join_null_safe
-from locuslake.schema import FLAT, PARTITION, SPLIT, STUDY
+from locuslake.schema import DATASETS, FLAT, PARTITION, SPLIT, STUDY
 from locuslake.sources.lake import Lake
 from locuslake.workspace import broadcast_if_small, staged
 
-_PREPARED = "prepared"
+# The kinds of open record: a wave's rows, and the partitions that a move is writing.
+_PREPARED, MOVING = "prepared", "moving"
 _SETTLED = "_SETTLED"
 
 
@@ -42,6 +43,12 @@ def left_on_record(lake: Lake, kind: str, datasets: Sequence[str]) -> list[str]:
     ]
 
 
+def require_settled(lake: Lake, datasets: Sequence[str] | None = None) -> None:
+    """Refuse to copy from a lake whose partitions may be half written."""
+    if any(left_on_record(lake, kind, datasets or DATASETS) for kind in (_PREPARED, MOVING)):
+        raise RuntimeError(f"a job is writing {lake.root}, or has crashed and must be run again")
+
+
 def settle(lake: Lake, table: str) -> None:
     """Mark another run's table as dealt with. Its owner may remove it from then on."""
     marker = f"{storage.plain_path(table)}/{_SETTLED}"

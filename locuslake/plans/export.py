@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from locuslake import storage
+from locuslake.plans.commits import require_settled
 from locuslake.schema import REPORTED_VARIANT, STANDARD_COLUMNS, STANDARD_TYPES, STUDY
 from locuslake.sources.lake import Lake
 from locuslake.sources.origin import Origin
@@ -95,6 +96,7 @@ def export_studies(lake: Lake, folder: str, datasets: Sequence[str] | None = Non
     folder = storage.qualified(spark, folder)
     if storage.finished_tables(spark, f"{folder}/{INDEX}"):
         raise FileExistsError(f"{folder} already holds a finished export")
+    require_settled(lake, datasets)
     rows = lake.associations(datasets)
     # The input partition comes last, so that even one endlessly repeated row is divided.
     order = [*STUDY, *map(F.asc_nulls_last, LINE_ORDER), "origin"]

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from locuslake.plans.commits import require_settled
 from locuslake.schema import FLAT, SPLIT, STUDY, TRAIT
 from locuslake.sources.lake import SPLIT_TYPES, Lake, prefer_split, restore_empty_names
 from locuslake.workspace import freeze
@@ -26,6 +27,7 @@ def migrate_lake(old: Lake, new: Lake) -> Migration:
     """
     if old.root == new.root or new.folders:
         raise ValueError("the new lake needs a root of its own, shared by all datasets")
+    require_settled(old)
     flat, split = old.rows(FLAT), old.rows(SPLIT)
     has_chr = F.col("chr").isNotNull()
     provenance = F.coalesce("file_name", F.when(F.col("dataset") == TRAIT, F.col("study")))

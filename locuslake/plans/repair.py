@@ -52,13 +52,21 @@ def repair_partitions(
     return reduce(DataFrame.unionByName, reports)
 
 
+def _damage_by_partition(split_files: DataFrame) -> DataFrame:
+    checked, _ = inspect_files(in_force(split_files))
+    return freeze(checked.groupBy(*PARTITION).agg(F.min("damage").alias("damage")))
+
+
 def _repair(lake: Lake, files: DataFrame) -> DataFrame:
     split_files = files.where((F.col("layout") == SPLIT) & F.col("chr").isNotNull())
-    checked, _ = inspect_files(in_force(split_files))
-    partitions = freeze(checked.groupBy(*PARTITION).agg(F.min("damage").alias("damage")))
-    damaged = partitions.where("damage IS NOT NULL").select(*PARTITION)
-    if damaged.isEmpty():
+    partitions = _damage_by_partition(split_files)
+    suspects = partitions.where("damage IS NOT NULL")
+    if suspects.isEmpty():
         return partitions.select(*PARTITION, F.lit(SOUND).alias("status"), "damage")
+    # A passing read error looks like damage, so nothing is replaced on the strength of one reading.
+    confirmed = _damage_by_partition(split_files.join(suspects, list(PARTITION), "semi"))
+    partitions = partitions.drop("damage").join(confirmed, list(PARTITION), "left")
+    damaged = confirmed.where("damage IS NOT NULL").select(*PARTITION)
 
     flat_files = in_force(files.where(F.col("layout") == FLAT)).join(damaged, list(STUDY), "semi")
     checked, contents = inspect_files(flat_files)

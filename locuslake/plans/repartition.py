@@ -23,8 +23,6 @@ from locuslake.schema import DATASETS, FLAT, PARTITION, SPLIT, STUDY, TRAIT
 from locuslake.sources.lake import Lake
 from locuslake.workspace import freeze, hint_if_small
 
-_MOVING = "moving"
-
 
 def split_flat_studies(
     lake: Lake, datasets: Sequence[str] = DATASETS, studies_per_wave: int = STUDIES_PER_WAVE
@@ -40,7 +38,7 @@ def split_flat_studies(
     it as `was_moved`, and leave it to `reconcile_flat_studies` whether it is redundant by then.
     """
     # A crashed move is finished along with this one. What it was writing is never kept.
-    if begun := commits.left_on_record(lake, _MOVING, datasets):
+    if begun := commits.left_on_record(lake, commits.MOVING, datasets):
         suspects = lake.spark.read.parquet(*begun).withColumn("layout", F.lit(SPLIT))
         theirs = (row.dataset for row in suspects.select("dataset").distinct().collect())
         datasets = sorted({*datasets, *theirs})
@@ -116,7 +114,7 @@ def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     targets = freeze(targets.withColumn("is_written", has_chr & F.col("is_intact").isNull()))
 
     planned = targets.where("is_written").select(*PARTITION)
-    with commits.on_record(lake, _MOVING, datasets, planned):
+    with commits.on_record(lake, commits.MOVING, datasets, planned):
         written = hint_if_small(planned)
         rows = lake.read_files(flat_files.join(written, list(STUDY), "semi"))
         provenance = F.when(F.col("dataset") == TRAIT, F.col("study")).otherwise(F.col("file_name"))

@@ -122,29 +122,26 @@ def list_files(
     return spark.range(0, n_tasks, 1, n_tasks).mapInArrow(list_share, from_arrow_schema(_FILES))
 
 
-def _is_damage(error: Exception) -> bool:
-    """Whether an error speaks of a file's content, rather than of a failure to get at it."""
-    if isinstance(error, OSError):
-        return error.errno is None and not re.search("AWS|google|Azure|HDFS", str(error))
-    return not isinstance(error, MemoryError)
+def _footer_rows(location: str) -> int | None:
+    """Only parsing is forgiven. A failure to get at the bytes says nothing about the file."""
+    file_system, name = storage.arrow_path(location)
+    with file_system.open_input_file(name) as source:
+        size = source.size()
+        # A Parquet file ends with its footer, that footer's length, and four magic bytes.
+        length = int.from_bytes(source.read_at(4, max(0, size - 8)), "little") + 8
+        footer = source.read_at(length, size - length) if length <= size else b""
+    try:
+        return pq.read_metadata(pa.BufferReader(footer)).num_rows
+    except (OSError, pa.ArrowInvalid):
+        return None
 
 
 def declared_rows(path: Column) -> Column:
     """The number of rows that a file's footer declares; null if it has no readable footer."""
 
-    def read_footer(location: str) -> int | None:
-        file_system, name = storage.arrow_path(location)
-        try:
-            with file_system.open_input_file(name) as source:
-                return pq.read_metadata(source).num_rows
-        except (OSError, pa.ArrowException) as error:
-            if not _is_damage(error):
-                raise
-            return None
-
     @F.arrow_udf("bigint")
     def read_footers(paths: pa.Array) -> pa.Array:
-        return pa.array(map(read_footer, paths.to_pylist()), pa.int64())
+        return pa.array(map(_footer_rows, paths.to_pylist()), pa.int64())
 
     return read_footers(path)
 
@@ -171,8 +168,8 @@ def _read_with_arrow(
                 for rows in file.iter_batches(row_groups=groups):
                     columns = {field.name: _conform(rows, field) for field in schema}
                     yield pa.record_batch(columns | {"uri": pa.repeat(task["path"], len(rows))})
-        except (OSError, pa.ArrowException) as error:
-            if not (skip_damage and _is_damage(error)):
+        except (OSError, pa.ArrowInvalid, pa.ArrowTypeError, pa.ArrowNotImplementedError):
+            if not skip_damage:
                 raise
 
 

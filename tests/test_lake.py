@@ -195,6 +195,8 @@ def test_a_merge_that_dies_in_mid_commit_recovers_on_a_rerun_in_waves(spark, tmp
     delivered = delivery(spark, *((study, *association(1, 1)) for study in "ab"))
     with pytest.raises(InterruptedError):
         merge_release(LosesAPartition(spark, str(tmp_path)), delivered)
+    with pytest.raises(RuntimeError, match="run again"):
+        export_studies(lake, str(tmp_path / "export"))
     assert merge_release(lake, delivered, studies_per_wave=1).count() == 2
     expected = [(study, *row) for study in "ab" for row in [(1, 0.5), (2, OLD)]]
     assert_rows(lake.rows("split").select("study", "pos", "beta"), expected)
