@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from locuslake.llm import arrays
 from locuslake.llm.corpus import doc_id, join_summary, text_or_empty
 from locuslake.llm.star_components import star_components
-from locuslake.workspace import Scratch, materialize
+from locuslake.workspace import Scratch, hint_if_small, materialize
 
 _SHINGLES_AT_ONCE = 512
 # What a document adds to a block besides its shingles, so that short ones can't crowd it.
@@ -108,8 +108,11 @@ def _shingles(text: bytes, size: int) -> set[bytes]:
 
 def _links_in_tile(
     tile: dict[str, np.ndarray], signatures: np.ndarray, settings: MinHash
-) -> Iterator[tuple[int, int]]:
-    """Compare a tile's left rows with its right rows, unless they are already connected."""
+) -> set[tuple[int, int]]:
+    """Compare a tile's left rows with its right rows, unless they are already connected.
+
+    Each component that this connects with a lesser one is linked to the least of them.
+    """
     shingles = cache(lambda row: _shingles(tile["text"][row], settings.shingle_words))
     components, unseen = tile["component"].copy(), tile["is_right"].copy()
     earlier_bands = max(0, tile["band"][0])
@@ -126,12 +129,14 @@ def _links_in_tile(
             common = len(shingles(left) & shingles(right))
             union = len(shingles(left)) + len(shingles(right)) - common
             if common and 100 * common >= settings.percent * union:
-                components[components == components[right]] = components[left]
-                yield tile["doc_id"][left], tile["doc_id"][right]
+                lesser, greater = sorted(components[[left, right]])
+                components[components == greater] = lesser
+    is_joined = components != tile["component"]
+    return set(zip(tile["component"][is_joined], components[is_joined]))
 
 
 def _verify(rows: pa.RecordBatch, settings: MinHash) -> pa.RecordBatch:
-    names = ("doc_id", "component", "band", "is_left", "is_right", "text")
+    names = ("component", "band", "is_left", "is_right", "text")
     columns = {name: rows[name].to_numpy(zero_copy_only=False) for name in names}
     signatures, _ = arrays.from_binary(rows["signature"], np.uint16)
     signatures = signatures.reshape(len(rows), settings.bands, settings.rows_per_band)
@@ -150,7 +155,7 @@ def _confirmed_links(tiles: DataFrame, candidates: DataFrame, settings: MinHash)
 
 
 def _shared_buckets(signed: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
-    """A row for each member of a bucket that has several."""
+    """A row for each member of a bucket that has several, with its and the bucket's weight."""
     width = 2 * settings.rows_per_band
     minima = F.substring("signature", F.col("band") * width + 1, width)
     members = signed.withColumn(
@@ -161,39 +166,32 @@ def _shared_buckets(signed: DataFrame, settings: MinHash, scratch: Scratch) -> D
         "doc_id",
         (F.col("n_shingles") + _DOCUMENT_WEIGHT).alias("weight"),
     )
-    sizes = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    return scratch.table(join_summary(members, scratch.table(sizes), "bucket"))
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n"), F.sum("weight").alias("size"))
+    return scratch.table(join_summary(members, scratch.table(sizes.where("n > 1")), "bucket"))
 
 
 def _pivot_tiles(members: DataFrame, settings: MinHash, scratch: Scratch) -> DataFrame:
-    """Tiles that set each bucket's pivot, the member with most bucket mates, against the rest."""
-    mates = members.groupBy("doc_id").agg(F.sum("size").alias("mates"))
-    pivot = F.max_by("doc_id", F.struct("mates", F.bitwise_not("doc_id")))
-    by_bucket = members.join(mates, "doc_id").groupBy("bucket")
-    pivots = scratch.table(by_bucket.agg(pivot.alias("pivot")))
-    followers = scratch.table(
-        join_summary(members, pivots, "bucket")
-        .where(F.col("doc_id") != F.col("pivot"))
-        .select("pivot", "doc_id", "weight")
-        .distinct()
+    """Tiles that set each bucket's pivot, the member with most `mates`, against the rest."""
+    best = F.max(F.struct("mates", F.bitwise_not("doc_id").alias("inverted_id")))
+    pivots = members.groupBy("bucket").agg(
+        F.bitwise_not(best["inverted_id"]).alias("pivot"),
+        F.ceil(best["mates"] / settings.block_shingles).alias("n_blocks"),
     )
-    n_blocks = F.ceil(F.sum("weight") / settings.block_shingles)
-    blocks = scratch.table(followers.groupBy("pivot").agg(n_blocks.alias("n_blocks")))
-    left = blocks.select(
-        "pivot",
-        F.col("pivot").alias("doc_id"),
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
-    )
-    right = join_summary(followers, blocks, "pivot").select(
-        "pivot", "doc_id", F.pmod(F.xxhash64("doc_id"), "n_blocks").alias("block")
-    )
-    return left.union(right).select(
-        F.xxhash64("pivot", "block").alias("tile"),
-        "doc_id",
-        F.col("doc_id").alias("component"),
-        F.lit(_ANY_BAND).alias("band"),
-        (F.col("doc_id") == F.col("pivot")).alias("is_left"),
-        (F.col("doc_id") != F.col("pivot")).alias("is_right"),
+    is_pivot = F.col("doc_id") == F.col("pivot")
+    return (
+        join_summary(members, scratch.table(pivots), "bucket")
+        .where(~is_pivot)
+        .withColumn("tile", F.xxhash64("pivot", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
+        .select("tile", "pivot", F.explode(F.array("pivot", "doc_id")).alias("doc_id"))
+        .distinct()
+        .select(
+            "tile",
+            "doc_id",
+            F.col("doc_id").alias("component"),
+            F.lit(_ANY_BAND).alias("band"),
+            is_pivot.alias("is_left"),
+            (~is_pivot).alias("is_right"),
+        )
     )
 
 
@@ -308,14 +306,15 @@ def near_duplicate_classes(documents: DataFrame, settings: MinHash = MinHash())
         is_copy = F.coalesce(F.col("doc_id") != F.col("original"), F.lit(False))
 
         members = _shared_buckets(linkable.where(~is_copy), settings, scratch)
-        wanted = scratch.table(members.select("doc_id").distinct())
+        mates = scratch.table(members.groupBy("doc_id").agg(F.sum("size").alias("mates")))
+        mates = hint_if_small(mates)
         candidates = scratch.table(
-            join_summary(texts, wanted, "doc_id", "left_semi")
+            texts.join(mates, "doc_id", "left_semi")
             .distinct()
             .join(signed.drop("fingerprint").distinct(), "doc_id")
         )
-        links = _confirmed_links(_pivot_tiles(members, settings, scratch), candidates, settings)
-        components = star_components(links, scratch)
+        tiles = _pivot_tiles(members.join(mates, "doc_id"), settings, scratch)
+        components = star_components(_confirmed_links(tiles, candidates, settings), scratch)
 
         members = _with_component(members, components, "doc_id", "component")
         tiles = _remaining_tiles(members, candidates, settings, scratch)

@@ -8,26 +8,25 @@ of a node are never gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from locuslake.llm.corpus import join_summary
-from locuslake.workspace import Scratch
+from locuslake.workspace import MAX_BROADCAST_ROWS, Scratch
 
 
-def _least_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("parent").alias("least"))
+def _least_parents(edges: DataFrame, max_edges: int, scratch: Scratch) -> DataFrame:
+    """Few edges have few nodes. Otherwise the table is stored, so that a hot join can be split."""
+    least = edges.groupBy("node").agg(F.min("parent").alias("least"))
+    return F.broadcast(least) if max_edges <= MAX_BROADCAST_ROWS else scratch.table(least)
 
 
-def _large_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _large_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Every node hands its greater neighbours to its least neighbour, or keeps them."""
-    above = scratch.table(_least_parents(edges).withColumnRenamed("node", "parent"))
-    moved = join_summary(edges, above, "parent", "left")
+    moved = edges.join(least.withColumnRenamed("node", "parent"), "parent", "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
-def _small_star(edges: DataFrame, scratch: Scratch) -> DataFrame:
+def _small_star(edges: DataFrame, least: DataFrame) -> DataFrame:
     """Every node hands itself and its lesser neighbours to the least of them."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    joined = join_summary(edges, scratch.table(_least_parents(edges)), "node")
-    return joined.select(child.alias("node"), F.col("least").alias("parent")).distinct()
+    return edges.join(least, "node").select(child.alias("node"), F.col("least").alias("parent"))
 
 
 def _are_stars(edges: DataFrame) -> bool:
@@ -45,5 +44,8 @@ def star_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     ordered = links.select(F.greatest(*links.columns), F.least(*links.columns))
     edges = scratch.table(ordered.toDF("node", "parent").where("node != parent").distinct())
     while not _are_stars(edges):
-        edges = scratch.table(_small_star(_large_star(edges, scratch), scratch))
+        n_edges = edges.count()
+        for step in (_large_star, _small_star):
+            edges = step(edges, _least_parents(edges, n_edges, scratch))
+        edges = scratch.table(edges.distinct())
     return edges
