@@ -29,18 +29,20 @@ def fingerprints(rows: DataFrame, *further: Column, by: Sequence[str] = PARTITIO
         F.sum(F.xxhash64(F.lit(seed), null_mask, *STANDARD_COLUMNS).cast("decimal(20, 0)"))
         for seed in (1, 2)
     )
-    return rows.groupBy(*by).agg(*_fingerprint(F.count("*"), *sums), *further)
+    fingerprint = _fingerprint(F.count("*"), *sums).alias("fingerprint")
+    return rows.groupBy(*by).agg(F.count("*").alias("n_rows"), fingerprint, *further)
 
 
-def _fingerprint(n_rows: Column, first_sum: Column, second_sum: Column) -> list[Column]:
+def _fingerprint(n_rows: Column, first_sum: Column, second_sum: Column) -> Column:
     parts = n_rows.alias("n_rows"), first_sum.alias("first_sum"), second_sum.alias("second_sum")
-    return [n_rows.alias("n_rows"), F.struct(*parts).alias("fingerprint")]
+    return F.struct(*parts)
 
 
-def merge_fingerprints(parts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The fingerprints of coarser groups, from those of their parts."""
-    sums = (F.sum(f"fingerprint.{name}") for name in ("n_rows", "first_sum", "second_sum"))
-    return parts.groupBy(*by).agg(*_fingerprint(*sums))
+def merged_fingerprint(is_part: Column) -> Column:
+    """Aggregate over fingerprints: that of all the chosen parts together, or null without any."""
+    names = ("n_rows", "first_sum", "second_sum")
+    sums = [F.sum(F.when(is_part, F.col(f"fingerprint.{name}"))) for name in names]
+    return F.when(sums[0].isNotNull(), _fingerprint(*sums))
 
 
 def unpaired_counts(left: DataFrame, right: DataFrame) -> DataFrame:

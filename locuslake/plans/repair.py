@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.operators.progress import STUDIES_PER_WAVE, waves
@@ -17,22 +17,22 @@ from locuslake.workspace import freeze, hint_if_small
 SOUND, RESTORED, LOST = "sound", "restored", "lost"
 
 
-def inspect_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Listed files with their `damage` in words, if any, and the fingerprints of their content.
+def inspect_files(files: DataFrame) -> DataFrame:
+    """Read listed files in full, and tell what they hold and their `damage` in words, if any.
 
-    A file is sound if decoding all its columns yields as many rows as its footer declares. The
-    fingerprints, one per `path` and partition, cover what could be decoded.
+    There is a row with a `fingerprint` for each `path` and partition that could be decoded, and one
+    without for every file. A file is sound if decoding all its columns yields as many rows as its
+    footer declares.
     """
-    rows = read_files(files, skip_damage=True)
-    contents = fingerprints(rows, F.count("file_name").alias("n_named"), by=["path", *PARTITION])
-    contents = freeze(contents)
-    decoded = contents.groupBy("path").agg(F.sum("n_rows").alias("decoded"))
-    declared = declared_rows(F.col("path"))
+    key, rows = ["path", "layout", *PARTITION], read_files(files, skip_damage=True)
+    contents = fingerprints(rows, F.count("file_name").alias("n_named"), by=key)
+    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
+    footers = spread.select(*key, declared_rows(F.col("path")).alias("declared"))
+    declared, decoded = (F.sum(n).over(Window.partitionBy("path")) for n in ("declared", "n_rows"))
     damage = F.when(declared.isNull(), "is cut short or isn't Parquet").when(
-        declared != F.coalesce("decoded", F.lit(0)), "is damaged or has a column of another type"
+        declared != F.coalesce(decoded, F.lit(0)), "is damaged or has a column of another type"
     )
-    spread = files.repartition(files.sparkSession.sparkContext.defaultParallelism)
-    return spread.join(decoded, "path", "left").withColumn("damage", damage), contents
+    return freeze(contents.unionByName(footers, True).withColumn("damage", damage))
 
 
 def repair_partitions(
@@ -53,7 +53,7 @@ def repair_partitions(
 
 
 def _damage_by_partition(split_files: DataFrame) -> DataFrame:
-    checked, _ = inspect_files(in_force(split_files))
+    checked = inspect_files(in_force(split_files))
     return freeze(checked.groupBy(*PARTITION).agg(F.min("damage").alias("damage")))
 
 
@@ -69,8 +69,8 @@ def _repair(lake: Lake, files: DataFrame) -> DataFrame:
     damaged = confirmed.where("damage IS NOT NULL").select(*PARTITION)
 
     flat_files = in_force(files.where(F.col("layout") == FLAT)).join(damaged, list(STUDY), "semi")
-    checked, contents = inspect_files(flat_files)
-    offered = contents.join(checked.where("damage IS NOT NULL"), list(STUDY), "anti")
+    n_faults = F.count("damage").over(Window.partitionBy(*STUDY))
+    offered = inspect_files(flat_files).withColumn("n_faults", n_faults).where("n_faults = 0")
     restorable = hint_if_small(freeze(damaged.join(offered, list(PARTITION), "semi")))
     if datasets := [row.dataset for row in restorable.select("dataset").distinct().collect()]:
         rows = read_files(flat_files.join(restorable, list(STUDY), "semi")).drop("path")

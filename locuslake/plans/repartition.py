@@ -4,17 +4,17 @@ Neither job deletes anything. A flat study whose partitions are read back in ful
 exactly its rows is reported as `retirable`, with the `flat_paths` that its owner may now remove.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.operators.progress import STUDIES_PER_WAVE, waves
 from locuslake.operators.reconcile import (
     fingerprints,
     join_null_safe,
-    merge_fingerprints,
+    merged_fingerprint,
     unpaired_counts,
 )
 from locuslake.plans import commits
@@ -86,34 +86,39 @@ def _flat_studies(files: DataFrame) -> DataFrame:
     return _of_layout(files, FLAT).groupBy(*STUDY).agg(paths)
 
 
-def _targets(files: DataFrame, existing: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The flat studies with any `error`, and the sound ones' chromosomes held against `existing`.
+def _targets(flat_files: DataFrame, split_files: DataFrame) -> DataFrame:
+    """A row for each chromosome of each flat study, held against the partition that it has.
 
-    Each of those has its flat rows' `fingerprint`. If its partition exists it has `is_intact`, and
-    the fingerprint of what was `found` there.
+    Each has its flat rows' `fingerprint` and `n_rows`. If its partition exists it has `is_intact`,
+    and the fingerprint of what was `found` there. A study with a `flat_error` has none of these.
     """
-    flat_files, contents = inspect_files(_of_layout(files, FLAT))
-    errors = flat_files.where("damage IS NOT NULL").groupBy(*STUDY)
-    errors = errors.agg(F.concat(F.lit("a flat file "), F.min("damage")).alias("error"))
-    targets = freeze(merge_fingerprints(contents, PARTITION).join(errors, list(STUDY), "full"))
-    errors = targets.where("error IS NOT NULL").select(errors.columns).distinct()
-    targets = targets.where("error IS NULL").drop("error")
-
-    split_files, contents = inspect_files(join_null_safe(existing, targets, PARTITION, "semi"))
-    intact = split_files.groupBy(*PARTITION).agg((F.count("damage") == 0).alias("is_intact"))
-    found = merge_fingerprints(contents, PARTITION)
-    for facts in (intact, found.select(*PARTITION, F.col("fingerprint").alias("found"))):
-        targets = join_null_safe(targets, facts, PARTITION, "left")
-    return _flat_studies(files).join(errors, list(STUDY), "left"), targets
+    facts = inspect_files(flat_files.unionByName(split_files.join(flat_files, list(STUDY), "semi")))
+    is_flat, of_study = F.col("layout") == FLAT, Window.partitionBy(*STUDY)
+    flat_damage = F.min(F.when(is_flat, F.col("damage"))).over(of_study)
+    flat_paths = F.collect_set(F.when(is_flat, F.col("path"))).over(of_study)
+    fingerprint = merged_fingerprint(is_flat & F.col("flat_error").isNull())
+    is_intact = F.every(F.when(~is_flat, F.col("damage").isNull()))
+    return (
+        facts.withColumn("flat_error", F.concat(F.lit("a flat file "), flat_damage))
+        .withColumn("flat_paths", F.sort_array(flat_paths))
+        .groupBy(*PARTITION, "flat_error", "flat_paths")
+        .agg(
+            fingerprint.alias("fingerprint"),
+            fingerprint["n_rows"].alias("n_rows"),
+            F.when(fingerprint.isNotNull(), merged_fingerprint(~is_flat)).alias("found"),
+            F.when(fingerprint.isNotNull(), is_intact).alias("is_intact"),
+        )
+    )
 
 
 def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     flat_files, has_chr = _of_layout(files, FLAT), F.col("chr").isNotNull()
     kept = _of_layout(files, SPLIT).where((F.col("dataset") != TRAIT) & has_chr)
-    studies, targets = _targets(files, kept)
-    targets = freeze(targets.withColumn("is_written", has_chr & F.col("is_intact").isNull()))
+    is_target = has_chr & F.col("n_rows").isNotNull()
+    is_written = is_target & F.col("is_intact").isNull()
+    targets = freeze(_targets(flat_files, kept))
 
-    planned = targets.where("is_written").select(*PARTITION)
+    planned = targets.where(is_written).select(*PARTITION)
     with commits.on_record(lake, commits.MOVING, datasets, planned):
         written = hint_if_small(planned)
         rows = lake.read_files(flat_files.join(written, list(STUDY), "semi"))
@@ -124,58 +129,55 @@ def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     read_back = fingerprints(lake.partition_rows(planned))
     read_back = read_back.select(*PARTITION, F.col("fingerprint").alias("read_back"))
     is_equal = F.col("fingerprint").eqNullSafe(F.coalesce("found", "read_back"))
-    error = F.when(~F.col("is_intact"), "a partition is damaged").when(
-        F.col("is_written") & ~is_equal, "a partition doesn't hold what was written to it"
-    )
-    counts = (
-        targets.join(read_back, list(PARTITION), "left")
-        .groupBy(*STUDY)
-        .agg(
-            F.count_if("is_written").alias("partitions_written"),
-            F.count("is_intact").alias("partitions_kept"),
-            F.count_if(has_chr & (~is_equal | error.isNotNull())).alias("partitions_differing"),
-            F.sum(F.when(F.col("is_written"), F.col("n_rows"))).alias("rows_written"),
-            F.sum(F.when(~has_chr, F.col("n_rows"))).alias("rows_null_chr"),
-            F.min(error).alias("target_error"),
-        )
-    )
-    report = _report(studies, counts, ["partitions_differing", "rows_null_chr"])
+    error = _damaged_target().when(is_written & ~is_equal, "a partition was not written in full")
+    counts = {
+        "partitions_written": F.count_if(is_written),
+        "partitions_kept": F.count("is_intact"),
+        "partitions_differing": F.count_if(is_target & (~is_equal | error.isNotNull())),
+        "rows_written": F.sum(F.when(is_written, F.col("n_rows"))),
+        "rows_null_chr": F.sum(F.when(~has_chr, F.col("n_rows"))),
+    }
+    compared = targets.join(read_back, list(PARTITION), "left")
+    report = _report(compared, counts, ["partitions_differing", "rows_null_chr"], error)
     lake.mark_moved(flat_files.join(report.where("error IS NULL"), list(STUDY), "semi"))
     return report
 
 
 def _reconcile(lake: Lake, files: DataFrame) -> DataFrame:
-    studies, targets = _targets(files, _of_layout(files, SPLIT))
-    targets = freeze(targets)
+    flat_files, split_files = _of_layout(files, FLAT), _of_layout(files, SPLIT)
+    targets = freeze(_targets(flat_files, split_files))
 
     # Only partitions that exist and differ have to be compared row by row.
     differing = hint_if_small(targets.where("found != fingerprint").select(*PARTITION))
-    flat_rows = lake.read_files(_of_layout(files, FLAT).join(differing, list(STUDY), "semi"))
-    split_files = join_null_safe(_of_layout(files, SPLIT), differing, PARTITION, "semi")
+    flat_rows = lake.read_files(flat_files.join(differing, list(STUDY), "semi"))
+    split_files = join_null_safe(split_files, differing, PARTITION, "semi")
     unpaired = unpaired_counts(
         join_null_safe(flat_rows, differing, PARTITION, "semi"),
         lake.read_files(split_files, skip_damage=True),
     )
     missing = F.when(F.col("found").isNull(), F.col("n_rows")).otherwise(F.col("only_left"))
-    counts = (
-        join_null_safe(targets, unpaired, PARTITION, "left")
-        .groupBy(*STUDY)
-        .agg(
-            F.sum("n_rows").alias("flat_rows"),
-            F.sum(missing).alias("missing_rows"),
-            F.sum(F.when(F.col("chr").isNotNull(), F.col("only_right"))).alias("extra_rows"),
-            F.when(~F.every("is_intact"), "a partition is damaged").alias("target_error"),
-        )
-    )
-    return _report(studies, counts, ["missing_rows", "extra_rows"])
+    counts = {
+        "flat_rows": F.sum("n_rows"),
+        "missing_rows": F.sum(missing),
+        "extra_rows": F.sum(F.when(F.col("chr").isNotNull(), F.col("only_right"))),
+    }
+    compared = join_null_safe(targets, unpaired, PARTITION, "left")
+    return _report(compared, counts, ["missing_rows", "extra_rows"], _damaged_target())
+
 
+def _damaged_target() -> Column:
+    return F.when(~F.col("is_intact"), "a partition is damaged")
 
-def _report(studies: DataFrame, counts: DataFrame, must_be_zero: Sequence[str]) -> DataFrame:
-    error = F.coalesce("error", "target_error")
-    retirable = error.isNull() & (F.greatest(*must_be_zero) == 0)
+
+def _report(
+    targets: DataFrame, counts: Mapping[str, Column], must_be_zero: Sequence[str], error: Column
+) -> DataFrame:
+    retirable = F.col("error").isNull() & (F.greatest(*must_be_zero) == 0)
     return freeze(
-        studies.join(counts, list(STUDY), "left")
-        .fillna(0)
-        .select(*counts.columns, retirable.alias("retirable"), "flat_paths", error.alias("error"))
-        .drop("target_error")
+        targets.groupBy(*STUDY, "flat_paths")
+        .agg(
+            *(F.coalesce(count, F.lit(0)).alias(name) for name, count in counts.items()),
+            F.min(F.coalesce("flat_error", error)).alias("error"),
+        )
+        .select(*STUDY, *counts, retirable.alias("retirable"), "flat_paths", "error")
     )

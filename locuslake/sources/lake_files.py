@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from locuslake import storage
 from locuslake.schema import FLAT, SPLIT, STANDARD_TYPES, STUDY, ddl
 from locuslake.sources.partitioned import NO_VALUE, read_many
-from locuslake.workspace import MAX_BROADCAST_ROWS
+from locuslake.workspace import MAX_BROADCAST_ROWS, VERIFY_PAGES
 
 LAKE_COLUMNS = (*STUDY, "layout", *STANDARD_TYPES, "file_name")
 # What tells a file from any other, and from an earlier one of its name.
@@ -178,9 +178,7 @@ def _content(spark: SparkSession, listed: pa.Table, skip_damage: bool) -> DataFr
     is_refused = pc.is_null(listed["uri"])
     paths = listed["path"].filter(pc.invert(is_refused)).to_pylist()
     reader = spark.read.schema(_CONTENT).options(
-        recursiveFileLookup=True,
-        ignoreCorruptFiles=skip_damage,
-        **{"parquet.page.verify-checksum.enabled": skip_damage},
+        recursiveFileLookup=True, ignoreCorruptFiles=skip_damage, **{VERIFY_PAGES: skip_damage}
     )
     content = read_many(spark, reader, list(map(storage.literal_pattern, paths)))
     content = content.withColumn("uri", F.col("_metadata.file_path"))

@@ -10,15 +10,8 @@ from pyspark.sql import functions as F
 from locuslake import storage
 from locuslake.schema import ddl
 from locuslake.session import overridden
-from locuslake.workspace import rebalance
-
-WRITE_OPTIONS = {
-    "compression": "zstd",
-    # Parquet pages carry their own checksums, so a table on a mounted disk can do without a
-    # `.crc` file beside each of its many files. Other file systems aren't affected.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
+from locuslake.workspace import WRITE_OPTIONS, rebalance
+
 # A small write spends its time creating files, so it shouldn't be packed into a few tasks.
 _KEEP_WRITERS_BUSY = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 # What Spark writes in a folder name for null or empty text, and the characters that it escapes.

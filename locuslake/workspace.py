@@ -15,9 +15,19 @@ from locuslake.session import overridden
 
 # Tables of studies, files or positions have rows of at most a few hundred bytes.
 MAX_BROADCAST_ROWS = 500_000
+WRITE_OPTIONS = {
+    "compression": "zstd",
+    # Parquet pages carry their own checksums, so a table on a mounted disk can do without a
+    # `.crc` file beside each of its many files. Other file systems aren't affected.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
 
 _SMALL_TASK_BYTES = 16 << 20
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_TABLE_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -44,9 +54,10 @@ def save_table(frame: DataFrame, path: str) -> DataFrame:
 
     The shuffle files behind the table are released at once, since nothing will read them again.
     """
-    with overridden(frame.sparkSession, _RELEASE_SHUFFLES):
-        frame.write.parquet(path, compression="zstd")
-    return frame.sparkSession.read.schema(frame.schema).parquet(storage.literal_pattern(path))
+    with overridden(frame.sparkSession, _TABLE_SETTINGS):
+        frame.write.options(**WRITE_OPTIONS).parquet(path)
+    reader = frame.sparkSession.read.schema(frame.schema).option(VERIFY_PAGES, True)
+    return reader.parquet(storage.literal_pattern(path))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
