@@ -27,6 +27,8 @@ VERIFY_PAGES = "parquet.page.verify-checksum.enabled"
 _SMALL_TASK_BYTES = 16 << 20
 _TABLE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Executors and their Python workers keep the buffers of the largest batch that they have seen.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
