@@ -210,13 +210,15 @@ def read_files(
     def read(listed: pa.Table, folder_has_chr: bool) -> DataFrame:
         content = _content(spark, listed, skip_damage)
         names = spark.createDataFrame(listed).withColumn("uri", F.coalesce("uri", "path"))
+        number = F.col("chr").try_cast("int")
         if folder_has_chr:
-            content, names = content.drop("chr"), names.where(wanted)
+            # A file may have the column as well. It is then decoded, so that damage in it shows.
+            names = names.where(wanted).withColumnRenamed("chr", "folder_chr")
+            number = F.coalesce("folder_chr", number)
         else:
-            content = content.where(wanted).withColumn("chr", F.col("chr").try_cast("int"))
-            names = names.drop("chr")
+            content, names = content.where(wanted), names.drop("chr")
         names = F.broadcast(names) if len(listed) <= MAX_BROADCAST_ROWS else names
-        return content.join(names, "uri").select(*LAKE_COLUMNS, "path")
+        return content.join(names, "uri").withColumn("chr", number).select(*LAKE_COLUMNS, "path")
 
     # Spark needs the paths in hand to plan any scan; this is a row per file, not its data.
     listed = files.select(_FILES.names).toArrow()

@@ -77,12 +77,12 @@ def write_object(root: Path, key: str, rows: Iterable[Sequence], **types: str) -
     return write_parquet(root / key, STANDARD_TYPES | types, rows)
 
 
-def damage_last_row(path: Path) -> None:
+def damage_last_row(path: Path, column: int = 0) -> None:
     """Rewrite a file so that its footer and all rows but the last can still be read."""
     pq.write_table(pq.ParquetFile(path).read(), path, row_group_size=1)
     footer = pq.read_metadata(path)
     with path.open("r+b") as file:
-        file.seek(footer.row_group(footer.num_row_groups - 1).column(0).data_page_offset)
+        file.seek(footer.row_group(footer.num_row_groups - 1).column(column).data_page_offset)
         file.write(b"\xff" * 20)
 
 

@@ -224,6 +224,14 @@ def test_damaged_partitions_are_restored_or_count_as_absent(spark, tmp_path):
     assert before.items() <= snapshot(tmp_path).items()
 
 
+def test_damage_shows_in_any_column(spark, tmp_path):
+    for column in range(11):
+        key = f"split/dataset=assay/chr=1/study={column}/part-0.parquet"
+        stored = write_object(tmp_path, key, [(*association(1, 1), "f")], file_name="string")
+        damage_last_row(stored, column)
+    assert_rows(repair_partitions(Lake(spark, str(tmp_path))).select("status"), [("lost",)] * 11)
+
+
 def test_exported_files_are_ordered_and_give_every_value_back(spark, tmp_path):
     texts = [None, "", "\t\n\r%09", " a ", "%4EA", "NA", "é"]
     numbers = [-math.inf, 5e-324, 0.1 + 0.2, 1e23, math.inf, math.nan, None]
