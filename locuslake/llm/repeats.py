@@ -18,7 +18,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from locuslake.llm import arrays
@@ -32,6 +32,8 @@ SHARD_BYTES = 1 << 18
 
 _HASHED_AT_ONCE = 1 << 15
 _MAX_SEGMENT_WINDOWS = 256
+_HOME_BYTES = 8192
+_MAX_SEGMENTS_AT_HOME = 16
 _PLACE_BITS = np.uint64((1 << 32) - 1)
 _SEPARATOR = 0xFF
 _BROKEN = "\N{REPLACEMENT CHARACTER}"
@@ -137,21 +139,42 @@ def _list_segments(
 
 
 def _distinct_segments(texts: DataFrame, window: int, width: int) -> DataFrame:
-    """Each segment once, with its count. Its place matters only where that is 1."""
+    """Each segment once, with its count and a place in the first document that has it."""
     segments = texts.mapInArrow(partial(_list_segments, window=window, width=width), _SEGMENTS)
-    places = (F.min(name).alias(name) for name in (*KEY, "start"))
+    places = (F.min_by(name, "doc_key").alias(name) for name in (*KEY, "start"))
     return segments.groupBy("anchor", "text").agg(F.sum("n").alias("n"), *places)
 
 
+def _with_homes(segments: DataFrame) -> DataFrame:
+    """Add the `home` that decides an anchor's shard: the stretch of text where it first occurs.
+
+    Neighbouring segments overlap by most of their length. In one shard they can share those bytes.
+    An anchor with many segments gets a home of its own, which keeps every home small.
+    """
+    of_anchor = Window.partitionBy("anchor")
+    stretch = F.min(F.struct(*KEY, F.floor(F.col("start") / _HOME_BYTES))).over(of_anchor)
+    is_rare = F.count("*").over(of_anchor) <= _MAX_SEGMENTS_AT_HOME
+    home = F.when(is_rare, F.xxhash64(stretch)).otherwise(F.col("anchor"))
+    return segments.withColumn("home", home)
+
+
 def _unique_in_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
     """The ranges of windows that occur once among a shard's segments."""
+    segments = segments.sort_by([(name, "ascending") for name in (*KEY, "start")])
     content, offsets = arrays.from_binary(segments["text"], np.uint8)
-    data = np.insert(content, offsets[1:], _SEPARATOR)
-    lengths = np.diff(offsets) + 1
+    doc_keys, text_keys, places = (segments[name].to_numpy() for name in (*KEY, "start"))
+    n_windows = np.diff(offsets) - window + 1
+    # Where the next segment continues a segment, it also supplies that one's last bytes.
+    is_continued = (np.diff(doc_keys) == 0) & (np.diff(text_keys) == 0)
+    is_continued &= np.diff(places) == n_windows[:-1]
+    lengths = n_windows + window * np.append(~is_continued, True)
+    within = arrays.places_within(lengths)
+    separated = np.insert(content, offsets[1:], _SEPARATOR)
+    data = separated[np.repeat(offsets[:-1] + np.arange(len(lengths)), lengths) + within]
     offsets = arrays.offsets_of(lengths)
-    # How often the window at each place counts: 0 if it would leave its segment, and at most 2.
+    # How often the window at each place counts: 0 if it would leave its text, and at most 2.
     counts = np.minimum(segments["n"].to_numpy(), 2).astype(np.int8)
-    fits = arrays.places_within(lengths) < np.repeat(lengths - window, lengths)
+    fits = within < np.repeat(n_windows, lengths)
     weights = np.repeat(counts, lengths) * fits
 
     suffixes = suffix_array(data)
@@ -162,7 +185,7 @@ def _unique_in_shard(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
     starts, ends = np.flatnonzero(np.diff(is_unique, prepend=False)).reshape(-1, 2).T
     row = np.searchsorted(offsets, starts, "right") - 1
-    shift = segments["start"].to_numpy()[row] - offsets[row]
+    shift = places[row] - offsets[row]
     return pa.record_batch(_ranges(segments, row, starts + shift, ends + shift))
 
 
@@ -216,9 +239,9 @@ def _unique_windows(documents: DataFrame, window: int, shard_bytes: int) -> Data
             recut = segments.join(crowded, "anchor", "left_semi").withColumns(no_ranges)
             segments = scratch.table(_distinct_segments(recut, window, width))
 
-        sharded = reduce(DataFrame.unionByName, levels, segments)
+        sharded = _with_homes(reduce(DataFrame.unionByName, levels, segments))
         search = partial(_unique_in_shard, window=window)
-        found = arrays.map_whole_groups(sharded, "anchor", search, _RANGES, shard_bytes)
+        found = arrays.map_whole_groups(sharded, "home", search, _RANGES, shard_bytes)
         known = settled.select(*KEY, F.inline(F.arrays_zip("starts", "ends")))
         return materialize(_by_document(found.union(known)))
 
