@@ -12,6 +12,7 @@ that own their 64-bit hashes; a shard adds up what it got and answers every bloc
 An n-gram therefore travels once per block, however frequent it is, and nothing is pruned.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -82,14 +83,19 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield batch.slice(index, 1).to_pylist()[0]
 
 
+def _blocks_by_part(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Regroup documents into blocks of about `size` bytes, each of one part of the corpus."""
+    held: dict[int, list[pa.RecordBatch]] = defaultdict(list)
+    for rows in arrays.text_blocks(batches, max(1, size // 4)):
+        for part in pc.unique(rows["part"]).to_pylist():
+            held[part].append(rows.filter(pc.equal(rows["part"], part)))
+            if sum(some.nbytes for some in held[part]) >= size:
+                yield pa.concat_batches(held.pop(part))
+    yield from map(pa.concat_batches, held.values())
+
+
 def _encode(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Turn documents into blocks, each of one part of the corpus."""
-    parts = (
-        batch.filter(pc.equal(batch["part"], part))
-        for batch in batches
-        for part in (_RETAINED, _DELETED, _UNSEEN)
-    )
-    for rows in arrays.text_blocks(parts, block_bytes):
+    for rows in _blocks_by_part(batches, block_bytes):
         words = arrays.Words.split(pc.ascii_lower(rows["text"]))
         codes = np.insert(words.codes, words.offsets[1:], len(words.vocabulary))
         yield pa.record_batch(
