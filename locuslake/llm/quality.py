@@ -8,7 +8,7 @@ being good. One unreliable rule therefore can't reject a document that the other
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +41,8 @@ INSULTS = (
 _WORD = r"\S++"
 _SYMBOL = r"[#*$%&|<>]"
 _NON_LETTER = r"[^\s\p{L}\p{M}]"
-_WORD_WITHOUT_LETTER = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+_WORD_WITHOUT_LETTER = r"\s[^\s\p{L}]++(?!\S)"
+_INSULT = rf"(?i)\s(?:{'|'.join(INSULTS)})s?\b"
 _PUNCTUATION_RUN = r"[!?#*$%&|<>=~^]{2,}+"
 _SENTENCE_END = r"""[.!?…。！？]["'”’»)]*+\s*+$"""
 
@@ -78,40 +79,53 @@ RULES = (
 )
 
 
-def _words_in_repeats(words: Column) -> Column:
-    """How many words lie in a window of `REPEAT_WORDS` that the text has twice."""
-    places = F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS)
+def _with_twin(ordered: Column, key: Callable[[Column], Column]) -> Column:
+    """The elements of a sorted array that share their key with a neighbour."""
+
+    def has_twin(keys: Column, index: Column) -> Column:
+        return F.get(keys, index).isin(F.get(keys, index - 1), F.get(keys, index + 1))
+
+    def twins(values: Column) -> Column:
+        keys = F.transform(values, lambda value: key(value))
+        return let(keys, lambda own: F.filter(values, lambda _, index: has_twin(own, index)))
+
+    return let(ordered, twins)
 
-    def window(place: Column) -> list[Column]:
-        return [F.get(words, place + step) for step in range(REPEAT_WORDS)]
 
-    def phrase(place: Column) -> Column:
-        return F.struct(F.concat_ws(" ", *window(place)).alias("text"), place.alias("place"))
+def _words_in_repeats(words: Column) -> Column:
+    """How many words lie in a window of `REPEAT_WORDS` that the text has twice.
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(own: Column, index: Column) -> Column:
-            return own["text"].isin(*(F.get(ordered, index + step)["text"] for step in (-1, 1)))
+    Hashes clear most texts and most windows. The remaining ones are compared by their words.
+    """
+    n_windows = F.size(words) - REPEAT_WORDS + 1
+    shifted = (F.slice(words, step + 1, n_windows) for step in range(REPEAT_WORDS))
+    window_hashes = F.transform(F.arrays_zip(*shifted), lambda window: F.hash(window))
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
+    def phrase(tagged: Column) -> Column:
+        place = tagged.bitwiseAND((1 << 31) - 1).cast("int")
+        text = F.concat_ws(" ", *(F.get(words, place + step) for step in range(REPEAT_WORDS)))
+        return F.struct(text.alias("text"), place.alias("place"))
 
     def covered(starts: Column) -> Column:
         steps = F.transform(starts, lambda start, index: start - F.get(starts, index - 1))
         return F.aggregate(steps, F.lit(0), lambda n, step: n + F.least(step, F.lit(REPEAT_WORDS)))
 
-    # Distinct hashes prove that nothing repeats, which spares most texts the sort.
-    hashes = F.transform(places, lambda place: F.xxhash64(*window(place)))
-    return (
-        F.when(F.size(words) <= REPEAT_WORDS, 0)
-        .when(F.size(F.array_distinct(hashes)) > F.size(words) - REPEAT_WORDS, 0)
-        .otherwise(let(let(F.sort_array(F.transform(places, phrase)), repeated_places), covered))
-    )
+    def in_repeats(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda own, place: F.shiftleft(own.cast("long"), 32) + place)
+        suspects = _with_twin(F.sort_array(tagged), lambda own: F.shiftright(own, 32))
+        repeats = _with_twin(F.sort_array(F.transform(suspects, phrase)), lambda own: own["text"])
+        all_differ = F.size(F.array_distinct(hashes)) == n_windows
+        return F.when(all_differ, 0).otherwise(let(F.sort_array(repeats["place"]), covered))
+
+    return F.when(n_windows < 2, 0).otherwise(let(window_hashes, in_repeats))
 
 
 def text_signals(documents: DataFrame) -> DataFrame:
     """The counts that rules look at, beside each row's key and `doc_id`. It needs no shuffle."""
 
     def occurrences(pattern: str) -> Column:
-        return F.regexp_count("text", F.lit(pattern))
+        # Behind a space, every word starts after white space, which is quicker to look for.
+        return F.regexp_count(F.concat(F.lit(" "), "text"), F.lit(pattern))
 
     def of_words(words: Column) -> Column:
         return F.struct(
@@ -140,7 +154,7 @@ def text_signals(documents: DataFrame) -> DataFrame:
             occurrences(r"\p{Lu}").alias("n_capitals"),
             occurrences(_WORD_WITHOUT_LETTER).alias("n_letterless_words"),
             occurrences(_PUNCTUATION_RUN).alias("n_punctuation_runs"),
-            occurrences(rf"(?i)(?<!\S)(?:{'|'.join(INSULTS)})s?\b").alias("n_insults"),
+            occurrences(_INSULT).alias("n_insults"),
             let(F.regexp_extract_all("text", F.lit(_WORD), 0), of_words).alias("words"),
             let(lines, of_lines).alias("lines"),
         )
