@@ -22,8 +22,10 @@ from locuslake.llm.vocabulary import read_tokenizer, shared_encoder
 from locuslake.workspace import MAX_BROADCAST_ROWS, materialize
 
 CAPACITY = 2048
-PIECES_PER_LOT = 4096
+PIECES_PER_LOT = 128
 
+# One task adds up the lots of a length, so beyond this number the lots grow instead.
+_MAX_LOTS = 100_000
 _SLOT_COLUMNS = ("length", "first_rank", "n_pieces", "each", "first_sequence", "first_offset")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -81,7 +83,7 @@ def _rank_within_length(rows: DataFrame, histogram: dict[int, int], lot_size: in
     """Number the pieces of each length from 0. A frequent length is ranked in many lots."""
     lengths, counts = np.array(list(histogram.items()), np.int64).reshape(-1, 2).T
     # This table has at most one row for each length up to the capacity.
-    n_lots = pa.table({"length": lengths, "n_lots": counts // lot_size + 1})
+    n_lots = pa.table({"length": lengths, "n_lots": np.minimum(counts // lot_size + 1, _MAX_LOTS)})
     dealt = rows.join(F.broadcast(rows.sparkSession.createDataFrame(n_lots)), "length")
     dealt = dealt.withColumn("lot", F.pmod("draw", "n_lots"))
     earlier = Window.partitionBy("length").orderBy("lot").rowsBetween(Window.unboundedPreceding, -1)
