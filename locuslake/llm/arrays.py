@@ -64,6 +64,8 @@ def text_blocks(
         starts = run_starts(_block_numbers(batch["text"], max_bytes))
         for start, end in pairwise([*starts, len(batch)]):
             yield batch.slice(start, end - start)
+    # The worker outlives the task, and would otherwise sit on its peak memory.
+    pa.default_memory_pool().release_unused()
 
 
 def map_whole_groups(

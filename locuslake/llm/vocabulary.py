@@ -13,7 +13,7 @@ from locuslake.llm import arrays
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
-_MAX_KNOWN_WORDS = 800_000
+_MAX_KNOWN_WORDS = 500_000
 _ENCODED_AT_ONCE = 10_000
 _PROBE = " It's  a\tsmall,\n\nplain 12 test .\r\n"
 
