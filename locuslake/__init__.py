@@ -6,6 +6,6 @@ from pyspark import cloudpickle
 
 __version__ = "0.1.0"
 
-# The few helpers that run inside tasks travel with the task, so executors need numpy and
-# pyarrow but no installed copy of this package.
+# The helpers that run inside tasks travel with the task, so executors need this package's
+# dependencies but no installed copy of it.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
