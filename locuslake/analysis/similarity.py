@@ -11,7 +11,7 @@ from locuslake.operators.pairwise import pair_sums, sorted_pair
 from locuslake.operators.sketches import min_hash_sketch
 from locuslake.operators.variants import aligned_effects, position_first
 from locuslake.schema import STUDY, VARIANT
-from locuslake.workspace import freeze
+from locuslake.workspace import Scratch, freeze, hint_if_small
 
 OVERLAP_BUCKETS = 1 << 13
 
@@ -79,36 +79,31 @@ def identifier_overlap(rows: DataFrame, buckets: int = OVERLAP_BUCKETS) -> DataF
     return sorted_pair(sums, (F.col("same") / F.col("filled")).alias("jaccard"))
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> list[np.ndarray]:
-    return [_present(left).T @ _present(right), np.nan_to_num(left).T @ np.nan_to_num(right)]
-
-
 def principal_patterns(
     rows: DataFrame, count: int = 3, max_dense: int = MAX_DENSE_SIZE
 ) -> DataFrame:
     """The leading singular values of the variant-by-study matrix of z, with the studies' loadings.
 
-    One distributed pass reduces the matrix to its study-by-study Gram matrix, whose eigenvectors
-    are the loadings. Each component's sign makes its loadings sum to at least 0.
+    The matrix is stored once, a row per variant with at most one cell per study, and then only
+    scanned; no pairs of studies are formed. Each component's sign makes its loadings sum to at
+    least 0.
     """
-    cells, row_key = aligned_effects(rows), position_first(*VARIANT)
-    sums = pair_sums(cells, _studies(rows), row_key, z_score("b"), _products, ["n", "product"])
-    gram = freeze(sums.where(F.col("n") > 0))
-    # Number the studies that have any cell from 0, as the rows of the Gram matrix.
+    cells = aligned_effects(rows).withColumn("z", z_score("b"))
+    # Number the studies that have any cell from 0, as the columns of the matrix.
     studies = freeze(
-        gram.select("dataset_a", "study_a")
-        .distinct()
-        .coalesce(1)
-        .sortWithinPartitions("dataset_a", "study_a")
+        _studies(cells)
+        .repartition(1)
+        .sortWithinPartitions(*STUDY)
         .withColumn("i", F.monotonically_increasing_id())
     )
-    triangle = (
-        gram.join(studies, ["dataset_a", "study_a"])
-        .join(studies.toDF("dataset_b", "study_b", "j"), ["dataset_b", "study_b"])
-        .select("i", "j", "product")
-    )
-    entries = triangle.union(triangle.where(F.col("i") != F.col("j")).select("j", "i", "product"))
-    values, vectors = leading_eigenpairs(freeze(entries), studies.count(), count, max_dense)
+    with Scratch(rows.sparkSession) as scratch:
+        matrix = scratch.table(
+            cells.join(hint_if_small(studies), list(STUDY))
+            .groupBy(*position_first(*VARIANT))
+            .agg(F.collect_list(F.struct("i", "z")).alias("cells"))
+            .select(F.col("cells.i").alias("columns"), F.col("cells.z").alias("values"))
+        )
+        values, vectors = leading_eigenpairs(matrix, studies.count(), count, max_dense)
     study, component = np.indices(vectors.shape).reshape(2, -1)
     loadings = pa.table(
         {
@@ -118,5 +113,4 @@ def principal_patterns(
             "loading": (vectors * np.where(vectors.sum(axis=0) < 0, -1, 1)).ravel(),
         }
     )
-    names = studies.toDF(*STUDY, "i")
-    return names.join(rows.sparkSession.createDataFrame(loadings), "i").drop("i")
+    return studies.join(rows.sparkSession.createDataFrame(loadings), "i").drop("i")

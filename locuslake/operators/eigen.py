@@ -1,4 +1,9 @@
-"""The leading eigenpairs of a Gram matrix that is given as a table, by block iteration."""
+"""The leading eigenpairs of a tall matrix's Gram matrix, by block iteration.
+
+The tall matrix is a table with a row of `columns` and their `values` for each of its rows. One scan
+multiplies a block of vectors by the Gram matrix, and shuffles only each task's share of the result.
+Work and memory therefore follow the number of columns, not the number of their pairs.
+"""
 
 from collections.abc import Callable, Iterable, Iterator
 
@@ -6,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-# Up to this size the matrix takes at most 32 MB, and is multiplied without a Spark job.
-MAX_DENSE_SIZE = 2000
+# Up to this many columns the Gram matrix takes at most 2 MB, and a single scan finds all of it.
+MAX_DENSE_SIZE = 512
 
+_SLAB_CELLS = 1 << 22
 _BLOCK = 24
 _MAX_STEPS = 500
 _TOLERANCE = 1e-7
@@ -17,24 +23,28 @@ _ROUNDING = 1e-15
 Multiply = Callable[[np.ndarray], np.ndarray]
 
 
-def _in_memory(entries: DataFrame, size: int) -> Multiply:
-    i, j, product = (column.to_numpy() for column in entries.toArrow().columns)
-    gram = np.zeros((size, size))
-    gram[i, j] = product
-    return gram.dot
+def _slabs(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[np.ndarray]:
+    """The rows as dense matrices of bounded size, with 0 for absent cells."""
+    height = max(1, _SLAB_CELLS // max(1, size))
+    for batch in batches:
+        for start in range(0, len(batch), height):
+            columns, values = batch.slice(start, height).columns
+            slab = np.zeros((len(columns), size))
+            rows = np.repeat(np.arange(len(slab)), columns.value_lengths().to_numpy())
+            slab[rows, columns.flatten().to_numpy()] = values.flatten().to_numpy()
+            yield slab
 
 
-def _in_tasks(entries: DataFrame) -> Multiply:
+def _in_tasks(matrix: DataFrame) -> Multiply:
     def multiply(vectors: np.ndarray) -> np.ndarray:
         def partial_product(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros(vectors.shape)
-            for batch in batches:
-                i, j, product = (column.to_numpy() for column in batch.columns)
-                np.add.at(total, i, product[:, None] * vectors[j])
+            for slab in _slabs(batches, len(vectors)):
+                total += slab.T @ (slab @ vectors)
             cells = np.flatnonzero(total)
             yield pa.record_batch({"cell": cells, "value": total.flat[cells]})
 
-        parts = entries.mapInArrow(partial_product, "cell bigint, value double")
+        parts = matrix.mapInArrow(partial_product, "cell bigint, value double")
         cells, values = parts.groupBy("cell").sum("value").toArrow().columns
         result = np.zeros(vectors.shape)
         result.flat[cells.to_numpy()] = values.to_numpy()
@@ -67,14 +77,16 @@ def _next_pair(
 
 
 def leading_eigenpairs(
-    entries: DataFrame, size: int, count: int, max_dense: int = MAX_DENSE_SIZE
+    matrix: DataFrame, size: int, count: int, max_dense: int = MAX_DENSE_SIZE
 ) -> tuple[np.ndarray, np.ndarray]:
-    """From all entries `i`, `j`, `product`: `min(count, size)` eigenvalues and orthonormal vectors.
+    """For a matrix of `size` columns: `min(count, size)` eigenvalues and orthonormal vectors.
 
     Each is sought orthogonally to those before it, so a dominant one doesn't blur the rest, and
     values of 0 get a vector like any other. `max_dense` decides only where products are computed.
     """
-    multiply = _in_memory(entries, size) if size <= max_dense else _in_tasks(entries)
+    multiply = _in_tasks(matrix.select("columns", "values"))
+    if size <= max_dense:
+        multiply = multiply(np.eye(size)).dot
     guesses = np.random.default_rng(0).normal(size=(size, 3 * _BLOCK + count))
     values, found = [], np.empty((size, 0))
     for _ in range(min(count, size)):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from locuslake.analysis import catalog, fine_mapping, plots, similarity
 from locuslake.analysis.frequency_model import impute_frequencies
 from locuslake.analysis.mixture import fit_mixtures
+from locuslake.operators.eigen import MAX_DENSE_SIZE
 from locuslake.queries import comparisons, quality, signals, variants
 from locuslake.queries.shared_sql import ALIGNED, SITES
 from locuslake.queries.tables import lake_rows
@@ -191,8 +192,9 @@ def dominant_study() -> np.ndarray:
         (dominant_study(), 1),
         (dominant_study()[:, [0, 0, 1]], 1),
         (np.random.default_rng(2).normal(size=(200, 150)), 2000),
+        (np.random.default_rng(3).normal(size=(30, 600)), MAX_DENSE_SIZE),
     ],
-    ids=["a dominant study", "twin studies", "more studies than a block"],
+    ids=["a dominant study", "twin studies", "more studies than a block", "several scans"],
 )
 def test_there_are_always_three_components(spark, matrix, max_dense):
     cells = [(f"{j:03}", i, float(z)) for (i, j), z in np.ndenumerate(matrix)]
@@ -218,6 +220,10 @@ def test_two_studies_have_two_components(spark, odd_dir):
     assert_rows(similarity.principal_patterns(rows).select("component"), [(1,), (1,), (2,), (2,)])
 
 
+def test_no_studies_have_no_components(spark, odd_dir):
+    assert similarity.principal_patterns(lake_rows(spark, odd_dir).limit(0)).isEmpty()
+
+
 def test_a_constant_study_has_no_correlation(spark):
     betas = {"level": [0.3, 0.3, 0.3], "rising": [0.1, 0.2, 0.4], "twice": [0.2, 0.4, 0.8]}
     rows = spark.createDataFrame(
