@@ -23,9 +23,17 @@ def arrow_path(location: str) -> tuple[fs.FileSystem, str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """`path` with its scheme and without a trailing slash, as listings report it."""
+    """`path` with its scheme and without a trailing slash, as listings report it.
+
+    A path in a Hadoop mount table gives way to its target, since Arrow doesn't know that table.
+    """
     file_system, location = hadoop_path(spark, path)
-    return file_system.makeQualified(location).toString().rstrip("/")
+    location = file_system.makeQualified(location)
+    if not (name := location.toString()).startswith("viewfs:"):
+        return name.rstrip("/")
+    if file_system.exists(location):
+        return file_system.resolvePath(location).toString().rstrip("/")
+    return f"{qualified(spark, location.getParent().toString())}/{location.getName()}"
 
 
 def uri(spark: SparkSession, path: str) -> str:

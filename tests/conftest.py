@@ -1,5 +1,7 @@
 import os
+import uuid
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -34,6 +36,15 @@ def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
+@pytest.fixture
+def mounted_dir(spark: SparkSession, tmp_path: Path) -> str:
+    """`tmp_path` behind a Hadoop mount table, and so by a name that only Spark understands."""
+    name = f"mount{uuid.uuid4().hex}"
+    link = f"fs.viewfs.mounttable.{name}.link./data"
+    spark._jsc.hadoopConfiguration().set(link, tmp_path.as_uri())
+    return f"viewfs://{name}/data"
+
+
 @pytest.fixture(params=["sample_dir", "odd_dir"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """Runs a test on the sample tables, and again on small tables full of odd rows."""
