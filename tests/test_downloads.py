@@ -40,6 +40,17 @@ def log_of(spark, files):
     return spark.createDataFrame(rows, DOWNLOAD_SCHEMA)
 
 
+def test_a_line_fails_its_file_only_at_the_limit(spark, monkeypatch):
+    monkeypatch.setattr("locuslake.sources.unpack.MAX_LINE_BYTES", 5000)
+    files = [(size, "trait", gzip.compress(b"header\n" + b"x" * size)) for size in (4999, 6000)]
+    payloads = spark.createDataFrame(files, "file_id bigint, file_kind string, payload binary")
+    blocks = unpack_payloads(payloads, block_bytes=64).where("coalesce(text, problem) IS NOT NULL")
+    assert_rows(
+        blocks.selectExpr("file_id", "length(text)", "problem"),
+        [(4999, 4999, None), (6000, None, "unreadable")],
+    )
+
+
 def test_each_kind_of_damage_gets_its_verdict(spark):
     no_numbers = ["n/a", "0,5", "−1", " 1", "1d", "0x1p3", "NaN", "inf", "1e", "."]
     cases = [
