@@ -1,12 +1,14 @@
 """Making the library importable on executors that have no installed copy."""
 
+import io
 import zipfile
+from contextlib import closing
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
 from pyspark.sql import SparkSession
 
-from locuslake.storage import arrow_path
+from locuslake.storage import hadoop_path
 from locuslake.workspace import new_folder
 
 _ARCHIVE = "locuslake-code.zip"
@@ -29,10 +31,13 @@ def ship_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if any(name.endswith(_ARCHIVE) for name in context.listFiles):
         return
-    folder = new_folder(spark, "code")
-    file_system, path = arrow_path(folder)
-    file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{_ARCHIVE}") as sink:
-        with zipfile.ZipFile(sink, "w") as archive:
-            _add_sources(archive, files("locuslake"), "locuslake")
-    context.addPyFile(f"{folder}/{_ARCHIVE}")
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, files("locuslake"), "locuslake")
+    # Hadoop writes it, because the shared folder may be in a store that Arrow can't reach.
+    path = f"{new_folder(spark, 'code')}/{_ARCHIVE}"
+    file_system, location = hadoop_path(spark, path)
+    with closing(file_system.create(location)) as sink:
+        sink.write(content.getvalue())
+    file_system.deleteOnExit(location.getParent())
+    context.addPyFile(path)
