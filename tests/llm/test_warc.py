@@ -3,7 +3,9 @@ import hashlib
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
+from locuslake.llm import warc
 from locuslake.llm.queries import WARC_RECORDS_SQL, warc_records
 from locuslake.llm.warc import read_warc, write_warc
 from tests.compare import assert_matches_sql, assert_rows, rows_of
@@ -60,6 +62,24 @@ def test_files_are_ordered_bounded_and_the_same_for_any_partitioning(spark, tmp_
     assert [n for first, last in ranges for n in range(first, last + 1)] == list(range(-50, 150))
 
 
+def test_a_writer_that_dies_in_mid_file_is_repeated_without_harm(spark, tmp_path, monkeypatch):
+    given = pages(spark, [(n, "u", prose(n, 150)) for n in range(60)])
+    page_record, sizes = warc._page_record, {"max_file_bytes": 10_000, "min_shards": 1}
+    write_warc(given, str(tmp_path / "calm"), **sizes)
+
+    def dying(page: dict, repeat: int, date: str) -> bytes:
+        if page["page_id"] == 45 and TaskContext.get().attemptNumber() == 0:
+            raise OSError("a failure made up for the test")
+        return page_record(page, repeat, date)
+
+    monkeypatch.setattr(warc, "_page_record", dying)
+    manifest = write_warc(given, str(tmp_path / "troubled"), **sizes)
+    files = archives(tmp_path / "troubled")
+    listed = {name: files.pop(name) for (name,) in rows_of(manifest.select("file"))}
+    assert listed == archives(tmp_path / "calm")
+    assert [Path(name).suffix for name in files] == [".open"]
+
+
 def test_only_the_manifest_makes_an_archive(spark, tmp_path):
     (tmp_path / "pages-99999-00000.warc.gz").write_bytes(b"left by a run that died")
     with pytest.raises(FileNotFoundError):
@@ -73,6 +93,11 @@ def test_only_the_manifest_makes_an_archive(spark, tmp_path):
         read_warc(spark, str(tmp_path)).count()
 
 
+def test_an_archive_may_lie_behind_a_mount_table(spark, mounted_dir):
+    write_warc(pages(spark, [(1, "u", "x")]), f"{mounted_dir}/crawl")
+    assert_rows(read_warc(spark, f"{mounted_dir}/crawl").select("page_id", "payload"), [(1, b"x")])
+
+
 def test_empty_table(spark, tmp_path):
     assert write_warc(pages(spark, []), str(tmp_path)).isEmpty()
     assert read_warc(spark, str(tmp_path)).isEmpty()
