@@ -1,12 +1,14 @@
 """Tokenizer files, and encoding with them inside tasks."""
 
 import os
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from locuslake.llm import arrays
@@ -15,7 +17,7 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _MAX_KNOWN_WORDS = 500_000
 _ENCODED_AT_ONCE = 10_000
-_PROBE = " It's  a\tsmall,\n\nplain 12 test .\r\n"
+_PROBE = " It's  a\tsmall,\n\nPlain 12 test. OK .\r\n"
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -37,13 +39,29 @@ def load_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _plain_words(texts: pa.StringArray) -> arrays.Words:
+    """Fewer distinct words: a final comma or full stop stands apart, and letters are lower-case."""
+    words = arrays.Words.split(pc.replace_substring_regex(texts, r"([a-z])([.,]\s)", r"\1 \2"))
+    given = words.vocabulary
+    plain = pc.if_else(pc.utf8_is_alpha(given), pc.ascii_lower(given), given).dictionary_encode()
+    return arrays.Words(plain.dictionary, plain.indices.to_numpy()[words.codes], words.offsets)
+
+
 class Encoder:
     """Token ids of texts. If the tokenizer drops white space, each word is encoded only once."""
 
     def __init__(self, definition: str):
         self._tokenizer = load_tokenizer(definition)
         self._known: dict[str, bytes] = {}
-        self._by_word = self._ids([_PROBE])[0] == b"".join(self._ids(_PROBE.split()))
+        self._split = next(filter(self._keeps_ids, (_plain_words, arrays.Words.split)), None)
+
+    def _keeps_ids(self, split: Callable[[pa.StringArray], arrays.Words]) -> bool:
+        """Whether a text's words, split this way, have the same ids as the text."""
+        added = (token.content for token in self._tokenizer.get_added_tokens_decoder().values())
+        probe = _PROBE + "".join(f"{token} {token.upper()} " for token in added)
+        words = split(pa.array([probe]))
+        spellings = words.vocabulary.take(words.codes).to_pylist()
+        return self._ids([probe])[0] == b"".join(self._ids(spellings))
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = []
@@ -56,9 +74,9 @@ class Encoder:
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offset of each text among them."""
-        if not self._by_word:
+        if self._split is None:
             return arrays.from_binary(pa.array(self._ids(texts.to_pylist()), pa.binary()), "<u4")
-        words = arrays.Words.split(texts)
+        words = self._split(texts)
         spellings = words.vocabulary.to_numpy(zero_copy_only=False)
         encoded = list(map(self._known.get, spellings))
         unknown = [index for index, ids in enumerate(encoded) if ids is None]

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 from locuslake.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from locuslake.llm.packing_plan import plan_sequences
 from locuslake.llm.queries import packed_sequences
-from locuslake.llm.vocabulary import load_tokenizer, read_tokenizer
+from locuslake.llm.vocabulary import Encoder, load_tokenizer, read_tokenizer
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import documents, odd_rows, prose
 
@@ -37,6 +38,16 @@ def sequence_lengths(packed, capacity: int) -> list[int]:
     return list(ends.values())
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_that_share_their_encoding_keep_the_ids_of_whole_texts(name):
+    definition, draw = read_tokenizer(f"{os.environ['TOKENIZER_DIR']}/{name}"), random.Random(0)
+    pieces = [*"aSJ.,'7 \nÉİΣ\u030c\xa0中", ". ", ", ", "'re", "<|endoftext|>", "<|EndOfText|>"]
+    texts = ["".join(draw.choices(pieces, k=draw.randrange(30))) for _ in range(5000)]
+    ids, offsets = Encoder(definition).encode(pa.array(texts))
+    expected = load_tokenizer(definition).encode_batch(texts, add_special_tokens=False)
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [own.ids for own in expected]
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.dictionaries(st.integers(1, 40), st.sampled_from([1, 2, 3, 7, 10**12])))
 def test_a_plan_uses_each_piece_once_and_overfills_nothing(histogram):
