@@ -11,7 +11,7 @@ from locuslake.functions.numbers import (
     z_score,
 )
 from locuslake.operators.clumping import clump
-from locuslake.operators.ranking import rank_within, running_min
+from locuslake.operators.ranking import SLICE_ROWS, rank_within, running_min
 from locuslake.operators.variants import (
     hits,
     nulls_last,
@@ -84,7 +84,7 @@ def false_discovery_rates(rows: DataFrame) -> DataFrame:
         .groupBy(*STUDY, *REPORTED_VARIANT)
         .agg(F.min("pval").alias("pval"))
     )
-    ranked = rank_within(tests, STUDY, [F.desc("pval"), *REPORTED_VARIANT])
+    ranked = rank_within(tests, STUDY, [F.desc("pval"), *REPORTED_VARIANT], SLICE_ROWS)
     n_tests = F.col("group_size")
     adjusted = F.col("pval") * n_tests / (n_tests - F.col("rank") + 1)
     return running_min(ranked, STUDY, adjusted, "q_value").select(*tests.columns, "q_value")

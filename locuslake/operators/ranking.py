@@ -16,12 +16,24 @@ from locuslake.workspace import broadcast_if_small, materialize
 SLICE_ROWS = 1 << 18
 
 
-def rank_within(frame: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Add `rank`, which counts from 1 along `order` without ties, and `group_size`."""
+def rank_within(
+    frame: DataFrame,
+    group: Sequence[str],
+    order: Sequence[Column | str],
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """Add `rank`, which counts from 1 along `order` without ties, and `group_size`.
+
+    With `slice_rows`, also add `slice`, which rises with `rank` and holds at most so many rows.
+    The sorted rows are then stored by slice, and a running aggregate needn't shuffle them again.
+    """
+    slices = {"slice": floor_to(F.col("place"), slice_rows)} if slice_rows else {}
     placed = materialize(
         frame.repartitionByRange(*group, *order)
         .sortWithinPartitions(*group, *order)
         .withColumns({"range_id": F.spark_partition_id(), "place": F.monotonically_increasing_id()})
+        .withColumns(slices),
+        bucket_by=[*group, "slice"] if slices else (),
     )
     whole = Window.partitionBy(*group)
     rows_before = F.sum("n").over(whole.orderBy("range_id")) - F.col("n")
@@ -36,7 +48,7 @@ def rank_within(frame: DataFrame, group: Sequence[str], order: Sequence[Column |
         )
     )
     return placed.join(broadcast_if_small(ranges), [*group, "range_id"]).select(
-        *frame.columns, (F.col("place") + F.col("shift")).alias("rank"), "group_size"
+        *frame.columns, (F.col("place") + F.col("shift")).alias("rank"), "group_size", *slices
     )
 
 
@@ -47,8 +59,13 @@ def _running(
     aggregate: Callable[[Column], Column],
     slice_rows: int,
 ) -> DataFrame:
-    """Add the aggregate of the row's slice up to the row, and that of all earlier slices."""
-    sliced = ranked.withColumn("slice", floor_to(F.col("rank"), slice_rows))
+    """Add the aggregate of the row's slice up to the row, and that of all earlier slices.
+
+    Rows keep the `slice` that they were ranked into. Without one they are cut into `slice_rows`.
+    """
+    sliced = ranked
+    if "slice" not in ranked.columns:
+        sliced = ranked.withColumn("slice", floor_to(F.col("rank"), slice_rows))
     earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (
         sliced.groupBy(*group, "slice")

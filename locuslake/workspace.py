@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Self
 from urllib.parse import unquote
@@ -30,6 +30,20 @@ _TABLE_SETTINGS = {
     # Executors and their Python workers keep the buffers of the largest batch that they have seen.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
+# Keys fall unevenly into buckets. Spare ones keep the fullest near a shuffle partition's size.
+_BUCKETS_PER_PARTITION = 4
+# A task that meets only a few buckets keeps a file open for each, rather than sort its rows again.
+# Together those files get the buffers that Parquet would give to one.
+_OPEN_BUCKETS = 16
+_BUCKET_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": str(_OPEN_BUCKETS)}
+_BUCKET_OPTIONS = {
+    "parquet.block.size": (128 << 20) // _OPEN_BUCKETS,
+    "parquet.page.size": (1 << 20) // _OPEN_BUCKETS,
+    "parquet.dictionary.page.size": (1 << 20) // _OPEN_BUCKETS,
+    VERIFY_PAGES: True,
+    # A table is written and read by the same path, which therefore can't be escaped as a pattern.
+    "__globPaths__": False,
+}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,24 +65,45 @@ def new_folder(spark: SparkSession, purpose: str, parent: str | None = None) ->
     return f"{parent}/{purpose}-{uuid.uuid4().hex}"
 
 
-def save_table(frame: DataFrame, path: str) -> DataFrame:
+def _save_buckets(frame: DataFrame, path: str, columns: Sequence[str]) -> DataFrame:
+    """Spark learns of buckets only from its catalog, so the table is listed there for a moment."""
+    spark, name = frame.sparkSession, f"locuslake_{uuid.uuid4().hex}"
+    n_buckets = min(
+        int(spark.conf.get("spark.sql.shuffle.partitions")) * _BUCKETS_PER_PARTITION,
+        int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")),
+    )
+    writer = frame.write.bucketBy(n_buckets, *columns).options(**WRITE_OPTIONS, **_BUCKET_OPTIONS)
+    with overridden(spark, _TABLE_SETTINGS | _BUCKET_SETTINGS):
+        writer.saveAsTable(name, "parquet", path=path)
+    try:
+        return spark.table(name)
+    finally:
+        # The table is external, so its files stay.
+        spark.sql(f"DROP TABLE {name}")
+
+
+def save_table(frame: DataFrame, path: str, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Write `frame` as a new Parquet table and read it back. An existing path is an error.
 
     The shuffle files behind the table are released at once, since nothing will read them again.
+    The result can be grouped by the columns in `bucket_by` without a shuffle. A task writes a file
+    for each bucket that it meets, so that suits keys whose rows lie together already.
     """
+    if bucket_by:
+        return _save_buckets(frame, path, bucket_by)
     with overridden(frame.sparkSession, _TABLE_SETTINGS):
         frame.write.options(**WRITE_OPTIONS).parquet(path)
     reader = frame.sparkSession.read.schema(frame.schema).option(VERIFY_PAGES, True)
     return reader.parquet(storage.literal_pattern(path))
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, bucket_by: Sequence[str] = ()) -> DataFrame:
     """Compute a large result once. Its readers get column pruning and its true size.
 
     The table lasts until the application ends. One that is needed for less goes in a `Scratch`.
     """
     folder = new_folder(frame.sparkSession, "table")
-    table = save_table(frame, folder)
+    table = save_table(frame, folder, bucket_by)
     file_system, location = storage.hadoop_path(frame.sparkSession, folder)
     file_system.deleteOnExit(location)
     return table

@@ -49,6 +49,23 @@ def test_ranks_and_running_aggregates_carry_across_slices(spark, draw):
     assert_rows(result, expected)
 
 
+@pytest.mark.parametrize("slice_rows", [2, 16])
+def test_running_aggregates_carry_across_the_slices_of_a_ranking(spark, draw, slice_rows):
+    rows = [(draw.choice("aaaabc"), n, draw.randint(-50, 50)) for n in draw.sample(range(999), 400)]
+    frame = spark.createDataFrame(rows, "g string, n int, x int")
+    ranked = rank_within(frame, ["g"], ["n"], slice_rows)
+    assert ranked.groupBy("g", "slice").count().agg(F.max("count")).first()[0] <= slice_rows
+    summed = running_sum(ranked, ["g"], F.col("x"), "total")
+    result = running_min(summed, ["g"], F.col("x"), "least")
+    expected = []
+    for _, group in itertools.groupby(sorted(rows), lambda row: row[0]):
+        members = list(group)
+        values = [row[2] for row in members]
+        for rank, row in enumerate(members, 1):
+            expected.append((*row, rank, len(members), sum(values[:rank]), min(values[:rank])))
+    assert_rows(result.drop("slice"), expected)
+
+
 @pytest.mark.parametrize("max_sorted", [2, 10_000])
 def test_medians_are_exact_however_the_values_crowd(spark, draw, max_sorted):
     groups = {

@@ -9,7 +9,7 @@ import pytest
 from locuslake.cli import QUERIES
 from locuslake.session import overridden
 from locuslake.storage import arrow_path
-from locuslake.workspace import broadcast_if_small, shared_folder, staged
+from locuslake.workspace import broadcast_if_small, save_table, shared_folder, staged
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,6 +53,21 @@ def test_range_and_pair_queries_use_only_equi_joins(spark, odd_dir, plan_of, nam
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd_dir)))
 
 
+def test_ranked_p_values_are_not_shuffled_again(spark, odd_dir, plan_of):
+    plan = plan_of(QUERIES["fdr_q_values"](spark, odd_dir))
+    assert "Window" in plan
+    assert not re.search(r"\bExchange", plan)
+
+
+def test_a_bucketed_table_needs_no_shuffle_and_leaves_the_catalog(spark, plan_of, tmp_path):
+    listed = spark.catalog.listTables()
+    rows = spark.range(30).selectExpr("id % 3 AS key")
+    counts = save_table(rows, str(tmp_path / "[a] 5%"), ["key"]).groupBy("key").count()
+    assert "Exchange" not in plan_of(counts)
+    assert dict(counts.collect()) == {0: 10, 1: 10, 2: 10}
+    assert spark.catalog.listTables() == listed
+
+
 @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(10, True), (9, False)])
 def test_a_side_is_broadcast_only_within_its_limit(spark, plan_of, max_rows, is_broadcast):
     joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")

@@ -31,6 +31,33 @@ def entries(spark, **genes: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset study src file_name gene is_first".split())
 
 
+def test_q_values_of_tied_repeated_and_incomplete_rows(spark):
+    rows = lake(
+        spark,
+        *[row("t", 1, pval=0.01)] * 2,
+        row("t", 1, pval=0.9),
+        row("t", 1, "AG", pval=0.25),
+        row("t", 2, pval=0.4),
+        row("t", 3, pval=0.4),
+        row("t", 4, pval=1.0),
+        *(row("t", 5, pval=pval) for pval in (None, math.nan, -0.1, 1.1)),
+        row("t", None),
+        row("t", 6, chr=None),
+        row("t", 6, other_allele=None),
+        row("t", 6) | {"study": None},
+        row("p", 1, pval=0.0),
+    )
+    # The five tests have p * m / r of 0.05, 0.625, 0.5, 0.5 and 1.
+    expected = [("t", 1, 0.05), ("t", 1, 0.5), ("t", 2, 0.5), ("t", 3, 0.5), ("t", 4, 1.0)]
+    adjusted = signals.false_discovery_rates(rows)
+    assert_rows(adjusted.select("study", "pos", "q_value"), [*expected, ("p", 1, 0.0)])
+
+
+def test_a_lake_without_p_values_has_no_q_values(spark):
+    assert signals.false_discovery_rates(lake(spark)).isEmpty()
+    assert signals.false_discovery_rates(lake(spark, row("t", 1, pval=None))).isEmpty()
+
+
 def test_mendelian_randomization(spark):
     rows = lake(
         spark,
