@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from locuslake.functions.identifiers import rs_identifiers
@@ -16,10 +16,72 @@ from locuslake.workspace import materialize
 
 DISTINCT_BUCKETS = 1 << 14
 
+_POSITION_BUCKETS_PER_PARTITION = 8
+
 
 def catalog_variants(rows: DataFrame) -> DataFrame:
-    """Every variant with its most used identifier and how widely it is tested and associated."""
+    """Every variant with its most used identifier and how widely it is tested and associated.
+
+    One shuffle brings each variant's rows together. A crowded variant would overload its task that
+    way, so it is counted in several steps instead.
+    """
     seen = variant_rows(rows)
+    crowded = _is_crowded(seen)
+    return _catalog_at_once(seen.where(~crowded)).union(_catalog_in_steps(seen.where(crowded)))
+
+
+def _is_crowded(seen: DataFrame) -> Column:
+    """Whether a row's position hashes to a bucket with more than twice its share of the rows.
+
+    That finds every position with over a quarter of a shuffle partition's rows, from counts alone.
+    """
+    n_partitions = int(seen.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = n_partitions * _POSITION_BUCKETS_PER_PARTITION
+    bucket = F.pmod(F.xxhash64(*POSITION), F.lit(n_buckets))
+    sizes = dict(seen.groupBy(bucket).count().collect())
+    share = sum(sizes.values()) / n_buckets
+    return bucket.isin([number for number, size in sizes.items() if size > 2 * share])
+
+
+def _catalog_at_once(seen: DataFrame) -> DataFrame:
+    """One sort serves all steps. A dataset, a study and a study's vote count in their first row."""
+    variant = position_first(*VARIANT)
+    in_study = Window.partitionBy(*variant, *STUDY).orderBy("snp")
+    in_variant = Window.partitionBy(*variant).orderBy(*STUDY, "snp")
+    whole = Window.unboundedPreceding, Window.unboundedFollowing
+    is_named = F.col("dataset").isNotNull() & F.col("study").isNotNull()
+    by_study = {
+        "opens_study": F.row_number().over(in_study) == 1,
+        "study_mlogp": F.max(finite("mlogp")).over(in_study.rowsBetween(*whole)),
+        "vote": F.when(is_named, _unless_repeated("snp", in_study)),
+    }
+    by_variant = {
+        "new_dataset": _unless_repeated("dataset", in_variant),
+        "most_voted": F.mode("vote", deterministic=True).over(in_variant.rowsBetween(*whole)),
+    }
+    return (
+        seen.repartition(*variant)
+        .withColumns(by_study)
+        .withColumns(by_variant)
+        .groupBy(variant)
+        .agg(
+            F.coalesce(F.min("most_voted"), F.min("snp")).alias("snp"),
+            F.count_if("opens_study").alias("n_studies"),
+            F.count("new_dataset").alias("n_datasets"),
+            F.count_if(F.col("opens_study") & is_significant("study_mlogp")).alias("n_hit_studies"),
+            F.max("study_mlogp").alias("max_mlogp"),
+        )
+        .select(*VARIANT, "snp", "n_studies", "n_datasets", "n_hit_studies", "max_mlogp")
+    )
+
+
+def _unless_repeated(column: str, window: WindowSpec) -> Column:
+    """The value, or null if the row before has it too."""
+    return F.when(~F.lag(column).over(window).eqNullSafe(F.col(column)), F.col(column))
+
+
+def _catalog_in_steps(seen: DataFrame) -> DataFrame:
+    """Shuffles far more, but rows combine before each step, so no task gets a whole variant."""
     reach = (
         seen.groupBy(*VARIANT, *STUDY)
         .agg(F.max(finite("mlogp")).alias("mlogp"))

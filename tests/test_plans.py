@@ -6,10 +6,11 @@ from unittest.mock import Mock
 
 import pytest
 
+from locuslake.analysis import catalog
 from locuslake.cli import QUERIES
 from locuslake.session import overridden
 from locuslake.storage import arrow_path
-from locuslake.workspace import broadcast_if_small, save_table, shared_folder, staged
+from locuslake.workspace import broadcast_if_small, freeze, save_table, shared_folder, staged
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -53,6 +54,27 @@ def test_range_and_pair_queries_use_only_equi_joins(spark, odd_dir, plan_of, nam
     assert not re.search("Cartesian|NestedLoop", plan_of(QUERIES[name](spark, odd_dir)))
 
 
+def rows_at(spark, pos: str):
+    variant = "1 chr", pos, "'A' effect_allele", "'G' other_allele", "string(id) snp"
+    rows = spark.range(9000).selectExpr("'d' dataset", "string(id % 7) study", *variant, "1d mlogp")
+    return freeze(rows)
+
+
+def test_the_variant_catalog_takes_one_shuffle(spark, plan_of):
+    plan = plan_of(catalog.catalog_variants(rows_at(spark, "id pos")))
+    assert len(re.findall(r"\) Exchange", plan)) == 1
+    assert "Join" not in plan
+
+
+def test_a_crowded_variant_is_not_gathered_in_one_task(spark, monkeypatch):
+    gather = Mock(wraps=catalog._catalog_at_once)
+    monkeypatch.setattr(catalog, "_catalog_at_once", gather)
+    assert catalog.catalog_variants(rows_at(spark, "if(id % 5 = 0, 0, id) pos")).count() == 7201
+    gathered = gather.call_args.args[0]
+    assert gathered.where("pos = 0").isEmpty()
+    assert gathered.count() > 7000
+
+
 def test_ranked_p_values_are_not_shuffled_again(spark, odd_dir, plan_of):
     plan = plan_of(QUERIES["fdr_q_values"](spark, odd_dir))
     assert "Window" in plan

@@ -2,9 +2,11 @@
 
 import math
 
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from locuslake.analysis import cross_study, deliveries, quality, signals
+from locuslake.analysis import catalog, cross_study, deliveries, quality, signals
 from locuslake.operators import variants
 from locuslake.operators.harmonize import Lookups
 from locuslake.plans.release import release_changes
@@ -31,6 +33,38 @@ def entries(spark, **genes: str) -> DataFrame:
     return spark.createDataFrame(rows, "dataset study src file_name gene is_first".split())
 
 
+@pytest.mark.parametrize("crowded", ["false", "true", "pos = 1"])
+def test_the_catalog_counts_a_study_once_whatever_it_repeats_or_lacks(spark, monkeypatch, crowded):
+    monkeypatch.setattr(catalog, "_is_crowded", lambda seen: F.expr(crowded))
+    rows = lake(
+        spark,
+        *[row("t", 1, snp="rs1", mlogp=8.0)] * 3,
+        row("t", 1, "AG", snp="rs2", mlogp=9.0),
+        row("t", 1, snp="rs2"),
+        row("t", 1, snp="rs2", mlogp=math.inf) | {"dataset": "assay"},
+        *(row(study, 1, snp=None) for study in ("t", "t2", "t3")),
+        row("t", 2, snp="rs9", mlogp=7.3),
+        row("p", 2, snp=""),
+        row("t", 3, snp=None, mlogp=math.nan),
+        # A study that lacks a name is counted, but has no vote.
+        row("t", 4, snp="rs1") | {"study": None},
+        row("t", 4, snp="rs1", mlogp=8.0) | {"dataset": None, "study": None},
+        row("t", 4, snp="rs2"),
+        row("t", 5, mlogp=None) | {"dataset": None},
+        row("t", None),
+        row("t", 6, effect_allele=None),
+    )
+    expected = [
+        (1, 1, "A", "G", "rs2", 4, 2, 1, 9.0),
+        (1, 2, "A", "G", "", 2, 2, 1, 7.3),
+        (1, 3, "A", "G", None, 1, 1, 0, None),
+        (1, 4, "A", "G", "rs2", 3, 1, 1, 8.0),
+        (1, 5, "A", "G", "rs1", 1, 0, 0, None),
+    ]
+    assert_rows(catalog.catalog_variants(rows), expected)
+    assert catalog.catalog_variants(lake(spark)).isEmpty()
+
+
 def test_q_values_of_tied_repeated_and_incomplete_rows(spark):
     rows = lake(
         spark,
