@@ -111,6 +111,14 @@ def _targets(flat_files: DataFrame, split_files: DataFrame) -> DataFrame:
     )
 
 
+def _by_table(lake: Lake, datasets: Sequence[str]) -> list[list[str]]:
+    """The datasets, grouped by the split table that they are written to."""
+    groups = {}
+    for dataset in datasets:
+        groups.setdefault(lake.table(SPLIT, dataset).path, []).append(dataset)
+    return list(groups.values())
+
+
 def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     flat_files, has_chr = _of_layout(files, FLAT), F.col("chr").isNotNull()
     kept = _of_layout(files, SPLIT).where((F.col("dataset") != TRAIT) & has_chr)
@@ -121,10 +129,13 @@ def _split(lake: Lake, files: DataFrame, datasets: Sequence[str]) -> DataFrame:
     planned = targets.where(is_written).select(*PARTITION)
     with commits.on_record(lake, commits.MOVING, datasets, planned):
         written = hint_if_small(planned)
-        rows = lake.read_files(flat_files.join(written, list(STUDY), "semi"))
+        sources = flat_files.join(written, list(STUDY), "semi")
         provenance = F.when(F.col("dataset") == TRAIT, F.col("study")).otherwise(F.col("file_name"))
-        rows = rows.join(written, list(PARTITION), "semi").withColumn("file_name", provenance)
-        lake.write(SPLIT, rows, datasets)
+        # Rows get their dataset after the scan, so only the list of files can narrow it.
+        for group in _by_table(lake, datasets):
+            rows = lake.read_files(sources.where(F.col("dataset").isin(group)))
+            rows = rows.join(written, list(PARTITION), "semi").withColumn("file_name", provenance)
+            lake.write(SPLIT, rows, group)
 
     read_back = fingerprints(lake.partition_rows(planned))
     read_back = read_back.select(*PARTITION, F.col("fingerprint").alias("read_back"))

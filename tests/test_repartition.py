@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from locuslake.plans.repartition import reconcile_flat_studies, retirable_files, split_flat_studies
+from locuslake.schema import STANDARD_COLUMNS
 from locuslake.sources.lake import Lake
 from tests.compare import assert_rows, rows_of
 from tests.files import association, damage_last_row, snapshot, write_object
@@ -83,6 +84,31 @@ def test_a_second_run_in_waves_changes_no_rows_and_no_object_is_ever_touched(mov
     assert before.items() <= snapshot(root).items()
 
 
+def test_each_table_is_written_from_its_own_flat_files_alone(spark, tmp_path):
+    scanned = []
+
+    class NotesScans(Lake):
+        def write(self, layout, rows, datasets):
+            scanned.append(sorted(Path(file).stem for file in rows.inputFiles()))
+            super().write(layout, rows, datasets)
+
+    bare = (None, 3, *[None] * 8)
+    for key in ("old/T/t", "protein/p", "other/o"):
+        write_object(tmp_path, f"{key}.parquet", [*ROWS, bare, association(None, 4)])
+    write_object(tmp_path, "A/empty.parquet", [])
+    lake = NotesScans(spark, str(tmp_path), {"trait": "old/T", "assay": "A"})
+    report = split_flat_studies(lake, ["protein", "trait", "assay", "other"])
+    assert_rows(
+        report.select("study", "rows_written", "rows_null_chr", "error"),
+        [*((study, 4, 1, None) for study in "tpo"), ("empty", 0, 0, None)],
+    )
+    assert_rows(
+        lake.rows("split").select("study", *STANDARD_COLUMNS),
+        [(study, *row) for study in "tpo" for row in [*ROWS, bare]],
+    )
+    assert sorted(filter(None, scanned)) == [["o", "p"], ["t"]]
+
+
 def test_reconciling_counts_unpaired_rows_and_writes_nothing(spark, tmp_path):
     snp, *middle, pval, _ = association(1, 1)
     copies = {
